@@ -91,12 +91,10 @@ def insert_facts(
 
 def quarantine_reviews(store: Store, refused: DataFrame, increment: Increment | None = None) -> None:
     """Set refused rows aside, without repeating those of a file that is processed again."""
-    table = store.quarantine(REFUSED_REVIEWS)
     rows = refused.select(*REFUSED_REVIEWS.columns)
-    if increment:
-        table.append(rows, increment)
-    else:
-        table.extend(lambda held: rows.subtract(narrow_to_keys(held, rows, ["batch_file"])))
+    store.quarantine(REFUSED_REVIEWS).extend(
+        lambda held: rows.subtract(narrow_to_keys(held, rows, ["batch_file"])), increment
+    )
 
 
 def screen_reviews(store: Store, reviews: DataFrame, increment: Increment | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.functions.means import SCORE_UNITS, mean_rating, mean_score, score_units
+from reviewpulse.functions.means import SCORE_UNITS, rating_mean_of, score_mean_of, score_units
 from reviewpulse.operators.ranking import rank_all, top_rows
+from reviewpulse.operators.summaries import review_sums
 from reviewpulse.schemas import LABELS, POSITIVE
 
 FEED_SIZE = 200
@@ -122,14 +123,19 @@ def category_country_rollup(facts: DataFrame) -> DataFrame:
 
     ``grain`` tells a total from the group of a missing category or country.
     """
+    pairs = facts.groupBy("category", "country").agg(*review_sums())
+    # An empty pair gives the overall row even without facts.
+    no_reviews = facts.sparkSession.range(1).select(F.col("id").alias("n_reviews"))
     grains = F.lit(["category_country", "category", "country", "all"])
     return (
-        facts.cube("category", "country")
+        pairs.unionByName(no_reviews, allowMissingColumns=True)
+        .cube("category", "country")
         .agg(
             F.get(grains, F.grouping_id().cast("int")).alias("grain"),
-            F.count("*").alias("n_reviews"),
-            mean_score().alias("avg_sentiment"),
-            mean_rating().alias("avg_rating"),
+            F.sum("n_reviews").alias("n_reviews"),
+            score_mean_of(F.sum("score_sum"), F.sum("n_scored")).alias("avg_sentiment"),
+            rating_mean_of(F.sum("rating_sum"), F.sum("n_reviews")).alias("avg_rating"),
         )
+        .where((F.col("n_reviews") > 0) | (F.col("grain") == "all"))
         .select("grain", "category", "country", "n_reviews", "avg_sentiment", "avg_rating")
     )

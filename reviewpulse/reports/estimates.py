@@ -76,6 +76,8 @@ def complaint_phrases(facts: DataFrame, share: float = 0.002) -> DataFrame:
     merged = (
         phrases.groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(phrase, {size}) AS sketch"), F.count("*").alias("n"))
+        # Grouped by a constant, because Spark fails to combine no sketches at all.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"), F.sum("n").alias("n_total"))
     )
     # No more phrases than this can have half the share.

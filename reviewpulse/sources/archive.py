@@ -11,6 +11,7 @@ import math
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -69,9 +70,7 @@ class Archive(Table):
         after = dict(before)
         if scattered:
             old_parts = [part for part in base.parts if _date_of(part) in scattered]
-            files_of = F.create_map(*(F.lit(value) for pair in scattered.items() for value in pair))
-            file_no = F.pmod(F.xxhash64(*ARCHIVE.key), files_of[F.col("run_date")])
-            new_parts = self._write_parts(self._read_parts(old_parts).repartition("run_date", file_no))
+            new_parts = self._write_parts(_one_partition_per_file(self._read_parts(old_parts), scattered))
             written = self._layout(new_parts)
             for day in scattered:
                 if day not in written or written[day].n_rows != before[day].n_rows:
@@ -119,6 +118,14 @@ class Archive(Table):
         return super()._read_parts(parts, basePath=self.folder.path, **options)
 
 
+def _one_partition_per_file(rows: DataFrame, files_per_date: dict[date, int]) -> DataFrame:
+    counts = list(files_per_date.values())
+    day_no = (F.array_position(F.lit(list(files_per_date)), F.col("run_date")) - 1).cast("int")
+    first_file = F.get(F.lit(list(accumulate(counts, initial=0))), day_no)
+    file_no = first_file + F.pmod(F.hash(*ARCHIVE.key), F.get(F.lit(counts), day_no))
+    return rows.repartitionById(sum(counts), file_no)
+
+
 def _part(run_date: date | str, write_id: str) -> str:
     return f"run_date={run_date}/write_id={write_id}"
 

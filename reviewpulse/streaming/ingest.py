@@ -57,6 +57,9 @@ def _write_lines(accepted: DataFrame, landing: Landing, subfolder: str, max_line
     """Write out of readers' sight, in order of arrival, and reveal all files in one rename."""
     if landing.folder.exists(subfolder):
         return
+    if accepted.isEmpty():
+        landing.folder.create(subfolder)
+        return
     line = single_line(F.col("body").cast("string"))
     hidden = TemporaryFolder(landing.spark, landing.folder.path, "_incoming")
     try:
