@@ -1,15 +1,12 @@
-"""The rules that turn a text's lexicon entries into a score and a label.
+"""The rules that turn a text's ``terms`` into a score and a label.
 
 They follow Hutto and Gilbert, "VADER: A Parsimonious Rule-based Model for Sentiment
-Analysis of Social Media Text", ICWSM 2014. The functions take ``terms``: an array with one
-``struct<kind, weight>`` per token of the text, the weight in thousandths, and null for a
-token that the lexicon lacks. Values are whole multiples of ``1 / Rules.unit``, so sums are
-exact and a text whose words cancel out scores exactly 0.
+Analysis of Social Media Text", ICWSM 2014. Values are whole multiples of ``1 / Rules.unit``,
+so sums are exact and a text whose words cancel out scores exactly 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from math import lcm
@@ -18,10 +15,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reviewpulse.functions.means import quotient
+from reviewpulse.functions.terms import (
+    WEIGHT_UNITS,
+    array_sum,
+    bind,
+    first_contrast,
+    is_kind,
+    weight_of,
+)
 from reviewpulse.functions.text import count_mark
-from reviewpulse.schemas import BOOSTER, CONTRAST, NEGATIVE, NEGATOR, NEUTRAL, POSITIVE, VALENCE
+from reviewpulse.schemas import BOOSTER, NEGATIVE, NEGATOR, NEUTRAL, POSITIVE, VALENCE
 
-WEIGHT_UNITS = 1_000
 LABEL_THRESHOLD = 0.05
 NEUTRAL_RATING = 3
 
@@ -55,19 +59,29 @@ class Rules:
         )
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often a lambda in the body reads it."""
-    return F.get(F.transform(F.array(value), body), 0)
+def token_values(terms: Column, rules: Rules) -> Column:
+    """Per token, its value after boosters, negators and contrast; null unless it has valence."""
+    scale = lcm(rules.before_contrast.denominator, rules.after_contrast.denominator)
 
+    def values(terms: Column, contrast_no: Column) -> Column:
+        def value_at(term: Column, place: Column) -> Column:
+            factor = (
+                F.when(contrast_no == 0, scale)
+                .when(place < contrast_no, int(rules.before_contrast * scale))
+                .otherwise(int(rules.after_contrast * scale))
+            )
+            value = quotient(_modified_weight(term, terms, place, rules) * factor, scale)
+            return F.when(is_kind(term, VALENCE), value)
+
+        return F.transform(terms, value_at)
 
-def _times(value: Column, factor: Fraction) -> Column:
-    return quotient(value * factor.numerator, factor.denominator)
+    return bind(terms, lambda bound: bind(first_contrast(bound), lambda no: values(bound, no)))
 
 
-def _modified_weight(terms: Column, place: Column, rules: Rules) -> Column:
-    """The weight at ``place`` after the boosters and negators before it, nearest first."""
+def _modified_weight(term: Column, terms: Column, place: Column, rules: Rules) -> Column:
+    """The weight of the term at ``place`` after the boosters and negators before it."""
     scale = rules.unit // WEIGHT_UNITS
-    reach = F.array(
+    nearest_first = F.array(
         *(
             F.struct(F.lit(distance).alias("distance"), F.lit(int(share * scale)).alias("scale"))
             for distance, share in enumerate(rules.booster_reach, start=1)
@@ -76,72 +90,39 @@ def _modified_weight(terms: Column, place: Column, rules: Rules) -> Column:
 
     def modify(value: Column, step: Column) -> Column:
         earlier = F.get(terms, place - step["distance"])
-        kind, boost = earlier["kind"], earlier["weight"] * step["scale"]
+        boost = weight_of(earlier) * step["scale"]
+        negated = quotient(value * rules.negation.numerator, rules.negation.denominator)
         return (
-            F.when(kind == BOOSTER, F.when(value < 0, value - boost).otherwise(value + boost))
-            .when(kind == NEGATOR, _times(value, rules.negation))
+            F.when(is_kind(earlier, BOOSTER), value + F.when(value < 0, -boost).otherwise(boost))
+            .when(is_kind(earlier, NEGATOR), negated)
             .otherwise(value)
         )
 
-    return F.aggregate(reach, F.get(terms, place)["weight"] * scale, modify)
-
-
-def token_values(terms: Column, rules: Rules) -> Column:
-    """Per token, its value after boosters, negators and contrast; null unless it has valence."""
-
-    def values(terms: Column, contrast_no: Column) -> Column:
-        def value_at(term: Column, place: Column) -> Column:
-            scale = lcm(rules.before_contrast.denominator, rules.after_contrast.denominator)
-            factor = (
-                F.when(contrast_no == 0, scale)
-                .when(place < contrast_no, int(rules.before_contrast * scale))
-                .otherwise(int(rules.after_contrast * scale))
-            )
-            value = quotient(_modified_weight(terms, place, rules) * factor, scale)
-            return F.when(term["kind"] == VALENCE, value)
-
-        return F.transform(terms, value_at)
-
-    return bind(
-        terms,
-        lambda bound: bind(
-            F.array_position(bound["kind"], CONTRAST), lambda number: values(bound, number)
-        ),
-    )
+    return F.aggregate(nearest_first, weight_of(term) * scale, modify)
 
 
 def emphasis(text: Column, rules: Rules) -> Column:
     """How far exclamation and question marks push a sum away from zero."""
-    exclamations = F.least(count_mark(text, "!"), F.lit(rules.max_exclamations)).cast("long")
-    questions = count_mark(text, "?").cast("long")
-    return exclamations * int(rules.per_exclamation * rules.unit) + (
-        F.when(questions <= 1, 0)
-        .when(questions <= rules.max_questions, questions * int(rules.per_question * rules.unit))
-        .otherwise(int(rules.many_questions * rules.unit))
-    )
+    by_exclamations = [n * rules.per_exclamation for n in range(rules.max_exclamations + 1)]
+    repeated_questions = [n * rules.per_question for n in range(2, rules.max_questions + 1)]
+    by_questions = [0, 0, *repeated_questions, rules.many_questions]
 
+    def push(mark: str, by_count: list) -> Column:
+        table = F.lit([int(amount * rules.unit) for amount in by_count]).cast("array<long>")
+        return F.get(table, F.least(count_mark(text, mark), F.lit(len(by_count) - 1)))
 
-def compound_score(total: Column, text: Column, rules: Rules) -> Column:
-    """A sum of token values, with the text's emphasis, squeezed into -1 to 1 at 4 places."""
-    emphasised = bind(
-        total, lambda t: F.when(t != 0, (t + F.signum(t) * emphasis(text, rules)) / rules.unit)
-    )
-    score = bind(emphasised, lambda x: F.round(x / F.sqrt(x * x + rules.damping), 4))
-    return F.coalesce(score, F.lit(0.0))
+    return push("!", by_exclamations) + push("?", by_questions)
 
 
 def sentiment_score(terms: Column, text: Column, rules: Rules) -> Column:
-    """The score of a cleaned text. Text without a valence word scores 0."""
-    total = F.aggregate(
-        token_values(terms, rules), F.lit(0).cast("long"), lambda so_far, v: F.coalesce(v + so_far, so_far)
-    )
-    return compound_score(total, text, rules)
+    """The score of a cleaned text, from -1 to 1 at 4 places; 0 without a valence word."""
 
+    def squeezed(total: Column) -> Column:
+        emphasised = (total + F.signum(total) * emphasis(text, rules)) / rules.unit
+        score = bind(emphasised, lambda x: F.round(x / F.sqrt(x * x + rules.damping), 4))
+        return F.when(total == 0, 0.0).otherwise(score)
 
-def term_counts(terms: Column) -> dict[str, Column]:
-    """The columns ``n_tokens`` and ``n_valence``, which count repeats too."""
-    valence = F.filter(terms, lambda term: term["kind"] == VALENCE)
-    return {"n_tokens": F.size(terms).cast("long"), "n_valence": F.size(valence).cast("long")}
+    return bind(array_sum(token_values(terms, rules)), squeezed)
 
 
 def sentiment_label(score: Column, threshold: float = LABEL_THRESHOLD) -> Column:

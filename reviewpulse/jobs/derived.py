@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from reviewpulse.sources.store import Store
 from reviewpulse.sources.table import Increment, Version
 
+Aggregate = Callable[[DataFrame], DataFrame]
+
 _FACT_VERSIONS = "facts"
 
 
@@ -17,23 +20,31 @@ def covering(facts: Version) -> Increment:
     return Increment(_FACT_VERSIONS, facts.number)
 
 
+def recompute(store: Store, facts: Version, name: str, aggregate: Aggregate) -> DataFrame:
+    """Store the ``aggregate`` of all facts of the given version under ``name``, and return it."""
+    rows = aggregate(store.facts.read(facts))
+    state = store.state(name, rows.schema)
+    state.start_over(rows, covering(facts))
+    return state.read()
+
+
 def follow_facts(
     store: Store,
     facts: Version,
     name: str,
-    aggregate: Callable[[DataFrame], DataFrame],
+    aggregate: Aggregate,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Bring the stored ``aggregate`` of the facts up to their given version, and return it.
+    """The result of ``recompute``, from the facts that the stored aggregate does not cover yet.
 
     The aggregate remembers the version it covers, so each fact is counted exactly once whatever
     fails or is repeated. It starts over only if the fact table was rewritten in the meantime.
     """
-    state = store.state(name, aggregate(store.facts.read(Version())).schema)
-    covered = state.version().last_increments.get(_FACT_VERSIONS)
+    covered = store.state(name, StructType()).version().last_increments.get(_FACT_VERSIONS)
     new_facts = store.facts.appended(since=covered, until=facts) if covered else None
     if new_facts is None:
-        state.replace(aggregate(store.facts.read(facts)), covering(facts))
-    else:
-        state.rewrite(lambda old: merge(old, aggregate(new_facts)), covering(facts))
+        return recompute(store, facts, name, aggregate)
+    new_rows = aggregate(new_facts)
+    state = store.state(name, new_rows.schema)
+    state.rewrite(lambda old_rows: merge(old_rows, new_rows), covering(facts))
     return state.read()

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from reviewpulse.operators.dedup import first_per_key
 from reviewpulse.operators.scoring import Scorer
 from reviewpulse.schemas import FACTS
+from reviewpulse.sources.files import spread_over_cores
 from reviewpulse.sources.store import Store
 
 
 def rescore_facts(store: Store, scorer: Scorer) -> None:
     """Give every stored review the score and label of ``scorer``, changing nothing else."""
-    store.facts.rewrite(scorer.clean_and_score)
+    store.facts.rewrite(lambda facts: scorer.clean_and_score(spread_over_cores(facts)))
 
 
 def rebuild_facts(store: Store) -> None:

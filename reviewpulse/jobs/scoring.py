@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -110,10 +110,12 @@ def store_batches(
     order: Sequence[str] = ARRIVAL_ORDER,
     increment: Increment | None = None,
     archived: DataFrame | None = None,
+    after_facts: Sequence[Callable[[], None]] = (),
 ) -> ScoringReport:
     """Write facts, then the archive and the quarantine. Each write is safe to repeat.
 
     ``archived`` are the copies to archive, if they are not simply the accepted rows.
+    ``after_facts`` are further steps that need only the facts, and run beside the later writes.
     """
     insert_facts(store, batches.accepted, order, increment)
     report, *_ = concurrently(
@@ -121,6 +123,7 @@ def store_batches(
         batches.report,
         lambda: store.archive.put(batches.accepted if archived is None else archived, increment),
         lambda: quarantine_reviews(store, batches.refused, increment),
+        *after_facts,
     )
     log.info("%s", report)
     return report

@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reviewpulse.jobs.derived import covering, follow_facts
+from reviewpulse.jobs.derived import covering, follow_facts, recompute
 from reviewpulse.jobs.tasks import concurrently
 from reviewpulse.operators.merge import upsert
 from reviewpulse.operators.summaries import (
@@ -26,7 +26,7 @@ from reviewpulse.operators.summaries import (
 from reviewpulse.operators.validation import split_by_violations, violations
 from reviewpulse.schemas import VIOLATIONS
 from reviewpulse.sources.store import Store
-from reviewpulse.sources.table import Increment, Table, Version
+from reviewpulse.sources.table import Increment, Table
 
 log = logging.getLogger(__name__)
 
@@ -34,26 +34,34 @@ log = logging.getLogger(__name__)
 def refresh_summaries(
     store: Store, summaries: Sequence[Summary] = SUMMARIES, keep_product_names: bool = False
 ) -> None:
-    """Recompute summaries from all facts, trusting nothing from earlier runs.
+    """Recompute summaries and their totals from all facts, trusting nothing from earlier runs.
 
     With ``keep_product_names``, known products keep their stored name and category.
-    An empty fact table leaves the summaries as they are.
+    An empty fact table leaves everything as it is.
     """
-    facts = store.facts.read()
-    if facts.isEmpty():
+    facts = store.facts.version()
+    if store.facts.read(facts).isEmpty():
         log.warning("the fact table is empty, so there is nothing to summarise")
         return
 
     def refresh(summary: Summary) -> None:
-        _publish(store, summary, summary.of(facts), keep_product_names)
+        totals = recompute(store, facts, summary.spec.name, summary.totals)
+        update = PRODUCT_METRICS if keep_product_names and summary is BY_PRODUCT else None
+        _publish(store, summary, totals, update=update)
 
     concurrently(store.spark, *(partial(refresh, summary) for summary in summaries))
 
 
 def update_summaries(store: Store) -> None:
     """Bring all summaries up to date, reading only the facts that they do not cover yet."""
-    version = store.facts.version()
-    concurrently(store.spark, *(partial(_update, store, s, version) for s in SUMMARIES))
+    facts = store.facts.version()
+
+    def update(summary: Summary) -> None:
+        totals = follow_facts(store, facts, summary.spec.name, summary.totals, summary.merge)
+        if not totals.isEmpty():
+            _publish(store, summary, totals, increment=covering(facts))
+
+    concurrently(store.spark, *(partial(update, summary) for summary in SUMMARIES))
 
 
 def quarantined_groups(store: Store, summary: Summary) -> Table:
@@ -61,33 +69,29 @@ def quarantined_groups(store: Store, summary: Summary) -> Table:
     return store.quarantine(summary.spec.plus(VIOLATIONS))
 
 
-def _update(store: Store, summary: Summary, facts: Version) -> None:
-    totals = follow_facts(store, facts, summary.spec.name, summary.totals, summary.merge)
-    if not totals.isEmpty():
-        _publish(store, summary, summary.figures(totals), increment=covering(facts))
-
-
 def _publish(
     store: Store,
     summary: Summary,
-    fresh: DataFrame,
-    keep_product_names: bool = False,
+    totals: DataFrame,
+    update: Sequence[str] | None = None,
     increment: Increment | None = None,
 ) -> None:
-    """Products and countries are upserted, so keys without facts stay; hours are replaced."""
-    table, key = store.table(summary.spec), summary.spec.key
-    if summary is BY_PRODUCT:
-        update = PRODUCT_METRICS if keep_product_names else None
-        table.rewrite(lambda stored: upsert(stored, fresh, key, update), increment)
-        return
-    # Facts may lack a time, category or country, which these tables need as their key.
-    fresh.persist()
-    try:
-        passing, refused = split_by_violations(fresh, violations(summary.spec))
-        quarantined_groups(store, summary).replace(refused, increment)
+    """Hours are replaced. Products and countries are upserted, so keys without facts stay."""
+    table, fresh = store.table(summary.spec), summary.figures(totals)
+
+    def write(rows: DataFrame) -> None:
         if summary is BY_HOUR:
-            table.replace(passing, increment)
+            table.replace(rows, increment)
         else:
-            table.rewrite(lambda stored: upsert(stored, passing, key), increment)
-    finally:
-        fresh.unpersist()
+            table.rewrite(lambda stored: upsert(stored, rows, summary.spec.key, update), increment)
+
+    if summary is BY_PRODUCT:
+        # The fact table already holds products to this table's constraints.
+        write(fresh)
+        return
+    passing, refused = split_by_violations(fresh, violations(summary.spec))
+    concurrently(
+        store.spark,
+        lambda: write(passing),
+        lambda: quarantined_groups(store, summary).replace(refused, increment),
+    )

@@ -3,48 +3,37 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.functions.sentiment import bind, rating_label
+from reviewpulse.functions.sentiment import rating_label
+from reviewpulse.functions.terms import bind
 from reviewpulse.functions.text import tokens, word_pairs
 from reviewpulse.schemas import LABELS
 
 
-def train(
-    reviews: DataFrame,
-    path: str,
-    features: int = 2**16,
-    iterations: int = 20,
-    penalty: float = 10.0,
-) -> None:
-    """Fit a logistic regression on words and word pairs, and save it at the new ``path``.
+def train(reviews: DataFrame, path: str, features: int = 2**16) -> None:
+    """Fit naive Bayes on words and word pairs in one pass, and save it at the new ``path``.
 
     Features are hashed, so the model's size is fixed whatever the vocabulary. The three labels
     weigh the same in total; otherwise calling everything positive would be hard to beat.
-    ``penalty`` is the L2 regularisation per review's worth of evidence, so it fades as data grows.
     """
-    labels = F.lit(list(LABELS))
+    spark, labels = reviews.sparkSession, F.lit(list(LABELS))
     # One empty example of each label gives the model all three, even if the reviews lack one.
-    blanks = reviews.sparkSession.range(1).select(F.explode(labels).alias("true_label"))
-    examples = reviews.select("review_text", _true_label()).unionByName(blanks, True)
+    blanks = spark.range(1, numPartitions=1).select(F.explode(labels).alias("true_label"))
+    # Every task hands on a full set of counts, so there is one task per core and no more.
+    rated = reviews.select("review_text", _true_label()).coalesce(spark.sparkContext.defaultParallelism)
+    examples = rated.unionByName(blanks, allowMissingColumns=True)
     sizes = dict(examples.groupBy("true_label").count().collect())
-    n_examples = sum(sizes.values())
-    weights = F.lit([n_examples / len(LABELS) / sizes[label] for label in LABELS])
+    weights = F.lit([sum(sizes.values()) / len(LABELS) / sizes[label] for label in LABELS])
     label_no = (F.array_position(labels, F.col("true_label")) - 1).cast("int")
-    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True)
-    regression = LogisticRegression(
-        family="multinomial",
-        weightCol="weight",
-        maxIter=iterations,
-        regParam=penalty / n_examples,
-        standardization=False,
-    )
     encoded = examples.select(_grams(), label_no.alias("label"), weights[label_no].alias("weight"))
-    PipelineModel([hashing, regression.fit(hashing.transform(encoded))]).save(path)
+    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True)
+    model = NaiveBayes(weightCol="weight").fit(hashing.transform(encoded))
+    PipelineModel([hashing, model]).save(path)
 
 
 def predict(reviews: DataFrame, path: str) -> DataFrame:

@@ -7,35 +7,45 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.functions.sentiment import WEIGHT_UNITS
+from reviewpulse.functions.terms import WEIGHT_UNITS, array_sum, valence_weights
 from reviewpulse.functions.text import tokens
-from reviewpulse.operators.bipartite import MIN_HUB_EDGES, Side, alternate
+from reviewpulse.operators.bipartite import Limits, Side, alternate
 from reviewpulse.operators.scoring import Scorer
 from reviewpulse.schemas import MAX_WEIGHT, VALENCE
 from reviewpulse.sources.scratch import materialize
 
-# Five ratings span the same ground as the weights from -4 to 4.
-_WEIGHT_PER_STAR = 2
+# The largest step at which the corrections of words that occur together cannot build up.
+_STEP = 2
 
 
-def learn_weights(training: DataFrame, min_reviews: int = 5, shrinkage: int = 10) -> DataFrame:
-    """A valence lexicon: each word weighs as much as its reviews are rated above the average.
+def learn_weights(
+    training: DataFrame, min_reviews: int = 5, passes: int = 3, shrinkage: int = 5
+) -> DataFrame:
+    """A valence lexicon in which the mean weight of a review's words tracks its rating.
 
-    ``shrinkage`` counts as that many average reviews, and keeps rare words near 0.
+    The first pass weighs a word by how far its reviews are rated above the average. Later
+    passes correct it by the error left in those reviews, which takes the credit away from words
+    that merely keep company with opinions. ``shrinkage`` counts as that many reviews without an
+    error, and keeps rare words near 0.
     """
-    overall = training.agg(F.avg("rating")).first()[0] or 0.0
-    lift = (F.sum("rating") - F.count("*") * overall) / (F.count("*") + shrinkage)
-    weight = F.greatest(F.least(lift * _WEIGHT_PER_STAR, F.lit(MAX_WEIGHT)), F.lit(-MAX_WEIGHT))
-    return (
-        training.select("rating", F.explode(F.array_distinct(tokens("review_text"))).alias("token"))
-        .groupBy("token")
-        .agg(
-            F.lit(VALENCE).alias("kind"),
-            F.count("*").alias("n_reviews"),
-            F.round(weight, 3).alias("weight"),
+    lift = F.col("rating") - (training.agg(F.avg("rating")).first()[0] or 0.0)
+    reviews = _with_different_words(training).select("words", lift.alias("lift"))
+
+    def corrections(errors: DataFrame) -> DataFrame:
+        step = _STEP * F.sum("error") / (F.count("*") + shrinkage)
+        return (
+            errors.select("error", F.explode_outer("words").alias("token"))
+            .groupBy("token")
+            .agg(F.count("token").alias("n_reviews"), step.alias("weight"))
+            .where(F.col("n_reviews") >= min_reviews)
         )
-        .where(F.col("n_reviews") >= min_reviews)
-    )
+
+    lexicon = _as_lexicon(corrections(reviews.withColumnRenamed("lift", "error")))
+    for _ in range(passes - 1):
+        so_far = materialize(lexicon)
+        errors = _with_mean_weight(reviews, so_far).withColumn("error", F.expr("lift - mean_weight"))
+        lexicon = _as_lexicon(so_far.drop("kind").unionByName(corrections(errors)))
+    return lexicon
 
 
 def rating_correlation(reviews: DataFrame, lexicon: DataFrame) -> float | None:
@@ -43,54 +53,65 @@ def rating_correlation(reviews: DataFrame, lexicon: DataFrame) -> float | None:
 
     None if either does not vary.
     """
-    weights = F.array_compact(F.col("terms.weight"))
-    total = F.aggregate(weights, F.lit(0).cast("long"), lambda so_far, weight: so_far + weight)
-    mean = F.coalesce(F.try_divide(total, F.size(weights)), F.lit(0.0))
-    rated = Scorer(lexicon).with_terms(_each_word_once(reviews, "rating"), "words")
     covariance, variances = (
-        rated.select("rating", mean.alias("mean"))
-        .agg(F.covar_pop("rating", "mean"), F.var_pop("rating") * F.var_pop("mean"))
+        _with_mean_weight(_with_different_words(reviews), lexicon)
+        .agg(F.covar_pop("rating", "mean_weight"), F.var_pop("rating") * F.var_pop("mean_weight"))
         .first()
     )
     return covariance / math.sqrt(variances) if variances else None
 
 
 def propagate_weights(
-    facts: DataFrame, scorer: Scorer, passes: int = 5, min_hub_edges: int = MIN_HUB_EDGES
+    facts: DataFrame, scorer: Scorer, passes: int = 5, limits: Limits = Limits()
 ) -> DataFrame:
     """Suggest weights for unknown words, from the known words of the reviews they occur in.
 
     In each pass a review takes the mean value of its valence and unknown words, and then an
-    unknown word takes the mean value of its reviews. Valence words never change, so they are
-    summed per review beforehand, and only unknown words become edges.
+    unknown word takes the mean value of its reviews. Valence words never change, so a review is
+    reduced to their fixed part of its value, and the share that each unknown word adds to it.
+    Both are linear, so all reviews with the same unknown words can be summed into one node.
     """
-    valence = F.filter("terms", lambda term: term["kind"] == VALENCE)["weight"]
-    unknown = F.filter(tokens("words"), lambda _, place: F.get("terms", place).isNull())
-    reviews = scorer.with_terms(_each_word_once(facts, "review_id"), "words").select(
-        "review_id", valence.alias("weights"), unknown.alias("unknown")
+    unknown = F.filter("words", lambda _, place: F.get("terms", place).isNull())
+    reviews = scorer.with_terms(_with_different_words(facts), F.col("words")).select(
+        valence_weights(F.col("terms")).alias("weights"), F.sort_array(unknown).alias("unknown")
     )
-    known_sum = F.aggregate("weights", F.lit(0).cast("long"), lambda so_far, weight: so_far + weight)
-    summed = reviews.select(
-        "review_id",
-        (known_sum / WEIGHT_UNITS).alias("known_sum"),
-        (F.size("weights") + F.size("unknown")).alias("n_words"),
-        "unknown",
+    share = F.try_divide(F.lit(1), F.size("weights") + F.size("unknown"))
+    groups = reviews.groupBy(F.array_join("unknown", " ").alias("unknown")).agg(
+        F.count("*").alias("n"),
+        F.sum(array_sum(F.col("weights")) / WEIGHT_UNITS * share).alias("fixed"),
+        F.sum(share).alias("share"),
     )
     edges = materialize(
-        summed.withColumn("token", F.explode_outer("unknown")).drop("unknown").dropna()
+        groups.withColumn("group_no", F.monotonically_increasing_id())
+        .withColumn("token", F.explode(tokens("unknown")))
+        .drop("unknown")
     )
-    review_value = (F.max("known_sum") + F.coalesce(F.sum("value"), F.lit(0.0))) / F.max("n_words")
+    group_total = F.max("fixed") + F.max("share") * F.coalesce(F.sum("value"), F.lit(0.0))
+    word_mean = F.sum("value") / F.sum("n")
     values = alternate(
-        edges,
-        Side("review_id", review_value),
-        Side("token", F.avg("value")),
-        2 * passes,
-        min_hub_edges,
+        edges, Side("group_no", group_total), Side("token", word_mean), 2 * passes, limits
     )
-    counts = edges.groupBy("token").agg(F.count("*").alias("n_reviews"))
+    counts = edges.groupBy("token").agg(F.sum("n").alias("n_reviews"))
     return counts.join(values, "token").withColumnRenamed("value", "suggested_weight")
 
 
-def _each_word_once(reviews: DataFrame, kept: str) -> DataFrame:
-    words = F.array_join(F.array_distinct(tokens("review_text")), " ")
-    return reviews.select(kept, words.alias("words"))
+def _with_different_words(reviews: DataFrame) -> DataFrame:
+    return reviews.withColumn("words", F.array_distinct(tokens("review_text")))
+
+
+def _with_mean_weight(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add the mean weight of the ``words`` that the lexicon has, or 0 if it has none."""
+    known = Scorer(lexicon).with_terms(reviews, F.col("words"))
+    mean = F.try_divide(array_sum(F.col("weights")), F.size("weights")) / WEIGHT_UNITS
+    return known.withColumn("weights", valence_weights(F.col("terms"))).select(
+        *reviews.columns, F.coalesce(mean, F.lit(0.0)).alias("mean_weight")
+    )
+
+
+def _as_lexicon(partial_weights: DataFrame) -> DataFrame:
+    weight = F.greatest(F.least(F.sum("weight"), F.lit(MAX_WEIGHT)), F.lit(-MAX_WEIGHT))
+    return partial_weights.groupBy("token").agg(
+        F.lit(VALENCE).alias("kind"),
+        F.max("n_reviews").alias("n_reviews"),
+        F.round(weight, 3).alias("weight"),
+    )

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.operators.bipartite import MIN_HUB_EDGES, Side, alternate
+from reviewpulse.operators.bipartite import Limits, Side, alternate
 from reviewpulse.sources.scratch import materialize
 
 
 def debiased_ratings(
-    facts: DataFrame, passes: int = 10, shrinkage: int = 5, min_hub_edges: int = MIN_HUB_EDGES
+    facts: DataFrame, passes: int = 10, shrinkage: int = 5, limits: Limits = Limits()
 ) -> DataFrame:
     """Fit ``rating = overall mean + product offset + user offset`` by alternating averages.
 
@@ -28,7 +28,7 @@ def debiased_ratings(
     offset = (stars - n * overall - explained) / (n + shrinkage)
     # The users' last update would not reach any product, so it is left out.
     offsets = alternate(
-        pairs, Side("product_id", offset), Side("user_id", offset), 2 * passes - 1, min_hub_edges
+        pairs, Side("product_id", offset), Side("user_id", offset), 2 * passes - 1, limits
     )
     return (
         pairs.groupBy("product_id")

@@ -1,25 +1,24 @@
 """Iterating over a graph with two kinds of nodes, such as products and users.
 
-Edges are laid out once for each direction and then stay where they are; a pass moves only
-one value per node. The edges of a *hub*, a node with more than one partition's share of them,
-are dealt out over all partitions, and its value is copied to each.
+Edges are partitioned once and then stay where they are; a step moves only one value per
+node. If the nodes of one kind fit a broadcast, one copy of the edges serves both directions;
+otherwise each direction gets its own. The edges of a *hub*, a node with more than one
+partition's share of them, are dealt out over all partitions, and its value is copied to each.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from reviewpulse.operators.skew import MAX_BROADCAST_BYTES, broadcast_bytes
 from reviewpulse.session import shuffle_partitions
 from reviewpulse.sources.scratch import materialize
 
-# A node with fewer edges than this fits in any task.
-MIN_HUB_EDGES = 100_000
-
-# Values are written out this often, which bounds both plan size and the cost of losing an executor.
-PASSES_PER_SAVE = 2
+# Values are written out this often, which bounds plan size and the cost of losing an executor.
+STEPS_PER_SAVE = 6
 
 
 @dataclass(frozen=True)
@@ -33,8 +32,16 @@ class Side:
     update: Column
 
 
+@dataclass(frozen=True)
+class Limits:
+    """When nodes are broadcast, and below how many edges a node is never worth splitting."""
+
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    min_hub_edges: int = 100_000
+
+
 def alternate(
-    edges: DataFrame, first: Side, second: Side, steps: int, min_hub_edges: int = MIN_HUB_EDGES
+    edges: DataFrame, first: Side, second: Side, steps: int, limits: Limits = Limits()
 ) -> DataFrame:
     """Update ``first``, then ``second``, and so on; return the values of the last of ``steps``.
 
@@ -42,50 +49,58 @@ def alternate(
     read several times, so it should be a written table.
     """
     sides = (first, second)
-    hubs = _hubs(edges, sides, min_hub_edges)
-    layouts = [_Layout(edges, side.node, hubs[side.node]) for side in sides]
+    hub_edges = max(edges.count() // shuffle_partitions(edges.sparkSession), limits.min_hub_edges)
+    fewer, more = sorted(
+        (_profile(edges, side.node, hub_edges) for side in sides), key=lambda nodes: nodes.n_bytes
+    )
+    joined = [more] if fewer.n_bytes <= limits.max_broadcast_bytes else [more, fewer]
+    layouts = {nodes.node: _Layout(edges, nodes.node, nodes.hubs) for nodes in joined}
     try:
-        reached = edges.withColumn("value", F.lit(None).cast("double"))
+        reached = layouts[more.node].edges.withColumn("value", F.lit(None).cast("double"))
         for step in range(steps):
             side = sides[step % 2]
             values = reached.groupBy(side.node).agg(side.update.alias("value"))
-            if (steps - 1 - step) % (2 * PASSES_PER_SAVE) == 0:
+            steps_left = steps - 1 - step
+            if steps_left == 0 or (step > 0 and steps_left % STEPS_PER_SAVE == 0):
                 values = materialize(values)
-            reached = layouts[step % 2].with_values(values)
+            if side.node in layouts:
+                reached = layouts[side.node].with_values(values)
+            else:
+                reached = layouts[more.node].edges.join(F.broadcast(values), side.node, "left")
         return values
     finally:
-        for layout in layouts:
+        for layout in layouts.values():
             layout.edges.unpersist()
 
 
-def _hubs(edges: DataFrame, sides: tuple[Side, Side], min_edges: int) -> dict[str, list]:
-    """The hubs of each side. By their definition there are fewer than there are partitions."""
-    n_edges = edges.count()
-    limit = max(n_edges // shuffle_partitions(edges.sparkSession), min_edges)
-    if n_edges <= limit:
-        return {side.node: [] for side in sides}
-
-    def hubs_of(node: str) -> list:
-        return [row[node] for row in edges.groupBy(node).count().where(F.col("count") > limit).collect()]
-
-    return {side.node: hubs_of(side.node) for side in sides}
+def _profile(edges: DataFrame, node: str, hub_edges: int) -> Row:
+    """The size of one side's nodes, and its hubs, of which there are fewer than partitions."""
+    hub = F.when(F.col("count") > hub_edges, F.struct(node))
+    return (
+        edges.groupBy(node)
+        .count()
+        .agg(
+            F.lit(node).alias("node"),
+            broadcast_bytes([node]).alias("n_bytes"),
+            F.collect_list(hub)[node].alias("hubs"),
+        )
+        .first()
+    )
 
 
 class _Layout:
     """The edges, partitioned and sorted for merge joins on one of their ends."""
 
     def __init__(self, edges: DataFrame, node: str, hubs: list) -> None:
-        self._partitions = shuffle_partitions(edges.sparkSession)
-        self._is_hub = F.col(node).isin(hubs) | F.isnull(node) if hubs else None
+        partitions = shuffle_partitions(edges.sparkSession)
         self._keys = [node, "shard"] if hubs else [node]
+        self._shards = F.when(F.col(node).isin(hubs) | F.isnull(node), partitions).otherwise(1)
         if hubs:
-            dealt = F.pmod(F.hash(*edges.columns), F.lit(self._partitions))
-            edges = edges.withColumn("shard", F.when(self._is_hub, dealt).otherwise(0))
-        placed = edges.repartition(self._partitions, *self._keys)
+            edges = edges.withColumn("shard", F.pmod(F.hash(*edges.columns), self._shards))
+        placed = edges.repartition(partitions, *self._keys)
         self.edges = placed.sortWithinPartitions(*self._keys).persist()
 
     def with_values(self, values: DataFrame) -> DataFrame:
-        if self._is_hub is not None:
-            last_shard = F.when(self._is_hub, self._partitions - 1).otherwise(0)
-            values = values.withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard)))
+        if "shard" in self._keys:
+            values = values.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
         return self.edges.join(values.hint("merge"), self._keys, "left")

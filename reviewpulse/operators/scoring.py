@@ -7,13 +7,8 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.functions.sentiment import (
-    WEIGHT_UNITS,
-    Rules,
-    sentiment_label,
-    sentiment_score,
-    term_counts,
-)
+from reviewpulse.functions.sentiment import Rules, sentiment_label, sentiment_score
+from reviewpulse.functions.terms import term_counts, term_of
 from reviewpulse.functions.text import clean_text, tokens
 from reviewpulse.operators.skew import look_up
 
@@ -22,7 +17,6 @@ MAX_SHIPPED_ENTRIES = 50_000
 MAX_SHIPPED_TOKEN_BYTES = 200
 
 _BUCKETS = 2_048
-_TERM = "struct<kind:string,weight:bigint>"
 
 
 class Scorer:
@@ -40,25 +34,24 @@ class Scorer:
         max_shipped_entries: int = MAX_SHIPPED_ENTRIES,
     ) -> None:
         self.rules = rules
-        weight = F.round(F.col("weight") * WEIGHT_UNITS).cast("long")
-        self._entries = lexicon.select("token", "kind", weight.alias("weight"))
+        self._entries = lexicon.select("token", term_of(F.col("kind"), F.col("weight")).alias("term"))
         self._buckets = _bucketed(self._entries, max_shipped_entries)
 
-    def with_terms(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add ``terms``: the lexicon entry of each token of the cleaned column ``text``."""
+    def with_terms(self, rows: DataFrame, words: Column) -> DataFrame:
+        """Add ``terms``: the lexicon entry of each token in the array ``words``."""
         if self._buckets is None:
-            return _join_terms(rows, text, self._entries)
-        return rows.withColumn("terms", F.transform(tokens(text), self._look_up))
+            return _join_terms(rows, words, self._entries)
+        return rows.withColumn("terms", F.transform(words, self._look_up))
 
     def score(
         self, rows: DataFrame, text: str = "review_text_clean", prefix: str = "sentiment"
     ) -> DataFrame:
         """Add ``<prefix>_score`` and ``<prefix>_label`` for the cleaned column ``text``."""
-        return self._score_terms(self.with_terms(rows, text), text, prefix)
+        return self._score_terms(self.with_terms(rows, tokens(text)), text, prefix)
 
     def score_with_counts(self, rows: DataFrame, text: str) -> DataFrame:
         """``score``, after the counts ``n_tokens`` and ``n_valence`` that it rests on."""
-        counted = self.with_terms(rows, text).withColumns(term_counts(F.col("terms")))
+        counted = self.with_terms(rows, tokens(text)).withColumns(term_counts(F.col("terms")))
         return self._score_terms(counted, text, "sentiment")
 
     def clean_and_score(self, reviews: DataFrame) -> DataFrame:
@@ -88,30 +81,30 @@ def _bucketed(entries: DataFrame, max_entries: int) -> Column | None:
     thousands of comparisons per token.
     """
     short_token = F.when(F.octet_length("token") <= MAX_SHIPPED_TOKEN_BYTES, F.col("token"))
-    found = entries.select(_bucket_of("token"), short_token.alias("token"), "kind", "weight").take(
-        max_entries + 1
-    )
+    placed = entries.select(_bucket_of("token"), short_token.alias("token"), "term")
+    found = placed.take(max_entries + 1)
     if len(found) > max_entries or any(entry.token is None for entry in found):
         return None
-    buckets: list[dict] = [{} for _ in range(_BUCKETS)]
-    for bucket, token, kind, weight in found:
-        buckets[bucket][token] = {"kind": kind, "weight": weight}
-    return F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{_TERM}>>")
+    buckets: list[dict[str, int]] = [{} for _ in range(_BUCKETS)]
+    for bucket, token, term in found:
+        buckets[bucket][token] = term
+    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
 
 
-def _join_terms(rows: DataFrame, text: str, entries: DataFrame) -> DataFrame:
+def _join_terms(rows: DataFrame, words: Column, entries: DataFrame) -> DataFrame:
     """Look up each different text once, by joining its tokens to the lexicon."""
-    keyed = rows.withColumn("text_digest", F.sha2(text, 256))
-    words = (
-        keyed.select("text_digest", text)
+    keyed = rows.withColumn("text_tokens", words).withColumn(
+        "text_digest", F.sha2(F.array_join("text_tokens", " "), 256)
+    )
+    placed = (
+        keyed.select("text_digest", "text_tokens")
         .distinct()
-        .select("text_digest", F.posexplode(tokens(text)).alias("place", "token"))
+        .select("text_digest", F.posexplode("text_tokens").alias("place", "token"))
     )
-    placed_term = F.struct("place", F.struct("kind", "weight").alias("term"))
     terms_by_text = (
-        look_up(words, entries, ["token"], "left")
+        look_up(placed, entries, ["token"], "left")
         .groupBy("text_digest")
-        .agg(F.sort_array(F.collect_list(placed_term))["term"].alias("terms"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("terms"))
     )
-    terms = F.coalesce("terms", F.array().cast(f"array<{_TERM}>")).alias("terms")
+    terms = F.coalesce("terms", F.array().cast("array<int>")).alias("terms")
     return look_up(keyed, terms_by_text, ["text_digest"], "left").select(*rows.columns, terms)

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_HASHED_ROW = 48
 
 
+def broadcast_bytes(columns: Sequence[str]) -> Column:
+    """Aggregate: about how much memory these columns would take as a broadcast hash table."""
+    width = F.octet_length(F.concat_ws("", *columns)).cast("long") + _BYTES_PER_HASHED_ROW
+    return F.coalesce(F.sum(width), F.lit(0))
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure whether ``rows`` are few and short enough to send to every executor."""
-    width = F.octet_length(F.concat_ws("", *rows.columns)).cast("long") + _BYTES_PER_HASHED_ROW
-    return (rows.agg(F.sum(width)).first()[0] or 0) <= max_bytes
+    return rows.agg(broadcast_bytes(rows.columns)).first()[0] <= max_bytes
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

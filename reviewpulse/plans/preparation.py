@@ -78,4 +78,4 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews that came again with other content."""
     data = Workspace(spark, data_dir)
-    return intake.conflicting_redeliveries(data.spread("raw_reviews"), data.read("stored_reviews"))
+    return intake.conflicting_redeliveries(data.read("raw_reviews"), data.read("stored_reviews"))

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.functions.sentiment import NEUTRAL_RATING, bind
+from reviewpulse.functions.sentiment import NEUTRAL_RATING
+from reviewpulse.functions.terms import bind
 from reviewpulse.functions.text import tokens, word_pairs
 from reviewpulse.functions.times import utc_date
 

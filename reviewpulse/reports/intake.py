@@ -12,6 +12,7 @@ from reviewpulse.functions.names import declared_lines, flush_time
 from reviewpulse.functions.text import clean_text
 from reviewpulse.functions.times import DAY, HOUR, MICROS, MINUTE, hour_bucket, utc_date
 from reviewpulse.operators.batches import BATCH_KEY, with_event_time
+from reviewpulse.operators.skew import look_up
 from reviewpulse.operators.validation import has_id, is_valid, valid_reviews
 
 
@@ -107,15 +108,21 @@ def arrival_delays(reviews: DataFrame) -> DataFrame:
 def conflicting_redeliveries(reviews: DataFrame, facts: DataFrame) -> DataFrame:
     """Reviews seen with more than one product, rating or cleaned text.
 
-    The first write wins, so nothing else would reveal these edits.
+    The first write wins, so nothing else would reveal these edits. A pass over the ids alone
+    finds the few that repeat, and only their texts are cleaned and compared.
     """
-    same = ("review_id", "product_id", "rating")
-    delivered = valid_reviews(reviews).select(
-        *same, clean_text("review_text").alias("text"), "batch_file"
+    columns = ("review_id", "product_id", "rating", "review_text")
+    seen = (
+        valid_reviews(reviews)
+        .select(*columns, "batch_file")
+        .unionByName(facts.select(*columns), allowMissingColumns=True)
     )
-    stored = facts.select(*same, F.coalesce("review_text", F.lit("")).alias("text"))
+    repeated = seen.groupBy("review_id").count().where(F.col("count") > 1)
+    as_stored = F.coalesce("review_text", F.lit(""))
+    text = F.when(F.isnull("batch_file"), as_stored).otherwise(clean_text("review_text"))
     return (
-        delivered.unionByName(stored, allowMissingColumns=True)
+        look_up(seen, repeated, ["review_id"], "left_semi")
+        .withColumn("text", text)
         .groupBy("review_id")
         .agg(
             F.count_distinct(F.struct("product_id", "rating", "text")).alias("n_versions"),

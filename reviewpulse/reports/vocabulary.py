@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewpulse.functions.means import mean_rating
-from reviewpulse.functions.sentiment import term_counts, token_values
+from reviewpulse.functions.sentiment import token_values
+from reviewpulse.functions.terms import term_counts
 from reviewpulse.functions.text import tokens
 from reviewpulse.operators.ranking import top_per_group
 from reviewpulse.operators.scoring import Scorer
@@ -17,9 +18,10 @@ from reviewpulse.operators.scoring import Scorer
 
 def lexicon_coverage(facts: DataFrame, scorer: Scorer) -> DataFrame:
     """Per country, how much text the lexicon recognises. What it misses scores as neutral."""
-    per_review = scorer.with_terms(facts, "review_text").withColumns(term_counts(F.col("terms")))
     return (
-        per_review.groupBy("country")
+        scorer.with_terms(facts, tokens("review_text"))
+        .withColumns(term_counts(F.col("terms")))
+        .groupBy("country")
         .agg(
             F.count("*").alias("n_reviews"),
             F.sum("n_tokens").alias("n_tokens"),
@@ -52,13 +54,11 @@ def missing_terms(facts: DataFrame, lexicon: DataFrame, min_reviews: int = 5) ->
 
 def product_terms(facts: DataFrame, scorer: Scorer, n: int = 3) -> DataFrame:
     """The words that raise and lower each product's sentiment most, in the contexts they occur."""
-    valued = F.arrays_zip(
-        tokens("review_text").alias("token"),
-        token_values(F.col("terms"), scorer.rules).alias("value"),
-    )
+    values = token_values(F.col("terms"), scorer.rules)
+    valued = F.arrays_zip(F.col("words").alias("token"), values.alias("value"))
     total = F.col("total")
     totals = (
-        scorer.with_terms(facts, "review_text")
+        scorer.with_terms(facts.withColumn("words", tokens("review_text")), F.col("words"))
         .select("product_id", F.inline(valued))
         .where(F.isnotnull("value"))
         .groupBy("product_id", "token")

@@ -19,6 +19,10 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Landed files are tiny; at the default of 4 MB a task would read only 32 of them.
+    "spark.sql.files.openCostInBytes": str(2**19),
+    # A micro-batch compiles more plans than the default 100, and the next one needs the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -36,6 +40,15 @@ def build_session(
     return builder.getOrCreate()
 
 
+def copy_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for these settings, which leave the original untouched."""
+    copy = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if copy.conf.isModifiable(name):
+            copy.conf.set(name, value)
+    return copy
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

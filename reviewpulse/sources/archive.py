@@ -30,18 +30,14 @@ _COPY = ["run_date", "batch_file"]
 class Archive(Table):
     """A table that holds at most one copy of a batch per processing date."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
         super().__init__(spark, path, ARCHIVE.schema)
+        self.rows_per_file = rows_per_file
 
     def read(self, version: Version | None = None) -> DataFrame:
         return super().read(version).select(*ARCHIVE.columns)
 
-    def put(
-        self,
-        batches: DataFrame,
-        increment: Increment | None = None,
-        rows_per_file: int = ROWS_PER_FILE,
-    ) -> None:
+    def put(self, batches: DataFrame, increment: Increment | None = None) -> None:
         """Archive scored batches, each replacing a copy of itself from the same date.
 
         Only the parts that hold such a copy are rewritten; usually there are none.
@@ -53,11 +49,11 @@ class Archive(Table):
             outdated = self._parts_holding(copies, base)
             bystanders = self._conform(look_up(self._read_parts(outdated), copies, _COPY, "anti"))
             by_date = rows.unionByName(bystanders).hint("rebalance", "run_date")
-            return [*_without(base.parts, outdated), *self._write_parts(by_date, rows_per_file)]
+            return [*_without(base.parts, outdated), *self._write_parts(by_date)]
 
         self._commit(parts_after, increment)
 
-    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    def compact(self) -> DataFrame:
         """Rewrite each date that has more files than its rows need.
 
         The new files take over only once their row counts match the old ones. Returns
@@ -65,12 +61,13 @@ class Archive(Table):
         """
         base = self.version()
         before = self._layout(base.parts)
-        needed = {day: math.ceil(size.n_rows / rows_per_file) for day, size in before.items()}
+        needed = {day: math.ceil(size.n_rows / self.rows_per_file) for day, size in before.items()}
         scattered = {day: n for day, n in needed.items() if n < before[day].n_files}
         after = dict(before)
         if scattered:
             old_parts = [part for part in base.parts if _date_of(part) in scattered]
-            new_parts = self._write_parts(_one_partition_per_file(self._read_parts(old_parts), scattered))
+            as_files = _one_partition_per_file(self._read_parts(old_parts), scattered)
+            new_parts = self._write_parts(as_files, split_files=False)
             written = self._layout(new_parts)
             for day in scattered:
                 if day not in written or written[day].n_rows != before[day].n_rows:
@@ -102,12 +99,12 @@ class Archive(Table):
     def _written_parts(self) -> list[str]:
         return self.folder.find(_part("*", "*"))
 
-    def _write_parts(self, rows: DataFrame, rows_per_file: int = 0) -> list[str]:
+    def _write_parts(self, rows: DataFrame, split_files: bool = True) -> list[str]:
         write_id = f"w{uuid.uuid4().hex}"
         (
             self._conform(rows)
             .withColumn("write_id", F.lit(write_id))
-            .write.option("maxRecordsPerFile", rows_per_file)
+            .write.option("maxRecordsPerFile", self.rows_per_file if split_files else 0)
             .parquet(self.folder.path, mode="append", partitionBy=["run_date", "write_id"])
         )
         return self.folder.find(_part("*", write_id))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewpulse import schemas
 from reviewpulse.schemas import BATCH_FILE, INSTANT, LONG, Field, TableSpec
-from reviewpulse.sources.files import Folder, literal_path
+from reviewpulse.sources.files import Folder, literal_path, spread_over_cores
 
 _LANDED_AT = Field("landed_at", INSTANT)
 
@@ -31,9 +31,6 @@ INPUT_FIELDS = {
     "documents": (Field("doc_id", LONG), Field("text")),
 }
 
-# A Parquet row group is read by one task, and is typically about this large.
-_ROW_GROUP_BYTES = 64 * 2**20
-
 
 class Dataset:
     """Reads the tables of one folder with their declared schemas."""
@@ -50,12 +47,5 @@ class Dataset:
         return self.spark.read.schema(schema).parquet(literal_path(self.path(table)))
 
     def spread(self, table: str) -> DataFrame:
-        """Read a table for work that is heavy per row, such as scoring or parsing.
-
-        A table too small to give every core a row group is dealt out over the cores first.
-        A larger one is read as it lies, without a shuffle.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        rows = self.read(table)
-        too_small = self._folder.size(f"{table}.parquet") < cores * _ROW_GROUP_BYTES
-        return rows.repartition(cores) if too_small else rows
+        """Read a table for work that is heavy per row, such as scoring or parsing."""
+        return spread_over_cores(self.read(table))

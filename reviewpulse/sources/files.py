@@ -5,9 +5,13 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
+MIN_BYTES_TO_SPREAD = 2**20
+
 
 def literal_path(path: str) -> str:
     """A path with its pattern characters escaped, for readers that expand patterns."""
@@ -22,11 +26,36 @@ def input_files(source: DataFrame) -> DataFrame:
     return DataFrame(strings.toDF(), spark).toDF("uri")
 
 
+def spread_over_cores(source: DataFrame) -> DataFrame:
+    """Deal out a Parquet source that has too few row groups to keep half the cores busy.
+
+    A row group is read by a single task. Any large table has plenty, and is not shuffled.
+    """
+    spark = source.sparkSession
+    cores, uris = spark.sparkContext.defaultParallelism, source._jdf.inputFiles()
+    if 2 * len(uris) > cores:
+        return source
+    sizes = list(islice((size for uri in uris for size in _row_group_bytes(spark, uri)), cores))
+    is_worth_it = 2 * len(sizes) <= cores and sum(sizes) >= MIN_BYTES_TO_SPREAD
+    return source.repartition(cores) if is_worth_it else source
+
+
+def _row_group_bytes(spark: SparkSession, uri: str) -> Iterator[int]:
+    path = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    groups = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getBlocks()
+    return (groups.get(number).getTotalByteSize() for number in range(len(groups)))
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 class Folder:
     """A folder, which need not exist yet. Methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._make_path = _java(spark, "org.apache.hadoop.fs.Path")
         location = self._make_path(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(location).toString()
@@ -47,10 +76,6 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
-    def size(self, name: str = "") -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._fs.getContentSummary(self._at(name)).getLength()
-
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a pattern such as ``a=*/b``."""
         matches = self._fs.globStatus(self._make_path(f"{literal_path(self.path)}/{pattern}"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reviewpulse.functions.payloads import STRICT_JSON
 from reviewpulse.operators.skew import look_up
 from reviewpulse.schemas import COLUMN_OF_MEMBER, REVIEW_MESSAGE
+from reviewpulse.session import copy_session
 from reviewpulse.sources.files import Folder, input_files, literal_path
 
 # Up to this many wanted names become a filter that keeps Spark from opening other files.
@@ -27,6 +28,8 @@ _SPARK_FILE_NAME = r"^part-(\d+)-.*[-.]c(\d+)\.txt\z"
 # By default a stream skips files over a week older than its newest, such as one copied in late.
 _ANY_AGE = "36500d"
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Landing:
     """Reads a landing folder and its subfolders. File names are unique across all of them.
@@ -73,17 +76,22 @@ class Landing:
 
     def read_wanted(self, wanted: DataFrame, max_names: int = MAX_NAMES_IN_FILTER) -> DataFrame:
         """The reviews of the files named by the ``batch_file`` column of ``wanted``."""
-        names = [row.batch_file for row in wanted.select("batch_file").take(max_names + 1)]
+        names = [name for (name,) in wanted.select(F.hex("batch_file")).take(max_names + 1)]
         if len(names) > max_names:
             # Matching on a derived key keeps later steps from inheriting one partition per file.
-            digests = wanted.select(F.sha2("batch_file", 256).alias("digest"))
-            keyed = self.read().withColumn("digest", F.sha2("batch_file", 256))
-            return look_up(keyed, digests, ["digest"], "left_semi").drop("digest")
-        return self.read().where(F.col("batch_file").isin(names))
+            keyed = self.read().withColumn("key", F.hex("batch_file"))
+            keys = wanted.select(F.hex("batch_file").alias("key"))
+            return look_up(keyed, keys, ["key"], "left_semi").drop("key")
+        # As SQL text the list reaches the JVM in one call, and in hexadecimal it needs no quoting.
+        listed = ", ".join(f"'{name}'" for name in names) or "NULL"
+        return self.read().where(f"hex(batch_file) IN ({listed})")
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """``read`` as a stream of new files, oldest first, at most ``max_files`` at a time."""
-        reader = _as_json(self.spark.readStream).option("maxFileAge", _ANY_AGE)
+        # Left alone, a stream starts one task per new file merely to learn its size.
+        cores = self.spark.sparkContext.defaultParallelism
+        session = copy_session(self.spark, {_LISTING_TASKS_SETTING: str(cores)})
+        reader = _as_json(session.readStream).option("maxFileAge", _ANY_AGE)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return _reviews(reader.load(literal_path(self.folder.path)))

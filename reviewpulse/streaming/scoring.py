@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.jobs import errors
+from reviewpulse.jobs.errors import SCORING, failure_logged
 from reviewpulse.jobs.scoring import scored_batches, store_batches, with_arrival_times
 from reviewpulse.jobs.summaries import update_summaries
 from reviewpulse.operators.batches import ARRIVAL_ORDER, triage, triage_in_line_order
@@ -65,8 +66,6 @@ def _store(
     store: Store, triaged: DataFrame, scorer: Scorer, order: Sequence[str], increment: Increment
 ) -> None:
     stamped = triaged.withColumn("processed_at", F.col("landed_at"))
-    with errors.failure_logged(store, errors.SCORING, str(increment)):
-        with scored_batches(stamped, scorer) as batches:
-            store_batches(store, batches, order, increment)
-    with errors.failure_logged(store, errors.SUMMARIES, str(increment)):
-        update_summaries(store)
+    summaries = partial(update_summaries, store)
+    with failure_logged(store, SCORING, str(increment)), scored_batches(stamped, scorer) as batches:
+        store_batches(store, batches, order, increment, after_facts=[summaries])

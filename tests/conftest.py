@@ -28,7 +28,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Tests run thousands of tiny plans once each, which the optimising compiler only delays.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -13,6 +13,7 @@ from reviewpulse.jobs.sketches import update_user_sketches
 from reviewpulse.learning import classifier, topics
 from reviewpulse.learning.lexicon import propagate_weights
 from reviewpulse.learning.ratings import debiased_ratings
+from reviewpulse.operators.bipartite import Limits
 from reviewpulse.plans import models, models_sql
 from reviewpulse.plans.shared_sql import STORED_WORDS, tokens
 from reviewpulse.reports import estimates
@@ -92,15 +93,25 @@ def test_complaint_phrases_keep_their_bound_when_the_sketch_overflows(spark):
     assert_frequent_phrases(rows(estimates.complaint_phrases(complaints)), exact)
 
 
-def test_dealing_out_hubs_changes_no_rating(spark, many_partitions, awkward_dir):
-    result = debiased_ratings(Dataset(spark, awkward_dir).read("stored_reviews"), min_hub_edges=1)
+HUB_STRATEGIES = pytest.mark.parametrize(
+    "limits",
+    [Limits(min_hub_edges=1), Limits(min_hub_edges=1, max_broadcast_bytes=0)],
+    ids=["one side broadcast", "both sides joined"],
+)
+
+
+@HUB_STRATEGIES
+def test_dealing_out_hubs_changes_no_rating(spark, configure, awkward_dir, limits):
+    configure({"spark.sql.shuffle.partitions": 9})
+    result = debiased_ratings(Dataset(spark, awkward_dir).read("stored_reviews"), limits=limits)
     assert_matches_sql(result, awkward_dir, models_sql.DEBIASED_RATINGS)
 
 
-def test_weights_spread_through_a_hub(spark, scorer):
+@HUB_STRATEGIES
+def test_weights_spread_through_a_hub(spark, scorer, limits):
     texts = ["the good", "the lid", "the the not", "island"]
     facts = table(spark, "stored_reviews", [fact(text, review_text=text) for text in texts])
-    assert rows(propagate_weights(facts, scorer, passes=2, min_hub_edges=1)) == [
+    assert rows(propagate_weights(facts, scorer, passes=2, limits=limits)) == [
         ("island", 1, 0.0),
         ("lid", 1, pytest.approx(1 / 6)),
         ("the", 3, pytest.approx((7 / 6 + 1 / 6 + 1 / 3) / 3)),

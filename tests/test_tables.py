@@ -103,19 +103,20 @@ def test_a_rerun_replaces_only_its_own_copy_of_that_day(spark, tmp_path):
 
 
 def test_compaction_sizes_files_and_keeps_every_row(spark, store):
-    store.archive.put(batch(spark, "a", "10:00", *map(str, range(90))), rows_per_file=10)
-    store.archive.put(batch(spark, "b", "2026-05-02", "r1"))
-    content, already_compact = rows(store.archive.read()), store.archive.version().parts[-1]
-    (_, before, after), single = rows(store.archive.compact(rows_per_file=30))
-    assert before == 9 and 1 < after <= 3
-    assert single == (date(2026, 5, 2), 1, 1) and already_compact in store.archive.version().parts
-    assert rows(store.archive.read()) == content
+    small, larger = (Archive(spark, store.archive.folder.path, size) for size in (10, 30))
+    small.put(batch(spark, "a", "10:00", *map(str, range(90))))
+    small.put(batch(spark, "b", "2026-05-02", "r1"))
+    content, already_compact = rows(small.read()), small.version().parts[-1]
+    assert rows(larger.compact()) == [(date(2026, 5, 1), 9, 3), (date(2026, 5, 2), 1, 1)]
+    assert already_compact in larger.version().parts
+    assert rows(larger.read()) == content
 
 
 def test_compacted_files_that_lost_a_row_do_not_take_over(spark, store, monkeypatch):
-    store.archive.put(batch(spark, "a", "10:00", "r1", "r2", "r3"), rows_per_file=1)
+    for name in "abc":
+        store.archive.put(batch(spark, name, "10:00", "r1"))
     write = store.archive._write_parts
-    monkeypatch.setattr(store.archive, "_write_parts", lambda all_rows: write(all_rows.limit(2)))
+    monkeypatch.setattr(store.archive, "_write_parts", lambda frame, **_: write(frame.limit(2)))
     with pytest.raises(RuntimeError, match="row count"):
         store.archive.compact()
     assert store.archive.read().count() == 3
