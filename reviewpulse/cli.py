@@ -95,7 +95,8 @@ def _flow(call: Invocation) -> None:
 
 def _score(call: Invocation) -> None:
     """Score and store the named files, without touching the summaries."""
-    scoring.score_files(call.store, call.landing, call.options.files, call.scorer)
+    files, strict = call.options.files, call.options.strict
+    scoring.score_files(call.store, call.landing, files, call.scorer, strict=strict)
 
 
 def _run(call: Invocation) -> None:
@@ -186,6 +187,7 @@ _OPTIONS = {
     "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
     "--every": {"type": float, "default": TRIGGER_SECONDS, "metavar": "SECONDS"},
     "--max-lines": {"type": int, "default": BATCH_MESSAGES, "help": "lines per landed file"},
+    "--strict": {"action": "store_true", "help": "one refused review fails its whole file"},
     "--retry-pause": {"type": float, "default": Retry.pause_seconds, "metavar": "SECONDS"},
     "--keep-product-names": {"action": "store_true", "help": "update only the figures"},
     "--rows": {"type": int, "default": 15, "help": "rows to print"},
@@ -199,7 +201,7 @@ _COMMANDS: dict[str, tuple[Callable[[Invocation], None], tuple[str, ...]]] = {
     "ingest": (_ingest, (*_STREAM, "--max-lines")),
     "watch": (_watch, _STREAM),
     "flow": (_flow, (*_STREAM, "--max-lines")),
-    "score": (_score, ("--store", "--landing", "files")),
+    "score": (_score, ("--store", "--landing", "--strict", "files")),
     "run": (_run, ("--store", "--landing", "--retry-pause", "file")),
     "replay": (_replay, ("--store", "--landing", "files")),
     "refresh": (_refresh, ("--store", "--keep-product-names")),

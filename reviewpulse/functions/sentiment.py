@@ -114,15 +114,20 @@ def emphasis(text: Column, rules: Rules) -> Column:
     return push("!", by_exclamations) + push("?", by_questions)
 
 
-def sentiment_score(terms: Column, text: Column, rules: Rules) -> Column:
-    """The score of a cleaned text, from -1 to 1 at 4 places; 0 without a valence word."""
+def squeeze(total: Column, text: Column, rules: Rules) -> Column:
+    """A sum of token values, with the text's emphasis, as a score from -1 to 1 at 4 places."""
 
-    def squeezed(total: Column) -> Column:
+    def score_of(total: Column) -> Column:
         emphasised = (total + F.signum(total) * emphasis(text, rules)) / rules.unit
         score = bind(emphasised, lambda x: F.round(x / F.sqrt(x * x + rules.damping), 4))
         return F.when(total == 0, 0.0).otherwise(score)
 
-    return bind(array_sum(token_values(terms, rules)), squeezed)
+    return bind(total, score_of)
+
+
+def sentiment_score(terms: Column, text: Column, rules: Rules) -> Column:
+    """The score of a cleaned text; 0 if it has no valence word."""
+    return squeeze(array_sum(token_values(terms, rules)), text, rules)
 
 
 def sentiment_label(score: Column, threshold: float = LABEL_THRESHOLD) -> Column:

@@ -14,6 +14,10 @@ PUNCTUATION = "_.,!?"
 # Lower-casing turns one code point into two at most, and no other step adds any.
 MAX_CLEANING_GROWTH = 2
 
+# The accented letters of western European languages, and their base letters.
+_ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
+_UNACCENTED = "aaaaaaceeeeiiiinooooouuuuyy"
+
 _UNWANTED_RUN = rf"[^\p{{L}}\p{{N}}{PUNCTUATION}]+"
 _TOKEN = f"[^ {PUNCTUATION}](?:[^ ]*[^ {PUNCTUATION}])?"
 
@@ -39,6 +43,12 @@ def word_pairs(words: Column) -> Column:
     return F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)))
 
 
+def fold_spelling(name: Column | str) -> Column:
+    """A name without case, white space or the accents of Latin letters."""
+    bare = F.regexp_replace(F.lower(name), r"[\s\p{Z}\u0300-\u036f]+", "")
+    return F.translate(bare, _ACCENTED, _UNACCENTED)
+
+
 def count_mark(text: Column, mark: str) -> Column:
     """How often an ASCII character occurs."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))

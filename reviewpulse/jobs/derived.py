@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -10,8 +11,6 @@ from pyspark.sql.types import StructType
 from reviewpulse.sources.store import Store
 from reviewpulse.sources.table import Increment, Version
 
-Aggregate = Callable[[DataFrame], DataFrame]
-
 _FACT_VERSIONS = "facts"
 
 
@@ -20,31 +19,44 @@ def covering(facts: Version) -> Increment:
     return Increment(_FACT_VERSIONS, facts.number)
 
 
-def recompute(store: Store, facts: Version, name: str, aggregate: Aggregate) -> DataFrame:
-    """Store the ``aggregate`` of all facts of the given version under ``name``, and return it."""
-    rows = aggregate(store.facts.read(facts))
-    state = store.state(name, rows.schema)
-    state.start_over(rows, covering(facts))
-    return state.read()
-
+@dataclass(frozen=True)
+class RunningAggregate:
+    """An aggregate of all facts that the store keeps under ``name``.
 
-def follow_facts(
-    store: Store,
-    facts: Version,
-    name: str,
-    aggregate: Aggregate,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """The result of ``recompute``, from the facts that the stored aggregate does not cover yet.
-
-    The aggregate remembers the version it covers, so each fact is counted exactly once whatever
-    fails or is repeated. It starts over only if the fact table was rewritten in the meantime.
+    It remembers the version of the fact table that it covers, so each fact is counted exactly
+    once whatever fails or is repeated.
     """
-    covered = store.state(name, StructType()).version().last_increments.get(_FACT_VERSIONS)
-    new_facts = store.facts.appended(since=covered, until=facts) if covered else None
-    if new_facts is None:
-        return recompute(store, facts, name, aggregate)
-    new_rows = aggregate(new_facts)
-    state = store.state(name, new_rows.schema)
-    state.rewrite(lambda old_rows: merge(old_rows, new_rows), covering(facts))
-    return state.read()
+
+    store: Store
+    name: str
+    aggregate: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame, DataFrame], DataFrame]
+
+    def recompute(self, facts: Version) -> DataFrame:
+        """Aggregate all facts of this version; store and return the result."""
+        return self._save(self._version(), self.aggregate(self.store.facts.read(facts)), facts)
+
+    def update(self, facts: Version) -> DataFrame:
+        """``recompute`` from the facts not yet covered, unless their table was rewritten."""
+        base = self._version()
+        covered = base.last_increments.get(_FACT_VERSIONS, 0)
+        new_facts = self.store.facts.appended(since=min(covered, facts.number), until=facts)
+        if new_facts is None or not covered:
+            return self._save(base, self.aggregate(self.store.facts.read(facts)), facts)
+        new_rows = self.aggregate(new_facts)
+        old_rows = self.store.state(self.name, new_rows.schema).read(base)
+        if covered >= facts.number:
+            return old_rows
+        return self._save(base, self.merge(old_rows, new_rows), facts)
+
+    def _version(self) -> Version:
+        return self.store.state(self.name, StructType()).version()
+
+    def _save(self, base: Version, rows: DataFrame, facts: Version) -> DataFrame:
+        state = self.store.state(self.name, rows.schema)
+        try:
+            state.succeed(base, rows, covering(facts))
+        except FileExistsError:
+            # Another run saved first; continue from what it covered.
+            return self.update(facts)
+        return state.read()

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewpulse.schemas import ERROR_LOG
+from reviewpulse.session import small_frame
 from reviewpulse.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -34,18 +35,25 @@ def message_failures(rejected: DataFrame) -> DataFrame:
     return as_failures(rejected, INGEST, delivery, "verdict", "received_at")
 
 
+def batch_failures(failed: DataFrame) -> DataFrame:
+    """Log entries for the failed rows of ``judge_batches``."""
+    message = F.format_string("%d of %d rows refused", "rows_refused", "rows_kept")
+    return as_failures(failed, SCORING, "batch_file", message, "landed_at")
+
+
 def record_failures(store: Store, failures: DataFrame) -> None:
     """Append the entries that the log does not hold yet. Old rows are never rewritten."""
     store.errors.extend(lambda logged: failures.subtract(logged.distinct()))
 
 
 @contextmanager
-def failure_logged(store: Store, job_name: str, run_id: str) -> Iterator[None]:
-    """Append any exception of the block to the log, then let it go on."""
+def failure_logged(store: Store, job_name: str, run_id: str | None = None) -> Iterator[None]:
+    """Append any exception of the block to the log, by default under the application's id."""
     try:
         yield
     except Exception as error:
-        log_exception(store, job_name, store.spark.range(1).select(F.lit(run_id).alias("run_id")), error)
+        run = (run_id or store.spark.sparkContext.applicationId,)
+        log_exception(store, job_name, small_frame(store.spark, [run], "run_id string"), error)
         raise
 
 

@@ -12,7 +12,13 @@ from reviewpulse.functions.text import clean_text
 from reviewpulse.jobs import errors
 from reviewpulse.jobs.scoring import insert_facts
 from reviewpulse.jobs.tasks import concurrently
-from reviewpulse.operators.batches import ARRIVAL_ORDER, storable_reviews, triage
+from reviewpulse.operators.batches import (
+    ARRIVAL_ORDER,
+    FAILED,
+    judge_batches,
+    storable_reviews,
+    triage,
+)
 from reviewpulse.operators.skew import look_up
 from reviewpulse.operators.validation import is_valid
 from reviewpulse.sources.scratch import materialize, staged
@@ -34,12 +40,12 @@ def load_batches_strictly(store: Store, reviews: DataFrame) -> DataFrame:
     facts_before = store.facts.version().number
     with staged(triage(reviews)) as rows:
         batches = materialize(judge_batches(rows))
-        failed = batches.where(F.col("batch_status") == "failed")
+        failed = batches.where(F.col("batch_status") == FAILED)
         sound = look_up(rows.where(is_valid()), failed, ["batch_file"], "left_anti")
         concurrently(
             store.spark,
             lambda: insert_facts(store, _unscored(sound), ARRIVAL_ORDER),
-            lambda: errors.record_failures(store, batch_failures(failed)),
+            lambda: errors.record_failures(store, errors.batch_failures(failed)),
         )
     inserted = store.facts.appended(facts_before).groupBy("batch_file").count()
     return batches.join(inserted, "batch_file", "left").select(
@@ -51,23 +57,6 @@ def load_batches_strictly(store: Store, reviews: DataFrame) -> DataFrame:
     )
 
 
-def judge_batches(triaged: DataFrame) -> DataFrame:
-    """Per batch, whether any row that survives deduplication breaks a constraint."""
-    refused = F.count_if(is_valid() & (F.col("violations") != ""))
-    return triaged.groupBy("batch_file").agg(
-        F.when(refused > 0, "failed").otherwise("ok").alias("batch_status"),
-        F.count_if(is_valid()).alias("rows_kept"),
-        refused.alias("rows_refused"),
-        F.min("landed_at").alias("landed_at"),
-    )
-
-
-def batch_failures(failed: DataFrame) -> DataFrame:
-    """Log entries for failed rows of ``judge_batches``."""
-    message = F.format_string("%d of %d rows refused", "rows_refused", "rows_kept")
-    return errors.as_failures(failed, errors.SCORING, "batch_file", message, "landed_at")
-
-
 def _unscored(reviews: DataFrame) -> DataFrame:
     return reviews.withColumns(
         {

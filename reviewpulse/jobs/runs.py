@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +92,7 @@ def run_file(
 ) -> ScoringReport:
     """The run that an upload triggers: one file, then the summaries, each retried on failure."""
     if not input_file:
-        with errors.failure_logged(store, errors.SCORING, f"run-{uuid4()}"):
+        with errors.failure_logged(store, errors.SCORING):
             raise ValueError("the name of an input file is required")
     now = datetime.now(UTC)
     report = retry.run(lambda: score_files(store, landing, [input_file], scorer, now))
@@ -123,7 +122,7 @@ def archive_requests(archive: Archive, landing: Landing, requests: DataFrame, sc
 
 
 def _logged_update(store: Store) -> None:
-    with errors.failure_logged(store, errors.SUMMARIES, store.spark.sparkContext.applicationId):
+    with errors.failure_logged(store, errors.SUMMARIES):
         update_summaries(store)
 
 

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.jobs.errors import SCORING, failure_logged
+from reviewpulse.jobs import errors
 from reviewpulse.jobs.tasks import concurrently
-from reviewpulse.operators.batches import ARRIVAL_ORDER, triage
+from reviewpulse.operators.batches import ARRIVAL_ORDER, FAILED, judge_batches, triage
 from reviewpulse.operators.merge import narrow_to_keys, new_rows
 from reviewpulse.operators.scoring import Scorer
 from reviewpulse.operators.skew import look_up
@@ -129,38 +129,42 @@ def store_batches(
     return report
 
 
-def score_reviews(
-    store: Store,
-    reviews: DataFrame,
-    scorer: Scorer,
-    processed_at: datetime | Column | None = None,
-    arrivals: DataFrame | None = None,
-) -> ScoringReport:
-    """Score and store reviews read from a landing folder, earlier files first.
-
-    ``processed_at`` is the clock of the run: now, unless a time or a column is given.
-    """
-    triaged = with_arrival_times(triage(reviews), arrivals).withColumn(
-        "processed_at", F.lit(datetime.now(UTC) if processed_at is None else processed_at)
-    )
-    with scored_batches(triaged, scorer) as batches:
-        return store_batches(store, batches)
-
-
 def score_files(
     store: Store,
     landing: Landing,
     names: Sequence[str] | DataFrame,
     scorer: Scorer,
     processed_at: datetime | Column | None = None,
+    strict: bool = False,
 ) -> ScoringReport:
-    """Score and store the named files. Fails, storing nothing, if a name is missing or unknown.
+    """Score and store the named files, those that landed earlier first.
 
-    Many names are best given as a DataFrame of ``batch_file``, with ``landed_at`` if known.
+    Fails, storing nothing, if no name is given or one is unknown. Many names are best given as a
+    DataFrame of ``batch_file``, with ``landed_at`` if known. ``processed_at`` is the clock of
+    the run: now, unless a time or a column is given. With ``strict``, one refused review fails
+    its whole batch, which is then logged and quarantined instead of stored.
     """
-    with failure_logged(store, SCORING, store.spark.sparkContext.applicationId):
-        if not isinstance(names, DataFrame):
-            return score_reviews(store, landing.read_files(names), scorer, processed_at)
-        landing.require(names)
-        arrivals = names if "landed_at" in names.columns else None
-        return score_reviews(store, landing.read_wanted(names), scorer, processed_at, arrivals)
+    clock = F.lit(datetime.now(UTC) if processed_at is None else processed_at)
+    with errors.failure_logged(store, errors.SCORING), ExitStack() as staging:
+        triaged = _triage_files(landing, names).withColumn("processed_at", clock)
+        if strict:
+            triaged = _fail_whole_batches(store, staging.enter_context(staged(triaged)))
+        return store_batches(store, staging.enter_context(scored_batches(triaged, scorer)))
+
+
+def _triage_files(landing: Landing, names: Sequence[str] | DataFrame) -> DataFrame:
+    if not isinstance(names, DataFrame):
+        return triage(landing.read_files(names))
+    landing.require(names)
+    arrivals = names if "landed_at" in names.columns else None
+    return with_arrival_times(triage(landing.read_wanted(names)), arrivals)
+
+
+def _fail_whole_batches(store: Store, triaged: DataFrame) -> DataFrame:
+    """Log the failed batches, and refuse their sound rows with ``batch`` as the reason."""
+    failed = judge_batches(triaged).where(F.col("batch_status") == FAILED)
+    errors.record_failures(store, errors.batch_failures(failed))
+    marked = look_up(triaged, failed.select("batch_file", "batch_status"), ["batch_file"], "left")
+    goes_with_batch = F.isnotnull("batch_status") & (F.col("violations") == "")
+    reason = F.when(goes_with_batch, "batch").otherwise(F.col("violations"))
+    return marked.withColumn("violations", reason).drop("batch_status")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reviewpulse.jobs.derived import follow_facts
+from reviewpulse.jobs.derived import RunningAggregate
 from reviewpulse.reports.estimates import daily_user_sketches, merge_user_sketches
 from reviewpulse.sources.store import Store
 
 
 def update_user_sketches(store: Store) -> DataFrame:
     """Fold the facts stored since the last call into the sketches, and return all of them."""
-    version = store.facts.version()
-    return follow_facts(store, version, "daily_users", daily_user_sketches, merge_user_sketches)
+    sketches = RunningAggregate(store, "daily_users", daily_user_sketches, merge_user_sketches)
+    return sketches.update(store.facts.version())

@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reviewpulse.jobs.derived import covering, follow_facts, recompute
+from reviewpulse.jobs.derived import RunningAggregate, covering
 from reviewpulse.jobs.tasks import concurrently
 from reviewpulse.operators.merge import upsert
 from reviewpulse.operators.summaries import (
@@ -45,7 +45,7 @@ def refresh_summaries(
         return
 
     def refresh(summary: Summary) -> None:
-        totals = recompute(store, facts, summary.spec.name, summary.totals)
+        totals = _totals(store, summary).recompute(facts)
         update = PRODUCT_METRICS if keep_product_names and summary is BY_PRODUCT else None
         _publish(store, summary, totals, update=update)
 
@@ -57,7 +57,7 @@ def update_summaries(store: Store) -> None:
     facts = store.facts.version()
 
     def update(summary: Summary) -> None:
-        totals = follow_facts(store, facts, summary.spec.name, summary.totals, summary.merge)
+        totals = _totals(store, summary).update(facts)
         if not totals.isEmpty():
             _publish(store, summary, totals, increment=covering(facts))
 
@@ -69,6 +69,10 @@ def quarantined_groups(store: Store, summary: Summary) -> Table:
     return store.quarantine(summary.spec.plus(VIOLATIONS))
 
 
+def _totals(store: Store, summary: Summary) -> RunningAggregate:
+    return RunningAggregate(store, summary.spec.name, summary.totals, summary.merge)
+
+
 def _publish(
     store: Store,
     summary: Summary,

@@ -22,6 +22,8 @@ BATCH_KEY = ("batch_file", "review_id")
 # Batches count in this order when they hold the same review.
 ARRIVAL_ORDER = ("landed_at", "batch_file")
 
+SOUND, FAILED = "ok", "failed"
+
 
 def with_event_time(reviews: DataFrame) -> DataFrame:
     """Add ``event_ts``, which is null where ``raw_timestamp`` is unreadable."""
@@ -72,6 +74,17 @@ def triage_in_line_order(reviews: DataFrame) -> DataFrame:
     return _collapse(reviews, competes, first_by=("line_order",))
 
 
+def judge_batches(triaged: DataFrame) -> DataFrame:
+    """Per batch, whether any row that survives deduplication breaks a constraint."""
+    refused = F.count_if(is_valid() & (F.col("violations") != ""))
+    return triaged.groupBy("batch_file").agg(
+        F.when(refused > 0, FAILED).otherwise(SOUND).alias("batch_status"),
+        F.count_if(is_valid()).alias("rows_kept"),
+        refused.alias("rows_refused"),
+        F.min("landed_at").alias("landed_at"),
+    )
+
+
 def _collapse(reviews: DataFrame, competes: Column, first_by: Sequence[str]) -> DataFrame:
     kept_apart = F.when(~competes, F.struct(*REVIEW_COLUMNS))
     collapsed = first_per_key(

@@ -7,6 +7,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewpulse.functions.phrases import phrase_score, phrase_tokens
 from reviewpulse.functions.sentiment import Rules, sentiment_label, sentiment_score
 from reviewpulse.functions.terms import term_counts, term_of
 from reviewpulse.functions.text import clean_text, tokens
@@ -58,18 +59,25 @@ class Scorer:
         """Add ``review_text_clean`` for ``review_text``, with its score and label."""
         return self.score(reviews.withColumn("review_text_clean", clean_text("review_text")))
 
+    def score_with_phrases(self, rows: DataFrame, text: str = "review_text_clean") -> DataFrame:
+        """``score`` by the full rule model, which also knows English idioms and set phrases."""
+        words, terms = F.col("phrase_tokens"), F.col("terms")
+        known = self.with_terms(rows.withColumn("phrase_tokens", phrase_tokens(text)), words)
+        score = phrase_score(words, terms, F.col(text), self.rules)
+        return _labelled(known, score, "sentiment").drop("phrase_tokens")
+
     def _score_terms(self, rows: DataFrame, text: str, prefix: str) -> DataFrame:
-        score = f"{prefix}_score"
-        return (
-            rows.withColumn(score, sentiment_score(F.col("terms"), F.col(text), self.rules))
-            .drop("terms")
-            .withColumn(f"{prefix}_label", sentiment_label(F.col(score)))
-        )
+        return _labelled(rows, sentiment_score(F.col("terms"), F.col(text), self.rules), prefix)
 
     def _look_up(self, token: Column) -> Column:
         return F.get(self._buckets, _bucket_of(token))[token]
 
 
+def _labelled(rows: DataFrame, score: Column, prefix: str) -> DataFrame:
+    scored = rows.withColumn(f"{prefix}_score", score).drop("terms")
+    return scored.withColumn(f"{prefix}_label", sentiment_label(F.col(f"{prefix}_score")))
+
+
 def _bucket_of(token: Column | str) -> Column:
     return F.pmod(F.hash(token), F.lit(_BUCKETS))
 

@@ -44,10 +44,15 @@ def product_label_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 most recently processed reviews. ``dashboard.feed_display`` heads them for show."""
+    """The 200 most recently processed reviews."""
     return dashboard.recent_feed(Workspace(spark, data_dir).read("stored_reviews"))
 
 
+def recent_feed_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent feed under the dashboard's Spanish headings, newest first."""
+    return dashboard.feed_display(recent_reviews(spark, data_dir))
+
+
 def recent_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels within the recent feed, most frequent first."""
     return dashboard.feed_labels(recent_reviews(spark, data_dir))

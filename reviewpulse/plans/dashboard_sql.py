@@ -34,6 +34,11 @@ SELECT row_number() OVER (ORDER BY {FEED_ORDER}) AS rank_no, review_id, product_
     rating, sentiment_score, sentiment_label, country, event_ts
 FROM stored_reviews QUALIFY rank_no <= 200"""
 
+FEED_DISPLAY = f"""
+SELECT product_name AS "Producto", rating AS "Rating", sentiment_label AS "Sentimiento",
+    sentiment_score AS "Score", country AS "País"
+FROM ({RECENT_FEED}) ORDER BY rank_no"""
+
 FEED_LABELS = f"""
 SELECT row_number() OVER (ORDER BY count(*) DESC, sentiment_label) AS rank_no, sentiment_label,
     count(*) AS n_reviews

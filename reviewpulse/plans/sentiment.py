@@ -23,6 +23,18 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("review_id", "batch_file", "review_text_clean", *_SCORED)
 
 
+def score_full_rule_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw review scored with idioms and set phrases too, on the dataset's own lexicon.
+
+    The published model's word list is not included, so these are not that model's own scores.
+    """
+    data = Workspace(spark, data_dir)
+    cleaned = data.spread("raw_reviews").select(
+        "review_id", "batch_file", clean_text("review_text").alias("review_text_clean")
+    )
+    return data.scorer.score_with_phrases(cleaned)
+
+
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long multilingual texts, scored whole like reviews, with their token counts."""
     data = Workspace(spark, data_dir)

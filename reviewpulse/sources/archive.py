@@ -1,6 +1,6 @@
 """Every scored batch, kept as Parquet under its UTC processing date.
 
-Parts are ``run_date=<date>/write_id=<id>`` folders, so a filter on ``run_date`` opens only
+Parts are ``write_id=<id>/run_date=<date>`` folders, so a filter on ``run_date`` opens only
 that day's files. Batches share files: a folder per batch would mean one tiny file for every
 hundred reviews.
 """
@@ -101,12 +101,9 @@ class Archive(Table):
 
     def _write_parts(self, rows: DataFrame, split_files: bool = True) -> list[str]:
         write_id = f"w{uuid.uuid4().hex}"
-        (
-            self._conform(rows)
-            .withColumn("write_id", F.lit(write_id))
-            .write.option("maxRecordsPerFile", self.rows_per_file if split_files else 0)
-            .parquet(self.folder.path, mode="append", partitionBy=["run_date", "write_id"])
-        )
+        max_rows = self.rows_per_file if split_files else 0
+        writer = self._conform(rows).write.option("maxRecordsPerFile", max_rows)
+        writer.parquet(self.folder / f"write_id={write_id}", partitionBy="run_date")
         return self.folder.find(_part("*", write_id))
 
     def _read_parts(self, parts: Sequence[str], **options: str) -> DataFrame:
@@ -124,11 +121,11 @@ def _one_partition_per_file(rows: DataFrame, files_per_date: dict[date, int]) ->
 
 
 def _part(run_date: date | str, write_id: str) -> str:
-    return f"run_date={run_date}/write_id={write_id}"
+    return f"write_id={write_id}/run_date={run_date}"
 
 
 def _date_of(part: str) -> date:
-    return date.fromisoformat(part.split("/")[0].removeprefix("run_date="))
+    return date.fromisoformat(part.rpartition("=")[2])
 
 
 def _without(parts: Sequence[str], removed: Sequence[str]) -> list[str]:

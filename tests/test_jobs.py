@@ -1,9 +1,12 @@
 """Batch jobs end to end: their results, their reruns, and what they do when a step fails."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from reviewpulse.jobs import errors, loading, maintenance, runs
+from reviewpulse.jobs.derived import RunningAggregate
 from reviewpulse.jobs.scoring import ScoringReport, score_files, screen_reviews
 from reviewpulse.jobs.summaries import quarantined_groups, refresh_summaries, update_summaries
 from reviewpulse.jobs.tasks import Retry
@@ -13,7 +16,7 @@ from reviewpulse.reports import dashboard
 from reviewpulse.schemas import FACTS, REFUSED_REVIEWS
 from reviewpulse.sources.table import Increment, Table
 from tests import example
-from tests.support import at, crash_once, fact, in_order, raw, rows, table
+from tests.support import at, crash_once, fact, in_order, land, raw, review, rows, table
 
 AT_ONCE = Retry(pause_seconds=0)
 
@@ -96,6 +99,37 @@ def test_summaries_wait_for_scoring_to_succeed(spark, store, landing, scorer, mo
     assert rows(store.errors.read(), "run_id", "error_message") == [("run0", "OSError: simulated crash")]
 
 
+def test_strict_scoring_fails_a_whole_batch(store, landing, landing_dir, scorer):
+    land(landing_dir, "failed", [review("r1", rating=1), review("r2", product_name=None)], "12:00")
+    land(landing_dir, "sound", [review("r1"), review("r3", rating=0)])
+    score_files(store, landing, ["failed", "sound"], scorer, strict=True)
+    for stored in (store.facts, store.archive):
+        assert rows(stored.read(), "review_id", "batch_file") == [("r1", "sound")]
+    assert rows(store.errors.read()) == [("scoring", "failed", "1 of 2 rows refused", at("12:00"))]
+    assert rows(store.quarantine(REFUSED_REVIEWS).read(), "review_id", "violations") == [
+        ("r1", "batch"),
+        ("r2", "product_name"),
+        ("r3", "rating"),
+    ]
+
+
+def test_overlapping_updates_count_each_fact_once(store):
+    store_facts(store, fact("r1"))
+    update_summaries(store)
+    store_facts(store, fact("r2"))
+    second = store.facts.version()
+    store_facts(store, fact("r3"))
+    rival = RunningAggregate(store, BY_COUNTRY.spec.name, BY_COUNTRY.totals, BY_COUNTRY.merge)
+
+    def merge_while_overtaken(old, new):
+        rival.update(second)
+        return BY_COUNTRY.merge(old, new)
+
+    overtaken = replace(rival, merge=merge_while_overtaken)
+    assert rows(overtaken.update(store.facts.version()), "n_reviews") == [(3,)]
+    assert rows(rival.update(second), "n_reviews") == [(3,)]
+
+
 def test_loading_again_changes_nothing(spark, store):
     reviews = [raw("r1", product_id=None), raw("r2"), raw("r2", rating=1, batch_file="b.jsonl")]
     reviews = table(spark, "raw_reviews", reviews)

@@ -7,6 +7,8 @@ from reviewpulse.plans import (
     dashboard_sql,
     facts,
     facts_sql,
+    health,
+    health_sql,
     messages,
     messages_sql,
     models,
@@ -76,6 +78,7 @@ SQL_OF = {
     dashboard.top_products: dashboard_sql.TOP_PRODUCTS,
     dashboard.product_label_breakdown: dashboard_sql.LABEL_BREAKDOWN,
     dashboard.recent_reviews: dashboard_sql.RECENT_FEED,
+    dashboard.recent_feed_display: dashboard_sql.FEED_DISPLAY,
     dashboard.recent_label_distribution: dashboard_sql.FEED_LABELS,
     dashboard.category_country_rollup: dashboard_sql.CATEGORY_COUNTRY_ROLLUP,
     dashboard.worst_products_per_category: dashboard_sql.WORST_PRODUCTS,
@@ -89,6 +92,9 @@ SQL_OF = {
     streams.stream_hourly_sentiment: streams_sql.LIVE_HOURS,
     streams.stream_live_kpis: streams_sql.LIVE_KPIS,
     streams.stream_negative_bursts: streams_sql.NEGATIVE_BURSTS,
+    health.failure_causes: health_sql.FAILURE_CAUSES,
+    health.refusal_rates: health_sql.REFUSAL_RATES,
+    health.spelling_variants: health_sql.SPELLING_VARIANTS,
     models.debiased_product_ratings: models_sql.DEBIASED_RATINGS,
     models.propagate_lexicon: models_sql.SUGGESTED_WEIGHTS,
 }

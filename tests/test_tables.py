@@ -70,13 +70,20 @@ def test_appended_rows_are_known_until_a_rewrite(spark, numbers):
     assert numbers.appended(since=2) is None
 
 
-def test_a_writer_that_was_overtaken_fails(spark, numbers):
-    def overtaken(current):
-        Table(spark, numbers.folder.path, numbers.schema).append(spark.range(1))
-        return spark.range(5)
+def test_a_writer_that_was_overtaken_starts_again(spark, numbers):
+    def missing_numbers(current):
+        Table(spark, numbers.folder.path, numbers.schema).append(spark.range(2), Increment("rival", 0))
+        return spark.range(4).subtract(current)
 
+    numbers.extend(missing_numbers)
+    assert ids(numbers.read()) == [0, 1, 2, 3]
+
+
+def test_an_outdated_version_cannot_be_succeeded(spark, numbers):
+    outdated = numbers.version()
+    numbers.append(spark.range(1))
     with pytest.raises(FileExistsError):
-        numbers.extend(overtaken)
+        numbers.succeed(outdated, spark.range(5), Increment("late", 0))
     assert ids(numbers.read()) == [0]
 
 
