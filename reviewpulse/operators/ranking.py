@@ -56,6 +56,9 @@ def rank_all(rows: DataFrame, order: Order, groups: Sequence[str] = ()) -> DataF
         .agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
         .select(*groups, "chunk", shift.alias("shift"))
     )
+    if not groups:
+        # One row per shuffle partition at most.
+        shifts = F.broadcast(shifts)
     return chunks.join(shifts, [*groups, "chunk"]).select(
         (F.col("place") + F.col("shift")).alias("rank_no"), *rows.columns
     )

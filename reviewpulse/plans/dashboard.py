@@ -16,7 +16,7 @@ def product_sentiment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw reviews to all products by volume, with how customers feel about each."""
     data = Workspace(spark, data_dir)
     needed = [name for name in FACTS.columns if name not in ("user_id", "review_text", "country")]
-    facts = first_facts(data.read("raw_reviews"), data.scorer, needed)
+    facts = first_facts(data.spread("raw_reviews"), data.scorer, needed)
     return dashboard.ranked_products(BY_PRODUCT.of(facts))
 
 

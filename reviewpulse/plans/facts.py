@@ -59,7 +59,7 @@ def insert_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after loading the parsed batches; each review's first write wins."""
     data = Workspace(spark, data_dir)
     store = data.store_with(FACTS)
-    loading.load_reviews(store, data.read("raw_reviews"))
+    loading.load_reviews(store, data.spread("raw_reviews"))
     return store.facts.read().select(
         "review_id", "product_id", "rating", "event_ts", "processed_at", "batch_file"
     )
@@ -68,7 +68,7 @@ def insert_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_batches_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each parsed batch all or nothing, and account for every batch."""
     data = Workspace(spark, data_dir)
-    return loading.load_batches_strictly(data.store_with(FACTS), data.read("raw_reviews"))
+    return loading.load_batches_strictly(data.store_with(FACTS), data.spread("raw_reviews"))
 
 
 def run_requested_batches(spark: SparkSession, data_dir: str) -> DataFrame:

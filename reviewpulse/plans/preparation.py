@@ -53,7 +53,7 @@ def filter_valid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_batch_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """One valid row per batch and review."""
-    return dedup_batches(Workspace(spark, data_dir).read("raw_reviews"))
+    return dedup_batches(Workspace(spark, data_dir).spread("raw_reviews"))
 
 
 def check_fact_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def contradictory_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming reviews whose text says the opposite of their stars, for a person to check."""
     data = Workspace(spark, data_dir)
     columns = ["review_id", "product_id", "rating", "review_text_clean", *_SCORED]
-    return agreement.contradictions(first_facts(data.read("raw_reviews"), data.scorer, columns))
+    return agreement.contradictions(first_facts(data.spread("raw_reviews"), data.scorer, columns))
 
 
 def rating_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +102,4 @@ def product_sentiment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_batches(data: Workspace) -> DataFrame:
-    return data.scorer.clean_and_score(dedup_batches(data.read("raw_reviews")))
+    return data.scorer.clean_and_score(dedup_batches(data.spread("raw_reviews")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewpulse.functions.means import SCORE_UNITS, rating_mean_of, score_mean_of, score_units
+from reviewpulse.functions.means import rating_mean_of, score_mean_of
 from reviewpulse.operators.ranking import rank_all, top_rows
 from reviewpulse.operators.summaries import review_sums
 from reviewpulse.schemas import LABELS, POSITIVE
@@ -79,8 +79,14 @@ def timeline(hours: DataFrame) -> DataFrame:
 
 
 def recent_feed(facts: DataFrame, n: int = FEED_SIZE) -> DataFrame:
-    """The most recently processed reviews, numbered from the newest."""
-    return top_rows(facts, newest_first(), n).select("rank_no", *FEED_COLUMNS)
+    """The most recently processed reviews, numbered from the newest.
+
+    The time at which the feed begins is found from that column alone. As a filter it then lets
+    the scan of the other columns skip nearly all of history.
+    """
+    latest = facts.select("processed_at").orderBy(F.desc("processed_at")).limit(n)
+    recent = facts.where(F.col("processed_at") >= latest.agg(F.min("processed_at")).scalar())
+    return top_rows(recent, newest_first(), n).select("rank_no", *FEED_COLUMNS)
 
 
 def feed_display(feed: DataFrame) -> DataFrame:
@@ -98,9 +104,9 @@ def feed_labels(feed: DataFrame) -> DataFrame:
     return top_rows(counts, [F.desc("n_reviews"), "sentiment_label"], len(LABELS))
 
 
-def feed_figures() -> list[Column]:
+def feed_figures(score: Column) -> list[Column]:
     """Aggregates: a feed's unrounded mean score and percentage of positive reviews, or 0."""
-    mean = F.avg(score_units()) / SCORE_UNITS
+    mean = F.avg(score.try_cast("decimal(20,18)")).cast("double")
     positive = F.try_divide(F.count_if(F.col("sentiment_label") == POSITIVE) * 100, F.count("*"))
     return [
         F.coalesce(mean, F.lit(0.0)).alias("avg_sentiment"),
@@ -114,7 +120,8 @@ def kpis(products: DataFrame, feed: DataFrame) -> DataFrame:
         F.sum("total_reviews").alias("total_reviews"), F.count("*").alias("n_products")
     )
     figures = ("total_reviews", "avg_sentiment", "pct_positive", "n_products")
-    both = volume.unionByName(feed.agg(*feed_figures()), allowMissingColumns=True)
+    mood = feed.agg(*feed_figures(F.col("sentiment_score")))
+    both = volume.unionByName(mood, allowMissingColumns=True)
     return both.agg(*(F.max(name).alias(name) for name in figures)).fillna(0)
 
 

@@ -22,7 +22,7 @@ from reviewpulse.schemas import ARCHIVE
 from reviewpulse.session import small_frame
 from reviewpulse.sources.table import Increment, Table, Version
 
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 1_000_000
 
 _COPY = ["run_date", "batch_file"]
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewpulse.functions.payloads import single_line
-from reviewpulse.jobs.errors import INGEST, failure_logged
+from reviewpulse.jobs.errors import INGEST, failure_logged, message_failures
 from reviewpulse.jobs.tasks import concurrently
 from reviewpulse.operators.messages import BATCH_MESSAGES, split_by_verdict, with_verdict
 from reviewpulse.schemas import REJECTED_MESSAGES
@@ -19,6 +19,8 @@ from reviewpulse.sources.store import Store
 from reviewpulse.sources.table import Increment
 from reviewpulse.streaming.job import StreamJob
 
+_NO_MARKER_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def ingest(
     messages: DataFrame,
@@ -27,7 +29,7 @@ def ingest(
     store: Store,
     max_lines: int = BATCH_MESSAGES,
 ) -> StreamJob:
-    """Land every JSON message as one line, whatever its members; quarantine the others.
+    """Land every JSON message as one line, whatever its members; quarantine and log the others.
 
     The job's trigger interval is the longest that a message waits for its file.
     """
@@ -48,6 +50,7 @@ def land_messages(
         concurrently(
             store.spark,
             lambda: store.quarantine(REJECTED_MESSAGES).append(rejected, increment),
+            lambda: store.errors.append(message_failures(rejected), increment),
             lambda: _write_lines(accepted, landing, subfolder, max_lines),
         )
     return subfolder
@@ -64,7 +67,7 @@ def _write_lines(accepted: DataFrame, landing: Landing, subfolder: str, max_line
     hidden = TemporaryFolder(landing.spark, landing.folder.path, "_incoming")
     try:
         lines = accepted.orderBy("received_at", "message_id").select(line)
-        lines.write.option("maxRecordsPerFile", max_lines).text(hidden / subfolder)
+        lines.write.options(maxRecordsPerFile=max_lines, **_NO_MARKER_FILE).text(hidden / subfolder)
         landing.folder.move(posixpath.relpath(hidden / subfolder, landing.folder.path), subfolder)
     finally:
         hidden.discard()

@@ -15,6 +15,7 @@ from reviewpulse.sources.files import Folder
 from reviewpulse.sources.table import Increment, Table
 
 TRIGGER_SECONDS = 30
+_POLL_SECONDS = 0.5
 
 # Late reviews always count, so no job has a watermark and state only grows. It belongs on
 # disk rather than on the heap, and is checkpointed by its changes rather than whole.
@@ -52,10 +53,10 @@ class StreamJob:
         """Run until ``stop`` is set, then finish whatever is pending. A failure is raised."""
         query = self.start(every_seconds)
         try:
-            while not stop.is_set() and not query.awaitTermination(1):
-                pass
-            while query.status["isTriggerActive"] and not query.awaitTermination(0.1):
-                pass
+            _wait_while(query, lambda: not stop.is_set())
+            # Let the micro-batch under way end, rather than interrupt it and log a failure.
+            last = _last_trigger(query)
+            _wait_while(query, lambda: query.status["isTriggerActive"] and _last_trigger(query) == last)
         finally:
             query.stop()
         self.drain()
@@ -89,6 +90,17 @@ def stateful_job(
     return StreamJob(aggregate, handle, checkpoint, "update")
 
 
+def _last_trigger(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress
+    return progress and progress["timestamp"]
+
+
+def _wait_while(query: StreamingQuery, condition: Callable[[], bool]) -> None:
+    while condition():
+        if query.awaitTermination(_POLL_SECONDS):
+            return
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply settings for the block only. A stream copies the session's settings as it starts."""

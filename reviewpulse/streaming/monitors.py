@@ -134,7 +134,7 @@ def _category_kpis(counts: DataFrame, feeds: DataFrame) -> DataFrame:
         F.sum("n_reviews").alias("total_reviews"), F.count("*").alias("n_products")
     )
     mood = feeds.groupBy(F.col("category").alias("feed_category")).agg(
-        F.count("*").alias("feed_size"), *feed_figures()
+        F.count("*").alias("feed_size"), *feed_figures(F.round("sentiment_score", 4))
     )
     return volume.join(mood, F.col("category").eqNullSafe(F.col("feed_category")))
 

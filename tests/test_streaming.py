@@ -133,7 +133,8 @@ def test_the_first_storable_message_wins_wherever_batches_end(
 def test_the_flow_survives_a_micro_batch_of_rejects_only(spark, store, landing, scorer):
     job = partial(full_flow, landing=landing, store=store, scorer=scorer)
     replay(table(spark, "review_messages", [message(1, b"")]), "received_at", job)
-    assert store.facts.read().isEmpty() and store.errors.read().isEmpty()
+    assert store.facts.read().isEmpty()
+    assert rows(store.errors.read()) == [("ingest", "1", "bad_json", at("12:00"))]
 
 
 @pytest.mark.parametrize("after_commit", [False, True], ids=["before the write", "after the write"])
