@@ -79,7 +79,8 @@ def _init(call: Invocation) -> None:
 def _ingest(call: Invocation) -> None:
     """Land queue messages as JSON Lines files."""
     options = call.options
-    call.serve(ingest(call.messages, options.checkpoint, call.landing, call.store, options.max_lines))
+    job = ingest(call.messages, options.checkpoint, call.landing, call.store, options.max_lines)
+    call.serve(job)
 
 
 def _watch(call: Invocation) -> None:
@@ -90,7 +91,8 @@ def _watch(call: Invocation) -> None:
 def _flow(call: Invocation) -> None:
     """Run the whole flow, from queue messages to summaries."""
     checkpoint, max_lines = call.options.checkpoint, call.options.max_lines
-    call.serve(full_flow(call.messages, checkpoint, call.landing, call.store, call.scorer, max_lines))
+    job = full_flow(call.messages, checkpoint, call.landing, call.store, call.scorer, max_lines)
+    call.serve(job)
 
 
 def _score(call: Invocation) -> None:

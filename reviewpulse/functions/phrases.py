@@ -52,7 +52,9 @@ def phrase_tokens(text: Column | str) -> Column:
 
     def bare(word: Column) -> Column:
         stripped = F.btrim(word, F.lit(PUNCTUATION))
-        return bind(stripped, lambda s: F.when(F.length(s) > _MAX_EMOTICON_LENGTH, s).otherwise(word))
+        return bind(
+            stripped, lambda s: F.when(F.length(s) > _MAX_EMOTICON_LENGTH, s).otherwise(word)
+        )
 
     return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("[^ ]+"), 0), bare)
 
@@ -114,7 +116,8 @@ class _Surroundings:
     def _after_modifier(self, value: Column, distance: int) -> Column:
         term, word = self._term(-distance), self._word(-distance)
         share = float(self.rules.booster_reach[distance - 1])
-        boost = F.when(is_kind(term, BOOSTER), weight_of(term) / WEIGHT_UNITS * share).otherwise(0.0)
+        weight = weight_of(term) / WEIGHT_UNITS
+        boost = F.when(is_kind(term, BOOSTER), weight * share).otherwise(0.0)
         between = F.array(F.lit(""), *(self._word(-gap) for gap in range(1, distance)))
         stressed = (word == "never") & F.arrays_overlap(between, F.lit(list(STRESS_WORDS)))
         if distance == len(self.rules.booster_reach):

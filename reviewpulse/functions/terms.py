@@ -28,7 +28,8 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def array_sum(numbers: Column) -> Column:
     """The sum of the whole numbers in an array, skipping nulls."""
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, n: F.coalesce(n + total, total))
+    zero = F.lit(0).cast("long")
+    return F.aggregate(numbers, zero, lambda total, number: F.coalesce(number + total, total))
 
 
 def term_of(kind: Column, weight: Column) -> Column:

@@ -49,7 +49,8 @@ def hour_bucket(instant: Column | str = "event_ts") -> Column:
 
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar date of an instant."""
-    return F.date_from_unix_date(quotient(F.unix_seconds(period_start(instant, DAY)), DAY).cast("int"))
+    days = quotient(F.unix_seconds(period_start(instant, DAY)), DAY)
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def week_start(instant: Column | str) -> Column:

@@ -70,7 +70,8 @@ def run_requests(
             with scored_batches(triaged, scorer) as batches:
                 archived = _daily_copies(batches.accepted, runs)
                 store_batches(store, batches, _REQUEST_ORDER, archived=archived)
-                accounts = _accounts(judged, first_runs, batches, store.facts.appended(facts_before))
+                inserted = store.facts.appended(facts_before)
+                accounts = _accounts(judged, first_runs, batches, inserted)
                 store.runs.extend(lambda logged: accounts.join(logged, "run_id", "left_anti"))
 
     with staged(with_run_status(requests, landing.listing())) as judged:
@@ -113,7 +114,9 @@ def replay_files(
     return report
 
 
-def archive_requests(archive: Archive, landing: Landing, requests: DataFrame, scorer: Scorer) -> None:
+def archive_requests(
+    archive: Archive, landing: Landing, requests: DataFrame, scorer: Scorer
+) -> None:
     """Write only the archive copies of ``run_requests``, to fill a new or lost archive."""
     with staged(_runs(with_run_status(requests, landing.listing()))) as runs:
         triaged = triage(landing.read_wanted(runs.select("batch_file").distinct()))
@@ -156,4 +159,5 @@ def _accounts(
         .join(first_runs, "batch_file")
         .select("run_id", "rows_inserted")
     )
-    return look_up(judged, per_file, ["input_file"], "left").join(per_run, "run_id", "left").fillna(0)
+    counted = look_up(judged, per_file, ["input_file"], "left").join(per_run, "run_id", "left")
+    return counted.fillna(0)

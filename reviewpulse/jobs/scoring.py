@@ -89,7 +89,9 @@ def insert_facts(
     store.facts.extend(lambda stored: new_rows(stored, facts, FACTS.key, order), increment)
 
 
-def quarantine_reviews(store: Store, refused: DataFrame, increment: Increment | None = None) -> None:
+def quarantine_reviews(
+    store: Store, refused: DataFrame, increment: Increment | None = None
+) -> None:
     """Set refused rows aside, without repeating those of a file that is processed again."""
     rows = refused.select(*REFUSED_REVIEWS.columns)
     store.quarantine(REFUSED_REVIEWS).extend(
@@ -97,7 +99,9 @@ def quarantine_reviews(store: Store, refused: DataFrame, increment: Increment |
     )
 
 
-def screen_reviews(store: Store, reviews: DataFrame, increment: Increment | None = None) -> DataFrame:
+def screen_reviews(
+    store: Store, reviews: DataFrame, increment: Increment | None = None
+) -> DataFrame:
     """Quarantine every landed row that the fact table would refuse; return the others unchanged."""
     passing, refused = split_by_violations(reviews, raw_review_violations())
     store.quarantine(REFUSED_REVIEWS).append(refused.withColumn("copies", F.lit(1)), increment)

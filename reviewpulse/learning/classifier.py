@@ -25,7 +25,8 @@ def train(reviews: DataFrame, path: str, features: int = 2**16) -> None:
     # One empty example of each label gives the model all three, even if the reviews lack one.
     blanks = spark.range(1, numPartitions=1).select(F.explode(labels).alias("true_label"))
     # Every task hands on a full set of counts, so there is one task per core and no more.
-    rated = reviews.select("review_text", _true_label()).coalesce(spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    rated = reviews.select("review_text", _true_label()).coalesce(cores)
     examples = rated.unionByName(blanks, allowMissingColumns=True)
     sizes = dict(examples.groupBy("true_label").count().collect())
     weights = F.lit([sum(sizes.values()) / len(LABELS) / sizes[label] for label in LABELS])
@@ -64,4 +65,5 @@ def _true_label() -> Column:
 
 
 def _grams() -> Column:
-    return bind(tokens("review_text"), lambda words: F.concat(words, word_pairs(words))).alias("grams")
+    grams = bind(tokens("review_text"), lambda words: F.concat(words, word_pairs(words)))
+    return grams.alias("grams")

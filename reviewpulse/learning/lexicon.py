@@ -43,7 +43,8 @@ def learn_weights(
     lexicon = _as_lexicon(corrections(reviews.withColumnRenamed("lift", "error")))
     for _ in range(passes - 1):
         so_far = materialize(lexicon)
-        errors = _with_mean_weight(reviews, so_far).withColumn("error", F.expr("lift - mean_weight"))
+        predicted = _with_mean_weight(reviews, so_far)
+        errors = predicted.withColumn("error", F.col("lift") - F.col("mean_weight"))
         lexicon = _as_lexicon(so_far.drop("kind").unionByName(corrections(errors)))
     return lexicon
 

@@ -35,7 +35,8 @@ class Scorer:
         max_shipped_entries: int = MAX_SHIPPED_ENTRIES,
     ) -> None:
         self.rules = rules
-        self._entries = lexicon.select("token", term_of(F.col("kind"), F.col("weight")).alias("term"))
+        term = term_of(F.col("kind"), F.col("weight"))
+        self._entries = lexicon.select("token", term.alias("term"))
         self._buckets = _bucketed(self._entries, max_shipped_entries)
 
     def with_terms(self, rows: DataFrame, words: Column) -> DataFrame:

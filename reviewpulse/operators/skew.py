@@ -22,7 +22,9 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> boo
     return rows.agg(broadcast_bytes(rows.columns)).first()[0] <= max_bytes
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key, however unevenly the keys are used.
 
     Adaptive execution broadcasts the lookup if it turns out small, and otherwise splits the

@@ -144,5 +144,7 @@ def stack_summaries(products: DataFrame, hours: DataFrame, countries: DataFrame)
                 "'country'", "country", no_hour, "total_reviews", "avg_sentiment", "double(NULL)"
             )
         )
-        .toDF("summary_name", "group_key", "hour_bucket", "n_reviews", "avg_sentiment", "avg_rating")
+        .toDF(
+            "summary_name", "group_key", "hour_bucket", "n_reviews", "avg_sentiment", "avg_rating"
+        )
     )

@@ -43,14 +43,16 @@ UNION ALL
 SELECT 'agg_timeseries', 'hour_bucket,category,num_reviews,avg_sentiment,avg_rating', 0, count(*)
 FROM stale_hourly_summary
 UNION ALL
-SELECT 'agg_by_country', 'country,total_reviews,avg_sentiment', 0, count(*) FROM stale_country_summary
+SELECT 'agg_by_country', 'country,total_reviews,avg_sentiment', 0, count(*)
+FROM stale_country_summary
 UNION ALL
 SELECT 'job_errors', 'job_name,run_id,error_message,failed_at', 0, count(*) FROM job_errors"""
 
 FACTS_AFTER_SCORING = f"""
 SELECT * FROM stored_reviews
 UNION ALL
-SELECT {_fact_columns("review_text")} FROM {LANDED_FACTS} ANTI JOIN stored_reviews USING (review_id)"""
+SELECT {_fact_columns("review_text")}
+FROM {LANDED_FACTS} ANTI JOIN stored_reviews USING (review_id)"""
 
 FACTS_AFTER_LOADING = f"""
 SELECT review_id, product_id, rating, event_ts, processed_at, NULL AS batch_file FROM stored_reviews
@@ -67,7 +69,8 @@ sound AS (
 inserted AS (
     SELECT batch_file, count(*) AS n
     FROM {first_rows("sound", "review_id", "landed_at, batch_file")} GROUP BY ALL)
-SELECT batch_file, if(bool_or(refused), 'failed', 'ok') AS batch_status, count(refused) AS rows_kept,
+SELECT batch_file, if(bool_or(refused), 'failed', 'ok') AS batch_status,
+    count(refused) AS rows_kept,
     count(*) FILTER (refused) AS rows_refused, coalesce(max(n), 0) AS rows_inserted
 FROM (SELECT DISTINCT batch_file FROM raw_reviews)
 LEFT JOIN kept USING (batch_file) LEFT JOIN inserted USING (batch_file)
@@ -100,10 +103,12 @@ ANTI JOIN stored_reviews USING (review_id)"""
 
 ARCHIVED_BATCHES = f"""
 SELECT {date_of("requested_at")} AS run_date, batch_file,
-    strftime(run_date, '%Y/%m/%d/') || replace(batch_file, '.jsonl', '') || '.parquet' AS archive_key,
+    strftime(run_date, '%Y/%m/%d/') || replace(batch_file, '.jsonl', '') || '.parquet'
+        AS archive_key,
     {_fact_columns("review_text_clean")}
 FROM {_RUN_ROWS}
-QUALIFY row_number() OVER (PARTITION BY run_date, batch_file, review_id ORDER BY requested_at DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY run_date, batch_file, review_id ORDER BY requested_at DESC) = 1"""
 
 REBUILT_FACTS = f"""
 SELECT {_fact_columns("review_text")}, count(*) OVER (PARTITION BY review_id) AS n_copies

@@ -3,7 +3,8 @@
 from reviewpulse.plans.shared_sql import VIOLATIONS, date_of, lowered
 
 FAILURE_CAUSES = r"""
-SELECT job_name, regexp_replace(regexp_extract(error_message, '^[^\r\n]*'), '\d+', '#', 'g') AS cause,
+SELECT job_name,
+    regexp_replace(regexp_extract(error_message, '^[^\r\n]*'), '\d+', '#', 'g') AS cause,
     count(*) AS n_failures, count(DISTINCT run_id) AS n_runs,
     min(failed_at) AS first_failed_at, max(failed_at) AS last_failed_at
 FROM (SELECT DISTINCT job_name, run_id, error_message, failed_at FROM job_errors)

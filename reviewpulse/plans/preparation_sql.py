@@ -17,7 +17,8 @@ FILE_REVIEWS = f"SELECT batch_file, {REVIEW_COLUMNS} FROM {LANDED_REVIEWS}"
 FILE_INVENTORY = r"""
 WITH parts AS (
     SELECT batch_file, strlen(file_text) AS size_bytes,
-        regexp_extract(batch_file, '^batch_(\d{8}T\d{6})_(\d{4,9})\.jsonl$', ['at', 'lines']) AS name
+        regexp_extract(batch_file, '^batch_(\d{8}T\d{6})_(\d{4,9})\.jsonl$', ['at', 'lines'])
+            AS name
     FROM landed_files),
 named AS (
     SELECT *, try_strptime(name.at, '%Y%m%dT%H%M%S') AT TIME ZONE 'UTC' AS flushed_at FROM parts)
@@ -47,7 +48,8 @@ SELECT batch_file, count(*) AS rows_read, count(review_id) AS rows_with_id,
     count(*) FILTER ({IS_VALID}) AS rows_valid,
     count(DISTINCT review_id) FILTER ({IS_VALID}) AS rows_distinct,
     count(DISTINCT review_id) FILTER ({IS_VALID} AND is_stored) AS rows_already_stored
-FROM raw_reviews LEFT JOIN (SELECT review_id, true AS is_stored FROM stored_reviews) USING (review_id)
+FROM raw_reviews
+LEFT JOIN (SELECT review_id, true AS is_stored FROM stored_reviews) USING (review_id)
 GROUP BY ALL"""
 
 ARRIVAL_DELAYS = f"""

@@ -80,7 +80,8 @@ def lexicon_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How adopting the user's lexicon file would move stored reviews between labels."""
     data = Workspace(spark, data_dir)
     merged = merge_upload(data.read("sentiment_lexicon"), parse_upload(data.read("lexicon_upload")))
-    return agreement.lexicon_change_impact(data.spread("stored_reviews"), data.scorer, Scorer(merged))
+    facts = data.spread("stored_reviews")
+    return agreement.lexicon_change_impact(facts, data.scorer, Scorer(merged))
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,11 +93,13 @@ WITH counts AS (
     FROM {STORED_WORDS} LEFT JOIN sentiment_lexicon USING (token) GROUP BY ALL)
 SELECT country, count(*) AS n_reviews, coalesce(sum(words), 0)::BIGINT AS n_tokens,
     coalesce(sum(known), 0)::BIGINT AS n_valence,
-    count(*) FILTER (coalesce(known, 0) = 0) AS n_uncovered, n_uncovered / n_reviews AS uncovered_share
+    count(*) FILTER (coalesce(known, 0) = 0) AS n_uncovered,
+    n_uncovered / n_reviews AS uncovered_share
 FROM stored_reviews LEFT JOIN counts USING (review_id) GROUP BY country"""
 
 MISSING_TERMS = f"""
-SELECT token, count(*) AS n_reviews, sum(times)::BIGINT AS n_occurrences, {mean_rating()} AS avg_rating
+SELECT token, count(*) AS n_reviews, sum(times)::BIGINT AS n_occurrences,
+    {mean_rating()} AS avg_rating
 FROM (SELECT token, review_id, rating, count(*) AS times FROM {STORED_WORDS} GROUP BY ALL)
 ANTI JOIN sentiment_lexicon USING (token)
 GROUP BY token HAVING n_reviews >= 5"""
@@ -110,6 +112,7 @@ WITH totals AS (
         ON text_md5 = md5(review_text)
     GROUP BY ALL HAVING total <> 0)
 SELECT product_id, if(total > 0, 'up', 'down') AS direction,
-    row_number() OVER (PARTITION BY product_id, direction ORDER BY abs(total) DESC, token) AS rank_no,
+    row_number() OVER (PARTITION BY product_id, direction ORDER BY abs(total) DESC, token)
+        AS rank_no,
     token, total::DOUBLE AS total_value, n_occurrences
 FROM totals QUALIFY rank_no <= 3"""

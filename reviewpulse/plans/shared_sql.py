@@ -9,7 +9,7 @@ REVIEW_COLUMNS = (
     "raw_timestamp"
 )
 IS_VALID = "review_id IS NOT NULL AND rating BETWEEN 1 AND 5"
-RATING_LABEL = "CASE WHEN rating > 3 THEN 'Positivo' WHEN rating < 3 THEN 'Negativo' ELSE 'Neutro' END"
+RATING_LABEL = "if(rating > 3, 'Positivo', if(rating < 3, 'Negativo', 'Neutro'))"
 FEED_ORDER = "processed_at DESC, event_ts DESC NULLS LAST, review_id"
 
 
@@ -74,7 +74,8 @@ VIOLATIONS = f"""concat_ws(',',
 def is_json(text: str) -> str:
     """DuckDB's ``json_valid`` also allows trailing commas, NaN and Infinity."""
     outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
-    return rf"(json_valid({text}) AND NOT regexp_matches({outside_strings}, '(?i),\s*[\]}}]|nan|inf'))"
+    extension = r"(?i),\s*[\]}]|nan|inf"
+    return f"(json_valid({text}) AND NOT regexp_matches({outside_strings}, '{extension}'))"
 
 
 def json_word(value: str) -> str:
@@ -114,7 +115,8 @@ def reviews_of_lines(lines: str) -> str:
 
 
 def first_rows(rows: str, key: str, order: str) -> str:
-    return f"(SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
+    place = f"row_number() OVER (PARTITION BY {key} ORDER BY {order})"
+    return f"(SELECT * FROM {rows} QUALIFY {place} = 1)"
 
 
 def timed(reviews: str) -> str:
@@ -155,7 +157,7 @@ def token_values(texts: str, lexicon: str) -> str:
     two_back AS (SELECT * REPLACE ({step(2, "0.95")}) FROM one_back),
     three_back AS (SELECT * REPLACE ({step(3, "0.9")}) FROM two_back)
     SELECT text AS text_md5, token,
-        value * CASE WHEN place < contrast_at THEN 0.5 WHEN place > contrast_at THEN 1.5 ELSE 1.0 END
+        value * CASE WHEN place < contrast_at THEN 0.5 WHEN place > contrast_at THEN 1.5 ELSE 1 END
             AS value
     FROM three_back)"""
 
@@ -207,7 +209,8 @@ def by_hour(facts: str) -> str:
 
 
 def stored_hours(facts: str) -> str:
-    return f"(SELECT * FROM {by_hour(facts)} WHERE hour_bucket IS NOT NULL AND category IS NOT NULL)"
+    has_key = "hour_bucket IS NOT NULL AND category IS NOT NULL"
+    return f"(SELECT * FROM {by_hour(facts)} WHERE {has_key})"
 
 
 def by_country(facts: str) -> str:
@@ -227,7 +230,8 @@ ACCEPTED_MESSAGES = f"""(
     FROM {JUDGED_MESSAGES} WHERE verdict = 'accepted')"""
 
 LANDED_REVIEWS = reviews_of_lines(
-    r"""(SELECT batch_file, landed_at, unnest(regexp_split_to_array(file_text, '\r\n|\r|\n')) AS line
+    r"""(SELECT batch_file, landed_at,
+             unnest(regexp_split_to_array(file_text, '\r\n|\r|\n')) AS line
          FROM landed_files)"""
 )
 

@@ -37,7 +37,8 @@ QUALIFY row_number() OVER (
 
 INGEST_HEALTH = f"""
 SELECT {cut_to("minute", "received_at")} AS minute_start, count(*) AS n_messages,
-    sum(octet_length(body))::BIGINT AS n_bytes, count(*) FILTER (verdict = 'accepted') AS n_accepted,
+    sum(octet_length(body))::BIGINT AS n_bytes,
+    count(*) FILTER (verdict = 'accepted') AS n_accepted,
     count(*) FILTER (verdict = 'bad_json') AS n_bad_json,
     count(*) FILTER (verdict = 'bad_utf8') AS n_bad_utf8
 FROM {JUDGED_MESSAGES} GROUP BY ALL"""

@@ -55,7 +55,8 @@ FRESH_SUMMARIES = _stacked(_FRESH_PRODUCTS, _FRESH_HOURS, _FRESH_COUNTRIES)
 
 PRODUCT_AUDIT = f"""
 WITH compared AS (
-    SELECT product_id, s.total_reviews AS summary_reviews, coalesce(f.total_reviews, 0) AS fact_reviews,
+    SELECT product_id, s.total_reviews AS summary_reviews,
+        coalesce(f.total_reviews, 0) AS fact_reviews,
         concat_ws(',',
             if(s.product_name <> f.product_name, 'product_name', NULL),
             if(s.category IS DISTINCT FROM f.category, 'category', NULL),

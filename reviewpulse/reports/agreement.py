@@ -43,7 +43,9 @@ def threshold_sweep(facts: DataFrame, step_pct: int = 5) -> DataFrame:
     thresholds = F.explode(F.sequence(F.lit(step_pct), F.lit(99), F.lit(step_pct)))
     reaches, threshold = F.col("reaches_pct"), F.col("threshold_pct")
     label = (
-        F.when(reaches >= threshold, POSITIVE).when(reaches <= -threshold, NEGATIVE).otherwise(NEUTRAL)
+        F.when(reaches >= threshold, POSITIVE)
+        .when(reaches <= -threshold, NEGATIVE)
+        .otherwise(NEUTRAL)
     )
     counted = {
         "n_positive": POSITIVE,

@@ -69,7 +69,8 @@ def product_terms(facts: DataFrame, scorer: Scorer, n: int = 3) -> DataFrame:
         .where(total != 0)
         .withColumn("direction", F.when(total > 0, "up").otherwise("down"))
     )
-    strongest = top_per_group(totals, ["product_id", "direction"], [F.abs(total).desc(), "token"], n)
+    strongest_first = [F.abs(total).desc(), "token"]
+    strongest = top_per_group(totals, ["product_id", "direction"], strongest_first, n)
     return strongest.select(
         "product_id",
         "direction",

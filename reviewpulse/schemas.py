@@ -211,5 +211,7 @@ LEARNED_LEXICON = TableSpec(
     key=("token",),
 )
 
-LEXICON_LINES = TableSpec("lexicon_lines", (Field("line_no", LONG), Field("line")), key=("line_no",))
+LEXICON_LINES = TableSpec(
+    "lexicon_lines", (Field("line_no", LONG), Field("line")), key=("line_no",)
+)
 SKIPPED_LEXICON_LINES = LEXICON_LINES.plus(Field("problem"))

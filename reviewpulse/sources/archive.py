@@ -71,7 +71,7 @@ class Archive(Table):
             written = self._layout(new_parts)
             for day in scattered:
                 if day not in written or written[day].n_rows != before[day].n_rows:
-                    raise RuntimeError(f"compaction changed the row count of {day}; nothing was replaced")
+                    raise RuntimeError(f"compacting would change the row count of {day}")
             self._publish(base, [*_without(base.parts, old_parts), *new_parts])
             after |= written
         counts = [(day, before[day].n_files, after[day].n_files) for day in before]

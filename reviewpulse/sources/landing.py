@@ -107,7 +107,9 @@ class Landing:
         """
         files = self.spark.read.text(literal_path(self.folder / subfolder), wholetext=True)
         lines = files.select(
-            _batch_file(), _landed_at(), F.posexplode(F.split("value", "\n")).alias("line_no", "line")
+            _batch_file(),
+            _landed_at(),
+            F.posexplode(F.split("value", "\n")).alias("line_no", "line"),
         ).where(F.col("line") != "")
         task_no, file_no = (
             F.regexp_extract("batch_file", _SPARK_FILE_NAME, group).cast("int") for group in (1, 2)
@@ -186,5 +188,6 @@ def _file_name(batch_file: Column) -> Column:
 def _batch_file(name_in_uri: Column | str = "_metadata.file_name") -> Column:
     # In a URI a plus sign is itself, while ``url_decode`` would read it as a space.
     name = F.url_decode(F.replace(name_in_uri, F.lit("+"), F.lit("%2B")))
-    decoded = F.when(name.startswith(_ENCODED), F.try_url_decode(F.substr(name, F.lit(len(_ENCODED) + 1))))
+    after_prefix = F.substr(name, F.lit(len(_ENCODED) + 1))
+    decoded = F.when(name.startswith(_ENCODED), F.try_url_decode(after_prefix))
     return F.coalesce(decoded, name).alias("batch_file")

@@ -56,7 +56,9 @@ class StreamJob:
             _wait_while(query, lambda: not stop.is_set())
             # Let the micro-batch under way end, rather than interrupt it and log a failure.
             last = _last_trigger(query)
-            _wait_while(query, lambda: query.status["isTriggerActive"] and _last_trigger(query) == last)
+            _wait_while(
+                query, lambda: query.status["isTriggerActive"] and _last_trigger(query) == last
+            )
         finally:
             query.stop()
         self.drain()
@@ -76,7 +78,10 @@ class StreamJob:
 
 
 def stateful_job(
-    aggregate: DataFrame, checkpoint: str, table: Table, write: Callable[[DataFrame, Increment], None]
+    aggregate: DataFrame,
+    checkpoint: str,
+    table: Table,
+    write: Callable[[DataFrame, Increment], None],
 ) -> StreamJob:
     """A job that ``write``s the changed groups of a streaming aggregate to ``table``."""
 

@@ -98,7 +98,9 @@ def negative_bursts(
     return _keep_current(windows, checkpoint, store, NEGATIVE_BURSTS, is_alert)
 
 
-def live_kpis(facts: DataFrame, checkpoint: str, store: Store, feed_size: int = FEED_SIZE) -> StreamJob:
+def live_kpis(
+    facts: DataFrame, checkpoint: str, store: Store, feed_size: int = FEED_SIZE
+) -> StreamJob:
     """Keep ``LIVE_KPIS`` current: the dashboard's key figures for each category.
 
     Streaming aggregates offer neither exact distinct counts nor a top-k, so two tables hold

@@ -35,7 +35,8 @@ def watch_landing(
     """
 
     def handle(reviews: DataFrame, increment: Increment) -> None:
-        _store(store, with_arrival_times(triage(reviews), arrivals), scorer, ARRIVAL_ORDER, increment)
+        triaged = with_arrival_times(triage(reviews), arrivals)
+        _store(store, triaged, scorer, ARRIVAL_ORDER, increment)
 
     landing.folder.create()
     return StreamJob(landing.stream(max_files), handle, checkpoint)

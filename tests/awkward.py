@@ -1,4 +1,4 @@
-"""A small dataset of edge cases. All of it, the corrupted text included, is made up for the tests."""
+"""A small dataset of edge cases. All of it, corrupted text included, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ from tests.support import WORDS, at, fact, json_lines, message, raw, review
 TEXTS = [
     None,
     "",
-    " \t ",
+    " \t\u00a0",
     "@@@",
     "¡Muy BUENO, señor!",
     "don't buy: not very good :(",
@@ -27,8 +27,8 @@ TEXTS = [
     "slightly ok?? never not no bad",
     "good poor!",
     "very plain ???? kettle",
-    "__good__ go.od café İyi ΟΔΟΣ 好 👍",
-    "awful awful\r\nlid leaks",
+    "__good__ go.od cafe\u0301 İyi ΟΔΟΣ 好 👍",
+    "awful\u2028awful\r\nlid leaks",
     "the lid leaks, the lid leaks",
     "ñ" * 2000,
     "x" * 2001,
@@ -52,10 +52,11 @@ TIMES = [
     "1969-12-31T23:59:59.5Z",
     "2030-01-01T00:00:00-08:00",
 ]
-IDS = [None, "", " ", "r1", "R1", "r1 ", "s1", "s2", "y" * 36, "y" * 37, *(f"n{n}" for n in range(60))]
+IDS = [None, "", " ", "r1", "R1", "r1 ", "s1", "s2", "y" * 36, "y" * 37]
+IDS += [f"n{number}" for number in range(60)]
 PRODUCTS = ["X1", "X1", "X1", "X1 ", "x1", "X2", "", "é" * 10]
 NAMES = ["Kettle", "Kettle", "kettle ", "L'Été \"2\"", "", "😀" * 200]
-CATEGORIES = ["Home", "Home", "Home", "home", "Jardín", "Jardín", "", None]
+CATEGORIES = ["Home", "Home", "Home", "home", "Jardín", "Jardi\u0301n", "", None]
 COUNTRIES = ["ES", "ES", "es", "NA", "E", "E ", "", None]
 SCORES = [None, 0.0, 0.05, -0.05, 0.0499, 0.15, -0.35, 0.0001, -0.0002, 0.95, 1.0, -1.0]
 
@@ -84,7 +85,8 @@ def _review() -> dict:
 def _raw() -> dict:
     sent = _review()
     batch = _random.randrange(40)
-    arrival = {"batch_file": f"b{batch}", "landed_at": at("13:00") + timedelta(hours=batch % 3 * 12)}
+    landed_at = at("13:00") + timedelta(hours=batch % 3 * 12)
+    arrival = {"batch_file": f"b{batch}", "landed_at": landed_at}
     return raw(raw_timestamp=sent.pop("timestamp"), **sent, **arrival)
 
 
@@ -124,7 +126,8 @@ ODD_LINES = [
     json.dumps({"Review_id": "q4", "rating": 5, "país": "😀", "": None, "a.b": 1.5}),
 ]
 BROKEN_LINES = ["id;stars;text", '{"review_id": "cut', "{'review_id': 'x'}", '{"rating": 5,}']
-BROKEN_BODIES = [b"", b" ", b"{}{}", b"1 2", b"1]", b"\xef\xbb\xbf{}", b'"\xf1"', "{}".encode("utf-16")]
+BROKEN_BODIES = [b"", b" ", b"{}{}", b"1 2", b"1]", b"\xef\xbb\xbf{}"]
+BROKEN_BODIES += [b'"\xf1"', "{}".encode("utf-16")]
 
 FILE_NAMES = [
     "batch_20260501T120000_0100.jsonl",
@@ -149,7 +152,8 @@ def _files() -> list[dict]:
 
 
 def _requests() -> list[dict]:
-    names = [*FILE_NAMES[1:] * 3, "odd.jsonl", "empty.jsonl", None, "", " odd.jsonl", "ODD.jsonl", "*"]
+    mistyped = [None, "", " odd.jsonl", "ODD.jsonl", "*"]
+    names = [*FILE_NAMES[1:] * 3, "odd.jsonl", "empty.jsonl", *mistyped]
     return [
         {
             "run_id": f"run{number}",
@@ -174,7 +178,8 @@ def _messages() -> list[dict]:
 
 
 def _records(table: str, *rows: tuple) -> list[dict]:
-    return [dict(zip((field.name for field in INPUT_FIELDS[table]), row, strict=True)) for row in rows]
+    columns = [field.name for field in INPUT_FIELDS[table]]
+    return [dict(zip(columns, row, strict=True)) for row in rows]
 
 
 _UPLOAD = [
@@ -199,7 +204,11 @@ _UPLOAD = [
 ]
 
 TABLES = {
-    "raw_reviews": [_raw() for _ in range(300)] + [raw("twice")] * 2 + [raw(None, batch_file="void")],
+    "raw_reviews": [
+        *(_raw() for _ in range(300)),
+        *[raw("twice")] * 2,
+        raw(None, batch_file="void"),
+    ],
     "review_messages": _messages(),
     "landed_files": _files(),
     "run_requests": _requests(),
@@ -220,10 +229,13 @@ TABLES = {
     ),
     "stale_country_summary": _records("stale_country_summary", ("FR", 5, 0.5), ("ZZ", 1, None)),
     "job_errors": _records(
-        "job_errors", *[(None, None, None, at("01:00"))] * 2, ("scoring", "old", "a\nb", at("02:00"))
+        "job_errors",
+        *[(None, None, None, at("01:00"))] * 2,
+        ("scoring", "old", "a\nb", at("02:00")),
     ),
     "sentiment_lexicon": _records(
-        "sentiment_lexicon", *((word, kind, Decimal(weight)) for word, (kind, weight) in WORDS.items())
+        "sentiment_lexicon",
+        *((word, kind, Decimal(weight)) for word, (kind, weight) in WORDS.items()),
     ),
     "lexicon_upload": _records("lexicon_upload", *enumerate(_UPLOAD)),
     "documents": _records("documents", *enumerate([*TEXTS, "not very good.\n" * 5000 + "but bad"])),
@@ -234,5 +246,6 @@ def write(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write every input table into ``folder``; those not given are empty."""
     for name, fields in INPUT_FIELDS.items():
         schema = to_arrow_schema(TableSpec(name, fields).schema)
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)

@@ -53,7 +53,8 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """No reviews anywhere; only the lexicon and the old summaries have rows."""
-    kept = {name: rows for name, rows in awkward.TABLES.items() if name.startswith(("stale", "sent"))}
+    filled = ("stale_", "sentiment_lexicon")
+    kept = {name: rows for name, rows in awkward.TABLES.items() if name.startswith(filled)}
     return awkward.write(tmp_path_factory.mktemp("empty"), kept)
 
 

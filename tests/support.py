@@ -88,7 +88,9 @@ def table(spark, name: str, records: list[dict]) -> DataFrame:
 
 
 def json_lines(*reviews) -> str:
-    return "\n".join(r if isinstance(r, str) else json.dumps(r, ensure_ascii=False) for r in reviews)
+    return "\n".join(
+        r if isinstance(r, str) else json.dumps(r, ensure_ascii=False) for r in reviews
+    )
 
 
 def land(folder: Path, name: str, reviews: list, landed_at: str = "13:00") -> None:
@@ -110,7 +112,8 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 def evaluate(spark, expression, values: list, type_name: str = "string") -> list:
     """``expression(column)`` for each value, computed by tasks rather than by the optimiser."""
     frame = small_frame(spark, list(enumerate(values)), f"n int, value {type_name}").repartition(2)
-    return [result for _, result in rows(frame.select("n", expression(frame.value).alias("result")))]
+    results = frame.select("n", expression(frame.value).alias("result"))
+    return [result for _, result in rows(results)]
 
 
 def sql_result(data_dir: str, sql: str):

@@ -25,7 +25,7 @@ def test_clean_text(spark):
     expected = {
         None: "",
         "": "",
-        "  \x1c\x85　": "",
+        " \u00a0\x1c\x85\u3000": "",
         "  GREAT   Value!! ": "great value!!",
         "¡Qué BUENO!": " qué bueno!",
         "don't buy": "don t buy",
@@ -36,20 +36,22 @@ def test_clean_text(spark):
         "m² ½": "m² ½",
         "\tok\n": "ok",
         "@@@": " ",
-        "cafés": "cafe s",
+        "cafe\u0301s": "cafe s",
         "İYİ ΟΔΟΣ": "i yi οδος",
-        "​hidden﻿": " hidden ",
+        "\u200bhidden\ufeff": " hidden ",
     }
     check(spark, text.clean_text, expected)
 
 
 def test_clean_text_agrees_with_unicode_categories(spark):
     def plainly(value: str) -> str:
-        runs = groupby(value.lower().strip(), lambda c: unicodedata.category(c)[0] in "LN" or c in "_.,!?")
+        runs = groupby(
+            value.lower().strip(), lambda c: unicodedata.category(c)[0] in "LN" or c in "_.,!?"
+        )
         return "".join("".join(run) if kept else " " for kept, run in runs)
 
     pick = random.Random(1)
-    alphabet = "aZ9 _.,!?'-\t\n\r\x00\x1f\x85  ́ÑßİǅⅧ²好𐐀👍   "
+    alphabet = "aZ9 _.,!?'-\t\n\r\x00\x1f\x85\u00a0\u2028\u0301ÑßİǅⅧ²好𐐀👍   "
     samples = ["".join(pick.choices(alphabet, k=pick.randrange(9))) for _ in range(3000)]
     assert evaluate(spark, text.clean_text, samples) == [plainly(sample) for sample in samples]
 
@@ -86,7 +88,7 @@ def test_readable_times(spark):
 def test_unreadable_times_are_null(spark):
     day = "2026-05-01"
     samples = [None, "", "junk", "now", "2026", "2026-5-1", "10:00:00", "2026-02-29", "0000-01-01"]
-    samples += [day + rest for rest in ("Z", "T", "T10:00", "t10:00:00", "T24:00:00", " ")]
+    samples += [day + rest for rest in ("Z", "T", "T10:00", "t10:00:00", "T24:00:00", "\u00a0")]
     samples += [f"{day}T10:00:{rest}" for rest in ("60", "00.", "00+0200", "00+24:00", "00+01:60")]
     samples += [f"{day}T10:00:00.1234567890", "２０２６-05-01"]
     assert evaluate(spark, times.event_time, samples) == [None] * len(samples)
@@ -126,7 +128,8 @@ def test_nearest_whole_agrees_with_decimal_arithmetic(spark):
 
 def test_means_break_ties_away_from_zero_and_skip_nulls(spark):
     records = [("a", 1, None)] * 198 + [("a", 1, 0.4588), ("a", 2, -0.5423), ("b", 3, None)]
-    grouped = small_frame(spark, records, "key string, rating int, sentiment_score double").groupBy("key")
+    schema = "key string, rating int, sentiment_score double"
+    grouped = small_frame(spark, records, schema).groupBy("key")
     assert rows(grouped.agg(means.mean_rating(), means.mean_score())) == [
         ("a", 1.01, -0.0418),
         ("b", 3.0, None),
@@ -143,7 +146,8 @@ def test_every_four_place_score_has_its_exact_units(spark):
 def test_verdicts(spark):
     accepted = [b"42", b" null\n", b"[]", b'{"a": {"b": [1e999]}}', '"ñ"'.encode(), b"-0.5E+2"]
     bad_json = [b"", b" ", b"{bad", b"{'a': 1}", b"[1,]", b"01", b"1.", b"truex", b"\xef\xbb\xbf1"]
-    bad_json += [b"{} {}", b"1,2", b"1]", b"1}", b'1,"a":2', b'"a\tb"', b"1\x00", b"/**/1", b"\x0c1"]
+    bad_json += [b"{} {}", b"1,2", b"1]", b"1}", b'1,"a":2']
+    bad_json += [b'"a\tb"', b"1\x00", b"/**/1", b"\x0c1"]
     bad_utf8 = [b'"\xf1"', b'"\xed\xa0\x80"', b'"\xc0\xaf"', b'"\xf4\x90\x80\x80"']
     expected = (
         dict.fromkeys(accepted, "accepted")
@@ -157,7 +161,8 @@ def test_payloads_round_trip(spark, awkward_dir):
     encoded = [payload for (payload,) in rows(encode_messages(spark, awkward_dir), "payload")]
     decoded = [json.loads(payload) for payload in encoded]
     originals = rows(Dataset(spark, awkward_dir).read("raw_reviews"), *REVIEW_COLUMNS)
-    assert sorted(repr(tuple(record.values())) for record in decoded) == sorted(map(repr, originals))
+    values = [tuple(record.values()) for record in decoded]
+    assert sorted(values, key=repr) == sorted(originals, key=repr)
     assert {tuple(record) for record in decoded} == {tuple(REVIEW_MESSAGE.columns)}
     assert not any("\n" in payload or "\r" in payload for payload in encoded)
     assert any("👍" in payload for payload in encoded)

@@ -71,7 +71,9 @@ def test_a_missing_file_fails_the_run_and_is_logged(store, landing, scorer):
 
 
 @pytest.mark.usefixtures("two_files")
-def test_a_step_that_fails_once_is_retried_and_counted_once(spark, store, landing, scorer, monkeypatch):
+def test_a_step_that_fails_once_is_retried_and_counted_once(
+    spark, store, landing, scorer, monkeypatch
+):
     crash_once(monkeypatch, "store/archive")
     for _ in range(2):
         asked = requests(spark, "1.jsonl", None, "2.jsonl", "1.jsonl", "3.jsonl")
@@ -96,7 +98,8 @@ def test_summaries_wait_for_scoring_to_succeed(spark, store, landing, scorer, mo
     with pytest.raises(OSError):
         runs.run_requests(store, landing, requests(spark, "1.jsonl"), scorer, Retry(times=0))
     assert store.products.read().isEmpty()
-    assert rows(store.errors.read(), "run_id", "error_message") == [("run0", "OSError: simulated crash")]
+    logged = rows(store.errors.read(), "run_id", "error_message")
+    assert logged == [("run0", "OSError: simulated crash")]
 
 
 def test_strict_scoring_fails_a_whole_batch(store, landing, landing_dir, scorer):
@@ -152,7 +155,9 @@ def test_screening_hands_on_passing_rows_and_keeps_the_others_whole(spark, store
 
 
 def test_groups_with_a_null_key_are_set_aside(store):
-    store_facts(store, fact("r1"), fact("r2", country=None, category=None), fact("r3", event_ts=None))
+    store_facts(
+        store, fact("r1"), fact("r2", country=None, category=None), fact("r3", event_ts=None)
+    )
     for update in (refresh_summaries, update_summaries):
         update(store)
         assert rows(store.countries.read(), "country", "total_reviews") == [("ES", 2)]

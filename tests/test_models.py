@@ -32,12 +32,15 @@ def any_dir(request) -> str:
 def test_distinct_users_are_close(spark, any_dir):
     exact = "SELECT product_id, count(*), count(DISTINCT user_id) FROM stored_reviews GROUP BY ALL"
     assert rows(models.approx_distinct_users(spark, any_dir)) == [
-        (product, n, pytest.approx(users, rel=0.02)) for product, n, users in sql_rows(any_dir, exact)
+        (
+            product, n, pytest.approx(users, rel=0.02)
+        ) for product, n, users in sql_rows(any_dir, exact)
     ]
 
 
 def test_user_sketches_merge_across_days_and_updates(spark, store):
-    store.table(FACTS).append(table(spark, "stored_reviews", [fact("r0", product_id="X0", user_id=None)]))
+    anonymous = fact("r0", product_id="X0", user_id=None)
+    store.table(FACTS).append(table(spark, "stored_reviews", [anonymous]))
     for first_user, day in [(0, "2026-05-01"), (30_000, "2026-05-01"), (60_000, "2026-05-02")]:
         users = F.explode(F.sequence(F.lit(first_user), F.lit(first_user + 39_999)))
         one = table(spark, "stored_reviews", [fact("r", processed_at=at(day))])
@@ -67,7 +70,8 @@ def test_quantiles_are_scores_of_about_the_right_rank(spark, any_dir):
 
 def assert_frequent_phrases(found: list[tuple], exact: dict[str, int]) -> None:
     total = sum(exact.values())
-    assert {phrase for phrase, n in exact.items() if n >= 0.002 * total} <= {row[0] for row in found}
+    frequent = {phrase for phrase, n in exact.items() if n >= 0.002 * total}
+    assert frequent <= {row[0] for row in found}
     for phrase, estimate, n_total in found:
         assert n_total == total
         assert exact[phrase] >= 0.001 * total
@@ -85,7 +89,9 @@ def test_complaint_phrases_are_the_frequent_ones(spark, any_dir):
 
 def test_complaint_phrases_keep_their_bound_when_the_sketch_overflows(spark):
     number = F.col("id")
-    word = F.when(number % 2 == 0, number % 496).when(number % 5 == 0, number % 1030).otherwise(number)
+    word = (
+        F.when(number % 2 == 0, number % 496).when(number % 5 == 0, number % 1030).otherwise(number)
+    )
     complaints = spark.range(0, 300_000, 1, 6).select(
         F.lit(1).alias("rating"), F.format_string("part %d", word).alias("review_text")
     )
@@ -157,7 +163,9 @@ def test_the_classifier_beats_guessing_on_every_label(spark, sample_dir):
 @pytest.mark.parametrize("training", [[], [fact("r5", rating=1)]], ids=["no reviews", "one label"])
 def test_the_classifier_answers_whatever_it_was_trained_on(spark, tmp_path, training):
     classifier.train(table(spark, "stored_reviews", training), str(tmp_path / "model"))
-    asked = table(spark, "stored_reviews", [fact("r0", review_text=None), fact("r1", review_text="")])
+    asked = table(
+        spark, "stored_reviews", [fact("r0", review_text=None), fact("r1", review_text="")]
+    )
     for_null, for_empty = rows(
         classifier.predict(asked, str(tmp_path / "model")), "predicted_label", "confidence"
     )
@@ -172,7 +180,12 @@ def test_planted_complaint_topics_are_recovered(spark):
     }
     pick = random.Random(4)
     facts = [
-        fact(f"{product}-{n}", product_id=product, rating=1, review_text=" the ".join(pick.sample(words, 4)))
+        fact(
+            f"{product}-{n}",
+            product_id=product,
+            rating=1,
+            review_text=" the ".join(pick.sample(words, 4)),
+        )
         for product, words in themes.items()
         for n in range(60)
     ]

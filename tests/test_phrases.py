@@ -47,7 +47,8 @@ SUMS = {
 
 
 def texts_frame(spark, texts):
-    return small_frame(spark, list(enumerate(texts)), "n int, review_text_clean string").repartition(2)
+    numbered = small_frame(spark, list(enumerate(texts)), "n int, review_text_clean string")
+    return numbered.repartition(2)
 
 
 def test_idioms_and_set_phrases(spark):

@@ -46,13 +46,16 @@ def test_plans_stay_in_the_jvm_and_within_their_shuffles(spark, awkward_dir, pla
 def test_summaries_read_only_their_columns(spark, configure, awkward_dir):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     physical = final_plan(summaries.hourly_category_summary(spark, awkward_dir))
-    assert "struct<category:string,rating:int,event_ts:timestamp,sentiment_score:double>" in physical
+    scanned = "struct<category:string,rating:int,event_ts:timestamp,sentiment_score:double>"
+    assert scanned in physical
 
 
 def test_the_validity_filter_reaches_the_scan(spark, configure, awkward_dir):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     physical = final_plan(preparation.dedup_batch_reviews(spark, awkward_dir))
-    assert re.search(r"PushedFilters: .*IsNotNull\(review_id\).*LessThanOrEqual\(rating,5\)", physical)
+    assert re.search(
+        r"PushedFilters: .*IsNotNull\(review_id\).*LessThanOrEqual\(rating,5\)", physical
+    )
 
 
 def test_hot_keys_are_reduced_before_the_shuffle(skewed):
@@ -93,7 +96,9 @@ def test_files_that_nobody_asked_for_are_not_opened(spark, landing, landing_dir)
 
 
 @pytest.mark.parametrize(("row_group_bytes", "is_spread"), [(2**27, True), (2**17, False)])
-def test_only_a_table_with_too_few_row_groups_is_spread(spark, tmp_path, row_group_bytes, is_spread):
+def test_only_a_table_with_too_few_row_groups_is_spread(
+    spark, tmp_path, row_group_bytes, is_spread
+):
     path = str(tmp_path / "table")
     spark.range(0, 200_000, 1, 1).write.option("parquet.block.size", row_group_bytes).parquet(path)
     source = spark.read.parquet(path)

@@ -34,12 +34,14 @@ def score_by_hand(text: str, rules: Rules) -> float:
             elif kinds[earlier] == "negator":
                 value *= rules.negation
         if "contrast" in kinds:
-            value *= rules.before_contrast if place < kinds.index("contrast") else rules.after_contrast
+            is_before = place < kinds.index("contrast")
+            value *= rules.before_contrast if is_before else rules.after_contrast
         total += value
     questions = text.count("?")
     push = min(text.count("!"), rules.max_exclamations) * rules.per_exclamation
     if questions > 1:
-        push += rules.many_questions if questions > rules.max_questions else questions * rules.per_question
+        are_many = questions > rules.max_questions
+        push += rules.many_questions if are_many else questions * rules.per_question
     x = float(total + push if total > 0 else total - push) if total else 0.0
     return round(x / math.sqrt(x * x + rules.damping), 4)
 
@@ -100,7 +102,8 @@ def test_a_lexicon_with_a_huge_token_is_joined_instead_of_shipped(spark, lexicon
 
 def test_labels(spark):
     values = [0.05, -0.05, 0.0499, -0.0499, 0.0, None, float("nan")]
-    assert evaluate(spark, sentiment_label, values, "double") == ["Positivo", "Negativo"] + ["Neutro"] * 5
+    labels = evaluate(spark, sentiment_label, values, "double")
+    assert labels == ["Positivo", "Negativo"] + ["Neutro"] * 5
 
 
 def test_starter_lexicon_is_valid_and_reads_both_languages(spark):

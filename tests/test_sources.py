@@ -28,7 +28,9 @@ def test_files_copied_in_by_hand_keep_their_names(landing, landing_dir):
     for name in names:
         land(landing_dir, name, [review(name)], landed_at="13:00:05")
     land(landing_dir, "empty.jsonl", [])
-    assert dict(rows(landing.listing())) == {p.name: p.stat().st_size for p in landing_dir.iterdir()}
+    assert dict(rows(landing.listing())) == {
+        p.name: p.stat().st_size for p in landing_dir.iterdir()
+    }
     for name in names:
         found = rows(landing.read_files([name, name]), "batch_file", "review_id", "landed_at")
         assert found == [(name, name, at("13:00:05"))]
@@ -36,7 +38,9 @@ def test_files_copied_in_by_hand_keep_their_names(landing, landing_dir):
 
 def test_restored_files_have_their_exact_bytes(spark, landing, landing_dir):
     content = "ñ\r\n\nlast line without an end"
-    landing.restore(small_frame(spark, [("a.jsonl", content)], "batch_file string, file_text string"))
+    landing.restore(
+        small_frame(spark, [("a.jsonl", content)], "batch_file string, file_text string")
+    )
     assert {p.name: p.read_bytes() for p in landing_dir.iterdir()} == {"a.jsonl": content.encode()}
 
 

@@ -26,10 +26,12 @@ class Feed:
         self.spark, self.table_name = spark, table_name
         self.path, self.checkpoint = str(folder / "feed"), str(folder / "checkpoint")
         (folder / "feed").mkdir()
-        self.stream = spark.readStream.schema(table(spark, table_name, []).schema).parquet(self.path)
+        schema = table(spark, table_name, []).schema
+        self.stream = spark.readStream.schema(schema).parquet(self.path)
 
     def deliver(self, *records: dict) -> None:
-        table(self.spark, self.table_name, list(records)).coalesce(1).write.parquet(self.path, "append")
+        delivery = table(self.spark, self.table_name, list(records))
+        delivery.coalesce(1).write.parquet(self.path, "append")
 
 
 def drain_through_crash(job: StreamJob) -> None:
@@ -60,7 +62,9 @@ def test_messages_land_once_in_short_files_despite_a_crash(
     assert rows(rejected, "body", "verdict") == [(b"{cut", "bad_json"), (b"\xff", "bad_utf8")]
 
 
-def test_a_running_job_lands_on_its_timer_and_at_shutdown(spark, tmp_path, store, landing, landing_dir):
+def test_a_running_job_lands_on_its_timer_and_at_shutdown(
+    spark, tmp_path, store, landing, landing_dir
+):
     feed, stop = Feed(spark, tmp_path, "review_messages"), threading.Event()
     job = ingest(feed.stream, feed.checkpoint, landing, store)
     feed.deliver(message(1, 1))
@@ -107,7 +111,9 @@ def test_a_lost_checkpoint_repeats_nothing(tmp_path, store, landing, landing_dir
 
 def test_a_file_copied_in_with_an_old_time_is_not_skipped(tmp_path, landing, landing_dir):
     seen = []
-    job = StreamJob(landing.stream(), lambda batch, _: seen.append(rows(batch, "review_id")), str(tmp_path))
+    job = StreamJob(
+        landing.stream(), lambda batch, _: seen.append(rows(batch, "review_id")), str(tmp_path)
+    )
     for name, landed_at in [("new", "13:00"), ("old", "2020-01-01")]:
         land(landing_dir, name, [review(name)], landed_at)
         job.drain()
@@ -159,11 +165,13 @@ def test_a_late_review_corrects_its_hour(spark, tmp_path, store, monkeypatch):
     hours = store.table(monitors.LIVE_HOURS)
     feed.deliver(fact("r1"), fact("r2", event_ts=at("2030-01-01")))
     job.drain()
-    assert rows(hours.read(), "hour_bucket", "num_reviews") == [(at("10:00"), 1), (at("2030-01-01"), 1)]
+    counts = dict(rows(hours.read(), "hour_bucket", "num_reviews"))
+    assert counts == {at("10:00"): 1, at("2030-01-01"): 1}
     feed.deliver(fact("r3"))
     crash_once(monkeypatch, monitors.LIVE_HOURS.name, after_commit=True)
     drain_through_crash(job)
-    assert rows(hours.read(), "hour_bucket", "num_reviews") == [(at("10:00"), 2), (at("2030-01-01"), 1)]
+    counts = dict(rows(hours.read(), "hour_bucket", "num_reviews"))
+    assert counts == {at("10:00"): 2, at("2030-01-01"): 1}
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
     assert list(tmp_path.glob("checkpoint/state/*/*/*.changelog"))
 

@@ -72,7 +72,8 @@ def test_appended_rows_are_known_until_a_rewrite(spark, numbers):
 
 def test_a_writer_that_was_overtaken_starts_again(spark, numbers):
     def missing_numbers(current):
-        Table(spark, numbers.folder.path, numbers.schema).append(spark.range(2), Increment("rival", 0))
+        rival = Table(spark, numbers.folder.path, numbers.schema)
+        rival.append(spark.range(2), Increment("rival", 0))
         return spark.range(4).subtract(current)
 
     numbers.extend(missing_numbers)
@@ -88,7 +89,9 @@ def test_an_outdated_version_cannot_be_succeeded(spark, numbers):
 
 
 def batch(spark, name: str, processed_at: str, *review_ids: str):
-    facts = table(spark, "stored_reviews", [fact(i, processed_at=at(processed_at)) for i in review_ids])
+    facts = table(
+        spark, "stored_reviews", [fact(i, processed_at=at(processed_at)) for i in review_ids]
+    )
     return facts.withColumns({"batch_file": F.lit(name), "review_text_clean": F.col("review_text")})
 
 
