@@ -74,7 +74,7 @@ def run_requests(
                 accounts = _accounts(judged, first_runs, batches, inserted)
                 store.runs.extend(lambda logged: accounts.join(logged, "run_id", "left_anti"))
 
-    with staged(with_run_status(requests, landing.listing())) as judged:
+    with staged(with_run_status(requests, landing.names())) as judged:
 
         def attempt(job_name: str, step: Callable[[], None]) -> None:
             try:
@@ -118,7 +118,7 @@ def archive_requests(
     archive: Archive, landing: Landing, requests: DataFrame, scorer: Scorer
 ) -> None:
     """Write only the archive copies of ``run_requests``, to fill a new or lost archive."""
-    with staged(_runs(with_run_status(requests, landing.listing()))) as runs:
+    with staged(_runs(with_run_status(requests, landing.names()))) as runs:
         triaged = triage(landing.read_wanted(runs.select("batch_file").distinct()))
         with scored_batches(triaged, scorer) as batches:
             archive.put(_daily_copies(batches.accepted, runs))

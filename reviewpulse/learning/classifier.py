@@ -13,6 +13,7 @@ from reviewpulse.functions.sentiment import rating_label
 from reviewpulse.functions.terms import bind
 from reviewpulse.functions.text import tokens, word_pairs
 from reviewpulse.schemas import LABELS
+from reviewpulse.session import shuffle_partitions
 
 
 def train(reviews: DataFrame, path: str, features: int = 2**16) -> None:
@@ -24,9 +25,8 @@ def train(reviews: DataFrame, path: str, features: int = 2**16) -> None:
     spark, labels = reviews.sparkSession, F.lit(list(LABELS))
     # One empty example of each label gives the model all three, even if the reviews lack one.
     blanks = spark.range(1, numPartitions=1).select(F.explode(labels).alias("true_label"))
-    # Every task hands on a full set of counts, so there is one task per core and no more.
-    cores = spark.sparkContext.defaultParallelism
-    rated = reviews.select("review_text", _true_label()).coalesce(cores)
+    # Every task hands on a full set of counts, so a large scan is done by fewer, longer tasks.
+    rated = reviews.select("review_text", _true_label()).coalesce(shuffle_partitions(spark))
     examples = rated.unionByName(blanks, allowMissingColumns=True)
     sizes = dict(examples.groupBy("true_label").count().collect())
     weights = F.lit([sum(sizes.values()) / len(LABELS) / sizes[label] for label in LABELS])

@@ -20,7 +20,7 @@ def narrow_to_keys(
     history go through a shuffle. For a source too large to broadcast, ``target`` stays whole.
     """
     wanted = source.select(*keys)
-    if not fits_broadcast(wanted, max_bytes):
+    if target.isLocal() or not fits_broadcast(wanted, max_bytes):
         return target
     return target.join(F.broadcast(wanted), list(keys), "left_semi").select(*target.columns)
 

@@ -59,8 +59,7 @@ def product_terms(facts: DataFrame, scorer: Scorer, n: int = 3) -> DataFrame:
     total = F.col("total")
     totals = (
         scorer.with_terms(facts.withColumn("words", tokens("review_text")), F.col("words"))
-        .select("product_id", F.inline(valued))
-        .where(F.isnotnull("value"))
+        .select("product_id", F.inline(F.filter(valued, lambda word: word["value"].isNotNull())))
         .groupBy("product_id", "token")
         .agg(
             F.sum(F.col("value").cast("decimal(20,0)")).alias("total"),

@@ -1,5 +1,7 @@
 """Every plan with an exact result returns what its SQL states, on typical, awkward and no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reviewpulse.plans import (
@@ -100,11 +102,30 @@ SQL_OF = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start the selected comparisons a few at a time, since one alone leaves most cores idle."""
+
+    def compare(plan, data_dir: str) -> None:
+        assert_matches_sql(plan(spark, data_dir), data_dir, SQL_OF[plan])
+
+    selected = [
+        (item.callspec.params["plan"], item.callspec.params["folder"])
+        for item in request.session.items
+        if item.originalname == test_plan_matches_sql.__name__
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (plan, folder): pool.submit(compare, plan, request.getfixturevalue(folder))
+        for plan, folder in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("plan", SQL_OF, ids=lambda plan: plan.__name__)
-def test_plan_matches_sql(spark, request, plan, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(plan(spark, data_dir), data_dir, SQL_OF[plan])
+def test_plan_matches_sql(comparisons, plan, folder):
+    comparisons[plan, folder].result()
 
 
 @pytest.mark.parametrize(
