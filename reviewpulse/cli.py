@@ -175,9 +175,8 @@ def _rebuild(call: Invocation) -> None:
 
 
 def _compact(call: Invocation) -> None:
-    """Merge the small files of the archive and the fact table."""
-    call.store.archive.compact()
-    maintenance.compact_facts(call.store)
+    """Merge the small files of the facts, the archive and the logs."""
+    maintenance.compact_store(call.store)
 
 
 _OPTIONS = {
@@ -238,4 +237,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.action(Invocation(spark or build_session(), options))
+    try:
+        options.action(Invocation(spark or build_session(), options))
+    except FileNotFoundError as error:
+        raise SystemExit(f"error: {error}") from error

@@ -40,8 +40,8 @@ class RunningAggregate:
         """``recompute`` from the facts not yet covered, unless their table was rewritten."""
         base = self._version()
         covered = base.last_increments.get(_FACT_VERSIONS, 0)
-        new_facts = self.store.facts.appended(since=min(covered, facts.number), until=facts)
-        if new_facts is None or not covered:
+        new_facts = self.store.facts.appended(since=covered, until=facts) if covered else None
+        if new_facts is None:
             return self._save(base, self.aggregate(self.store.facts.read(facts)), facts)
         new_rows = self.aggregate(new_facts)
         old_rows = self.store.state(self.name, new_rows.schema).read(base)

@@ -1,6 +1,6 @@
-"""Jobs that rewrite the whole fact table. Readers see the old one until the new one is complete.
+"""Repair and upkeep. Readers see the old table until the new one is complete.
 
-The next ``update_summaries`` notices the rewrite and recomputes its totals.
+After the facts were rescored or rebuilt, the next ``update_summaries`` recomputes its totals.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewpulse.operators.dedup import first_per_key
 from reviewpulse.operators.scoring import Scorer
-from reviewpulse.schemas import FACTS
+from reviewpulse.schemas import FACTS, REFUSED_REVIEWS, REJECTED_MESSAGES
 from reviewpulse.sources.files import spread_over_cores
 from reviewpulse.sources.store import Store
 
@@ -31,6 +31,9 @@ def archived_copies(store: Store) -> DataFrame:
     return store.archive.read().groupBy(*FACTS.key).agg(F.count("*").alias("n_copies"))
 
 
-def compact_facts(store: Store) -> None:
-    """Merge the parts that many small appends leave into files ordered by processing time."""
-    store.facts.rewrite(lambda facts: facts.orderBy("processed_at", *FACTS.key))
+def compact_store(store: Store) -> None:
+    """Merge the small files that increments leave. Streams may keep running meanwhile."""
+    store.archive.compact()
+    quarantines = map(store.quarantine, (REFUSED_REVIEWS, REJECTED_MESSAGES))
+    for table in (store.facts, store.errors, store.runs, *quarantines):
+        table.merge_small_parts()

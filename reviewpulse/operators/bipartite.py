@@ -49,12 +49,16 @@ def alternate(
     read several times, so it should be a written table.
     """
     sides = (first, second)
-    hub_edges = max(edges.count() // shuffle_partitions(edges.sparkSession), limits.min_hub_edges)
+    spark, n_edges = edges.sparkSession, edges.count()
+    # Adaptive execution cannot merge the partitions of a fixed layout, so it gets no tiny ones.
+    worthwhile = max(spark.sparkContext.defaultParallelism, n_edges // limits.min_hub_edges)
+    partitions = min(shuffle_partitions(spark), worthwhile)
+    hub_edges = max(n_edges // partitions, limits.min_hub_edges)
     fewer, more = sorted(
         (_profile(edges, side.node, hub_edges) for side in sides), key=lambda nodes: nodes.n_bytes
     )
     joined = [more] if fewer.n_bytes <= limits.max_broadcast_bytes else [more, fewer]
-    layouts = {nodes.node: _Layout(edges, nodes.node, nodes.hubs) for nodes in joined}
+    layouts = {nodes.node: _Layout(edges, nodes.node, nodes.hubs, partitions) for nodes in joined}
     try:
         reached = layouts[more.node].edges.withColumn("value", F.lit(None).cast("double"))
         for step in range(steps):
@@ -91,8 +95,7 @@ def _profile(edges: DataFrame, node: str, hub_edges: int) -> Row:
 class _Layout:
     """The edges, partitioned and sorted for merge joins on one of their ends."""
 
-    def __init__(self, edges: DataFrame, node: str, hubs: list) -> None:
-        partitions = shuffle_partitions(edges.sparkSession)
+    def __init__(self, edges: DataFrame, node: str, hubs: list, partitions: int) -> None:
         self._keys = [node, "shard"] if hubs else [node]
         self._shards = F.when(F.col(node).isin(hubs) | F.isnull(node), partitions).otherwise(1)
         if hubs:

@@ -9,7 +9,7 @@ from reviewpulse.functions import payloads
 from reviewpulse.functions.means import quotient
 from reviewpulse.functions.names import batch_name
 from reviewpulse.functions.times import period_start
-from reviewpulse.operators.ranking import rank_all
+from reviewpulse.operators.ranking import rank_within
 from reviewpulse.schemas import COLUMN_OF_MEMBER, REVIEW_MESSAGE
 from reviewpulse.sources.scratch import staged
 
@@ -99,7 +99,7 @@ def cut_batches(
     )
     # Staged because the sort reads its input twice, and judging bodies is the costly part.
     with staged(timed) as arrivals:
-        numbered = rank_all(arrivals, arrival, groups=["opened_at"])
+        numbered = rank_within(arrivals, ["opened_at"], arrival)
     batches = numbered.groupBy("opened_at", quotient(F.col("rank_no") - 1, max_messages)).agg(
         F.min_by("message_id", "rank_no").alias("first_message_id"),
         F.max_by("message_id", "rank_no").alias("last_message_id"),

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewpulse.operators.skew import look_up
+from reviewpulse.session import small_frame
 from reviewpulse.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -14,8 +16,8 @@ Order = Sequence[Column | str]
 
 def top_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows, with ``rank_no`` in front. Each task forwards only its best ``n``."""
-    rank = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return rows.orderBy(*order).limit(n).select(rank.alias("rank_no"), "*")
+    best = rows.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return best.select((F.monotonically_increasing_id() + 1).alias("rank_no"), "*")
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, n: int) -> DataFrame:
@@ -43,22 +45,27 @@ def sorted_chunks(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
-def rank_all(rows: DataFrame, order: Order, groups: Sequence[str] = ()) -> DataFrame:
-    """Number all rows from 1, overall or within non-null ``groups``, with ``rank_no`` in front.
+def rank_all(rows: DataFrame, order: Order) -> DataFrame:
+    """Number all rows from 1, with ``rank_no`` in front.
 
-    Gives the result of ``row_number``, but only the sizes of the chunks meet in a window.
+    Every chunk numbers its own rows; only the chunks' sizes, one per partition, are collected.
     """
-    chunks = sorted_chunks(rows, [*groups, *order])
-    so_far = Window.partitionBy(*groups).orderBy("chunk")
-    shift = F.sum("size").over(so_far) - F.col("size") - F.col("first_place") + 1
-    shifts = (
-        chunks.groupBy(*groups, "chunk")
-        .agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
-        .select(*groups, "chunk", shift.alias("shift"))
-    )
-    if not groups:
-        # One row per shuffle partition at most.
-        shifts = F.broadcast(shifts)
-    return chunks.join(shifts, [*groups, "chunk"]).select(
+    chunks = sorted_chunks(rows, order)
+    sizes = chunks.groupBy("chunk").agg(F.min("place"), F.count("*")).collect()
+    shifts, next_rank = [], 1
+    for chunk, first_place, size in sorted(sizes):
+        shifts.append((chunk, next_rank - first_place))
+        next_rank += size
+    shift_of_chunk = small_frame(rows.sparkSession, shifts, "chunk int, shift long")
+    return chunks.join(F.broadcast(shift_of_chunk), "chunk").select(
         (F.col("place") + F.col("shift")).alias("rank_no"), *rows.columns
     )
+
+
+def rank_within(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+    """``rank_all``, starting again from 1 in each of the non-null ``groups``, however large."""
+    ranked = rank_all(rows, [*groups, *order])
+    starts = ranked.groupBy(*groups).agg(F.min("rank_no").alias("first_rank"))
+    return look_up(ranked, starts, groups).select(
+        (F.col("rank_no") - F.col("first_rank") + 1).alias("rank_no"), *rows.columns
+    )

@@ -20,7 +20,7 @@ from reviewpulse.functions.times import utc_date
 from reviewpulse.operators.skew import look_up
 from reviewpulse.schemas import ARCHIVE
 from reviewpulse.session import small_frame
-from reviewpulse.sources.table import Increment, Table, Version
+from reviewpulse.sources.table import Increment, Table, Version, without
 
 ROWS_PER_FILE = 1_000_000
 
@@ -49,7 +49,7 @@ class Archive(Table):
             outdated = self._parts_holding(copies, base)
             bystanders = self._conform(look_up(self._read_parts(outdated), copies, _COPY, "anti"))
             by_date = rows.unionByName(bystanders).hint("rebalance", "run_date")
-            return [*_without(base.parts, outdated), *self._write_parts(by_date)]
+            return [*without(base.parts, outdated), *self._write_parts(by_date)]
 
         self._commit(parts_after, increment)
 
@@ -72,7 +72,7 @@ class Archive(Table):
             for day in scattered:
                 if day not in written or written[day].n_rows != before[day].n_rows:
                     raise RuntimeError(f"compacting would change the row count of {day}")
-            self._publish(base, [*_without(base.parts, old_parts), *new_parts])
+            self._swap(old_parts, new_parts)
             after |= written
         counts = [(day, before[day].n_files, after[day].n_files) for day in before]
         return small_frame(self.spark, counts, "run_date date, files_before long, files_after long")
@@ -96,7 +96,7 @@ class Archive(Table):
         found = holding.join(copies, _COPY, "left_semi").select("run_date", "write_id").distinct()
         return [_part(*row) for row in found.collect()]
 
-    def _written_parts(self) -> list[str]:
+    def _all_parts(self) -> list[str]:
         return self.folder.find(_part("*", "*"))
 
     def _write_parts(self, rows: DataFrame, split_files: bool = True) -> list[str]:
@@ -126,8 +126,3 @@ def _part(run_date: date | str, write_id: str) -> str:
 
 def _date_of(part: str) -> date:
     return date.fromisoformat(part.rpartition("=")[2])
-
-
-def _without(parts: Sequence[str], removed: Sequence[str]) -> list[str]:
-    gone = set(removed)
-    return [part for part in parts if part not in gone]

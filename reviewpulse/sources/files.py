@@ -11,6 +11,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 MIN_BYTES_TO_SPREAD = 2**20
+MAX_FILES_TO_INSPECT = 32
 
 
 def literal_path(path: str) -> str:
@@ -33,7 +34,7 @@ def spread_over_cores(source: DataFrame) -> DataFrame:
     """
     spark = source.sparkSession
     cores, uris = spark.sparkContext.defaultParallelism, source._jdf.inputFiles()
-    if 2 * len(uris) > cores:
+    if len(uris) > min(cores // 2, MAX_FILES_TO_INSPECT):
         return source
     sizes = list(islice((size for uri in uris for size in _row_group_bytes(spark, uri)), cores))
     is_worth_it = 2 * len(sizes) <= cores and sum(sizes) >= MIN_BYTES_TO_SPREAD
@@ -76,6 +77,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in all files under a name."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a pattern such as ``a=*/b``."""
         matches = self._fs.globStatus(self._make_path(f"{literal_path(self.path)}/{pattern}"))

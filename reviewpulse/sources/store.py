@@ -27,7 +27,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
-        # Facts also remember the file they came from; it is null for rows loaded otherwise.
+        # Facts also remember the file they came from. ``table(FACTS)`` is the same table without
+        # that column, for loading rows that have no such file.
         self.facts = self.table(schemas.FACTS.plus(schemas.BATCH_FILE))
         self.products = self.table(schemas.PRODUCT_SUMMARY)
         self.hours = self.table(schemas.HOURLY_SUMMARY)

@@ -26,8 +26,10 @@ def spark(tmp_path_factory):
         # A zone with daylight saving and a half-hour offset exposes any reliance on UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
-        # Tests run thousands of tiny plans once each, which the optimising compiler only delays.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Tests write thousands of tiny files, and a checksum file beside each doubles the cost.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

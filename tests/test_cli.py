@@ -47,3 +47,9 @@ def test_scoring_commands_need_a_file_name(command, capsys):
     with pytest.raises(SystemExit):
         main([command, "--store", "unused", "--landing", "unused"])
     assert "required: FILE" in capsys.readouterr().err
+
+
+def test_an_unknown_file_ends_the_command_with_its_name(spark, store, landing_dir):
+    with pytest.raises(SystemExit, match="error: .*absent.jsonl"):
+        folders = ["--store", store.folder.path, "--landing", str(landing_dir)]
+        main(["score", *folders, "absent.jsonl"], spark)

@@ -192,19 +192,28 @@ def test_without_facts_no_summary_is_written(store):
     assert [t.version().number for t in (store.products, store.hours, store.countries)] == [0, 0, 0]
 
 
-def test_summaries_follow_a_rescored_and_compacted_table(store, lexicon):
+def test_summaries_follow_a_rescored_table(store, lexicon):
     store_facts(store, fact("r1", review_text=" Good "))
     store_facts(store, fact("r2", review_text=None))
     update_summaries(store)
     other_columns = rows(store.facts.read().drop("sentiment_score", "sentiment_label"))
     maintenance.rescore_facts(store, Scorer(lexicon.withColumn("weight", -F.col("weight"))))
-    maintenance.compact_facts(store)
     update_summaries(store)
     assert rows(store.facts.read().drop("sentiment_score", "sentiment_label")) == other_columns
-    assert len(store.facts.version().parts) == 1
     assert rows(store.countries.read()) == [("ES", 2, -0.2294)]
 
 
+def test_compacting_between_updates_counts_each_fact_once(store):
+    store_facts(store, fact("r1"))
+    update_summaries(store)
+    store_facts(store, fact("r2"))
+    maintenance.compact_store(store)
+    assert len(store.facts.version().parts) == 1
+    store_facts(store, fact("r3"))
+    update_summaries(store)
+    assert rows(store.countries.read()) == [("ES", 3, 0.4588)]
+
+
 def test_an_unreachable_log_does_not_hide_the_failure(store, monkeypatch):
     crash_once(monkeypatch, "store/job_errors")
     with pytest.raises(KeyError), errors.failure_logged(store, errors.SCORING, "run"):

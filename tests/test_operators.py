@@ -101,14 +101,19 @@ def test_history_is_narrowed_only_by_a_source_that_fits_a_broadcast(spark):
     assert merge.narrow_to_keys(history, batch, ["id"], max_bytes=100) is history
 
 
-@pytest.mark.parametrize("groups", [(), ("key",)])
-def test_rank_all_equals_a_window(spark, many_partitions, groups):
+def test_ranks_equal_those_of_a_window(spark, many_partitions):
     pick = random.Random(3)
     records = [(pick.choice("aaaaaabcd"), pick.choice([None, 1, 1, 1, 2]), n) for n in range(2000)]
     frame = small_frame(spark, records, "key string, size int, n int")
     order = [F.desc_nulls_last("size"), "n"]
-    expected = frame.select(F.row_number().over(Window.partitionBy(*groups).orderBy(*order)), "*")
-    assert rows(ranking.rank_all(frame, order, groups)) == rows(expected)
+    overall, by_key = (
+        rows(frame.select(F.row_number().over(Window.partitionBy(*groups).orderBy(*order)), "*"))
+        for groups in ([], ["key"])
+    )
+    assert rows(ranking.rank_all(frame, order)) == overall
+    assert rows(ranking.rank_within(frame, ["key"], order)) == by_key
+    for n in (7, 5000):
+        assert rows(ranking.top_rows(frame, order, n)) == overall[:n]
 
 
 def test_one_large_group_is_sorted_by_several_tasks(spark, many_partitions):

@@ -10,9 +10,10 @@ from reviewpulse.operators.merge import new_rows
 from reviewpulse.operators.ranking import top_per_group
 from reviewpulse.operators.skew import look_up
 from reviewpulse.plans import dashboard, messages, preparation, sentiment, summaries
+from reviewpulse.reports.dashboard import recent_feed
 from reviewpulse.session import small_frame
 from reviewpulse.sources.files import spread_over_cores
-from tests.support import final_plan, land, review, rows
+from tests.support import fact, final_plan, land, review, rows, table
 
 SHUFFLES = {
     preparation.clean_text: 0,
@@ -103,3 +104,15 @@ def test_only_a_table_with_too_few_row_groups_is_spread(
     spark.range(0, 200_000, 1, 1).write.option("parquet.block.size", row_group_bytes).parquet(path)
     source = spark.read.parquet(path)
     assert (spread_over_cores(source) is not source) == is_spread
+
+
+def test_the_recent_feed_reads_little_of_history(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": False})
+    path, second = str(tmp_path / "facts"), F.explode(F.sequence(F.lit(1), F.lit(5000)))
+    history = table(spark, "stored_reviews", [fact("r")]).withColumn("second", second)
+    timed = history.withColumn("processed_at", F.timestamp_seconds("second"))
+    timed.write.option("maxRecordsPerFile", 1000).parquet(path)
+    feed = recent_feed(spark.read.parquet(path))
+    assert len(feed.collect()) == 200
+    scan = feed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1000

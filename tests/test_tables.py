@@ -70,6 +70,22 @@ def test_appended_rows_are_known_until_a_rewrite(spark, numbers):
     assert numbers.appended(since=2) is None
 
 
+def test_merging_leaves_large_parts_and_concurrent_appends_alone(spark, numbers, monkeypatch):
+    for start, end in [(100, 20_000), (0, 1), (1, 2)]:
+        numbers.append(spark.range(start, end))
+    large, write = numbers.version().parts[0], numbers._write_parts
+
+    def write_while_another_appends(frame):
+        Table(spark, numbers.folder.path, numbers.schema).append(spark.range(2, 3))
+        return write(frame)
+
+    monkeypatch.setattr(numbers, "_write_parts", write_while_another_appends)
+    numbers.merge_small_parts(small_bytes=10_000)
+    assert len(numbers.version().parts) == 3 and large in numbers.version().parts
+    assert ids(numbers.read()) == [0, 1, 2, *range(100, 20_000)]
+    assert ids(numbers.appended(since=2)) == [1, 2]
+
+
 def test_a_writer_that_was_overtaken_starts_again(spark, numbers):
     def missing_numbers(current):
         rival = Table(spark, numbers.folder.path, numbers.schema)
