@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from reviewpulse.schemas import LABELS
 from reviewpulse.session import shuffle_partitions
 
 
-def train(reviews: DataFrame, path: str, features: int = 2**16) -> None:
+def train(reviews: DataFrame, path: str, features: int = 2**16, smoothing: float = 0.2) -> None:
     """Fit naive Bayes on words and word pairs in one pass, and save it at the new ``path``.
 
     Features are hashed, so the model's size is fixed whatever the vocabulary. The three labels
@@ -32,9 +32,11 @@ def train(reviews: DataFrame, path: str, features: int = 2**16) -> None:
     weights = F.lit([sum(sizes.values()) / len(LABELS) / sizes[label] for label in LABELS])
     label_no = (F.array_position(labels, F.col("true_label")) - 1).cast("int")
     encoded = examples.select(_grams(), label_no.alias("label"), weights[label_no].alias("weight"))
-    hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True)
-    model = NaiveBayes(weightCol="weight").fit(hashing.transform(encoded))
-    PipelineModel([hashing, model]).save(path)
+    hashing = HashingTF(inputCol="grams", outputCol="present", numFeatures=features, binary=True)
+    # Scaled to one length, a long text's overlapping words no longer pass for independent evidence.
+    scaling = Normalizer(inputCol="present", outputCol="features")
+    bayes = NaiveBayes(weightCol="weight", smoothing=smoothing)
+    Pipeline(stages=[hashing, scaling, bayes]).fit(encoded).save(path)
 
 
 def predict(reviews: DataFrame, path: str) -> DataFrame:

@@ -157,7 +157,10 @@ def test_the_classifier_beats_guessing_on_every_label(spark, sample_dir):
     recalls = dict(rows(classifier.quality_per_label(predicted), "true_label", "recall"))
     assert set(recalls) == set(LABELS)
     assert min(recalls.values()) > 1 / 3 and statistics.fmean(recalls.values()) > 0.5
-    assert all(1 / 3 <= confidence <= 1 for (confidence,) in rows(predicted, "confidence"))
+    outcomes = rows(predicted.selectExpr("confidence", "predicted_label = true_label"))
+    confidences, hits = zip(*outcomes, strict=True)
+    assert all(1 / 3 <= confidence <= 1 for confidence in confidences)
+    assert statistics.fmean(confidences) == pytest.approx(statistics.fmean(hits), abs=0.1)
 
 
 @pytest.mark.parametrize("training", [[], [fact("r5", rating=1)]], ids=["no reviews", "one label"])
@@ -184,7 +187,7 @@ def test_planted_complaint_topics_are_recovered(spark):
             f"{product}-{n}",
             product_id=product,
             rating=1,
-            review_text=" the ".join(pick.sample(words, 4)),
+            review_text=" the really ".join(pick.sample(words, 4)),
         )
         for product, words in themes.items()
         for n in range(60)
@@ -200,6 +203,13 @@ def test_planted_complaint_topics_are_recovered(spark):
     assert complaints == {"X1": 61, "X2": 60, "X3": 60}
 
 
+def test_with_one_product_the_vocabulary_is_all_content_words(spark):
+    facts = table(
+        spark, "stored_reviews", [fact("r", rating=1, review_text="the lid leaks 2x")] * 3
+    )
+    assert topics.subject_vocabulary(facts, at_least=1) == ["leaks", "lid"]
+
+
 def test_every_complaint_counts_towards_a_topic_or_none(spark, any_dir):
     counted = models.complaint_topics(spark, any_dir).groupBy("product_id").sum("n_complaints")
     exact = "SELECT product_id, count(*) FROM stored_reviews WHERE rating < 3 GROUP BY ALL"
