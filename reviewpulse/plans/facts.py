@@ -18,6 +18,7 @@ from reviewpulse.reports.agreement import label_changes
 from reviewpulse.schemas import ERROR_LOG, FACTS, TableSpec
 from reviewpulse.sources.store import SERVED_TABLES, Store
 
+# Replayed rows get a fixed processing time, so that the plan's result can be repeated.
 REPLAY_CLOCK = datetime(2026, 5, 1, tzinfo=UTC)
 
 
@@ -48,11 +49,12 @@ def init_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the scoring job has processed every landed file, as of its landing."""
-    data = Workspace(spark, data_dir)
-    store, files = data.store_with(FACTS), data.upload_log()
-    if not files.isEmpty():
-        score_files(store, data.filled_landing(), files, data.scorer, F.col("landed_at"))
-    return store.read_facts()
+    return _facts_after_scoring(Workspace(spark, data_dir), strict=False)
+
+
+def score_batches_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with all-or-nothing files: one refused review keeps its whole file out."""
+    return _facts_after_scoring(Workspace(spark, data_dir), strict=True)
 
 
 def insert_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +136,13 @@ def record_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.errors.read()
 
 
+def _facts_after_scoring(data: Workspace, strict: bool) -> DataFrame:
+    store, files = data.store_with(FACTS), data.upload_log()
+    if not files.isEmpty():
+        score_files(store, data.filled_landing(), files, data.scorer, F.col("landed_at"), strict)
+    return store.read_facts()
+
+
 def _archived_store(data: Workspace) -> Store:
     requests = data.read("run_requests")
     runs.archive_requests(data.store.archive, data.filled_landing(), requests, data.scorer)

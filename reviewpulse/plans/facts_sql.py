@@ -54,6 +54,16 @@ UNION ALL
 SELECT {_fact_columns("review_text")}
 FROM {LANDED_FACTS} ANTI JOIN stored_reviews USING (review_id)"""
 
+FACTS_AFTER_STRICT_SCORING = f"""
+WITH failed AS (SELECT batch_file FROM {deduplicated(LANDED_REVIEWS)} WHERE {VIOLATIONS} <> ''),
+sound AS (
+    SELECT *, landed_at AS processed_at FROM {SCORED_FILES} ANTI JOIN failed USING (batch_file))
+SELECT * FROM stored_reviews
+UNION ALL
+SELECT {_fact_columns("review_text")}
+FROM {first_rows("sound", "review_id", "landed_at, batch_file")}
+ANTI JOIN stored_reviews USING (review_id)"""
+
 FACTS_AFTER_LOADING = f"""
 SELECT review_id, product_id, rating, event_ts, processed_at, NULL AS batch_file FROM stored_reviews
 UNION ALL

@@ -49,6 +49,6 @@ def cut_message_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the queue into JSON Lines files, across a restart, and describe each landed line."""
     data = Workspace(spark, data_dir)
-    job = partial(ingest, landing=data.landing, store=data.store)
+    job = partial(ingest, checkpoint=data.checkpoint, landing=data.landing, store=data.store)
     replay(data.read("review_messages"), "received_at", job, max_files=MAX_FILES_IN_FLIGHT)
     return messages.describe_lines(data.landing.read_lines())

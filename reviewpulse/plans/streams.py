@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +18,7 @@ from reviewpulse.streaming.scoring import full_flow, watch_landing
 def stream_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product summary after files were scored and stored as they landed."""
     data = Workspace(spark, data_dir)
-    job = watch_landing(
-        data.landing, data.folder / "checkpoint", data.store, data.scorer, data.upload_log()
-    )
+    job = watch_landing(data.landing, data.checkpoint, data.store, data.scorer, data.upload_log())
     for files in periods(data.read("landed_files"), "landed_at"):
         data.landing.restore(files)
         job.drain()
@@ -31,8 +28,11 @@ def stream_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def messages_to_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly summary after the queue's messages went through the whole flow."""
     data = Workspace(spark, data_dir)
-    job = partial(full_flow, landing=data.landing, store=data.store, scorer=data.scorer)
-    replay(data.read("review_messages"), "received_at", job)
+    replay(
+        data.read("review_messages"),
+        "received_at",
+        lambda stream: full_flow(stream, data.checkpoint, data.landing, data.store, data.scorer),
+    )
     return with_plain_rating(data.store.hours.read())
 
 
@@ -75,5 +75,5 @@ def _streamed_facts(data: Workspace, job: Callable[..., StreamJob], output: Tabl
 def _streamed(
     data: Workspace, rows: DataFrame, time: str, job: Callable[..., StreamJob], output: TableSpec
 ) -> DataFrame:
-    replay(rows, time, partial(job, store=data.store))
+    replay(rows, time, lambda stream: job(stream, data.checkpoint, data.store))
     return data.store.table(output).read()

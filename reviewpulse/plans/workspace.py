@@ -31,6 +31,10 @@ class Workspace(Dataset):
     def folder(self) -> Folder:
         return scratch_folder(self.spark, "workspace")
 
+    @property
+    def checkpoint(self) -> str:
+        return self.folder / "checkpoint"
+
     @cached_property
     def store(self) -> Store:
         return Store(self.spark, self.folder / "store")

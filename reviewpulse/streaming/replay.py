@@ -28,12 +28,12 @@ def periods(rows: DataFrame, time: str, count: int = 2) -> list[DataFrame]:
 def replay(
     rows: DataFrame,
     time: str,
-    make_job: Callable[[DataFrame, str], StreamJob],
+    make_job: Callable[[DataFrame], StreamJob],
     count: int = 2,
     max_files: int | None = None,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
-    """Stream ``rows`` through ``make_job(stream, checkpoint)``, stopping after each period.
+    """Stream ``rows`` through ``make_job(stream)``, restarting the job for each period.
 
     ``max_files`` bounds a micro-batch further, at the cost of the order within a period.
     """
@@ -50,7 +50,7 @@ def replay(
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        job = make_job(reader.parquet(literal_path(folder / "arrived")), folder / "checkpoint")
+        job = make_job(reader.parquet(literal_path(folder / "arrived")))
         for waiting in folder.find("waiting/period=*"):
             folder.move(waiting, waiting.replace("waiting/period=", "arrived/"))
             job.drain()

@@ -56,6 +56,7 @@ SQL_OF = {
     sentiment.product_sentiment_terms: sentiment_sql.PRODUCT_TERMS,
     facts.init_store: facts_sql.STORE_TABLES,
     facts.score_landed_batches: facts_sql.FACTS_AFTER_SCORING,
+    facts.score_batches_strict: facts_sql.FACTS_AFTER_STRICT_SCORING,
     facts.insert_new_reviews: facts_sql.FACTS_AFTER_LOADING,
     facts.insert_batches_strict: facts_sql.STRICT_BATCH_OUTCOMES,
     facts.run_requested_batches: facts_sql.RUN_LOG,

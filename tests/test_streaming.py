@@ -120,9 +120,15 @@ def test_a_file_copied_in_with_an_old_time_is_not_skipped(tmp_path, landing, lan
     assert seen == [[("new",)], [("old",)]]
 
 
+@pytest.fixture
+def flow(tmp_path, store, landing, scorer):
+    checkpoint = str(tmp_path / "checkpoint")
+    return partial(full_flow, checkpoint=checkpoint, landing=landing, store=store, scorer=scorer)
+
+
 @pytest.mark.parametrize(("increments", "max_lines"), [(1, 100), (2, 1)])
 def test_the_first_storable_message_wins_wherever_batches_end(
-    spark, store, landing, scorer, increments, max_lines
+    spark, store, flow, increments, max_lines
 ):
     messages = [
         message(9, review("r1", rating=1, country="ESP", timestamp="2026-01-01"), "12:00"),
@@ -130,15 +136,14 @@ def test_the_first_storable_message_wins_wherever_batches_end(
         message(1, review("r1", rating=4, timestamp="2026-01-01"), "12:02"),
         message(2, b"{cut", "12:03"),
     ]
-    job = partial(full_flow, landing=landing, store=store, scorer=scorer, max_lines=max_lines)
+    job = partial(flow, max_lines=max_lines)
     replay(table(spark, "review_messages", messages), "received_at", job, increments)
     assert rows(store.facts.read(), "review_id", "rating") == [("r1", 2)]
     assert rows(store.countries.read()) == [("ES", 1, 0.4588)]
 
 
-def test_the_flow_survives_a_micro_batch_of_rejects_only(spark, store, landing, scorer):
-    job = partial(full_flow, landing=landing, store=store, scorer=scorer)
-    replay(table(spark, "review_messages", [message(1, b"")]), "received_at", job)
+def test_the_flow_survives_a_micro_batch_of_rejects_only(spark, store, flow):
+    replay(table(spark, "review_messages", [message(1, b"")]), "received_at", flow)
     assert store.facts.read().isEmpty()
     assert rows(store.errors.read()) == [("ingest", "1", "bad_json", at("12:00"))]
 
