@@ -11,12 +11,10 @@ from pyspark.sql.types import StructType
 from reviewpulse.sources.store import Store
 from reviewpulse.sources.table import Increment, Version
 
-_FACT_VERSIONS = "facts"
-
 
 def covering(facts: Version) -> Increment:
     """The mark of a table that reflects this version of the fact table."""
-    return Increment(_FACT_VERSIONS, facts.number)
+    return Increment(facts.table_id, facts.number)
 
 
 @dataclass(frozen=True)
@@ -39,7 +37,7 @@ class RunningAggregate:
     def update(self, facts: Version) -> DataFrame:
         """``recompute`` from the facts not yet covered, unless their table was rewritten."""
         base = self._version()
-        covered = base.last_increments.get(_FACT_VERSIONS, 0)
+        covered = base.last_increments.get(facts.table_id, 0)
         new_facts = self.store.facts.appended(since=covered, until=facts) if covered else None
         if new_facts is None:
             return self._save(base, self.aggregate(self.store.facts.read(facts)), facts)

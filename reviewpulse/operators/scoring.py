@@ -13,7 +13,7 @@ from reviewpulse.functions.terms import term_counts, term_of
 from reviewpulse.functions.text import clean_text, tokens
 from reviewpulse.operators.skew import look_up
 
-# Together these bound a lexicon that travels with the tasks to a few megabytes.
+# Together these bound a lexicon that travels with the tasks to about ten megabytes.
 MAX_SHIPPED_ENTRIES = 50_000
 MAX_SHIPPED_TOKEN_BYTES = 200
 

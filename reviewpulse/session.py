@@ -42,11 +42,7 @@ def build_session(
 
 def copy_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for these settings, which leave the original untouched."""
-    copy = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if copy.conf.isModifiable(name):
-            copy.conf.set(name, value)
-    return copy
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -82,8 +82,10 @@ def negative_bursts(
     slide: str = "6 hours",
     min_negative: int = 3,
 ) -> StreamJob:
-    """Keep ``NEGATIVE_BURSTS`` current: windows in which at least half of a product's reviews,
-    and at least ``min_negative``, are negative. Later reviews can withdraw an alert.
+    """Keep ``NEGATIVE_BURSTS`` current. Later reviews can withdraw an alert.
+
+    It holds the windows in which at least ``min_negative`` of a product's reviews, and at least
+    half of them, are negative.
     """
     windows = (
         facts.groupBy("product_id", F.window("event_ts", window, slide))
@@ -104,22 +106,24 @@ def live_kpis(
     """Keep ``LIVE_KPIS`` current: the dashboard's key figures for each category.
 
     Streaming aggregates offer neither exact distinct counts nor a top-k, so two tables hold
-    the state: review counts per category and product, and each category's feed.
+    the state: review counts per category and product, and each category's feed. Like Spark's
+    own state, they start over with a new checkpoint.
     """
     feed_columns = ["category", "processed_at", "event_ts", "review_id"]
     feed_columns += ["sentiment_score", "sentiment_label"]
-    count_columns = ["category", "product_id", F.lit(1).cast("long").alias("n_reviews")]
-    feeds = store.state("category_feeds", facts.select(*feed_columns).schema)
-    counts = store.state("category_products", facts.select(*count_columns).schema)
 
     def handle(batch: DataFrame, increment: Increment) -> None:
+        entries = batch.select(*feed_columns)
+        ones = batch.selectExpr("category", "product_id", "1L AS n_reviews")
+        feeds = store.state(f"{increment.source}/feeds", entries.schema)
+        counts = store.state(f"{increment.source}/counts", ones.schema)
+
         def add_counts(old: DataFrame) -> DataFrame:
-            both = old.unionByName(batch.select(*count_columns))
-            return both.groupBy("category", "product_id").agg(F.sum("n_reviews").alias("n_reviews"))
+            products = old.unionByName(ones).groupBy("category", "product_id")
+            return products.agg(F.sum("n_reviews").alias("n_reviews"))
 
         def add_to_feeds(old: DataFrame) -> DataFrame:
-            both = old.unionByName(batch.select(*feed_columns))
-            return top_per_group(both, ["category"], newest_first(), feed_size)
+            return top_per_group(old.unionByName(entries), ["category"], newest_first(), feed_size)
 
         concurrently(
             store.spark,

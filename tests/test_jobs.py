@@ -203,6 +203,16 @@ def test_summaries_follow_a_rescored_table(store, lexicon):
     assert rows(store.countries.read()) == [("ES", 2, -0.2294)]
 
 
+@pytest.mark.usefixtures("two_files")
+def test_summaries_follow_a_fact_table_that_was_lost_and_rebuilt(store, landing, scorer, tmp_path):
+    store.create()
+    runs.replay_files(store, landing, ["1.jsonl"], scorer, example.FIRST_CLOCK)
+    store.facts = Table(store.spark, str(tmp_path / "blank"), store.facts.schema)
+    maintenance.rebuild_facts(store)
+    runs.replay_files(store, landing, ["2.jsonl"], scorer, example.SECOND_CLOCK)
+    example.assert_complete(store)
+
+
 def test_compacting_between_updates_counts_each_fact_once(store):
     store_facts(store, fact("r1"))
     update_summaries(store)

@@ -72,6 +72,15 @@ def test_reading_in_order_gives_the_same_reviews_in_file_and_line_order(landing,
     assert [i for _, i in rows(ordered, "line_order", "review_id")[:3]] == ["z", "y", "x"]
 
 
+def test_a_stream_keeps_the_settings_of_its_session(spark, configure, landing):
+    settings = {"fs.example.endpoint": "made-up", "spark.sql.shuffle.partitions": "7"}
+    configure(settings)
+    session = landing.stream().sparkSession
+    assert {name: session.conf.get(name, None) for name in settings} == settings
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    assert (session.conf.get(listing_tasks), spark.conf.get(listing_tasks, None)) == ("4", None)
+
+
 def test_preview(landing, landing_dir):
     land(landing_dir, "a.jsonl", [*(review(f"r{n}") for n in range(7)), "{cut"])
     shown = preview(landing.read())

@@ -207,6 +207,8 @@ def test_live_figures_are_published_after_each_increment(spark, tmp_path, store,
     crash_once(monkeypatch, monitors.LIVE_KPIS.name)
     drain_through_crash(job)
     assert rows(figures.read()) == [("Home", 3, 2, 2, 0.5, 50.0)]
+    monitors.live_kpis(feed.stream, str(tmp_path / "new checkpoint"), store, feed_size=2).drain()
+    assert rows(figures.read()) == [("Home", 3, 2, 2, 0.5, 50.0)]
 
 
 def test_periods_are_in_order_and_complete_when_one_time_dominates(spark):
