@@ -28,9 +28,11 @@ from reviewpulse.operators.skew import look_up
 
 MIN_COSINE = 0.98
 BLOCK_VECTORS = 1024
-# Pivots are a sample of the distinct vectors: at least this many, and at most this many numbers.
+# Pivots come from a sample of the distinct vectors: this many or more, with at most so many numbers.
 MIN_PIVOTS = 64
-MAX_PIVOT_VALUES = 2**23
+MAX_PIVOT_VALUES = 2**22
+# Pivots lie this many link angles apart. Closer ones would split a cloud of near copies.
+PIVOT_SPACING = 3
 
 _SIMILARITIES_AT_ONCE = 2**21
 _LIST = ("scope", "pivot")
@@ -81,7 +83,7 @@ def group_near_vectors(
     with Stages() as stages:
         vectors = stages.write(_one_per_id(embeddings))
         originals = stages.write(_originals(vectors))
-        described = stages.write(_described(originals, probing))
+        described = stages.write(_described(originals, min_cosine, probing))
         tiles = _tiles(described, probing, block_vectors)
         compare = partial(_compare, min_cosine, probing)
         found = stages.write(tiles.mapInArrow(compare, "original_id long, n_near long, root long"))
@@ -122,7 +124,7 @@ def _originals(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _choose_pivots(originals: DataFrame) -> Pivots:
+def _choose_pivots(originals: DataFrame, min_cosine: float) -> Pivots:
     """With about the square root of the vectors as pivots, describing and comparing cost alike."""
     n_vectors, width = originals.agg(F.count("*"), F.max(F.array_size("vector"))).first()
     width = width or 1
@@ -130,11 +132,17 @@ def _choose_pivots(originals: DataFrame) -> Pivots:
     # Twice the needed share is drawn first, so that the tasks together forward few rows.
     is_drawn = F.pmod("content.a", F.lit(max(n_vectors, 1))) < 2 * count
     sample = originals.where(is_drawn).orderBy("content.b").limit(count).select("vector").toArrow()
-    return Pivots(_units(sample["vector"].combine_chunks(), width).astype(np.float32))
+    units = _units(sample["vector"].combine_chunks(), width).astype(np.float32)
+    closest = math.cos(min(PIVOT_SPACING * math.acos(min_cosine), math.pi / 3))
+    chosen = units[:0]
+    for part in np.array_split(units, len(units) // MIN_PIVOTS + 1):
+        part = part[~(part @ chosen.T > closest).any(axis=1)]
+        chosen = np.vstack([chosen, part[~np.tril(part @ part.T > closest, -1).any(axis=1)]])
+    return Pivots(chosen)
 
 
-def _described(originals: DataFrame, probing: Probing) -> DataFrame:
-    shared = share(_choose_pivots(originals))
+def _described(originals: DataFrame, min_cosine: float, probing: Probing) -> DataFrame:
+    shared = share(_choose_pivots(originals, min_cosine))
 
     def describe(vectors: pa.Array) -> pa.Array:
         pivots = shared()
