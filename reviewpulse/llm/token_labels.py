@@ -8,10 +8,10 @@ import numpy as np
 
 from reviewpulse.llm.crf import Chains
 from reviewpulse.llm.ragged import Ragged, offsets_of
-from reviewpulse.llm.words import ngram_hashes
+from reviewpulse.llm.words import lookup, ngram_hashes
 
 # A cue is at least this many times as frequent in marked documents as in the others.
-MIN_LIFT = 20
+MIN_LIFT = 10
 MIN_DOCUMENTS = 3
 # Of the cues with the same number of mentions, at most this share is expected to be chance.
 MAX_FALSE_SHARE = 0.05
@@ -20,14 +20,18 @@ _COPY_WORDS = 4
 
 
 def label_tokens(parts: Sequence[Chains], labels: np.ndarray) -> list[np.ndarray]:
-    """Mark the tokens that have a cue for the label among their features.
+    """Mark the tokens of marked documents that have a cue for the label among their features.
 
     ``parts`` hold the labelled documents in order. A token's first feature identifies its word.
     """
     if not parts:
         return []
-    cues = _cues(parts, labels)
-    return [np.isin(part.features, cues).any(axis=1)[part.tokens.values] for part in parts]
+    cues, first_docs = _cues(parts, labels), offsets_of([len(part.tokens) for part in parts])
+    return [
+        (lookup(cues, part.features) >= 0).any(axis=1)[part.tokens.values]
+        & labels[first + part.tokens.owners()]
+        for part, first in zip(parts, first_docs)
+    ]
 
 
 def _cues(parts: Sequence[Chains], labels: np.ndarray) -> np.ndarray:
@@ -44,7 +48,7 @@ def _cues(parts: Sequence[Chains], labels: np.ndarray) -> np.ndarray:
         types.append(mentions.astype(np.int32))
     docs, types = np.concatenate(docs), np.concatenate(types)
     kinds = np.concatenate([part.features for part in parts]).T
-    return np.concatenate([_telling_features(kind, types, docs, labels) for kind in kinds])
+    return np.sort(np.concatenate([_telling_features(kind, types, docs, labels) for kind in kinds]))
 
 
 def _are_originals(parts: Sequence[Chains], labels: np.ndarray) -> np.ndarray:

@@ -103,8 +103,11 @@ def _hashed(spelled: Chains) -> Chains:
 
 
 def _evidence(marginals: Ragged) -> np.ndarray:
-    """Per text: 1, the chance of any toxic word, and the expected number and share of them."""
-    expected = marginals.sums()
+    """Per text: 1, whether it has toxic words, how many, and what share of its words they are.
+
+    Marginals are squared, or the faint doubts about each word of a very long text would add up.
+    """
+    expected = marginals.holding(marginals.values**2).sums()
     percent = 100 * expected / np.maximum(marginals.sizes, 1)
     return np.column_stack(
         [np.ones(len(marginals)), -np.expm1(-expected), np.log1p(expected), np.log1p(percent)]

@@ -104,6 +104,6 @@ def ngram_hashes(hashes: Ragged, width: int) -> Ragged:
 def lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value among the sorted ``keys``, or -1."""
     if not len(keys):
-        return np.full(len(wanted), -1)
+        return np.full(wanted.shape, -1)
     places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
     return np.where(keys[places] == wanted, places, -1)
