@@ -11,6 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from heapq import nlargest
 from itertools import chain
 
 import numpy as np
@@ -18,6 +19,8 @@ import numpy as np
 STEPS_PER_ITEM = 100
 # Only this many of the latest bins keep their untried completions in memory.
 _OPEN_LEVELS = 256
+# Best fit finishes the packing at every dead end, and this often on the way there.
+_FINISHES_PER_DESCENT = 8
 
 Bin = tuple[int, ...]
 
@@ -72,6 +75,7 @@ class _Search:
 
     def improve(self, best: list[Bin], bound: int) -> list[Bin]:
         bins, waste, levels = [], 0, [self._completions(self._spare(best))]
+        between_finishes = max(bound // _FINISHES_PER_DESCENT, _OPEN_LEVELS)
         while levels and len(best) > bound and self.steps > 0:
             filling = next(levels[-1], None)
             if filling and waste + self.capacity - sum(filling) <= self._spare(best):
@@ -80,6 +84,8 @@ class _Search:
                 waste += self.capacity - sum(filling)
                 levels.append(self._completions(self._spare(best) - waste))
                 del levels[:-_OPEN_LEVELS]
+                if len(bins) % between_finishes == 0:
+                    best = self._finish_by_best_fit(bins, best)
                 continue
             best = self._finish_by_best_fit(bins, best)
             levels.pop()
@@ -131,11 +137,21 @@ class _Search:
     def _subsets(
         self, sizes: list[int], stock: list[int], sums: list[int], target: int, n_sizes: int
     ) -> Iterator[Bin]:
-        """The choices among the ``n_sizes`` smallest sizes that add up to ``target``."""
+        """The choices among the ``n_sizes`` smallest sizes that add up to ``target``.
+
+        A single item comes first, then the pair of the most plentiful sizes, so that small items
+        and scarce sizes are left for the bins that need them.
+        """
         if not target:
             yield ()
-        for index in reversed(range(bisect_right(sizes, target, hi=n_sizes))):
-            if self.steps <= 0 or not sums[index + 1] >> target & 1:
+        if not target or not sums[n_sizes] >> target & 1:
+            return
+        stop = bisect_right(sizes, target, hi=n_sizes)
+        larger_halves = range(bisect_left(sizes, target / 2, hi=stop), stop)
+        plenty = {n: self.left[sizes[n]] * self.left[target - sizes[n]] for n in larger_halves}
+        first = [] if sizes[stop - 1] == target else nlargest(1, plenty, key=plenty.get)
+        for index in chain(first, (n for n in reversed(range(stop)) if n not in first)):
+            if self.steps <= 0 or index not in first and not sums[index + 1] >> target & 1:
                 return
             self.steps -= 1
             size = sizes[index]
