@@ -14,11 +14,21 @@ from pyspark.sql import functions as F
 from reviewpulse.llm.ragged import offsets_of, spans
 
 SLICE_BYTES = 2 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Model = TypeVar("Model")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets a size, hand Python a few slices at a time.
+
+    By default a batch has up to 64 MB, of which the JVM and each worker hold several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
 def whole_text(text: Column | str) -> Column:
     """The text as operators see it: empty if null, with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -59,6 +69,8 @@ def gathered(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) ->
         size += more
     if held:
         yield pa.Table.from_batches(held)
+    # Spark keeps idle workers for later tasks, and they would keep their largest portion's memory.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewpulse.llm.batches import use_small_batches
 from reviewpulse.llm.byte_pairs import BytePairs
 from reviewpulse.llm.embedding_dedup import group_near_vectors
 from reviewpulse.llm.labelled import LabelledTexts, labelled_sample
@@ -37,7 +38,8 @@ N_SHARDS = 64
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with all its columns."""
+    """A table with all its columns, in a session that is prepared for its long rows."""
+    use_small_batches(spark)
     return spark.read.parquet(literal_path(Dataset(spark, data_dir).path(name)))
 
 
