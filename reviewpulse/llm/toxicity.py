@@ -32,6 +32,7 @@ _CLINGING_MARKS = "‘’‚“”„«»–—…¡¿ "
 _BIAS_FEATURE = 0
 _PRIOR_LOGIT = -8.0
 _TRAINING_BATCHES = 24
+_MIN_CLEAN_WORDS = 1000
 
 _ASSESSMENT = "score double, spans array<struct<start: long, stop: long, probability: double>>"
 
@@ -42,13 +43,14 @@ class ToxicityModel:
 
     weights: np.ndarray
     transitions: np.ndarray
+    false_alarm_rate: float
     calibration: np.ndarray
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
         words = split_words(texts, ALPHANUMERIC)
         field = ChainField(self.weights, self.transitions)
         marginals = field.marginals(_hashed(_spelled(words)))
-        scores = sigmoid(_evidence(marginals) @ self.calibration)
+        scores = sigmoid(_evidence(marginals, self.false_alarm_rate) @ self.calibration)
         spans = _spans(texts, words, marginals)
         return pa.StructArray.from_arrays([pa.array(scores), spans], ["score", "spans"])
 
@@ -65,8 +67,11 @@ def fit_toxicity(sample: LabelledTexts, epochs: int = 3) -> ToxicityModel:
     field.weights[_BIAS_FEATURE] = _PRIOR_LOGIT
     train(field, batches * epochs)
     marginals = Ragged.stack([field.marginals(chains) for chains, _ in batches])
-    calibration = _calibrate(_evidence(marginals), sample.labels)
-    return ToxicityModel(field.weights.astype(np.float32), field.transitions, calibration)
+    clean = marginals.take(np.flatnonzero(~sample.labels)).values
+    # By the rule of three, a sample without false alarms still allows for three of them.
+    rate = float(np.sum(clean**2) + 3) / max(len(clean), _MIN_CLEAN_WORDS)
+    calibration = _calibrate(_evidence(marginals, rate), sample.labels)
+    return ToxicityModel(field.weights.astype(np.float32), field.transitions, rate, calibration)
 
 
 def assess_toxicity(text: Column | str, model: ToxicityModel) -> Column:
@@ -80,7 +85,9 @@ def assess_toxicity(text: Column | str, model: ToxicityModel) -> Column:
     return map_texts(text, lambda texts: shared().assess(texts), _ASSESSMENT)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM
+) -> DataFrame:
     """The rows that score below ``reject_from``, unchanged. Only their text matters."""
     return docs.where(assess_toxicity("text", model)["score"] < reject_from)
 
@@ -102,12 +109,14 @@ def _hashed(spelled: Chains) -> Chains:
     return Chains(spelled.tokens, np.insert(features, 0, _BIAS_FEATURE, axis=1))
 
 
-def _evidence(marginals: Ragged) -> np.ndarray:
+def _evidence(marginals: Ragged, false_alarm_rate: float) -> np.ndarray:
     """Per text: 1, whether it has toxic words, how many, and what share of its words they are.
 
-    Marginals are squared, or the faint doubts about each word of a very long text would add up.
+    Faint doubts and false alarms must not add up in a very long text. So marginals are squared,
+    and their sum shrinks when it is no more than clean text of that length would give.
     """
-    expected = marginals.holding(marginals.values**2).sums()
+    found = marginals.holding(marginals.values**2).sums()
+    expected = found**2 / (found + false_alarm_rate * np.maximum(marginals.sizes, 1))
     percent = 100 * expected / np.maximum(marginals.sizes, 1)
     return np.column_stack(
         [np.ones(len(marginals)), -np.expm1(-expected), np.log1p(expected), np.log1p(percent)]
