@@ -29,11 +29,18 @@ def pack(sizes: Sequence[int], capacity: int, steps_per_item: int = STEPS_PER_IT
     """Pack sizes from 1 to ``capacity``; never into more bins than best fit decreasing needs.
 
     The search stops at a provable optimum or after a number of steps in proportion to the
-    items, whichever comes first, so its result is repeatable.
+    items, whichever comes first, so its result is repeatable. A large problem never backtracks
+    as far as its first bins, so a second search starts from best fit's fullest bins instead.
     """
-    incumbent = best_fit_decreasing(sizes, capacity)
-    search = _Search(sizes, capacity, steps_per_item * (len(sizes) + _OPEN_LEVELS))
-    return search.improve(incumbent, fewest_bins(sizes, capacity))
+    best = best_fit_decreasing(sizes, capacity)
+    fullest_first, bound = sorted(best, key=sum, reverse=True), fewest_bins(sizes, capacity)
+    for n_fixed in (0, len(best) // 8):
+        if len(best) > bound:
+            rest = list(chain.from_iterable(fullest_first[n_fixed:]))
+            search = _Search(rest, capacity, steps_per_item * (len(rest) + _OPEN_LEVELS))
+            ending = search.improve(fullest_first[n_fixed:], fewest_bins(rest, capacity))
+            best = min(best, fullest_first[:n_fixed] + ending, key=len)
+    return best
 
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[Bin]:
