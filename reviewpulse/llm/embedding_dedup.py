@@ -28,9 +28,9 @@ from reviewpulse.operators.skew import look_up
 
 MIN_COSINE = 0.98
 BLOCK_VECTORS = 1024
-# Pivots come from a sample of the distinct vectors: this many or more, with at most so many numbers.
-MIN_PIVOTS = 64
+# Pivots come from a sample of the distinct vectors. It holds at most this many numbers in all.
 MAX_PIVOT_VALUES = 2**22
+MIN_PIVOTS = 64
 # Pivots lie this many link angles apart. Closer ones would split a cloud of near copies.
 PIVOT_SPACING = 3
 
@@ -89,8 +89,8 @@ def group_near_vectors(
         found = stages.write(tiles.mapInArrow(compare, "original_id long, n_near long, root long"))
         components = connected_components(found.select("original_id", "root"))
         near = found.groupBy("original_id").agg(F.sum("n_near").alias("n_near"))
-        classes = originals.select("content", "original_id", "n_copies")
-        linked = with_component(classes.join(near, "original_id", "left"), "original_id", components)
+        classes = originals.drop("scope", "vector").join(near, "original_id", "left")
+        linked = with_component(classes, "original_id", components)
         n_links = F.zeroifnull(F.col("n_copies") - 1) + F.zeroifnull("n_near")
         component = F.coalesce("component_id", "vec_id")
         return stage(
@@ -107,7 +107,7 @@ def _one_per_id(embeddings: DataFrame) -> DataFrame:
     """``scope`` holds label and length; ``content`` identifies a vector, if it can be linked."""
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    is_linkable = F.col("label").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
+    is_linkable = F.isnotnull("label") & is_finite & F.exists(vector, lambda value: value != 0)
     scope = F.concat_ws(":", F.array_size(vector), "label")
     content = F.struct(*(F.xxhash64(F.lit(half), scope, vector).alias(half) for half in "ab"))
     entry = F.struct(content.alias("content"), scope.alias("scope"), vector.alias("vector"))
@@ -164,7 +164,7 @@ def _tiles(described: DataFrame, probing: Probing, block_vectors: int) -> DataFr
 
 
 def _compare(min_cosine: float, probing: Probing, batches: Batches) -> Batches:
-    """Per tile and linked vector: how many it is linked to there, and the smallest id it reaches."""
+    """Per tile and linked vector: its number of links there, and the smallest id they reach."""
     for rows, offsets in whole_groups(batches, _TILE_KEY):
         ids, n_copies = rows["original_id"].to_numpy(), rows["n_copies"].to_numpy()
         n_near, roots = np.zeros_like(ids), ids.copy()

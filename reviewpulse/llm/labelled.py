@@ -44,10 +44,10 @@ def labelled_sample(
     texts = id_and_text(docs).withColumn("size", F.octet_length("text"))
     verdicts = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
     known = verdicts.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    sizes = texts.where(F.col("size") <= max_bytes).groupBy("doc_id").agg(F.min("size").alias("size"))
+    sizes = texts.groupBy("doc_id").agg(F.min("size").alias("size"))
     shuffled = (F.xxhash64("doc_id"), "doc_id")
     with Stages() as stages:
-        eligible = stages.write(known.join(sizes, "doc_id"))
+        eligible = stages.write(known.join(sizes, "doc_id").where(F.col("size") <= max_bytes))
         zeros, ones = (
             eligible.where(F.col("label") == value).orderBy(*shuffled).limit(max_rows)
             for value in (0, 1)

@@ -15,9 +15,9 @@ from reviewpulse.llm.labelled import sigmoid
 from reviewpulse.llm.ragged import Ragged
 
 NOISE_SAMPLES = 16
-# This many targets share their noise samples, which makes scoring them a matrix product.
+# A run of this many targets share their noise samples, which makes scoring them a matrix product.
 _TARGETS_PER_NOISE = 32
-_TARGETS_PER_STEP = 1024
+_RUNS_PER_STEP = 32
 _ROWS_PER_SOFTMAX = 256
 
 
@@ -101,7 +101,8 @@ class Trainer:
 
     def __init__(self, start: LogBilinear, shares: np.ndarray, seed: int, rate: float = 0.15):
         self.parameters, self.n_targets = start.flat(), 0
-        self._network, self._square_sums = start.holding(self.parameters), np.ones_like(start.flat())
+        self._network = start.holding(self.parameters)
+        self._square_sums = np.ones_like(self.parameters)
         self._shares, self._random, self._rate = shares, np.random.default_rng(seed), rate
 
     def learn(self, symbols: Ragged) -> None:
@@ -110,9 +111,10 @@ class Trainer:
         shuffled = self._random.permutation(len(symbols.values))
         order = np.resize(shuffled, (n_runs, _TARGETS_PER_NOISE))
         noise = self._random.choice(len(self._shares), (n_runs, NOISE_SAMPLES), p=self._shares)
-        contexts, per_step = self._network.contexts(symbols), _TARGETS_PER_STEP // _TARGETS_PER_NOISE
-        for first in range(0, n_runs, per_step):
-            rows, drawn = order[first : first + per_step].ravel(), noise[first : first + per_step]
+        contexts = self._network.contexts(symbols)
+        for first in range(0, n_runs, _RUNS_PER_STEP):
+            runs = slice(first, first + _RUNS_PER_STEP)
+            rows, drawn = order[runs].ravel(), noise[runs]
             gradient = self._network.contrast_gradient(
                 contexts.take(rows, axis=0), symbols.values[rows], drawn, self._shares
             )

@@ -73,12 +73,13 @@ def fit_quality(
     l1: float = 0.02,
     l2: float = 0.01,
 ) -> QualityModel:
-    """Follow the regularised leader, one example at a time. Without examples, all scores are 0.5."""
+    """Follow the regularised leader, example by example. Without any, all scores are 0.5."""
     gradient_sums, square_sums = np.zeros((2, 2**FEATURE_BITS))
 
     def leader(features: np.ndarray | slice) -> np.ndarray:
-        pull, stiffness = gradient_sums[features], (smoothing + np.sqrt(square_sums[features])) / rate
-        return (pull.clip(-l1, l1) - pull) / (stiffness + l2)
+        pull = gradient_sums[features]
+        stiffness = (smoothing + np.sqrt(square_sums[features])) / rate + l2
+        return (pull.clip(-l1, l1) - pull) / stiffness
 
     examples = [
         example
@@ -100,6 +101,8 @@ def quality_score(text: Column | str, model: QualityModel) -> Column:
     return map_texts(text, lambda texts: pa.array(shared().scores(texts)), "double")
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM
+) -> DataFrame:
     """The rows that score at least ``keep_from``, unchanged. Only their text matters."""
     return docs.where(quality_score("text", model) >= keep_from)

@@ -90,7 +90,7 @@ class FrequencyTable:
         return block + zlib.crc32(block).to_bytes(4, "little")
 
     def decode(self, block: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
-        """A block's ids from ``start`` to ``stop``; only the segments that hold them are decoded."""
+        """A block's ids from ``start`` to ``stop``. Only their segments are decoded."""
         body, crc = memoryview(block)[:-4], int.from_bytes(block[-4:], "little")
         if len(body) < _HEADER_BYTES or zlib.crc32(body) != crc:
             raise CorruptBlockError("the block's checksum does not match its bytes")
