@@ -5,25 +5,52 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewpulse.schemas import COLUMN_OF_MEMBER, REVIEW_MESSAGE
+from reviewpulse.schemas import COLUMN_OF_MEMBER, REVIEW_MESSAGE, TEXT
 
 ACCEPTED, BAD_JSON, BAD_UTF8 = "accepted", "bad_json", "bad_utf8"
 
-# Spark's JSON parser accepts these two extensions to RFC 8259 unless told otherwise.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's JSON reader accepts two extensions to RFC 8259, and limits sizes, unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | dict.fromkeys(
+    ("maxStringLen", "maxNumLen"), str(2**31 - 1)
+)
+
+# The grammar of RFC 8259 for a character within a string, and for a number.
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+_TEXT_MEMBERS = "|".join(field.name for field in REVIEW_MESSAGE.fields if field.type == TEXT)
 
 
 def is_one_json_value(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value. Objects may not repeat a member name.
+    """Whether ``text`` is exactly one JSON value, of any length.
+
+    Objects may not repeat a member name, and values may be nested at most 999 deep.
+    """
+    return _parses_whole(text) | _parses_whole(_shortened(text))
+
+
+def outline(text: Column) -> Column:
+    """Valid JSON as a variant with its structure and types. Oversized values are cut short."""
+    return F.coalesce(F.try_parse_json(text), F.try_parse_json(_shortened(text)))
 
-    Spark's parsers stop after the first value and ignore the rest, so the text is parsed
-    inside an object and again inside an array: no trailing text is legal in both.
+
+def _parses_whole(text: Column) -> Column:
+    """Spark's parsers stop after the first value and ignore the rest.
+
+    So the text is parsed inside an object and again inside an array: no trailing text is legal
+    in both.
     """
     as_member = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
     as_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     return as_member.isNotNull() & as_element.isNotNull()
 
 
+def _shortened(text: Column) -> Column:
+    """Cut strings and runs of digits to what Spark's parsers take. Every fault stays in place."""
+    short_strings = F.regexp_replace(text, f'("{_CHARACTER}{{0,4000}}+){_CHARACTER}*+("?)', "$1$2")
+    return F.regexp_replace(short_strings, r"(\d{300})\d++", "$1")
+
+
 def verdict(body: Column) -> Column:
     """``accepted``, ``bad_json`` or ``bad_utf8``. No schema applies: any JSON value will do."""
     text = body.cast("string")
@@ -56,9 +83,15 @@ def members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
+def with_numbers_as_text(text: Column) -> Column:
+    """Quote the numbers given for text members, which ``from_json`` would pass through a double."""
+    member = rf'([{{,]\s*+"(?:{_TEXT_MEMBERS})"\s*+:\s*+)'
+    return F.regexp_replace(text, rf"{member}({_NUMBER})(?=\s*+[,}}])", '$1"$2"')
+
+
 def decode_review(text: Column) -> Column:
     """A JSON object as a struct of the review members. A member of the wrong type is null."""
-    return F.from_json(text, REVIEW_MESSAGE.schema, STRICT_JSON)
+    return F.from_json(with_numbers_as_text(text), REVIEW_MESSAGE.schema, STRICT_JSON)
 
 
 def encode_review() -> Column:

@@ -157,6 +157,17 @@ def test_verdicts(spark):
     check(spark, payloads.verdict, expected, "binary")
 
 
+def test_length_never_decides_a_verdict(spark):
+    huge = "é\\n" * 10_500_000
+    valid = [f'"{huge}"', "9" * 1001, f"[0.{'1' * 2000}e5]", f'{{"{"n" * 60_000}": 1}}']
+    valid.append("[" * 999 + "]" * 999)
+    long = "a\\\"" * 5000
+    broken = [f'"{long}', f'"{long}\t"', f'["{long}\\x"]', "0" + "9" * 1001, f'"{long}" 1']
+    bodies = [text.encode() for text in valid + broken]
+    verdicts = evaluate(spark, payloads.verdict, bodies, "binary")
+    assert verdicts == ["accepted"] * len(valid) + ["bad_json"] * len(broken)
+
+
 def test_payloads_round_trip(spark, awkward_dir):
     encoded = [payload for (payload,) in rows(encode_messages(spark, awkward_dir), "payload")]
     decoded = [json.loads(payload) for payload in encoded]
