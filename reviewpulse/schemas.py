@@ -107,6 +107,9 @@ FACTS = TableSpec(
     key=("review_id",),
 )
 
+# Facts also remember the file they came from and the logged run that inserted them, if any.
+TRACED_FACTS = FACTS.plus(BATCH_FILE, Field("run_id"))
+
 PRODUCT_SUMMARY = TableSpec(
     "agg_by_product",
     (
@@ -169,6 +172,20 @@ RUN_LOG = TableSpec(
     key=("run_id",),
 )
 
+# The files that ingestion has landed. ``plain_name`` lacks the number that a repeated name gets.
+UPLOAD_LOG = TableSpec(
+    "upload_log",
+    (
+        BATCH_FILE,
+        Field("plain_name"),
+        Field("flushed_at", INSTANT),
+        Field("first_received_at", INSTANT),
+        Field("first_message_id", LONG),
+        Field("delivery"),
+    ),
+    key=("batch_file",),
+)
+
 ARCHIVE = TableSpec(
     "archive",
     (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
@@ -19,12 +20,9 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def input_files(source: DataFrame) -> DataFrame:
-    """The ``uri`` of every file behind a file source, including the empty ones a scan skips."""
-    spark = source.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
-    strings = spark._jsparkSession.createDataset(uris, spark._jvm.Encoders.STRING())
-    return DataFrame(strings.toDF(), spark).toDF("uri")
+def arrow_uri(folder: Folder) -> str:
+    """A folder's address as pyarrow's file systems know it."""
+    return re.sub("^s3a:", "s3:", folder.uri())
 
 
 def spread_over_cores(source: DataFrame) -> DataFrame:
@@ -33,7 +31,7 @@ def spread_over_cores(source: DataFrame) -> DataFrame:
     A row group is read by a single task. Any large table has plenty, and is not shuffled.
     """
     spark = source.sparkSession
-    cores, uris = spark.sparkContext.defaultParallelism, source._jdf.inputFiles()
+    cores, uris = spark.sparkContext.defaultParallelism, source.inputFiles()
     if len(uris) > min(cores // 2, MAX_FILES_TO_INSPECT):
         return source
     sizes = list(islice((size for uri in uris for size in _row_group_bytes(spark, uri)), cores))
@@ -94,21 +92,38 @@ class Folder:
             stream.close()
 
     def write_new_text(self, name: str, text: str) -> None:
-        """Create a small file that appears complete or not at all; fail if it exists."""
+        """Create a small file that appears complete or not at all.
+
+        Of several writers of one name, one succeeds and all others get ``FileExistsError``.
+        """
         draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
+        try:
+            self._reveal(draft, name)
+        finally:
+            self.remove(draft)
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename a file or folder; fail rather than replace anything."""
-        if self.exists(new_name):
-            raise FileExistsError(self / new_name)
-        if not self._fs.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"could not rename {self / name} to {self / new_name}")
+        """Rename a file or folder, unless something has the new name."""
+        if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            failure = FileExistsError if self.exists(new_name) else OSError
+            raise failure(f"could not rename {self / name} to {self / new_name}")
+
+    def remove(self, name: str) -> None:
+        self._fs.delete(self._at(name), True)
+
+    def _reveal(self, draft: str, name: str) -> None:
+        """HDFS refuses to rename onto a file. A local rename would replace it; a link does not."""
+        stored = self._fs.resolvePath(self._at(draft)).toUri()
+        if stored.getScheme() != "file":
+            self.move(draft, name)
+            return
+        local = stored.getPath()
+        os.link(local, posixpath.join(posixpath.dirname(local), posixpath.basename(name)))
 
 
 class TemporaryFolder(Folder):
@@ -120,5 +135,5 @@ class TemporaryFolder(Folder):
         self._fs.deleteOnExit(self._at(""))
 
     def discard(self) -> None:
-        self._fs.delete(self._at(""), True)
+        self.remove("")
         self._fs.cancelDeleteOnExit(self._at(""))

@@ -11,6 +11,7 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,8 @@ from reviewpulse.sources.files import Folder, TemporaryFolder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folders_of_scope: ContextVar[list[TemporaryFolder]] = ContextVar("folders_of_scope")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single machine may fall back on a temporary one."""
@@ -39,8 +42,26 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and read them back; the copy lasts as long as the application."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "result"))
+    """Compute ``rows`` now and read them back.
+
+    The copy lasts until the enclosing ``scratch_scope`` ends, or else the application.
+    """
+    folder = scratch_folder(rows.sparkSession, "result")
+    _folders_of_scope.get([]).append(folder)
+    return _write_and_read(rows, folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that a long-running job leaks nothing."""
+    folders: list[TemporaryFolder] = []
+    outer = _folders_of_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_of_scope.reset(outer)
+        for folder in folders:
+            folder.discard()
 
 
 @contextmanager

@@ -8,9 +8,14 @@ from pyspark.sql.types import StructType
 from reviewpulse import schemas
 from reviewpulse.schemas import TableSpec
 from reviewpulse.sources.archive import Archive
+from reviewpulse.sources.expiry import KEPT_VERSIONS, Expiry
 from reviewpulse.sources.files import Folder
+from reviewpulse.sources.layout import Slicing, by_hash, by_week
 from reviewpulse.sources.table import Table
 
+_BUCKETS_SETTING = "spark.reviewpulse.productBuckets"
+_KEPT_VERSIONS_SETTING = "spark.reviewpulse.keptVersions"
+
 # The tables that readers rely on. The others come into being when first written.
 SERVED_TABLES = (
     schemas.FACTS,
@@ -22,33 +27,47 @@ SERVED_TABLES = (
 
 
 class Store:
-    """The fact table with its summaries, archive, logs and quarantines."""
+    """The fact table with its summaries, archive, logs and quarantines.
+
+    Tables by product are divided into as many buckets as ``spark.reviewpulse.productBuckets``
+    says, and an increment rewrites only those it touches. Replaced files that this object wrote
+    are removed ``spark.reviewpulse.keptVersions`` changes later; facts and archive never are.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
-        # Facts also remember the file they came from. ``table(FACTS)`` is the same table without
-        # that column, for loading rows that have no such file.
-        self.facts = self.table(schemas.FACTS.plus(schemas.BATCH_FILE))
+        self.by_product = by_hash("product_id", int(spark.conf.get(_BUCKETS_SETTING, "16")))
+        self._kept_versions = int(spark.conf.get(_KEPT_VERSIONS_SETTING, str(KEPT_VERSIONS)))
+        self._expiries: dict[str, Expiry] = {}
+        self._slicings = {
+            schemas.PRODUCT_SUMMARY.name: self.by_product,
+            schemas.HOURLY_SUMMARY.name: by_week("hour_bucket"),
+        }
+        # ``table(FACTS)`` is the same table without lineage, for loading rows that have none.
+        self.facts = self.table(schemas.TRACED_FACTS)
         self.products = self.table(schemas.PRODUCT_SUMMARY)
         self.hours = self.table(schemas.HOURLY_SUMMARY)
         self.countries = self.table(schemas.COUNTRY_SUMMARY)
         self.errors = self.table(schemas.ERROR_LOG)
         self.runs = self.table(schemas.RUN_LOG)
+        self.uploads = self.table(schemas.UPLOAD_LOG)
         self.lexicon = self.table(schemas.MERGED_LEXICON)
         self.learned_lexicon = self.table(schemas.LEARNED_LEXICON)
         self.archive = Archive(spark, self.folder / schemas.ARCHIVE.name)
 
-    def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.folder / spec.name, spec.schema)
+    def table(self, spec: TableSpec, slicing: Slicing | None = None) -> Table:
+        if spec.name == schemas.FACTS.name:
+            return Table(self.spark, self.folder / spec.name, spec.schema, lookup_key="review_id")
+        return self._expiring(spec.name, spec.schema, slicing or self._slicings.get(spec.name))
 
     def quarantine(self, spec: TableSpec) -> Table:
         """Where rows of this shape are set aside, with their reasons."""
-        return Table(self.spark, self.folder / f"quarantine/{spec.name}", spec.schema)
+        return self._expiring(f"quarantine/{spec.name}", spec.schema, self._slicings.get(spec.name))
 
-    def state(self, name: str, schema: StructType) -> Table:
+    def state(self, name: str, schema: StructType, slicing: Slicing | None = None) -> Table:
         """A table that a job keeps for its own next run."""
-        return Table(self.spark, self.folder / f"state/{name}", schema)
+        return self._expiring(f"state/{name}", schema, slicing)
 
     def create(self) -> None:
         """Create the served tables that are absent, leaving the others untouched."""
@@ -58,3 +77,9 @@ class Store:
     def read_facts(self) -> DataFrame:
         """The fact table without its lineage."""
         return self.facts.read().select(*schemas.FACTS.columns)
+
+    def _expiring(self, name: str, schema: StructType, slicing: Slicing | None) -> Table:
+        path = self.folder / name
+        if name not in self._expiries:
+            self._expiries.setdefault(name, Expiry(Folder(self.spark, path), self._kept_versions))
+        return Table(self.spark, path, schema, slicing, expiry=self._expiries[name])
