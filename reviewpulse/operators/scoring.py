@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.dataset as ds
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,39 +15,41 @@ from reviewpulse.functions.phrases import phrase_score, phrase_tokens
 from reviewpulse.functions.sentiment import Rules, sentiment_label, sentiment_score
 from reviewpulse.functions.terms import term_counts, term_of
 from reviewpulse.functions.text import clean_text, tokens
-from reviewpulse.operators.skew import look_up
+from reviewpulse.operators.skew import broadcast_bytes, look_up
+from reviewpulse.sources.files import arrow_uri
+from reviewpulse.sources.scratch import scratch_folder
 
-# Together these bound a lexicon that travels with the tasks to about ten megabytes.
-MAX_SHIPPED_ENTRIES = 50_000
-MAX_SHIPPED_TOKEN_BYTES = 200
+# About 600,000 ordinary entries, which travel with the tasks as some ten megabytes.
+MAX_SHIPPED_BYTES = 32 * 2**20
 
-_BUCKETS = 2_048
+_ENTRIES_PER_BUCKET = 3
 
 
 class Scorer:
     """Scores any number of DataFrames with one lexicon of ``(token, kind, weight)`` rows.
 
     A lexicon of ordinary size is shipped with the tasks, so scoring is a plain projection:
-    no shuffle, no row key, nothing for repeated texts to skew, and it works on streams.
-    A lexicon beyond ``max_shipped_entries`` is joined to the tokens instead.
+    no shuffle, no row key, and nothing for repeated texts to skew. One measured beyond
+    ``max_shipped_bytes`` is joined to the tokens, or for a stream, which cannot regroup them,
+    looked up in a written copy. All three give the same scores.
     """
 
     def __init__(
-        self,
-        lexicon: DataFrame,
-        rules: Rules = Rules(),
-        max_shipped_entries: int = MAX_SHIPPED_ENTRIES,
+        self, lexicon: DataFrame, rules: Rules = Rules(), max_shipped_bytes: int = MAX_SHIPPED_BYTES
     ) -> None:
         self.rules = rules
         term = term_of(F.col("kind"), F.col("weight"))
-        self._entries = lexicon.select("token", term.alias("term"))
-        self._buckets = _bucketed(self._entries, max_shipped_entries)
+        self._entries = lexicon.select("token", term.alias("term")).dropna(subset="token")
+        n_entries, size = self._entries.agg(F.count("*"), broadcast_bytes(["token"])).first()
+        self._look_up = _shipped(self._entries, n_entries) if size <= max_shipped_bytes else None
 
     def with_terms(self, rows: DataFrame, words: Column) -> DataFrame:
         """Add ``terms``: the lexicon entry of each token in the array ``words``."""
-        if self._buckets is None:
-            return _join_terms(rows, words, self._entries)
-        return rows.withColumn("terms", F.transform(words, self._look_up))
+        if self._look_up:
+            return rows.withColumn("terms", F.transform(words, self._look_up))
+        if rows.isStreaming:
+            return rows.withColumn("terms", _read_terms(words, self._entries))
+        return _join_terms(rows, words, self._entries)
 
     def score(
         self, rows: DataFrame, text: str = "review_text_clean", prefix: str = "sentiment"
@@ -70,34 +76,43 @@ class Scorer:
     def _score_terms(self, rows: DataFrame, text: str, prefix: str) -> DataFrame:
         return _labelled(rows, sentiment_score(F.col("terms"), F.col(text), self.rules), prefix)
 
-    def _look_up(self, token: Column) -> Column:
-        return F.get(self._buckets, _bucket_of(token))[token]
-
 
 def _labelled(rows: DataFrame, score: Column, prefix: str) -> DataFrame:
     scored = rows.withColumn(f"{prefix}_score", score).drop("terms")
     return scored.withColumn(f"{prefix}_label", sentiment_label(F.col(f"{prefix}_score")))
 
 
-def _bucket_of(token: Column | str) -> Column:
-    return F.pmod(F.hash(token), F.lit(_BUCKETS))
-
-
-def _bucketed(entries: DataFrame, max_entries: int) -> Column | None:
-    """The lexicon as a constant array of small maps, or None if it is too large to ship.
+def _shipped(entries: DataFrame, n_entries: int) -> Callable[[Column], Column]:
+    """A lookup in the lexicon as a constant array of small maps.
 
     Spark searches a map from its first key to its last, so one map of all entries would cost
     thousands of comparisons per token.
     """
-    short_token = F.when(F.octet_length("token") <= MAX_SHIPPED_TOKEN_BYTES, F.col("token"))
-    placed = entries.select(_bucket_of("token"), short_token.alias("token"), "term")
-    found = placed.take(max_entries + 1)
-    if len(found) > max_entries or any(entry.token is None for entry in found):
-        return None
-    buckets: list[dict[str, int]] = [{} for _ in range(_BUCKETS)]
-    for bucket, token, term in found:
+    buckets: list[dict[str, int]] = [{} for _ in range(n_entries // _ENTRIES_PER_BUCKET + 1)]
+
+    def bucket_of(token: Column | str) -> Column:
+        return F.pmod(F.hash(token), F.lit(len(buckets)))
+
+    placed = entries.select(bucket_of("token"), "token", "term").toArrow()
+    for bucket, token, term in zip(*placed.to_pydict().values(), strict=True):
         buckets[bucket][token] = term
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
+    table = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
+    return lambda token: F.get(table, bucket_of(token))[token]
+
+
+def _read_terms(words: Column, entries: DataFrame) -> Column:
+    """Each batch of rows reads the entries of its own tokens from a copy in the shared folder."""
+    folder = scratch_folder(entries.sparkSession, "lexicon")
+    entries.write.parquet(folder.path, "append")
+    uri = arrow_uri(folder)
+
+    def look(lists: pa.Array) -> pa.Array:
+        asked = lists.values
+        found = ds.dataset(uri).to_table(filter=pc.field("token").isin(asked.unique()))
+        terms = found["term"].take(pc.index_in(asked, found["token"])).combine_chunks()
+        return pa.ListArray.from_arrays(lists.offsets, terms)
+
+    return F.arrow_udf(look, "array<int>")(words)
 
 
 def _join_terms(rows: DataFrame, words: Column, entries: DataFrame) -> DataFrame:

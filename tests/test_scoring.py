@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from reviewpulse.functions.sentiment import Rules, sentiment_label
 from reviewpulse.jobs.lexicons import load_upload
 from reviewpulse.operators.scoring import Scorer
-from reviewpulse.schemas import LEXICON, SKIPPED_LEXICON_LINES
 from reviewpulse.operators.validation import violations
+from reviewpulse.schemas import LEXICON, SKIPPED_LEXICON_LINES
 from reviewpulse.session import small_frame
 from reviewpulse.sources.lexicon import read_upload, starter_lexicon
+from reviewpulse.streaming.job import StreamJob
 from tests.support import WORDS, evaluate, final_plan, rows
 
 
@@ -67,20 +68,42 @@ def test_hand_worked_scores(spark, scorer):
     assert scores(spark, scorer, list(expected)) == list(expected.values())
 
 
-@pytest.mark.parametrize("max_shipped_entries", [len(WORDS), 0], ids=["shipped", "joined"])
+@pytest.mark.parametrize("max_shipped_bytes", [2**20, 0], ids=["shipped", "joined"])
 @pytest.mark.parametrize(
     "rules",
     [Rules(), Rules((Fraction(1), Fraction(1, 3)), Fraction(-2, 7), Fraction(1, 4), damping=9)],
     ids=["published", "custom"],
 )
-def test_random_texts_score_as_by_hand(spark, lexicon, rules, max_shipped_entries):
+def test_random_texts_score_as_by_hand(spark, lexicon, rules, max_shipped_bytes):
     pick = random.Random(2)
     pieces = [*WORDS, "kettle", "good!", "?", "bad??", "_not_", "..."]
     texts = [" ".join(pick.choices(pieces, k=pick.randrange(14))) for _ in range(1500)]
-    scorer = Scorer(lexicon, rules, max_shipped_entries)
+    scorer = Scorer(lexicon, rules, max_shipped_bytes)
     assert scores(spark, scorer, texts) == [score_by_hand(text, rules) for text in texts]
 
 
+@pytest.mark.parametrize("max_shipped_bytes", [2**20, 0], ids=["shipped", "looked up"])
+def test_a_lexicon_of_any_size_scores_a_stream(spark, lexicon, tmp_path, max_shipped_bytes):
+    texts, found = ["not very good", "", "kettle", "bad but great!"], []
+    reviews = small_frame(spark, list(enumerate(texts)), "n int, review_text string")
+    reviews.write.parquet(str(tmp_path / "feed"))
+    stream = spark.readStream.schema(reviews.schema).parquet(str(tmp_path / "feed"))
+    scored = Scorer(lexicon, max_shipped_bytes=max_shipped_bytes).clean_and_score(stream)
+
+    def keep(batch, _) -> None:
+        found.extend(score for _, score in rows(batch, "n", "sentiment_score"))
+
+    StreamJob(scored, keep, str(tmp_path / "checkpoint")).drain()
+    assert found == [score_by_hand(text, Rules()) for text in texts]
+
+
+def test_a_long_token_does_not_cost_a_shuffle(spark, lexicon):
+    long_words = lexicon.withColumn("token", F.repeat("token", 300))
+    reviews = spark.range(1).select(F.lit("good" * 300).alias("review_text"))
+    scored = Scorer(long_words).clean_and_score(reviews).select("sentiment_score")
+    assert "Exchange" not in final_plan(scored) and rows(scored) == [(0.4588,)]
+
+
 def test_the_end_of_a_very_long_text_counts(spark, scorer):
     balanced = "good poor " * 100_000
     assert scores(spark, scorer, [balanced, balanced + "bad"]) == [0.0, -0.5423]
@@ -92,14 +115,6 @@ def test_scoring_needs_no_shuffle_and_no_python(spark, scorer):
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_a_lexicon_with_a_huge_token_is_joined_instead_of_shipped(spark, lexicon):
-    huge = "z" * 5000
-    scorer = Scorer(lexicon.replace("great", huge))
-    assert scores(spark, scorer, [huge]) == [0.6124]
-    reviews = spark.range(10).select(F.col("id").cast("string").alias("review_text"))
-    assert "Join" in final_plan(scorer.clean_and_score(reviews))
-
-
 def test_labels(spark):
     values = [0.05, -0.05, 0.0499, -0.0499, 0.0, None, float("nan")]
     labels = evaluate(spark, sentiment_label, values, "double")
