@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
+from reviewpulse.sources.layout import Slicing
 from reviewpulse.sources.store import Store
-from reviewpulse.sources.table import Increment, Version
+from reviewpulse.sources.table import Increment, Table, Version
 
 
-def covering(facts: Version) -> Increment:
-    """The mark of a table that reflects this version of the fact table."""
-    return Increment(facts.table_id, facts.number)
+def covering(version: Version) -> Increment:
+    """The mark of a table that reflects this version of another."""
+    return Increment(version.table_id, version.number)
 
 
 @dataclass(frozen=True)
@@ -22,39 +23,43 @@ class RunningAggregate:
     """An aggregate of all facts that the store keeps under ``name``.
 
     It remembers the version of the fact table that it covers, so each fact is counted exactly
-    once whatever fails or is repeated.
+    once whatever fails or is repeated. With a ``slicing``, new facts rewrite only their slices.
     """
 
     store: Store
     name: str
     aggregate: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame, DataFrame], DataFrame]
+    slicing: Slicing | None = None
 
-    def recompute(self, facts: Version) -> DataFrame:
-        """Aggregate all facts of this version; store and return the result."""
-        return self._save(self._version(), self.aggregate(self.store.facts.read(facts)), facts)
+    @cached_property
+    def table(self) -> Table:
+        schema = self.aggregate(self.store.facts.read(Version())).schema
+        return self.store.state(self.name, schema, self.slicing)
 
-    def update(self, facts: Version) -> DataFrame:
+    def recompute(self, facts: Version) -> None:
+        """Aggregate all facts of this version."""
+        self._save(self.table.version(), self.aggregate(self.store.facts.read(facts)), facts)
+
+    def update(self, facts: Version) -> None:
         """``recompute`` from the facts not yet covered, unless their table was rewritten."""
-        base = self._version()
+        base = self.table.version()
         covered = base.last_increments.get(facts.table_id, 0)
+        if covered >= facts.number:
+            return
         new_facts = self.store.facts.appended(since=covered, until=facts) if covered else None
         if new_facts is None:
-            return self._save(base, self.aggregate(self.store.facts.read(facts)), facts)
+            self._save(base, self.aggregate(self.store.facts.read(facts)), facts)
+            return
         new_rows = self.aggregate(new_facts)
-        old_rows = self.store.state(self.name, new_rows.schema).read(base)
-        if covered >= facts.number:
-            return old_rows
-        return self._save(base, self.merge(old_rows, new_rows), facts)
-
-    def _version(self) -> Version:
-        return self.store.state(self.name, StructType()).version()
+        slices = self.table.slices_of(new_rows)
+        self._save(base, self.merge(self.table.read_slices(base, slices), new_rows), facts, slices)
 
-    def _save(self, base: Version, rows: DataFrame, facts: Version) -> DataFrame:
-        state = self.store.state(self.name, rows.schema)
+    def _save(
+        self, base: Version, rows: DataFrame, facts: Version, slices: set[str] | None = None
+    ) -> None:
         try:
-            state.succeed(base, rows, covering(facts))
+            self.table.succeed(base, rows, covering(facts), slices)
         except FileExistsError:
             # Another run saved first; continue from what it covered.
-            return self.update(facts)
-        return state.read()
+            self.update(facts)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewpulse.jobs.derived import RunningAggregate
 from reviewpulse.reports.estimates import daily_user_sketches, merge_user_sketches
+from reviewpulse.sources.layout import by_date
 from reviewpulse.sources.store import Store
 
 
 def update_user_sketches(store: Store) -> DataFrame:
     """Fold the facts stored since the last call into the sketches, and return all of them."""
-    sketches = RunningAggregate(store, "daily_users", daily_user_sketches, merge_user_sketches)
-    return sketches.update(store.facts.version())
+    days = by_date(F.col("run_date"))
+    daily = RunningAggregate(store, "daily_users", daily_user_sketches, merge_user_sketches, days)
+    daily.update(store.facts.version())
+    return daily.table.read()

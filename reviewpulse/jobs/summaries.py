@@ -1,17 +1,19 @@
 """The aggregation job: keep the three stored summaries in step with the fact table.
 
 Beside each summary the store keeps its totals, marked with the version of the fact table
-that they cover. An update therefore reads only the facts appended since, and after a crash
-it simply continues: each write knows whether it has already happened.
+that they cover. An update therefore reads only the facts appended since, rewrites only the
+product buckets and weeks that they touch, and after a crash simply continues: each write
+knows whether it has already happened.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reviewpulse.jobs.derived import RunningAggregate, covering
 from reviewpulse.jobs.tasks import concurrently
@@ -23,13 +25,16 @@ from reviewpulse.operators.summaries import (
     SUMMARIES,
     Summary,
 )
-from reviewpulse.operators.validation import split_by_violations, violations
+from reviewpulse.operators.validation import violations
 from reviewpulse.schemas import VIOLATIONS
 from reviewpulse.sources.store import Store
-from reviewpulse.sources.table import Increment, Table
+from reviewpulse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# Combines stored rows with fresh ones.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def refresh_summaries(
     store: Store, summaries: Sequence[Summary] = SUMMARIES, keep_product_names: bool = False
@@ -39,17 +44,18 @@ def refresh_summaries(
     With ``keep_product_names``, known products keep their stored name and category.
     An empty fact table leaves everything as it is.
     """
-    facts = store.facts.version()
-    if store.facts.read(facts).isEmpty():
+    if store.facts.read().isEmpty():
         log.warning("the fact table is empty, so there is nothing to summarise")
         return
+    merges = {summary: _usual_merge(summary) for summary in summaries}
+    if keep_product_names and BY_PRODUCT in merges:
+        merges[BY_PRODUCT] = partial(upsert, keys=BY_PRODUCT.spec.key, update=PRODUCT_METRICS)
+    _recompute(store, merges)
 
-    def refresh(summary: Summary) -> None:
-        totals = _totals(store, summary).recompute(facts)
-        update = PRODUCT_METRICS if keep_product_names and summary is BY_PRODUCT else None
-        _publish(store, summary, totals, update=update)
 
-    concurrently(store.spark, *(partial(refresh, summary) for summary in summaries))
+def rebuild_summaries(store: Store) -> None:
+    """Make the summaries cover exactly the facts: rows without any fact go."""
+    _recompute(store, dict.fromkeys(SUMMARIES, _replace))
 
 
 def update_summaries(store: Store) -> None:
@@ -57,9 +63,10 @@ def update_summaries(store: Store) -> None:
     facts = store.facts.version()
 
     def update(summary: Summary) -> None:
-        totals = _totals(store, summary).update(facts)
-        if not totals.isEmpty():
-            _publish(store, summary, totals, increment=covering(facts))
+        totals = _totals(store, summary)
+        totals.update(facts)
+        if not totals.table.is_empty():
+            _publish(store, summary, totals.table, _usual_merge(summary), changes_only=True)
 
     concurrently(store.spark, *(partial(update, summary) for summary in SUMMARIES))
 
@@ -70,32 +77,50 @@ def quarantined_groups(store: Store, summary: Summary) -> Table:
 
 
 def _totals(store: Store, summary: Summary) -> RunningAggregate:
-    return RunningAggregate(store, summary.spec.name, summary.totals, summary.merge)
+    slicing = store.table(summary.spec).slicing
+    return RunningAggregate(store, summary.spec.name, summary.totals, summary.merge, slicing)
 
 
-def _publish(
-    store: Store,
-    summary: Summary,
-    totals: DataFrame,
-    update: Sequence[str] | None = None,
-    increment: Increment | None = None,
-) -> None:
+def _replace(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    return fresh
+
+
+def _usual_merge(summary: Summary) -> Merge:
     """Hours are replaced. Products and countries are upserted, so keys without facts stay."""
-    table, fresh = store.table(summary.spec), summary.figures(totals)
+    return _replace if summary is BY_HOUR else partial(upsert, keys=summary.spec.key)
 
-    def write(rows: DataFrame) -> None:
-        if summary is BY_HOUR:
-            table.replace(rows, increment)
-        else:
-            table.rewrite(lambda stored: upsert(stored, rows, summary.spec.key, update), increment)
 
-    if summary is BY_PRODUCT:
-        # The fact table already holds products to this table's constraints.
-        write(fresh)
-        return
-    passing, refused = split_by_violations(fresh, violations(summary.spec))
-    concurrently(
-        store.spark,
-        lambda: write(passing),
-        lambda: quarantined_groups(store, summary).replace(refused, increment),
-    )
+def _recompute(store: Store, merges: Mapping[Summary, Merge]) -> None:
+    facts = store.facts.version()
+
+    def recompute(summary: Summary) -> None:
+        totals = _totals(store, summary)
+        totals.recompute(facts)
+        _publish(store, summary, totals.table, merges[summary], changes_only=False)
+
+    concurrently(store.spark, *(partial(recompute, summary) for summary in merges))
+
+
+def _publish(
+    store: Store, summary: Summary, totals: Table, merge: Merge, changes_only: bool
+) -> None:
+    """Merge figures into the summary; with ``changes_only``, those of the slices that it lacks."""
+    version = totals.version()
+
+    def write(table: Table, merge: Merge, wanted: Column) -> None:
+        covered = table.version().last_increments.get(version.table_id, 0)
+        slices = totals.slices_changed(covered, version) if changes_only else None
+
+        def change(stored: DataFrame) -> DataFrame:
+            figures = summary.figures(totals.read_slices(version, slices))
+            judged = figures.withColumn(VIOLATIONS.name, violations(summary.spec))
+            return merge(stored, judged.where(wanted))
+
+        table.rewrite(change, covering(version) if changes_only else None, slices)
+
+    passes = F.col(VIOLATIONS.name) == ""
+    steps = [partial(write, store.table(summary.spec), merge, passes)]
+    # The fact table already holds products to their summary's constraints.
+    if summary is not BY_PRODUCT:
+        steps.append(partial(write, quarantined_groups(store, summary), _replace, ~passes))
+    concurrently(store.spark, *steps)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewpulse.functions.payloads import ACCEPTED, BAD_JSON, BAD_UTF8
-from reviewpulse.functions.times import MINUTE, period_start
+from reviewpulse.functions.times import MINUTE, period_start, utc_date
 from reviewpulse.jobs.tasks import concurrently
 from reviewpulse.operators.merge import upsert
 from reviewpulse.operators.messages import with_verdict
@@ -14,6 +16,8 @@ from reviewpulse.operators.ranking import top_per_group
 from reviewpulse.operators.summaries import BY_HOUR
 from reviewpulse.reports.dashboard import FEED_SIZE, feed_figures, newest_first
 from reviewpulse.schemas import DOUBLE, HOURLY_SUMMARY, INSTANT, LONG, NEGATIVE, Field, TableSpec
+from reviewpulse.sources.layout import Slicing, by_date, by_week
+from reviewpulse.sources.scratch import staged
 from reviewpulse.sources.store import Store
 from reviewpulse.sources.table import Increment
 from reviewpulse.streaming.job import StreamJob, stateful_job
@@ -57,7 +61,7 @@ LIVE_KPIS = TableSpec(
 def hourly_sentiment(facts: DataFrame, checkpoint: str, store: Store) -> StreamJob:
     """Keep ``LIVE_HOURS`` current. A late review corrects the hour it was written in."""
     keyed = facts.dropna(subset=["event_ts", "category"])
-    return _keep_current(BY_HOUR.of(keyed), checkpoint, store, LIVE_HOURS)
+    return _keep_current(BY_HOUR.of(keyed), checkpoint, store, LIVE_HOURS, by_week("hour_bucket"))
 
 
 def ingest_health(messages: DataFrame, checkpoint: str, store: Store) -> StreamJob:
@@ -71,7 +75,8 @@ def ingest_health(messages: DataFrame, checkpoint: str, store: Store) -> StreamJ
             *(F.count_if(F.col("verdict") == v).alias(name) for name, v in _VERDICT_COUNTS.items()),
         )
     )
-    return _keep_current(minutes, checkpoint, store, INGEST_HEALTH)
+    days = by_date(utc_date("minute_start"))
+    return _keep_current(minutes, checkpoint, store, INGEST_HEALTH, days)
 
 
 def negative_bursts(
@@ -97,7 +102,8 @@ def negative_bursts(
     )
     negative = F.col("n_negative")
     is_alert = (negative >= min_negative) & (negative * 2 >= F.col("n_reviews"))
-    return _keep_current(windows, checkpoint, store, NEGATIVE_BURSTS, is_alert)
+    weeks = by_week("window_start")
+    return _keep_current(windows, checkpoint, store, NEGATIVE_BURSTS, weeks, is_alert)
 
 
 def live_kpis(
@@ -116,7 +122,7 @@ def live_kpis(
         entries = batch.select(*feed_columns)
         ones = batch.selectExpr("category", "product_id", "1L AS n_reviews")
         feeds = store.state(f"{increment.source}/feeds", entries.schema)
-        counts = store.state(f"{increment.source}/counts", ones.schema)
+        counts = store.state(f"{increment.source}/counts", ones.schema, store.by_product)
 
         def add_counts(old: DataFrame) -> DataFrame:
             products = old.unionByName(ones).groupBy("category", "product_id")
@@ -127,7 +133,7 @@ def live_kpis(
 
         concurrently(
             store.spark,
-            lambda: counts.rewrite(add_counts, increment),
+            lambda: counts.rewrite(add_counts, increment, counts.slices_of(ones)),
             lambda: feeds.rewrite(add_to_feeds, increment),
         )
         store.table(LIVE_KPIS).replace(_category_kpis(counts.read(), feeds.read()), increment)
@@ -146,16 +152,22 @@ def _category_kpis(counts: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def _keep_current(
-    aggregate: DataFrame, checkpoint: str, store: Store, spec: TableSpec, keep: Column | None = None
+    aggregate: DataFrame,
+    checkpoint: str,
+    store: Store,
+    spec: TableSpec,
+    slicing: Slicing,
+    keep: Column | None = None,
 ) -> StreamJob:
     """Merge the groups that each micro-batch changes into a table of those that pass ``keep``."""
-    table = store.table(spec)
+    table = store.table(spec, slicing)
 
-    def write(changed: DataFrame, increment: Increment) -> None:
-        def merged(stored: DataFrame) -> DataFrame:
-            rows = upsert(stored, changed, spec.key)
-            return rows if keep is None else rows.where(keep)
+    def merged(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        rows = upsert(stored, changed, spec.key)
+        return rows if keep is None else rows.where(keep)
 
-        table.rewrite(merged, increment)
+    def write(groups: DataFrame, increment: Increment) -> None:
+        with staged(groups) as changed:
+            table.rewrite(partial(merged, changed=changed), increment, table.slices_of(changed))
 
     return stateful_job(aggregate, checkpoint, table, write)
