@@ -9,8 +9,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewpulse.operators.merge import narrow_to_range
 from reviewpulse.schemas import ERROR_LOG
 from reviewpulse.session import small_frame
+from reviewpulse.sources.scratch import staged
 from reviewpulse.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -43,7 +45,12 @@ def batch_failures(failed: DataFrame) -> DataFrame:
 
 def record_failures(store: Store, failures: DataFrame) -> None:
     """Append the entries that the log does not hold yet. Old rows are never rewritten."""
-    store.errors.extend(lambda logged: failures.subtract(logged.distinct()))
+    with staged(failures) as entries:
+
+        def not_yet_in(logged: DataFrame) -> DataFrame:
+            return entries.subtract(narrow_to_range(logged, entries, "failed_at").distinct())
+
+        store.errors.extend(not_yet_in)
 
 
 @contextmanager

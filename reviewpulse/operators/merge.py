@@ -8,23 +8,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewpulse.operators.dedup import first_per_key
-from reviewpulse.operators.skew import MAX_BROADCAST_BYTES, fits_broadcast
+from reviewpulse.operators.skew import MAX_BROADCAST_BYTES, broadcast_bytes
+
+# Keys of this total size, about a thousand ids, are few enough to become a filter of the scan.
+MAX_FILTER_BYTES = 84_000
 
 
 def narrow_to_keys(
     target: DataFrame, source: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Leave out the rows of ``target`` that ``source`` cannot match, if that is cheap.
+    """Leave out the rows of ``target`` that ``source`` cannot match, as far as that is cheap.
 
-    An anti join cannot broadcast its left side, so a small batch would otherwise make all of
-    history go through a shuffle. For a source too large to broadcast, ``target`` stays whole.
+    A few text keys are pushed into the scan, which skips most of a table laid out by them. More
+    are broadcast: an anti join cannot broadcast its left side, and would shuffle all of history.
+    For a source too large for that, ``target`` stays whole.
     """
+    if target.isLocal():
+        return target
     wanted = source.select(*keys)
-    if target.isLocal() or not fits_broadcast(wanted, max_bytes):
+    size = wanted.agg(broadcast_bytes(keys)).first()[0]
+    if size > max_bytes:
         return target
+    if size <= MAX_FILTER_BYTES and [kind for _, kind in wanted.dtypes] == ["string"]:
+        # As SQL text the keys reach the JVM in one call, and in hexadecimal they need no quoting.
+        values = {value for (value,) in wanted.dropna().select(F.hex(keys[0])).collect()}
+        return target.where(_any_of([f"`{keys[0]}` = string(X'{v}')" for v in sorted(values)]))
     return target.join(F.broadcast(wanted), list(keys), "left_semi").select(*target.columns)
 
 
+def narrow_to_range(target: DataFrame, source: DataFrame, column: str) -> DataFrame:
+    """The rows of ``target`` within the span of ``source``. A log's older files are skipped."""
+    if target.isLocal():
+        return target
+    lowest, highest = (end[0].as_py() for end in source.agg(F.min(column), F.max(column)).toArrow())
+    return target.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
+
+
 def new_rows(
     target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:
@@ -58,3 +77,11 @@ def upsert(
         return f"if({take_new}, new.`{name}`, old.`{name}`) AS `{name}`"
 
     return old.join(new, list(keys), "full_outer").selectExpr(*map(merged, target.columns))
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    """Balanced ORs. Parquet tests pages against each equality, but only the span of an IN."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    middle = len(conditions) // 2
+    return f"({_any_of(conditions[:middle])} OR {_any_of(conditions[middle:])})"
