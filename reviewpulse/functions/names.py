@@ -16,6 +16,16 @@ def batch_name(flushed_at: Column | str, n_lines: Column | str) -> Column:
     return F.format_string("batch_%s_%04d.jsonl", compact_utc(flushed_at), n_lines)
 
 
+def with_repeat_number(name: Column, number: Column) -> Column:
+    """The second batch of a name ends in ``-2.jsonl``, the third in ``-3.jsonl``, and so on."""
+    ending = F.when(number > 1, F.format_string("-%d.jsonl", number)).otherwise(".jsonl")
+    return F.replace(name, F.lit(".jsonl"), ending)
+
+
+def without_repeat_number(name: Column) -> Column:
+    return F.regexp_replace(name, r"-\d+\.jsonl\z", ".jsonl")
+
+
 def flush_time(name: Column) -> Column:
     """The time in a standard batch name; null for any other name or an impossible time."""
     iso = F.regexp_replace(name, _BATCH_NAME, "$1-$2-$3T$4:$5:$6")

@@ -5,12 +5,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewpulse.functions.text import clean_text
 from reviewpulse.jobs import errors
-from reviewpulse.jobs.scoring import insert_facts
+from reviewpulse.jobs.scoring import facts_of_runs, insert_facts
 from reviewpulse.jobs.tasks import concurrently
 from reviewpulse.operators.batches import (
     ARRIVAL_ORDER,
@@ -31,23 +33,24 @@ def load_reviews(store: Store, reviews: DataFrame) -> None:
         insert_facts(store, _unscored(storable), ARRIVAL_ORDER)
 
 
-def load_batches_strictly(store: Store, reviews: DataFrame) -> DataFrame:
+def load_batches_strictly(store: Store, reviews: DataFrame, run_id: str | None = None) -> DataFrame:
     """Like ``load_reviews``, but one refused row fails its whole batch.
 
     A failed batch inserts nothing, blocks no id and is entered in the failure log. Returns one
     row per batch: ``batch_status``, ``rows_kept``, ``rows_refused`` and ``rows_inserted``.
+    Called again under the ``run_id`` of an attempt that broke off, it counts that attempt's rows.
     """
-    facts_before = store.facts.version().number
+    this_run = {"run_id": F.lit(run_id or uuid.uuid4().hex), "processed_at": F.col("landed_at")}
     with staged(triage(reviews)) as rows:
         batches = materialize(judge_batches(rows))
         failed = batches.where(F.col("batch_status") == FAILED)
         sound = look_up(rows.where(is_valid()), failed, ["batch_file"], "left_anti")
         concurrently(
             store.spark,
-            lambda: insert_facts(store, _unscored(sound), ARRIVAL_ORDER),
+            lambda: insert_facts(store, _unscored(sound).withColumns(this_run), ARRIVAL_ORDER),
             lambda: errors.record_failures(store, errors.batch_failures(failed)),
         )
-    inserted = store.facts.appended(facts_before).groupBy("batch_file").count()
+    inserted = facts_of_runs(store, batches.withColumns(this_run)).groupBy("batch_file").count()
     return batches.join(inserted, "batch_file", "left").select(
         "batch_file",
         "batch_status",

@@ -13,6 +13,7 @@ from reviewpulse.jobs import errors
 from reviewpulse.jobs.scoring import (
     ScoredBatches,
     ScoringReport,
+    facts_of_runs,
     score_files,
     scored_batches,
     store_batches,
@@ -21,11 +22,12 @@ from reviewpulse.jobs.summaries import update_summaries
 from reviewpulse.jobs.tasks import Retry
 from reviewpulse.operators.batches import triage
 from reviewpulse.operators.dedup import first_per_key
+from reviewpulse.operators.merge import narrow_to_keys
 from reviewpulse.operators.scoring import Scorer
 from reviewpulse.operators.skew import look_up
 from reviewpulse.sources.archive import Archive
 from reviewpulse.sources.landing import Landing
-from reviewpulse.sources.scratch import staged
+from reviewpulse.sources.scratch import materialize, scratch_scope
 from reviewpulse.sources.store import Store
 
 OK, NO_INPUT, NOT_FOUND = "ok", "no_input", "not_found"
@@ -61,20 +63,23 @@ def run_requests(
     clock, but each file is read and scored once. Every request gets a row in the run log. One
     that names no file goes to the failure log and does not hold up the others.
     """
-    facts_before = store.facts.version().number
 
-    def score(judged: DataFrame) -> None:
+    def score(located: DataFrame, judged: DataFrame) -> None:
         runs = _runs(judged)
-        with staged(first_per_key(runs, ["batch_file"], _REQUEST_ORDER)) as first_runs:
-            triaged = look_up(triage(landing.read_wanted(first_runs)), first_runs, ["batch_file"])
-            with scored_batches(triaged, scorer) as batches:
-                archived = _daily_copies(batches.accepted, runs)
-                store_batches(store, batches, _REQUEST_ORDER, archived=archived)
-                inserted = store.facts.appended(facts_before)
-                accounts = _accounts(judged, first_runs, batches, inserted)
-                store.runs.extend(lambda logged: accounts.join(logged, "run_id", "left_anti"))
-
-    with staged(with_run_status(requests, landing.names())) as judged:
+        first_runs = materialize(first_per_key(runs, ["batch_file"], _REQUEST_ORDER))
+        triaged = look_up(triage(landing.read_located(located)), first_runs, ["batch_file"])
+        with scored_batches(triaged, scorer) as batches:
+            archived = _daily_copies(batches.accepted, runs)
+            store_batches(store, batches, _REQUEST_ORDER, archived=archived, runs=runs)
+            accounts = _accounts(judged, batches, facts_of_runs(store, runs))
+            store.runs.extend(
+                lambda logged: accounts.join(
+                    narrow_to_keys(logged, judged, ["run_id"]), "run_id", "left_anti"
+                )
+            )
+
+    with scratch_scope():
+        located, judged = _locate_requested(landing, requests)
 
         def attempt(job_name: str, step: Callable[[], None]) -> None:
             try:
@@ -84,7 +89,7 @@ def run_requests(
                 raise
 
         errors.record_failures(store, request_failures(judged))
-        attempt(errors.SCORING, lambda: score(judged))
+        attempt(errors.SCORING, lambda: score(located, judged))
         attempt(errors.SUMMARIES, lambda: update_summaries(store))
 
 
@@ -118,10 +123,17 @@ def archive_requests(
     archive: Archive, landing: Landing, requests: DataFrame, scorer: Scorer
 ) -> None:
     """Write only the archive copies of ``run_requests``, to fill a new or lost archive."""
-    with staged(_runs(with_run_status(requests, landing.names()))) as runs:
-        triaged = triage(landing.read_wanted(runs.select("batch_file").distinct()))
-        with scored_batches(triaged, scorer) as batches:
-            archive.put(_daily_copies(batches.accepted, runs))
+    with scratch_scope():
+        located, judged = _locate_requested(landing, requests)
+        with scored_batches(triage(landing.read_located(located)), scorer) as batches:
+            archive.put(_daily_copies(batches.accepted, _runs(judged)), _runs(judged))
+
+
+def _locate_requested(landing: Landing, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requested files that exist, and the requests ``with_run_status``."""
+    names = requests.select(F.col("input_file").alias("batch_file"))
+    located = materialize(landing.locate(names).dropna(subset="path"))
+    return located, materialize(with_run_status(requests, located))
 
 
 def _logged_update(store: Store) -> None:
@@ -145,19 +157,12 @@ def _daily_copies(accepted: DataFrame, runs: DataFrame) -> DataFrame:
     return look_up(accepted.drop("processed_at"), last_runs, ["batch_file"])
 
 
-def _accounts(
-    judged: DataFrame, first_runs: DataFrame, batches: ScoredBatches, inserted: DataFrame
-) -> DataFrame:
-    """Row counts per request. Whatever a file added, its first run added."""
+def _accounts(judged: DataFrame, batches: ScoredBatches, inserted: DataFrame) -> DataFrame:
+    """Row counts per request."""
     per_file = batches.rows.groupBy(F.col("batch_file").alias("input_file")).agg(
         F.sum("copies").alias("rows_read"),
         F.count_if(F.col("violations") == "").alias("rows_scored"),
     )
-    per_run = (
-        inserted.groupBy("batch_file")
-        .agg(F.count("*").alias("rows_inserted"))
-        .join(first_runs, "batch_file")
-        .select("run_id", "rows_inserted")
-    )
+    per_run = inserted.groupBy("run_id").agg(F.count("*").alias("rows_inserted"))
     counted = look_up(judged, per_file, ["input_file"], "left").join(per_run, "run_id", "left")
     return counted.fillna(0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from reviewpulse.jobs import errors
 from reviewpulse.jobs.tasks import concurrently
 from reviewpulse.operators.batches import ARRIVAL_ORDER, FAILED, judge_batches, triage
-from reviewpulse.operators.merge import narrow_to_keys, new_rows
+from reviewpulse.operators.merge import narrow_to_keys, narrow_to_range, new_rows
 from reviewpulse.operators.scoring import Scorer
 from reviewpulse.operators.skew import look_up
 from reviewpulse.operators.validation import raw_review_violations, split_by_violations
 from reviewpulse.schemas import FACTS, LABELS, REFUSED_REVIEWS
 from reviewpulse.sources.landing import Landing
-from reviewpulse.sources.scratch import staged
+from reviewpulse.sources.scratch import materialize, scratch_scope, staged
 from reviewpulse.sources.store import Store
 from reviewpulse.sources.table import Increment
 
@@ -82,20 +82,32 @@ def with_arrival_times(triaged: DataFrame, arrivals: DataFrame | None) -> DataFr
 def insert_facts(
     store: Store, rows: DataFrame, order: Sequence[str], increment: Increment | None = None
 ) -> None:
-    """Append, in one step, the first row by ``order`` of each review that is not stored yet."""
+    """Append, in one step, the first row by ``order`` of each review that is not stored yet.
+
+    If the rows have a ``run_id``, it is stored with them.
+    """
+    if "run_id" not in rows.columns:
+        rows = rows.withColumn("run_id", F.lit(None).cast("string"))
     facts = rows.withColumn("review_text", F.col("review_text_clean")).select(
         *dict.fromkeys([*store.facts.schema.names, *order])
     )
     store.facts.extend(lambda stored: new_rows(stored, facts, FACTS.key, order), increment)
 
 
+def facts_of_runs(store: Store, runs: DataFrame) -> DataFrame:
+    """The stored facts that these ``run_id``s inserted, in this attempt or an earlier one."""
+    recent = narrow_to_range(store.facts.read(), runs, "processed_at")
+    return look_up(recent, runs.select("run_id").distinct(), ["run_id"], "left_semi")
+
+
 def quarantine_reviews(
     store: Store, refused: DataFrame, increment: Increment | None = None
 ) -> None:
     """Set refused rows aside, without repeating those of a file that is processed again."""
     rows = refused.select(*REFUSED_REVIEWS.columns)
+    files = refused.select("batch_file").distinct()
     store.quarantine(REFUSED_REVIEWS).extend(
-        lambda held: rows.subtract(narrow_to_keys(held, rows, ["batch_file"])), increment
+        lambda held: rows.subtract(narrow_to_keys(held, files, ["batch_file"])), increment
     )
 
 
@@ -114,18 +126,21 @@ def store_batches(
     order: Sequence[str] = ARRIVAL_ORDER,
     increment: Increment | None = None,
     archived: DataFrame | None = None,
+    runs: DataFrame | None = None,
     after_facts: Sequence[Callable[[], None]] = (),
 ) -> ScoringReport:
     """Write facts, then the archive and the quarantine. Each write is safe to repeat.
 
     ``archived`` are the copies to archive, if they are not simply the accepted rows.
+    ``runs`` has each run's ``batch_file`` and ``processed_at``, if the rows do not show them all.
     ``after_facts`` are further steps that need only the facts, and run beside the later writes.
     """
     insert_facts(store, batches.accepted, order, increment)
+    archived = batches.accepted if archived is None else archived
     report, *_ = concurrently(
         store.spark,
         batches.report,
-        lambda: store.archive.put(batches.accepted if archived is None else archived, increment),
+        lambda: store.archive.put(archived, batches.rows if runs is None else runs, increment),
         lambda: quarantine_reviews(store, batches.refused, increment),
         *after_facts,
     )
@@ -149,26 +164,27 @@ def score_files(
     its whole batch, which is then logged and quarantined instead of stored.
     """
     clock = F.lit(datetime.now(UTC) if processed_at is None else processed_at)
-    with errors.failure_logged(store, errors.SCORING), ExitStack() as staging:
-        triaged = _triage_files(landing, names).withColumn("processed_at", clock)
+    with errors.failure_logged(store, errors.SCORING), scratch_scope():
+        located = landing.require(names)
+        has_times = isinstance(names, DataFrame) and "landed_at" in names.columns
+        triaged, runs = (
+            with_arrival_times(rows, names if has_times else None).withColumn("processed_at", clock)
+            for rows in (triage(landing.read_located(located)), located)
+        )
         if strict:
-            triaged = _fail_whole_batches(store, staging.enter_context(staged(triaged)))
-        return store_batches(store, staging.enter_context(scored_batches(triaged, scorer)))
-
-
-def _triage_files(landing: Landing, names: Sequence[str] | DataFrame) -> DataFrame:
-    if not isinstance(names, DataFrame):
-        return triage(landing.read_files(names))
-    landing.require(names)
-    arrivals = names if "landed_at" in names.columns else None
-    return with_arrival_times(triage(landing.read_wanted(names)), arrivals)
+            triaged, runs = _fail_whole_batches(store, materialize(triaged), runs)
+        with scored_batches(triaged, scorer) as batches:
+            return store_batches(store, batches, runs=runs)
 
 
-def _fail_whole_batches(store: Store, triaged: DataFrame) -> DataFrame:
-    """Log the failed batches, and refuse their sound rows with ``batch`` as the reason."""
+def _fail_whole_batches(
+    store: Store, triaged: DataFrame, runs: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Log the failed batches, refuse their sound rows for ``batch``, and call off their runs."""
     failed = judge_batches(triaged).where(F.col("batch_status") == FAILED)
     errors.record_failures(store, errors.batch_failures(failed))
     marked = look_up(triaged, failed.select("batch_file", "batch_status"), ["batch_file"], "left")
     goes_with_batch = F.isnotnull("batch_status") & (F.col("violations") == "")
     reason = F.when(goes_with_batch, "batch").otherwise(F.col("violations"))
-    return marked.withColumn("violations", reason).drop("batch_status")
+    judged = marked.withColumn("violations", reason).drop("batch_status")
+    return judged, runs.join(failed, "batch_file", "left_anti")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewpulse.functions import payloads
@@ -54,7 +54,7 @@ def decode_reviews(messages: DataFrame) -> DataFrame:
 
 def member_profile(messages: DataFrame) -> DataFrame:
     """How many messages use each top-level member with each JSON type, and when."""
-    members = payloads.members(F.try_parse_json("text"))
+    members = payloads.members(payloads.outline(F.col("text")))
     return (
         accepted_messages(messages)
         .select("received_at", F.explode(members).alias("member_name", "value"))
@@ -70,14 +70,16 @@ def member_profile(messages: DataFrame) -> DataFrame:
 
 def describe_lines(lines: DataFrame) -> DataFrame:
     """The JSON type, member count, and textual id and text of each landed ``value``."""
-    value = F.try_parse_json("value")
-    parsed = lines.select(
-        payloads.json_type(value).alias("json_type"), payloads.members(value).alias("members")
+    value = F.col("outline")
+    parsed = lines.withColumn("outline", payloads.outline(F.col("value"))).select(
+        payloads.json_type(value).alias("json_type"),
+        payloads.members(value).alias("members"),
+        payloads.decode_review(F.col("value")).alias("review"),
     )
 
     def text_member(name: str):
         member = F.try_element_at("members", F.lit(name))
-        return F.when(payloads.json_type(member) == "string", member.cast("string")).alias(name)
+        return F.when(payloads.json_type(member) == "string", F.col("review")[name]).alias(name)
 
     n_members = F.when(F.col("json_type") == "object", F.size("members")).alias("n_members")
     return parsed.select(
@@ -85,33 +87,37 @@ def describe_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def cut_batches(
-    messages: DataFrame, max_messages: int = BATCH_MESSAGES, seconds: int = BATCH_SECONDS
-) -> DataFrame:
-    """Cut the accepted messages into named batches, one row per batch.
+def number_batches(arrivals: DataFrame, max_messages: int = BATCH_MESSAGES) -> DataFrame:
+    """Add the timer period ``opened_at``, and each message's ``rank_no`` and ``batch_no`` in it.
 
-    A batch is flushed when it is full, or when a timer ticks, which it does at every multiple
-    of ``seconds``. A burst within one tick is numbered by many tasks.
+    A batch ends when it is full, or when a timer ticks, which it does at every multiple of
+    ``BATCH_SECONDS``. A burst within one tick is numbered by many tasks. The input is read twice.
     """
-    arrival = ["received_at", "message_id"]
-    timed = accepted_messages(messages).select(
-        *arrival, period_start("received_at", seconds).alias("opened_at")
-    )
-    # Staged because the sort reads its input twice, and judging bodies is the costly part.
-    with staged(timed) as arrivals:
-        numbered = rank_within(arrivals, ["opened_at"], arrival)
-    batches = numbered.groupBy("opened_at", quotient(F.col("rank_no") - 1, max_messages)).agg(
+    timed = arrivals.withColumn("opened_at", period_start("received_at", BATCH_SECONDS))
+    numbered = rank_within(timed, ["opened_at"], ["received_at", "message_id"])
+    return numbered.withColumn("batch_no", quotient(F.col("rank_no") - 1, max_messages))
+
+
+def describe_batches(numbered: DataFrame, max_messages: int, *more: Column) -> DataFrame:
+    """A row for each batch of ``number_batches``, with its name and any ``more`` aggregates."""
+    batches = numbered.groupBy("opened_at", "batch_no").agg(
         F.min_by("message_id", "rank_no").alias("first_message_id"),
         F.max_by("message_id", "rank_no").alias("last_message_id"),
         F.count("*").alias("n_messages"),
         F.max("received_at").alias("filled_at"),
+        *more,
     )
     is_full = F.col("n_messages") == max_messages
-    next_tick = F.timestamp_seconds(F.unix_seconds("opened_at") + seconds)
-    return batches.select(
-        "first_message_id",
-        "last_message_id",
-        "n_messages",
-        F.when(is_full, "size").otherwise("timeout").alias("flush_cause"),
-        F.when(is_full, F.col("filled_at")).otherwise(next_tick).alias("flushed_at"),
-    ).withColumn("batch_file", batch_name("flushed_at", "n_messages"))
+    next_tick = F.timestamp_seconds(F.unix_seconds("opened_at") + BATCH_SECONDS)
+    return (
+        batches.withColumn("flush_cause", F.when(is_full, "size").otherwise("timeout"))
+        .withColumn("flushed_at", F.when(is_full, F.col("filled_at")).otherwise(next_tick))
+        .withColumn("batch_file", batch_name("flushed_at", "n_messages"))
+        .drop("opened_at", "batch_no", "filled_at")
+    )
+
+
+def cut_batches(messages: DataFrame, max_messages: int = BATCH_MESSAGES) -> DataFrame:
+    """Cut the accepted messages into named batches, one row per batch."""
+    with staged(accepted_messages(messages).drop("text")) as arrivals:
+        return describe_batches(number_batches(arrivals, max_messages), max_messages)

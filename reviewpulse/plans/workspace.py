@@ -51,7 +51,7 @@ class Workspace(Dataset):
 
     def filled_landing(self) -> Landing:
         """The landing folder, with every row of ``landed_files`` restored as a file."""
-        self.landing.restore(self.read("landed_files"))
+        self.landing.write(self.read("landed_files"))
         return self.landing
 
     def upload_log(self) -> DataFrame:

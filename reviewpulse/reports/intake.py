@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reviewpulse.functions.means import mean_rating, mean_score
-from reviewpulse.functions.names import declared_lines, flush_time
+from reviewpulse.functions.names import declared_lines, flush_time, without_repeat_number
 from reviewpulse.functions.text import clean_text
 from reviewpulse.functions.times import DAY, HOUR, MICROS, MINUTE, hour_bucket, utc_date
 from reviewpulse.operators.batches import BATCH_KEY, with_event_time
@@ -33,6 +33,14 @@ def preview(rows: DataFrame, n: int = 5) -> Preview:
     return Preview(rows.count(), rows.schema.treeString(), rows.take(n))
 
 
+def with_name_parts(listing: DataFrame) -> DataFrame:
+    """Add the ``flushed_at`` and ``declared_lines`` of each name, numbered or not."""
+    name = without_repeat_number(F.col("batch_file"))
+    return listing.withColumns(
+        {"flushed_at": flush_time(name), "declared_lines": declared_lines(name)}
+    )
+
+
 def file_inventory(listing: DataFrame, requests: DataFrame) -> DataFrame:
     """Each landed file with what its name declares, and how often a run was requested for it."""
     asked = requests.groupBy(F.col("input_file").alias("batch_file")).agg(

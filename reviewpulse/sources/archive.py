@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reviewpulse.functions.times import utc_date
+from reviewpulse.operators.merge import narrow_to_keys
 from reviewpulse.operators.skew import look_up
 from reviewpulse.schemas import ARCHIVE
 from reviewpulse.session import small_frame
@@ -25,6 +26,8 @@ from reviewpulse.sources.table import Increment, Table, Version, without
 ROWS_PER_FILE = 1_000_000
 
 _COPY = ["run_date", "batch_file"]
+_RUN = [*_COPY, "processed_at"]
+_PART = ["run_date", "write_id"]
 
 
 class Archive(Table):
@@ -35,24 +38,45 @@ class Archive(Table):
         self.rows_per_file = rows_per_file
 
     def read(self, version: Version | None = None) -> DataFrame:
-        return super().read(version).select(*ARCHIVE.columns)
+        return super().read(version).where(F.isnotnull("review_id")).select(*ARCHIVE.columns)
 
-    def put(self, batches: DataFrame, increment: Increment | None = None) -> None:
-        """Archive scored batches, each replacing a copy of itself from the same date.
+    def put(
+        self, batches: DataFrame, runs: DataFrame | None = None, increment: Increment | None = None
+    ) -> None:
+        """Archive scored batches. Of a file's runs on one date, the latest by its clock stays.
 
-        Only the parts that hold such a copy are rewritten; usually there are none.
+        ``runs`` lists the ``batch_file`` and ``processed_at`` of all runs, also those that
+        accepted no review. Such a run is kept as a row without an id, which readers do not see,
+        so that it still displaces earlier ones. Only parts that hold a displaced copy are
+        rewritten; usually there are none.
         """
-        rows = self._conform(batches.withColumn("run_date", utc_date("processed_at")))
-        copies = rows.select(*_COPY).distinct()
+        rows = self._conform(_dated(batches))
+        latest = F.max("processed_at").alias("processed_at")
+        copies = (rows if runs is None else _dated(runs)).groupBy(*_COPY).agg(latest)
 
         def parts_after(base: Version) -> list[str]:
-            outdated = self._parts_holding(copies, base)
-            bystanders = self._conform(look_up(self._read_parts(outdated), copies, _COPY, "anti"))
-            by_date = rows.unionByName(bystanders).hint("rebalance", "run_date")
+            winners, outdated = self._against_held(copies, base)
+            written = look_up(rows, winners, _RUN, "left_semi")
+            if runs is not None:
+                empty = winners.join(rows.select(*_RUN).distinct(), _RUN, "left_anti")
+                written = written.unionByName(empty, allowMissingColumns=True)
+            bystanders = self._conform(look_up(self._read_parts(outdated), winners, _COPY, "anti"))
+            by_date = written.unionByName(bystanders).hint("rebalance", "run_date")
             return [*without(base.parts, outdated), *self._write_parts(by_date)]
 
         self._commit(parts_after, increment)
 
+    def withdraw(self, files: DataFrame) -> None:
+        """Take out every copy of each ``batch_file``, rewriting only the parts that hold one."""
+
+        def parts_after(base: Version) -> list[str]:
+            held = self._held_copies(base.parts, files).join(files, "batch_file", "left_semi")
+            holding = [_part(*row) for row in held.select(*_PART).distinct().collect()]
+            others = look_up(self._read_parts(holding), files, ["batch_file"], "left_anti")
+            return [*without(base.parts, holding), *self._write_parts(others)]
+
+        self._commit(parts_after)
+
     def compact(self) -> DataFrame:
         """Rewrite each date that has more files than its rows need.
 
@@ -87,14 +111,21 @@ class Archive(Table):
         )
         return {day.run_date: day for day in days.collect()}
 
-    def _parts_holding(self, copies: DataFrame, version: Version) -> list[str]:
+    def _against_held(self, copies: DataFrame, version: Version) -> tuple[DataFrame, list[str]]:
+        """The ``copies`` that no newer archived one beats, and the parts that they outdate."""
         if not version.parts:
-            return []
+            return copies, []
         dates = {row.run_date for row in copies.select("run_date").distinct().collect()}
         same_day = [part for part in version.parts if _date_of(part) in dates]
-        holding = self._read_parts(same_day).select("write_id", *_COPY).distinct()
-        found = holding.join(copies, _COPY, "left_semi").select("run_date", "write_id").distinct()
-        return [_part(*row) for row in found.collect()]
+        rivals = self._held_copies(same_day, copies).join(copies, _COPY)
+        is_outdated = F.col("held_at") <= F.col("processed_at")
+        parts = rivals.groupBy(*_PART).agg(F.bool_or(is_outdated)).collect()
+        winners = copies.join(rivals.where(~is_outdated), _COPY, "left_anti") if parts else copies
+        return winners, [_part(*part) for *part, holds_outdated in parts if holds_outdated]
+
+    def _held_copies(self, parts: Sequence[str], files: DataFrame) -> DataFrame:
+        rows = narrow_to_keys(self._read_parts(parts), files, ["batch_file"])
+        return rows.groupBy("write_id", *_COPY).agg(F.max("processed_at").alias("held_at"))
 
     def _all_parts(self) -> list[str]:
         return self.folder.find(_part("*", "*"))
@@ -112,6 +143,10 @@ class Archive(Table):
         return super()._read_parts(parts, basePath=self.folder.path, **options)
 
 
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("run_date", utc_date("processed_at"))
+
+
 def _one_partition_per_file(rows: DataFrame, files_per_date: dict[date, int]) -> DataFrame:
     counts = list(files_per_date.values())
     day_no = (F.array_position(F.lit(list(files_per_date)), F.col("run_date")) - 1).cast("int")

@@ -1,38 +1,58 @@
-"""The landing folder: JSON Lines files of raw reviews, known by their file names."""
+"""The landing folder: JSON Lines files of raw reviews, each known by one name everywhere.
+
+A file's name is its path within the folder. Batch files may also lie in a subfolder for the day
+in their name, which is where this library puts them. A name thus tells where to look, and a run
+for named files lists nothing.
+
+Spark's writers cannot name their files, and its file index lives in one process. So files are
+written, found and listed by tasks, through pyarrow's file systems.
+"""
 
 from __future__ import annotations
 
+import io
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from reviewpulse.functions.payloads import STRICT_JSON
-from reviewpulse.operators.skew import look_up
+from reviewpulse.functions.payloads import STRICT_JSON, with_numbers_as_text
 from reviewpulse.schemas import COLUMN_OF_MEMBER, REVIEW_MESSAGE
-from reviewpulse.session import copy_session
-from reviewpulse.sources.files import Folder, input_files, literal_path
+from reviewpulse.session import copy_session, small_frame
+from reviewpulse.sources.files import Folder, arrow_uri, literal_path
+from reviewpulse.sources.scratch import materialize
 
-# Up to this many wanted names become a filter that keeps Spark from opening other files.
-MAX_NAMES_IN_FILTER = 50_000
+MAX_FILES_PER_INCREMENT = 10_000
 
 # Spark hides, decompresses or cannot open files with some names (``_a``, ``a.gz``, ``a:b``).
-# ``restore`` writes all but plain names URL-encoded behind a prefix, and readers undo that.
+# ``write`` stores all but plain names URL-encoded behind a prefix, and readers undo that.
 _PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9_.-]*\.(jsonl|json|txt)\z"
 _ENCODED = "encoded~"
+_DATED_NAME = r"^(batch_(\d{8})T.*)"
+_IN_ITS_DAY = r"^(\d{8})/(?=batch_\1T[^/]*\z)"
 
-# Spark names a file after the task that wrote it and its place among that task's files.
-_SPARK_FILE_NAME = r"^part-(\d+)-.*[-.]c(\d+)\.txt\z"
+# Uploads under way, writers' markers, and paths that leave the folder or cannot exist.
+_NOT_A_LANDED_FILE = r"(^|/)([./]|\z|_SUCCESS\z|_temporary/|_spark_metadata/)|\._COPYING_\z|\x00"
+_MAX_NAME_BYTES = 255
+# Copied in by hand under a name that Spark's readers skip or reject.
+_CLOSED_TO_SPARK = r"(^|/)_|:"
 
 # By default a stream skips files over a week older than its newest, such as one copied in late.
 _ANY_AGE = "36500d"
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+_FileWork = Callable[[FileSystem, str, pa.RecordBatch], Iterator[list[tuple]]]
+
 
 class Landing:
-    """Reads a landing folder and its subfolders. File names are unique across all of them.
+    """Reads and writes a landing folder and its subfolders.
 
     A line that holds a JSON object gives one review, and an array of objects one each. Blank
     lines give nothing, and any other line a review of nulls, so that it is counted and refused.
@@ -43,117 +63,180 @@ class Landing:
         self.folder = Folder(spark, path)
 
     def listing(self) -> DataFrame:
-        """``batch_file`` and ``size_bytes`` of every file. No file is opened."""
-        files = self._files()
-        sized = files.select(_batch_file(), F.col("length").alias("size_bytes"))
-        return _names_of(files).join(sized, "batch_file", "left").fillna({"size_bytes": 0})
-
-    def names(self) -> DataFrame:
-        """The ``batch_file`` of every file."""
-        return _names_of(self._files())
+        """``batch_file`` and ``size_bytes`` of every file. Subfolders are listed side by side."""
+
+        def expand(files: FileSystem, root: str, entries: pa.RecordBatch):
+            yield [tuple(entry.values()) for entry in entries.drop_null().to_pylist()]
+            for path in entries.filter(entries["size_bytes"].is_null())["path"].to_pylist():
+                within = FileSelector(root + path, allow_not_found=True, recursive=bool(path))
+                yield [(f.path.removeprefix(root), f.size) for f in files.get_file_info(within)]
+
+        schema = "path string, size_bytes long"
+        top = self._in_tasks(small_frame(self.spark, [("", None)], schema), expand, schema)
+        entries = self._in_tasks(top.repartition(self._cores), expand, schema)
+        found = entries.where(F.isnotnull("size_bytes") & _may_be_landed(F.col("path")))
+        return found.select(_name_of(F.col("path")).alias("batch_file"), "size_bytes")
+
+    def locate(self, wanted: DataFrame) -> DataFrame:
+        """Each different ``batch_file`` with its file's ``path`` and ``landed_at``, or nulls."""
+
+        def look(files: FileSystem, root: str, names: pa.RecordBatch):
+            def first(paths: list[str]) -> tuple:
+                found = zip(paths, files.get_file_info([root + path for path in paths]))
+                return next(((path, f.mtime) for path, f in found if f.is_file), (None, None))
+
+            yield [(row["batch_file"], *first(row["paths"])) for row in names.to_pylist()]
+
+        name = F.col("batch_file")
+        paths = F.filter(
+            F.array_distinct(F.array(_path_for(name), name)),
+            lambda path: _may_be_landed(path) & (_name_of(path) == name),
+        )
+        names = wanted.select(name).distinct().withColumn("paths", paths)
+        return self._in_tasks(names, look, "batch_file string, path string, landed_at timestamp")
+
+    def require(self, wanted: DataFrame | Sequence[str]) -> DataFrame:
+        """``locate``, but fail unless there is a name, and each is the name of a file here."""
+        if not isinstance(wanted, DataFrame):
+            wanted = small_frame(self.spark, [(name,) for name in wanted], "batch_file string")
+        located = materialize(self.locate(wanted))
+        worst = located.orderBy(F.isnotnull("path"), "batch_file").first()
+        if not worst or not worst.batch_file:
+            raise ValueError("the name of an input file is required")
+        if worst.path is None:
+            raise FileNotFoundError(f"not in {self.folder.path}: {worst.batch_file}")
+        return located
 
     def read(self) -> DataFrame:
-        """The reviews of all files, with ``batch_file`` and the file's time as ``landed_at``."""
-        return _reviews(_as_json(self.spark.read).load(literal_path(self.folder.path)))
+        """The reviews of all files, with ``batch_file`` and the file's time as ``landed_at``.
+
+        Like ``stream``, this takes a name that begins with ``_`` for an upload under way. Such
+        a file is read when it is asked for by name.
+        """
+        return self._reviews(_as_json(self.spark.read).load(literal_path(self.folder.path)))
 
     def read_files(self, names: Sequence[str]) -> DataFrame:
-        """The reviews of the files at these paths within the folder, which is not listed."""
-        if not names or not all(names):
-            raise ValueError("the name of an input file is required")
-        missing = [name for name in names if not self.folder.exists(name)]
-        if missing:
-            raise FileNotFoundError(f"not in {self.folder.path}: {', '.join(missing)}")
-        paths = [literal_path(self.folder / name) for name in dict.fromkeys(names)]
-        return _reviews(_as_json(self.spark.read).load(paths))
-
-    def require(self, wanted: DataFrame) -> None:
-        """Fail unless ``wanted`` has a ``batch_file``, and each is the name of a file here."""
-        if wanted.isEmpty():
-            raise ValueError("the name of an input file is required")
-        missing = wanted.select("batch_file").join(self.names(), "batch_file", "left_anti").first()
-        if missing:
-            raise FileNotFoundError(f"not in {self.folder.path}: {missing.batch_file}")
-
-    def read_wanted(self, wanted: DataFrame, max_names: int = MAX_NAMES_IN_FILTER) -> DataFrame:
-        """The reviews of the files named by the ``batch_file`` column of ``wanted``."""
-        names = [name for (name,) in wanted.select(F.hex("batch_file")).take(max_names + 1)]
-        if len(names) > max_names:
-            # Matching on a derived key keeps later steps from inheriting one partition per file.
-            keyed = self.read().withColumn("key", F.hex("batch_file"))
-            keys = wanted.select(F.hex("batch_file").alias("key"))
-            return look_up(keyed, keys, ["key"], "left_semi").drop("key")
-        # As SQL text the list reaches the JVM in one call, and in hexadecimal it needs no quoting.
-        listed = ", ".join(f"'{name}'" for name in names) or "NULL"
-        return self.read().where(f"hex(batch_file) IN ({listed})")
-
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """``read`` as a stream of new files, oldest first, at most ``max_files`` at a time."""
-        # Left alone, a stream starts one task per new file merely to learn its size.
-        cores = self.spark.sparkContext.defaultParallelism
-        session = copy_session(self.spark, {_LISTING_TASKS_SETTING: str(cores)})
-        reader = _as_json(session.readStream).option("maxFileAge", _ANY_AGE)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return _reviews(reader.load(literal_path(self.folder.path)))
+        """The reviews of these files, which must all exist."""
+        return self.read_located(self.require(names))
+
+    def read_wanted(self, wanted: DataFrame) -> DataFrame:
+        """The reviews of those files named by the ``batch_file`` column that exist."""
+        return self.read_located(self.locate(wanted))
+
+    def read_located(self, located: DataFrame) -> DataFrame:
+        """The reviews of the files that ``locate`` found. No other file is touched."""
+        paths = _paths_in(located)
+        open_to_spark = [path for path in paths if not re.search(_CLOSED_TO_SPARK, path)]
+        reviews = self._reviews(_as_json(self._session.read).load(self._addresses(open_to_spark)))
+        if len(open_to_spark) == len(paths):
+            return reviews
+        lines = self._lines_by_tasks(located.where(F.col("path").rlike(_CLOSED_TO_SPARK)))
+        return reviews.union(_reviews_in(lines))
+
+    def read_in_order(self, written: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The reviews of files stored by ``write``, with a sortable ``line_order``.
+
+        ``written`` has their ``batch_file`` and the columns of ``order``. Files are read whole
+        to number their lines; ingestion keeps them short.
+        """
+        paths = _paths_in(written.select(_path_for(F.col("batch_file")).alias("path")))
+        files = self._session.read.text(self._addresses(paths), wholetext=True)
+        lines = files.select(self._batch_file(), _landed_at(), "value").join(written, "batch_file")
+        numbered = lines.select("*", F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
+        return _reviews_in(numbered, F.struct(*order, "line_no").alias("line_order"))
 
     def read_lines(self) -> DataFrame:
-        """The unparsed lines of all files, as ``value``."""
-        return self.spark.read.text(literal_path(self.folder.path), recursiveFileLookup=True)
+        """The unparsed lines of all files, as ``value``, with their ``batch_file``."""
+        lines = self.spark.read.text(literal_path(self.folder.path), recursiveFileLookup=True)
+        return lines.select("value", self._batch_file())
 
-    def read_in_order(self, subfolder: str) -> DataFrame:
-        """The reviews that ingestion landed in ``subfolder``, with a sortable ``line_order``.
+    def stream(self, max_files: int = MAX_FILES_PER_INCREMENT) -> DataFrame:
+        """``read`` as a stream of new files, oldest first, at most ``max_files`` at a time."""
+        reader = _as_json(self._session.readStream)
+        reader = reader.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=max_files)
+        return self._reviews(reader.load(literal_path(self.folder.path)))
 
-        Files are read whole to number their lines; ingestion keeps them short.
-        """
-        files = self.spark.read.text(literal_path(self.folder / subfolder), wholetext=True)
-        lines = files.select(
-            _batch_file(),
-            _landed_at(),
-            F.posexplode(F.split("value", "\n")).alias("line_no", "line"),
-        ).where(F.col("line") != "")
-        task_no, file_no = (
-            F.regexp_extract("batch_file", _SPARK_FILE_NAME, group).cast("int") for group in (1, 2)
-        )
-        return lines.select(
-            "batch_file",
-            F.inline(_reviews_in(F.col("line"))),
-            "landed_at",
-            F.array(task_no, file_no, "line_no").alias("line_order"),
-        ).withColumnsRenamed(COLUMN_OF_MEMBER)
-
-    def restore(self, files: DataFrame) -> None:
-        """Write rows of ``batch_file`` and ``file_text`` as real files, byte for byte.
-
-        Spark's writers choose their own file names and line ends, so the tasks write the files
-        themselves: under a hidden name first, which makes a retried task harmless.
+    def write(self, texts: DataFrame) -> None:
+        """Store rows of ``batch_file`` and ``file_text`` as real files, byte for byte.
+
+        A file appears whole or not at all: by a rename, or on object storage by its upload.
+        Writing it again changes nothing, and other content under its name is an error.
         """
+
+        def store(files: FileSystem, root: str, batch: pa.RecordBatch):
+            for path, text in zip(batch["path"].to_pylist(), batch["file_text"], strict=True):
+                target, content = root + path, text.as_buffer()
+                if files.get_file_info(target).type != FileType.NotFound:
+                    with files.open_input_file(target) as existing:
+                        if existing.read_buffer() != content:
+                            raise FileExistsError(f"{target} holds another batch")
+                    continue
+                draft, parent = target, target.rpartition("/")[0]
+                if files.type_name in ("local", "hdfs"):
+                    files.create_dir(parent)
+                    draft = f"{parent}/.draft-{uuid.uuid4().hex}"
+                with files.open_output_stream(draft, compression=None) as file:
+                    file.write(content)
+                if draft != target:
+                    files.move(draft, target)
+            yield [(batch.num_rows,)]
+
         self.folder.create()
-        uri = re.sub("^s3a:", "s3:", self.folder.uri())
+        placed = texts.select(_path_for(F.col("batch_file")).alias("path"), "file_text")
+        stored = self._in_tasks(placed, store, "n_files long")
+        stored.write.format("noop").mode("append").save()
+
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
+    @property
+    def _session(self) -> SparkSession:
+        """Left alone, a reader of many paths starts one task per file merely to learn its size."""
+        return copy_session(self.spark, {_LISTING_TASKS_SETTING: str(self._cores)})
+
+    def _in_tasks(self, rows: DataFrame, work: _FileWork, schema: str) -> DataFrame:
+        """The rows that ``work(file system, folder, batch)`` gives for each batch of ``rows``."""
+        row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+        uri = arrow_uri(self.folder)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                for results in work(files, root.rstrip("/") + "/", batch):
+                    yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
 
-        def write(batches):
-            import uuid
+        return rows.mapInArrow(run, schema)
 
-            from pyarrow.fs import FileSystem
+    def _lines_by_tasks(self, located: DataFrame) -> DataFrame:
+        def read(files: FileSystem, root: str, batch: pa.RecordBatch):
+            for file in batch.to_pylist():
+                stream = files.open_input_stream(root + file["path"])
+                with io.TextIOWrapper(stream, "utf-8-sig", "replace") as text:
+                    while lines := text.readlines(2**20):
+                        yield [(file["batch_file"], file["landed_at"], line) for line in lines]
 
-            file_system, folder = FileSystem.from_uri(uri)
-            for batch in batches:
-                for name, text in zip(*batch.columns, strict=True):
-                    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-                    with file_system.open_output_stream(draft, compression=None) as file:
-                        file.write(text.as_buffer())
-                    file_system.move(draft, f"{folder}/{name}")
-                yield batch.select(["name"])
+        return self._in_tasks(located, read, "batch_file string, landed_at timestamp, line string")
+
+    def _addresses(self, paths: Sequence[str]) -> list[str]:
+        return [literal_path(self.folder / path) for path in paths]
 
-        named = files.select(_file_name(F.col("batch_file")).alias("name"), "file_text")
-        named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    def _reviews(self, source: DataFrame) -> DataFrame:
+        rows = source.select(self._batch_file(), *REVIEW_MESSAGE.columns, _landed_at())
+        return rows.withColumnsRenamed(COLUMN_OF_MEMBER)
 
-    def _files(self) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(literal_path(self.folder.path))
+    def _batch_file(self) -> Column:
+        """The name of the file that a row was read from."""
+        depth = len(re.findall("[^/]+", self.folder.path))
+        within = F.regexp_replace("_metadata.file_path", f"^(?:[^/]++/++){{{depth}}}(.*)", "$1")
+        # In a URI a plus sign is itself, while ``url_decode`` would read it as a space.
+        path = F.url_decode(F.replace(within, F.lit("+"), F.lit("%2B")))
+        return _name_of(path).alias("batch_file")
 
 
-def _names_of(files: DataFrame) -> DataFrame:
-    return input_files(files).select(_batch_file(F.substring_index("uri", "/", -1)))
+def _paths_in(files: DataFrame) -> list[str]:
+    """Spark's readers take their files as a list, and keep it for as long as they read."""
+    return files.select("path").dropna().toArrow()["path"].to_pylist()
 
 
 def _as_json(reader):
@@ -161,33 +244,35 @@ def _as_json(reader):
     return reader.format("json").schema(REVIEW_MESSAGE.schema).options(**options)
 
 
-def _reviews(source: DataFrame) -> DataFrame:
-    rows = source.select(_batch_file(), *REVIEW_MESSAGE.columns, _landed_at())
-    return rows.withColumnsRenamed(COLUMN_OF_MEMBER)
-
-
-def _reviews_in(line: Column) -> Column:
-    """What Spark's JSON reader makes of one line, as an array of reviews."""
+def _reviews_in(lines: DataFrame, *more: Column) -> DataFrame:
+    """What Spark's JSON reader makes of each ``line``."""
     as_array = f"array<{REVIEW_MESSAGE.schema.simpleString()}>"
-    parsed = F.array(F.from_json(line, as_array, STRICT_JSON))
+    parsed = F.array(F.from_json(with_numbers_as_text(F.col("line")), as_array, STRICT_JSON))
     all_objects = F.filter(parsed, lambda reviews: F.forall(reviews, F.isnotnull))
-    return F.coalesce(F.get(all_objects, 0), F.from_json(F.lit("{}"), as_array))
+    reviews = F.coalesce(F.get(all_objects, 0), F.from_json(F.lit("{}"), as_array))
+    return (
+        lines.where(F.col("line").rlike(r"[^ \t\n]"))
+        .select("batch_file", F.inline(reviews), "landed_at", *more)
+        .withColumnsRenamed(COLUMN_OF_MEMBER)
+    )
 
 
 def _landed_at() -> Column:
     return F.col("_metadata.file_modification_time").alias("landed_at")
 
 
-def _file_name(batch_file: Column) -> Column:
-    encoded = F.replace(F.url_encode(batch_file), F.lit("."), F.lit("%2E"))
-    return F.when(batch_file.rlike(_PLAIN_NAME), batch_file).otherwise(
-        F.concat(F.lit(_ENCODED), encoded)
-    )
+def _may_be_landed(path: Column) -> Column:
+    fits = F.forall(F.split(path, "/"), lambda name: F.octet_length(name) <= _MAX_NAME_BYTES)
+    return ~path.rlike(_NOT_A_LANDED_FILE) & fits
+
+
+def _path_for(name: Column) -> Column:
+    encoded = F.concat(F.lit(_ENCODED), F.replace(F.url_encode(name), F.lit("."), F.lit("%2E")))
+    in_its_day = F.regexp_replace(name, _DATED_NAME, "$2/$1")
+    return F.when(name.rlike(_PLAIN_NAME), in_its_day).otherwise(encoded)
 
 
-def _batch_file(name_in_uri: Column | str = "_metadata.file_name") -> Column:
-    # In a URI a plus sign is itself, while ``url_decode`` would read it as a space.
-    name = F.url_decode(F.replace(name_in_uri, F.lit("+"), F.lit("%2B")))
-    after_prefix = F.substr(name, F.lit(len(_ENCODED) + 1))
-    decoded = F.when(name.startswith(_ENCODED), F.try_url_decode(after_prefix))
-    return F.coalesce(decoded, name).alias("batch_file")
+def _name_of(path: Column) -> Column:
+    after_prefix = F.substr(path, F.lit(len(_ENCODED) + 1))
+    decoded = F.when(path.startswith(_ENCODED), F.try_url_decode(after_prefix))
+    return F.coalesce(decoded, F.regexp_replace(path, _IN_ITS_DAY, ""))

@@ -1,25 +1,37 @@
-"""Landing queue messages as JSON Lines files."""
+"""Landing queue messages as JSON Lines files named by their flush time and line count."""
 
 from __future__ import annotations
 
-import posixpath
+from collections.abc import Callable
+from functools import partial
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewpulse.functions.names import with_repeat_number
 from reviewpulse.functions.payloads import single_line
 from reviewpulse.jobs.errors import INGEST, failure_logged, message_failures
 from reviewpulse.jobs.tasks import concurrently
-from reviewpulse.operators.messages import BATCH_MESSAGES, split_by_verdict, with_verdict
+from reviewpulse.operators.merge import narrow_to_range
+from reviewpulse.operators.messages import (
+    BATCH_MESSAGES,
+    describe_batches,
+    number_batches,
+    split_by_verdict,
+    with_verdict,
+)
 from reviewpulse.schemas import REJECTED_MESSAGES
-from reviewpulse.sources.files import TemporaryFolder
 from reviewpulse.sources.landing import Landing
-from reviewpulse.sources.scratch import staged
+from reviewpulse.sources.scratch import materialize, scratch_scope
 from reviewpulse.sources.store import Store
 from reviewpulse.sources.table import Increment
 from reviewpulse.streaming.job import StreamJob
 
-_NO_MARKER_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Files were cut from the queue in this order.
+UPLOAD_ORDER = ("first_received_at", "first_message_id")
+
+Result = TypeVar("Result")
 
 
 def ingest(
@@ -33,41 +45,63 @@ def ingest(
 
     The job's trigger interval is the longest that a message waits for its file.
     """
-
-    def handle(batch: DataFrame, increment: Increment) -> None:
-        land_messages(batch, increment, landing, store, max_lines)
-
+    handle = partial(land_messages, landing=landing, store=store, max_lines=max_lines)
     return StreamJob(messages, handle, checkpoint)
 
 
 def land_messages(
     messages: DataFrame, increment: Increment, landing: Landing, store: Store, max_lines: int
-) -> str:
-    """Land one micro-batch in a subfolder of its own, and return that subfolder's name."""
-    subfolder = str(increment)
-    with failure_logged(store, INGEST, subfolder), staged(with_verdict(messages)) as judged:
-        accepted, rejected = split_by_verdict(judged)
-        concurrently(
+) -> DataFrame:
+    """Land all of one micro-batch; return its files' rows of the upload log."""
+
+    def land(accepted: DataFrame) -> DataFrame:
+        numbered = number_batches(accepted, max_lines)
+        return land_batches(numbered, increment, landing, store, max_lines)
+
+    return screen_messages(messages, increment, store, land)
+
+
+def screen_messages(
+    messages: DataFrame, increment: Increment, store: Store, accept: Callable[[DataFrame], Result]
+) -> Result:
+    """Quarantine and log the messages that are not JSON, while ``accept`` handles the others."""
+    with failure_logged(store, INGEST, str(increment)), scratch_scope():
+        accepted, rejected = split_by_verdict(materialize(with_verdict(messages)))
+        result, *_ = concurrently(
             store.spark,
+            lambda: accept(accepted),
             lambda: store.quarantine(REJECTED_MESSAGES).append(rejected, increment),
             lambda: store.errors.append(message_failures(rejected), increment),
-            lambda: _write_lines(accepted, landing, subfolder, max_lines),
         )
-    return subfolder
-
-
-def _write_lines(accepted: DataFrame, landing: Landing, subfolder: str, max_lines: int) -> None:
-    """Write out of readers' sight, in order of arrival, and reveal all files in one rename."""
-    if landing.folder.exists(subfolder):
-        return
-    if accepted.isEmpty():
-        landing.folder.create(subfolder)
-        return
-    line = single_line(F.col("body").cast("string"))
-    hidden = TemporaryFolder(landing.spark, landing.folder.path, "_incoming")
-    try:
-        lines = accepted.orderBy("received_at", "message_id").select(line)
-        lines.write.options(maxRecordsPerFile=max_lines, **_NO_MARKER_FILE).text(hidden / subfolder)
-        landing.folder.move(posixpath.relpath(hidden / subfolder, landing.folder.path), subfolder)
-    finally:
-        hidden.discard()
+    return result
+
+
+def land_batches(
+    numbered: DataFrame, increment: Increment, landing: Landing, store: Store, max_lines: int
+) -> DataFrame:
+    """Write each batch of ``number_batches`` as a file; return their rows of the upload log.
+
+    Names are entered in the log before any file is written, so a repeated increment writes the
+    same files again, and no two batches ever share a name.
+    """
+    line = F.concat(single_line(F.col("body").cast("string")), F.lit("\n")).alias("line")
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", line)))["line"]
+    described = describe_batches(
+        numbered,
+        max_lines,
+        F.min("received_at").alias("first_received_at"),
+        F.array_join(in_order, "").alias("file_text"),
+    )
+    batches = materialize(described.withColumnRenamed("batch_file", "plain_name"))
+    store.uploads.extend(partial(_with_free_names, batches, str(increment)), increment)
+    uploads = store.uploads.read().where(F.col("delivery") == str(increment))
+    landing.write(batches.join(uploads, list(UPLOAD_ORDER)))
+    return uploads
+
+
+def _with_free_names(batches: DataFrame, delivery: str, logged: DataFrame) -> DataFrame:
+    taken = narrow_to_range(logged, batches, "plain_name").groupBy("plain_name").count()
+    place = F.row_number().over(Window.partitionBy("plain_name").orderBy(*UPLOAD_ORDER))
+    name = with_repeat_number(F.col("plain_name"), F.zeroifnull("count") + place)
+    named = batches.drop("file_text").join(taken, "plain_name", "left")
+    return named.withColumns({"batch_file": name, "delivery": F.lit(delivery)})

@@ -33,13 +33,14 @@ class StreamJob:
 
     Spark marks a micro-batch as done only after ``handle`` returns, and otherwise delivers it
     again under the same ``Increment``. Tables skip an increment they have seen, so every row
-    takes effect exactly once.
+    takes effect exactly once. ``finish`` passes on whatever ``handle`` has held back.
     """
 
     source: DataFrame
     handle: Callable[[DataFrame, Increment], None]
     checkpoint: str
     output_mode: str = "append"
+    finish: Callable[[], None] = lambda: None
 
     def start(self, every_seconds: float = TRIGGER_SECONDS) -> StreamingQuery:
         """Run in the background, picking up new rows at this interval."""
@@ -62,6 +63,7 @@ class StreamJob:
         finally:
             query.stop()
         self.drain()
+        self.finish()
 
     def _start(self, **trigger) -> StreamingQuery:
         spark = self.source.sparkSession

@@ -6,17 +6,19 @@ Rows with the same time stay together, and no row is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewpulse.operators.ranking import rank_all
 from reviewpulse.sources.files import literal_path
 from reviewpulse.sources.scratch import scratch_folder
 from reviewpulse.streaming.job import StreamJob
 
 ROWS_PER_FILE = 100_000
+ROWS_PER_PERIOD = 10_000_000
 
 
 def periods(rows: DataFrame, time: str, count: int = 2) -> list[DataFrame]:
@@ -25,6 +27,15 @@ def periods(rows: DataFrame, time: str, count: int = 2) -> list[DataFrame]:
     return [rows.where(this & ~following) for this, following in pairwise(reached)]
 
 
+def waves(rows: DataFrame, order: Sequence[str], max_rows: int) -> list[DataFrame]:
+    """The rows in ``order``, in two or more portions of at most ``max_rows``, ties or not."""
+    ranked = rank_all(rows, order)
+    n_rows = ranked.count()
+    size = min(max_rows, (n_rows + 1) // 2) or 1
+    portions = (F.col("rank_no").between(n + 1, n + size) for n in range(0, n_rows, size))
+    return [ranked.where(portion).drop("rank_no") for portion in portions]
+
+
 def replay(
     rows: DataFrame,
     time: str,
@@ -35,9 +46,10 @@ def replay(
 ) -> None:
     """Stream ``rows`` through ``make_job(stream)``, restarting the job for each period.
 
+    There are ``count`` periods, or more if they would exceed about ``ROWS_PER_PERIOD``.
     ``max_files`` bounds a micro-batch further, at the cost of the order within a period.
     """
-    spark = rows.sparkSession
+    spark, count = rows.sparkSession, max(count, rows.count() // ROWS_PER_PERIOD + 1)
     folder = scratch_folder(spark, "replay")
     try:
         period = sum((start.cast("int") for start in _period_starts(rows, time, count)), F.lit(0))
@@ -54,21 +66,24 @@ def replay(
         for waiting in folder.find("waiting/period=*"):
             folder.move(waiting, waiting.replace("waiting/period=", "arrived/"))
             job.drain()
+        job.finish()
     finally:
         folder.discard()
 
 
 def _period_starts(rows: DataFrame, time: str, count: int) -> list[Column]:
-    """For each period after the first, whether a row's time has reached it."""
-    micros = F.unix_micros(time)
-    shares = [number / count for number in range(count)]
-    earliest, latest, quantiles = rows.agg(
-        F.min(micros), F.max(micros), F.percentile_approx(micros, shares)
-    ).first()
-    if earliest == latest:
-        return []
-    cuts = set(quantiles) - {earliest}
-    if len(cuts) < count - 1:
-        # Quantiles coincide when many rows share one time; the latest time is one more safe cut.
-        cuts.add(latest)
-    return [F.col(time) >= F.timestamp_micros(F.lit(cut)) for cut in sorted(cuts)]
+    """For each period after the first, whether a row's time has reached it.
+
+    There are ``count`` periods, or one for each different time if those are fewer.
+    """
+    times = rows.select(F.unix_micros(time).alias("micros"))
+    ends = _period_ends(times, count)
+    if len(ends) < count - 1:
+        # Quantiles coincide when many rows share one time.
+        ends = _period_ends(times.distinct(), count)
+    return [F.col(time) > F.timestamp_micros(F.lit(end)) for end in ends]
+
+
+def _period_ends(times: DataFrame, count: int) -> list[int]:
+    shares = [(number + 1) / count for number in range(count)]
+    return sorted(set(times.agg(F.percentile_approx("micros", shares)).first()[0] or []))[:-1]

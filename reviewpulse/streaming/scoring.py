@@ -14,10 +14,10 @@ from reviewpulse.jobs.summaries import update_summaries
 from reviewpulse.operators.batches import ARRIVAL_ORDER, triage, triage_in_line_order
 from reviewpulse.operators.messages import BATCH_MESSAGES
 from reviewpulse.operators.scoring import Scorer
-from reviewpulse.sources.landing import Landing
+from reviewpulse.sources.landing import MAX_FILES_PER_INCREMENT, Landing
 from reviewpulse.sources.store import Store
 from reviewpulse.sources.table import Increment
-from reviewpulse.streaming.ingest import land_messages
+from reviewpulse.streaming.ingest import UPLOAD_ORDER, land_messages
 from reviewpulse.streaming.job import StreamJob
 
 
@@ -27,11 +27,12 @@ def watch_landing(
     store: Store,
     scorer: Scorer,
     arrivals: DataFrame | None = None,
-    max_files: int | None = None,
+    max_files: int = MAX_FILES_PER_INCREMENT,
 ) -> StreamJob:
     """Score and store each new file of a landing folder, stamped with the time it landed.
 
-    That time is the file's own, unless the upload log ``arrivals`` has one for it.
+    That time is the file's own, unless the upload log ``arrivals`` has one for it. A backlog is
+    worked off oldest first, ``max_files`` at a time.
     """
 
     def handle(reviews: DataFrame, increment: Increment) -> None:
@@ -56,8 +57,8 @@ def full_flow(
     """
 
     def handle(batch: DataFrame, increment: Increment) -> None:
-        subfolder = land_messages(batch, increment, landing, store, max_lines)
-        triaged = triage_in_line_order(landing.read_in_order(subfolder))
+        uploads = land_messages(batch, increment, landing, store, max_lines)
+        triaged = triage_in_line_order(landing.read_in_order(uploads, UPLOAD_ORDER))
         _store(store, triaged, scorer, ["line_order"], increment)
 
     return StreamJob(messages, handle, checkpoint)

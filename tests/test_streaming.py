@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reviewpulse.reports.intake import with_name_parts
 from reviewpulse.schemas import FACTS, REJECTED_MESSAGES
 from reviewpulse.sources.queue import folder_messages
 from reviewpulse.streaming import dedup, monitors
@@ -15,6 +16,7 @@ from reviewpulse.streaming.ingest import ingest
 from reviewpulse.streaming.job import STATE_DEFAULTS, StreamJob
 from reviewpulse.streaming.replay import periods, replay
 from reviewpulse.streaming.scoring import full_flow, watch_landing
+from reviewpulse.streaming.triggers import ingest_and_run
 from tests import example
 from tests.support import at, crash_once, fact, land, message, raw, review, rows, table
 
@@ -41,7 +43,7 @@ def drain_through_crash(job: StreamJob) -> None:
 
 
 def landed_files(landing_dir) -> list[list[str]]:
-    return [path.read_text().splitlines() for path in sorted(landing_dir.glob("[!_]*/part-*"))]
+    return [path.read_text().splitlines() for path in sorted(landing_dir.glob("*/batch_*"))]
 
 
 def test_messages_land_once_in_short_files_despite_a_crash(
@@ -58,10 +60,34 @@ def test_messages_land_once_in_short_files_despite_a_crash(
     files = landed_files(landing_dir)
     assert all(1 <= len(lines) <= 100 for lines in files)
     assert [json.loads(line) for lines in files for line in lines] == [*bodies, [1]]
+    assert rows(with_name_parts(landing.listing()).drop("size_bytes")) == [
+        ("batch_20260501T120000_0100-2.jsonl", at("12:00:00"), 100),
+        ("batch_20260501T120000_0100.jsonl", at("12:00:00"), 100),
+        ("batch_20260501T120030_0051.jsonl", at("12:00:30"), 51),
+    ]
     rejected = store.quarantine(REJECTED_MESSAGES).read()
     assert rows(rejected, "body", "verdict") == [(b"{cut", "bad_json"), (b"\xff", "bad_utf8")]
 
 
+def test_triggered_runs_do_not_depend_on_micro_batches_or_a_crash(
+    spark, tmp_path, store, landing, scorer, monkeypatch
+):
+    feed = Feed(spark, tmp_path, "review_messages")
+    job = ingest_and_run(feed.stream, feed.checkpoint, landing, store, scorer, max_lines=2)
+    messages = [message(n, review(review_id)) for n, review_id in enumerate("abcad")]
+    feed.deliver(*messages[:3])
+    crash_once(monkeypatch, "waiting_messages")
+    drain_through_crash(job)
+    feed.deliver(*messages[3:])
+    job.drain()
+    job.finish()
+    assert rows(store.runs.read(), "input_file", "rows_read", "rows_inserted") == [
+        ("batch_20260501T120000_0002-2.jsonl", 2, 1),
+        ("batch_20260501T120000_0002.jsonl", 2, 2),
+        ("batch_20260501T120030_0001.jsonl", 1, 1),
+    ]
+
+
 def test_a_running_job_lands_on_its_timer_and_at_shutdown(
     spark, tmp_path, store, landing, landing_dir
 ):
@@ -75,7 +101,7 @@ def test_a_running_job_lands_on_its_timer_and_at_shutdown(
         while not landed_files(landing_dir) and time.monotonic() < deadline:
             time.sleep(0.1)
         assert landed_files(landing_dir) == [["1"]]
-        feed.deliver(message(2, 2))
+        feed.deliver(message(2, 2, "12:01"))
     finally:
         stop.set()
         running.join()
@@ -109,6 +135,14 @@ def test_a_lost_checkpoint_repeats_nothing(tmp_path, store, landing, landing_dir
     example.assert_complete(store)
 
 
+def test_a_backlog_is_worked_off_oldest_first_in_bounded_increments(tmp_path, landing, landing_dir):
+    for name, landed_at in [("a", "13:02"), ("b", "13:00"), ("c", "13:01")]:
+        land(landing_dir, name, [review(name)], landed_at)
+    seen, stream = [], landing.stream(max_files=2)
+    StreamJob(stream, lambda batch, _: seen.append(rows(batch, "review_id")), str(tmp_path)).drain()
+    assert seen == [[("b",), ("c",)], [("a",)]]
+
+
 def test_a_file_copied_in_with_an_old_time_is_not_skipped(tmp_path, landing, landing_dir):
     seen = []
     job = StreamJob(
@@ -215,3 +249,11 @@ def test_periods_are_in_order_and_complete_when_one_time_dominates(spark):
     facts = [fact("early")] * 20 + [fact("late", processed_at=at("14:00"))]
     cut = periods(table(spark, "stored_reviews", facts), "processed_at")
     assert [rows(period, "review_id") for period in cut] == [[("early",)] * 20, [("late",)]]
+
+
+@pytest.mark.parametrize("crowded", ["13:00", "13:02", "13:05"])
+def test_there_are_as_many_periods_as_asked_if_times_allow(spark, crowded):
+    times = [f"13:0{minute}" for minute in range(6)] + [crowded] * 19
+    facts = table(spark, "stored_reviews", [fact("r", processed_at=at(time)) for time in times])
+    sizes = [period.count() for period in periods(facts, "processed_at", 3)]
+    assert len(sizes) == 3 and all(sizes) and sum(sizes) == len(times)

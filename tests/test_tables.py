@@ -1,5 +1,6 @@
 """Stored tables and the archive change whole or not at all, and exactly once."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -96,6 +97,15 @@ def test_a_writer_that_was_overtaken_starts_again(spark, numbers):
     assert ids(numbers.read()) == [0, 1, 2, 3]
 
 
+def test_racing_writers_lose_no_commit(spark, numbers):
+    def commit(number: int) -> None:
+        Table(spark, numbers.folder.path, numbers.schema).adopt(f"/made-up/{number}")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(commit, range(80)))
+    assert len(numbers.version().parts) == numbers.version().number == 80
+
+
 def test_an_outdated_version_cannot_be_succeeded(spark, numbers):
     outdated = numbers.version()
     numbers.append(spark.range(1))
@@ -128,6 +138,17 @@ def test_a_rerun_replaces_only_its_own_copy_of_that_day(spark, tmp_path):
     assert untouched in archive.version().parts
 
 
+def test_the_latest_run_of_a_day_stays_whenever_it_is_stored(spark, store):
+    def put(processed_at: str, *review_ids: str) -> list[tuple]:
+        run = batch(spark, "a", processed_at, "any")
+        store.archive.put(batch(spark, "a", processed_at, *review_ids), run)
+        return rows(store.archive.read(), "review_id")
+
+    assert put("15:00", "newer") == put("13:00", "older") == [("newer",)]
+    assert put("17:00") == put("16:00", "older") == []
+    assert put("18:00", "newest") == [("newest",)]
+
+
 def test_compaction_sizes_files_and_keeps_every_row(spark, store):
     small, larger = (Archive(spark, store.archive.folder.path, size) for size in (10, 30))
     small.put(batch(spark, "a", "10:00", *map(str, range(90))))
