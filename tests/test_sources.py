@@ -18,9 +18,9 @@ from reviewpulse.schemas import (
 )
 from reviewpulse.session import small_frame
 from reviewpulse.sources import queue
-from reviewpulse.sources.database import EmbeddedDatabase
+from reviewpulse.sources.database import ConstraintError, EmbeddedDatabase
 from tests import awkward
-from tests.support import at, fact, json_lines, land, raw, review, rows, table
+from tests.support import at, fact, json_lines, land, message, raw, review, rows, table
 
 
 def test_files_copied_in_by_hand_keep_their_names(landing, landing_dir):
@@ -38,18 +38,57 @@ def test_files_copied_in_by_hand_keep_their_names(landing, landing_dir):
 
 def test_restored_files_have_their_exact_bytes(spark, landing, landing_dir):
     content = "ñ\r\n\nlast line without an end"
-    landing.restore(
+    landing.write(
         small_frame(spark, [("a.jsonl", content)], "batch_file string, file_text string")
     )
     assert {p.name: p.read_bytes() for p in landing_dir.iterdir()} == {"a.jsonl": content.encode()}
 
 
-@pytest.mark.parametrize("max_names", [10, 1], ids=["filtered", "joined"])
-def test_only_wanted_files_are_read(spark, landing, landing_dir, max_names):
+def test_only_wanted_files_are_read(spark, landing, landing_dir):
     for name in "abc":
         land(landing_dir, name, [review(name)])
-    wanted = small_frame(spark, [("a",), ("c",)], "batch_file string")
-    assert rows(landing.read_wanted(wanted, max_names)) == rows(landing.read_files(["a", "c"]))
+    impossible = [None, "", "*", "../landing/b", "./b", "/b", "b/", "b/c", "x" * 300, "b\x00"]
+    wanted = small_frame(spark, list(zip(["a", "c", "c", *impossible])), "batch_file string")
+    assert rows(landing.read_wanted(wanted)) == rows(landing.read_files(["a", "c"]))
+
+
+def test_every_listed_name_can_be_read(spark, landing, landing_dir):
+    (landing_dir / "old").mkdir()
+    by_hand = ["_manual.jsonl", "12:30.jsonl", "old/a.jsonl", "batch_20260501T120000_0001.jsonl"]
+    for name in by_hand:
+        land(landing_dir, name, [review(name), "", "{cut"])
+    for name in (".a.jsonl.crc", "_SUCCESS", "b.jsonl._COPYING_"):
+        land(landing_dir, name, [review(name)])
+    written = ["batch_20260501T120030_0001-2.jsonl", "_odd/name.gz"]
+    texts = [(name, json_lines(review(name), "{cut")) for name in written]
+    landing.write(small_frame(spark, texts, "batch_file string, file_text string"))
+    listed = [name for name, _ in rows(landing.listing())]
+    assert listed == sorted(by_hand + written)
+    found = rows(landing.read_files(listed), "batch_file", "review_id")
+    assert found == [(name, review_id) for name in listed for review_id in (name, None)]
+
+
+def test_a_file_is_never_overwritten_with_other_content(spark, landing, landing_dir):
+    def write(text: str) -> None:
+        texts = small_frame(spark, [("a.jsonl", text)], "batch_file string, file_text string")
+        landing.write(texts)
+
+    write("1")
+    write("1")
+    with pytest.raises(Exception, match="holds another batch"):
+        write("2")
+    assert (landing_dir / "a.jsonl").read_text() == "1"
+
+
+def test_numbers_keep_their_text_in_messages_and_files(spark, landing, landing_dir):
+    numbers = ["1.50", "1e999", "-0", f"{10**20}.1", f"{10**20}.2", "9" * 1001]
+    lines = [f'{{"review_id": {n}, "review_text": "{{\\"user_id\\": 1.50}}"}}' for n in numbers]
+    expected = sorted((number, '{"user_id": 1.50}') for number in numbers)
+    messages = table(spark, "review_messages", [message(0, line.encode()) for line in lines])
+    assert rows(decode_reviews(messages), "review_id", "review_text") == expected
+    for name in ("a.jsonl", "_a.jsonl"):
+        land(landing_dir, name, lines)
+        assert rows(landing.read_files([name]), "review_id", "review_text") == expected
 
 
 def test_a_file_name_is_required_and_must_exist(spark, landing, landing_dir):
@@ -61,15 +100,17 @@ def test_a_file_name_is_required_and_must_exist(spark, landing, landing_dir):
             landing.require(small_frame(spark, [(name,) for name in names], "batch_file string"))
 
 
-def test_reading_in_order_gives_the_same_reviews_in_file_and_line_order(landing, landing_dir):
-    subfolder = landing_dir / "increment"
-    subfolder.mkdir()
-    (subfolder / "part-00000-x-c999.txt").write_text(json_lines(review("z"), review("y"), ""))
-    (subfolder / "part-00000-x-c1000.txt").write_text(json_lines(review("x"), ""))
-    (subfolder / "part-00001-x-c000.txt").write_text(json_lines(*awkward.ODD_LINES, ""))
-    ordered = landing.read_in_order("increment")
+def test_reading_in_order_gives_the_same_reviews_in_file_and_line_order(spark, landing):
+    files = [
+        ("c.jsonl", json_lines(review("z"), review("y"), ""), 999),
+        ("b.jsonl", json_lines(review("x"), ""), 1000),
+        ("a.jsonl", json_lines(*awkward.ODD_LINES, ""), 1001),
+    ]
+    written = small_frame(spark, files, "batch_file string, file_text string, file_no int")
+    landing.write(written)
+    ordered = landing.read_in_order(written, ["file_no"])
     assert rows(ordered.drop("line_order")) == rows(landing.read())
-    assert [i for _, i in rows(ordered, "line_order", "review_id")[:3]] == ["z", "y", "x"]
+    assert [row.review_id for row in ordered.orderBy("line_order").take(3)] == ["z", "y", "x"]
 
 
 def test_a_stream_keeps_the_settings_of_its_session(spark, configure, landing):
@@ -136,6 +177,22 @@ def test_a_failed_publish_leaves_the_old_rows(spark, database):
     assert rows(database.read(COUNTRY_SUMMARY)) == [("E", 1, 0.5), ("FR", 2, 0.1)]
 
 
+def test_the_database_itself_enforces_the_fact_constraints(spark, database):
+    database.create(FACTS)
+    database.insert(FACTS, table(spark, "stored_reviews", [fact("r1", product_name="😀" * 200)]))
+    faults = [{"rating": 6}, {"sentiment_label": "Neutro "}, {"product_name": "x" * 201}]
+    for refused in [*(fact("r3", **fault) for fault in faults), fact("r1")]:
+        with pytest.raises(ConstraintError):
+            database.insert(FACTS, table(spark, "stored_reviews", [fact("r2"), refused]))
+    assert rows(database.read(FACTS), "review_id") == [("r1",)]
+
+
+def test_a_rating_of_six_is_refused_on_publishing(spark, store, database):
+    store.table(FACTS).append(table(spark, "stored_reviews", [fact("r1", rating=6)]))
+    with pytest.raises(ConstraintError):
+        publishing.publish_facts(store, database)
+
+
 def test_publishing_mirrors_the_store(spark, store):
     database = EmbeddedDatabase(spark)
     database.create(HOURLY_SUMMARY)
