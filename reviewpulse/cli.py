@@ -9,23 +9,33 @@ import signal
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewpulse.jobs import lexicons, maintenance, publishing, runs, scoring, summaries
+from reviewpulse.jobs import (
+    corrections,
+    lexicons,
+    maintenance,
+    publishing,
+    runs,
+    scoring,
+    summaries,
+)
 from reviewpulse.jobs.tasks import Retry
 from reviewpulse.operators.messages import BATCH_MESSAGES
 from reviewpulse.operators.scoring import Scorer
 from reviewpulse.reports import dashboard, intake
-from reviewpulse.session import build_session
+from reviewpulse.session import build_session, small_frame
 from reviewpulse.sources import queue
 from reviewpulse.sources.database import Database
-from reviewpulse.sources.landing import Landing
-from reviewpulse.sources.lexicon import read_upload, starter_lexicon
+from reviewpulse.sources.landing import MAX_FILES_PER_INCREMENT, Landing
+from reviewpulse.sources.lexicon import read_upload
 from reviewpulse.sources.store import Store
 from reviewpulse.streaming.ingest import ingest
 from reviewpulse.streaming.job import TRIGGER_SECONDS, StreamJob
 from reviewpulse.streaming.scoring import full_flow, watch_landing
+from reviewpulse.streaming.triggers import ingest_and_run
 
 PASSWORD_VARIABLE = "REVIEWPULSE_DB_PASSWORD"
 
@@ -47,8 +57,7 @@ class Invocation:
 
     @property
     def lexicon(self) -> DataFrame:
-        stored = self.store.lexicon
-        return stored.read() if stored.version().parts else starter_lexicon(self.spark)
+        return lexicons.current_lexicon(self.store)
 
     @property
     def scorer(self) -> Scorer:
@@ -64,6 +73,7 @@ class Invocation:
         """Run a stream once over what has arrived, or until the process is asked to end."""
         if self.options.once:
             job.drain()
+            job.finish()
             return
         stop = threading.Event()
         for request in (signal.SIGINT, signal.SIGTERM):
@@ -77,15 +87,17 @@ def _init(call: Invocation) -> None:
 
 
 def _ingest(call: Invocation) -> None:
-    """Land queue messages as JSON Lines files."""
+    """Land queue messages as JSON Lines files, and if asked start a logged run for each."""
     options = call.options
-    job = ingest(call.messages, options.checkpoint, call.landing, call.store, options.max_lines)
-    call.serve(job)
+    job = partial(ingest_and_run, scorer=call.scorer) if options.run else ingest
+    places = (options.checkpoint, call.landing, call.store)
+    call.serve(job(call.messages, *places, max_lines=options.max_lines))
 
 
 def _watch(call: Invocation) -> None:
     """Score and store each new landed file, keeping the summaries current."""
-    call.serve(watch_landing(call.landing, call.options.checkpoint, call.store, call.scorer))
+    checkpoint, max_files = call.options.checkpoint, call.options.max_files
+    call.serve(watch_landing(call.landing, checkpoint, call.store, call.scorer, None, max_files))
 
 
 def _flow(call: Invocation) -> None:
@@ -119,7 +131,7 @@ def _refresh(call: Invocation) -> None:
 
 def _files(call: Invocation) -> None:
     """List the landing folder."""
-    listing = call.landing.listing()
+    listing = intake.with_name_parts(call.landing.listing())
     print(f"{listing.count()} files")
     listing.orderBy("batch_file", ascending=False).show(call.options.rows, truncate=False)
 
@@ -162,6 +174,30 @@ def _load_lexicon(call: Invocation) -> None:
     lexicons.load_upload(call.store, read_upload(call.spark, call.options.file), call.lexicon)
 
 
+def _learn_lexicon(call: Invocation) -> None:
+    """Learn word weights from the ratings of the stored facts, for adopt-lexicon."""
+    lexicons.learn_lexicon(call.store, call.store.read_facts())
+
+
+def _adopt_lexicon(call: Invocation) -> None:
+    """Merge the learned weights into the store's lexicon, which later runs score with."""
+    learned = call.store.learned_lexicon.read()
+    if learned.isEmpty():
+        raise SystemExit("error: no weights have been learned; run learn-lexicon on enough facts")
+    lexicons.adopt_weights(call.store, learned, call.lexicon)
+
+
+def _withdraw(call: Invocation) -> None:
+    """Take the named files out of the facts, the archive and the summaries."""
+    names = small_frame(call.spark, [(name,) for name in call.options.files], "batch_file string")
+    print(f"{corrections.withdraw_files(call.store, names).count()} facts withdrawn")
+
+
+def _readmit(call: Invocation) -> None:
+    """Repair quarantined reviews and store those that then pass."""
+    corrections.readmit_reviews(call.store, call.scorer).groupBy("outcome").count().show()
+
+
 def _rescore(call: Invocation) -> None:
     """Rescore all facts with the current lexicon and update the summaries."""
     maintenance.rescore_facts(call.store, call.scorer)
@@ -169,8 +205,8 @@ def _rescore(call: Invocation) -> None:
 
 
 def _rebuild(call: Invocation) -> None:
-    """Restore the fact table from the archive and update the summaries."""
-    maintenance.rebuild_facts(call.store)
+    """Restore a lost fact table from the archive and update the summaries."""
+    maintenance.rebuild_facts(call.store, call.options.force)
     summaries.update_summaries(call.store)
 
 
@@ -182,12 +218,15 @@ def _compact(call: Invocation) -> None:
 _OPTIONS = {
     "--store": {"required": True, "help": "root folder of the store"},
     "--landing": {"required": True, "help": "folder of JSON Lines files"},
-    "files": {"nargs": "+", "metavar": "FILE", "help": "paths within the landing folder"},
+    "files": {"nargs": "+", "metavar": "FILE", "help": "names as the files command lists them"},
     "file": {"metavar": "FILE"},
     "--checkpoint": {"required": True, "help": "folder for this stream's progress"},
     "--once": {"action": "store_true", "help": "process what has arrived, then stop"},
     "--every": {"type": float, "default": TRIGGER_SECONDS, "metavar": "SECONDS"},
     "--max-lines": {"type": int, "default": BATCH_MESSAGES, "help": "lines per landed file"},
+    "--max-files": {"type": int, "default": MAX_FILES_PER_INCREMENT, "help": "files per increment"},
+    "--run": {"action": "store_true", "help": "score each file once it has landed"},
+    "--force": {"action": "store_true", "help": "even if the fact table has rows"},
     "--strict": {"action": "store_true", "help": "one refused review fails its whole file"},
     "--retry-pause": {"type": float, "default": Retry.pause_seconds, "metavar": "SECONDS"},
     "--keep-product-names": {"action": "store_true", "help": "update only the figures"},
@@ -199,8 +238,8 @@ _OPTIONS = {
 _STREAM = ("--store", "--landing", "--checkpoint", "--once", "--every")
 _COMMANDS: dict[str, tuple[Callable[[Invocation], None], tuple[str, ...]]] = {
     "init": (_init, ("--store",)),
-    "ingest": (_ingest, (*_STREAM, "--max-lines")),
-    "watch": (_watch, _STREAM),
+    "ingest": (_ingest, (*_STREAM, "--max-lines", "--run")),
+    "watch": (_watch, (*_STREAM, "--max-files")),
     "flow": (_flow, (*_STREAM, "--max-lines")),
     "score": (_score, ("--store", "--landing", "--strict", "files")),
     "run": (_run, ("--store", "--landing", "--retry-pause", "file")),
@@ -211,8 +250,12 @@ _COMMANDS: dict[str, tuple[Callable[[Invocation], None], tuple[str, ...]]] = {
     "dashboard": (_dashboard, ("--store", "--rows")),
     "publish": (_publish, ("--store", "--url", "--user", "--facts-since")),
     "load-lexicon": (_load_lexicon, ("--store", "file")),
+    "learn-lexicon": (_learn_lexicon, ("--store",)),
+    "adopt-lexicon": (_adopt_lexicon, ("--store",)),
+    "withdraw": (_withdraw, ("--store", "files")),
+    "readmit": (_readmit, ("--store",)),
     "rescore": (_rescore, ("--store",)),
-    "rebuild": (_rebuild, ("--store",)),
+    "rebuild": (_rebuild, ("--store", "--force")),
     "compact": (_compact, ("--store",)),
 }
 
@@ -239,5 +282,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.action(Invocation(spark or build_session(), options))
-    except FileNotFoundError as error:
+    except (FileNotFoundError, maintenance.WouldLoseFactsError) as error:
         raise SystemExit(f"error: {error}") from error

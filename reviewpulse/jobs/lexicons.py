@@ -10,13 +10,24 @@ from pyspark.sql import functions as F
 from reviewpulse.jobs.tasks import concurrently
 from reviewpulse.learning.holdout import split_holdout
 from reviewpulse.learning.lexicon import learn_weights, rating_correlation
-from reviewpulse.operators.lexicon import merge_upload, parse_upload
+from reviewpulse.operators.lexicon import (
+    merge_upload,
+    merge_weights,
+    parse_upload,
+    unusable_weights,
+)
 from reviewpulse.schemas import SKIPPED_LEXICON_LINES
+from reviewpulse.sources.lexicon import starter_lexicon
 from reviewpulse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
+def current_lexicon(store: Store) -> DataFrame:
+    """The lexicon for a run that names none: the store's, or else the bundled one."""
+    return store.lexicon.read() if store.lexicon.version().parts else starter_lexicon(store.spark)
+
+
 def load_upload(store: Store, lines: DataFrame, lexicon: DataFrame) -> dict[str, int]:
     """Store ``lexicon`` with a user's file merged in; return the skipped lines' count by problem.
 
@@ -41,3 +52,10 @@ def learn_lexicon(store: Store, facts: DataFrame) -> float | None:
     correlation = rating_correlation(held_out, store.learned_lexicon.read())
     log.info("held-out correlation of the learned lexicon with ratings: %s", correlation)
     return correlation
+
+
+def adopt_weights(store: Store, weights: DataFrame, lexicon: DataFrame) -> None:
+    """Make ``lexicon``, with these valence ``weights`` merged in, the store's. Bad ones fail it."""
+    if unusable := unusable_weights(weights).first():
+        raise ValueError(f"the token {unusable.token!r} has no single usable weight")
+    store.lexicon.replace(merge_weights(lexicon, weights))

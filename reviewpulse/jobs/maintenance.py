@@ -1,6 +1,7 @@
 """Repair and upkeep. Readers see the old table until the new one is complete.
 
 After the facts were rescored or rebuilt, the next ``update_summaries`` recomputes its totals.
+Both jobs write a few more columns beside the facts, for an audit; other readers skip them.
 """
 
 from __future__ import annotations
@@ -10,30 +11,64 @@ from pyspark.sql import functions as F
 
 from reviewpulse.operators.dedup import first_per_key
 from reviewpulse.operators.scoring import Scorer
-from reviewpulse.schemas import FACTS, REFUSED_REVIEWS, REJECTED_MESSAGES
+from reviewpulse.schemas import (
+    DOUBLE,
+    FACTS,
+    LONG,
+    REFUSED_REVIEWS,
+    REJECTED_MESSAGES,
+    TRACED_FACTS,
+    Field,
+)
 from reviewpulse.sources.files import spread_over_cores
 from reviewpulse.sources.store import Store
 
+_RESCORED = TRACED_FACTS.plus(Field("old_score", DOUBLE), Field("old_label"))
+_REBUILT = TRACED_FACTS.plus(Field("n_copies", LONG))
 
-def rescore_facts(store: Store, scorer: Scorer) -> None:
-    """Give every stored review the score and label of ``scorer``, changing nothing else."""
-    store.facts.rewrite(lambda facts: scorer.clean_and_score(spread_over_cores(facts)))
 
+class WouldLoseFactsError(RuntimeError):
+    """A rebuild was refused. Loaded and adopted facts are in no archive."""
 
-def rebuild_facts(store: Store) -> None:
-    """Replace the fact table with the first archived copy of each review."""
-    copies = store.archive.read().withColumnRenamed("review_text_clean", "review_text")
-    store.facts.replace(first_per_key(copies, FACTS.key, ["processed_at", "batch_file"]))
 
+def rescore_facts(store: Store, scorer: Scorer) -> DataFrame:
+    """Give every stored review the score and label of ``scorer``, changing nothing else.
 
-def archived_copies(store: Store) -> DataFrame:
-    """How many times the archive holds each review, as ``n_copies``."""
-    return store.archive.read().groupBy(*FACTS.key).agg(F.count("*").alias("n_copies"))
+    Returns the written facts with their ``old_score`` and ``old_label``.
+    """
+    table = store.table(_RESCORED)
+    old = {"old_score": F.col("sentiment_score"), "old_label": F.col("sentiment_label")}
+    table.rewrite(lambda facts: scorer.clean_and_score(spread_over_cores(facts).withColumns(old)))
+    return table.read()
+
+
+def rebuild_facts(store: Store, force: bool = False) -> DataFrame:
+    """Fill a lost fact table from the archive. One that has rows is replaced only by ``force``.
+
+    Returns the written facts with ``n_copies``, how many times the archive holds each.
+    """
+
+    def restored(stored: DataFrame) -> DataFrame:
+        if not (force or stored.isEmpty()):
+            raise WouldLoseFactsError("the fact table has rows, which the archive may lack")
+        return first_archived(store.archive.read())
+
+    table = store.table(_REBUILT)
+    table.rewrite(restored)
+    return table.read()
+
+
+def first_archived(archived: DataFrame) -> DataFrame:
+    """The earliest copy of each review as a fact, with ``n_copies``."""
+    copies = archived.withColumnRenamed("review_text_clean", "review_text").drop("run_date")
+    n_copies = F.count("*").alias("n_copies")
+    firsts = first_per_key(copies, FACTS.key, ["processed_at", "batch_file"], n_copies)
+    return firsts.withColumn("run_id", F.lit(None).cast("string"))
 
 
 def compact_store(store: Store) -> None:
     """Merge the small files that increments leave. Streams may keep running meanwhile."""
     store.archive.compact()
     quarantines = map(store.quarantine, (REFUSED_REVIEWS, REJECTED_MESSAGES))
-    for table in (store.facts, store.errors, store.runs, *quarantines):
+    for table in (store.facts, store.errors, store.runs, store.uploads, *quarantines):
         table.merge_small_parts()

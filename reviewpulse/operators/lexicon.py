@@ -34,16 +34,25 @@ def merge_upload(lexicon: DataFrame, parsed: DataFrame) -> DataFrame:
     A token's last line wins. Boosters, negators and contrast words keep their role, since
     turning one into a valence word would change the score of the words around it.
     """
-    uploaded = (
-        parsed.where(F.isnull("problem"))
-        .groupBy("token")
-        .agg(F.max_by("weight", "line_no").alias("new_weight"))
-    )
+    usable = parsed.where(F.isnull("problem")).groupBy("token")
+    return merge_weights(lexicon, usable.agg(F.max_by("weight", "line_no").alias("weight")))
+
+
+def merge_weights(lexicon: DataFrame, weights: DataFrame) -> DataFrame:
+    """The lexicon with these valence words; ``from_upload`` marks the entries that they set."""
+    new = weights.select("token", F.col("weight").cast(WEIGHT).alias("new_weight"))
     kind = F.coalesce("kind", F.lit(VALENCE))
     from_upload = F.isnotnull("new_weight") & (kind == VALENCE)
-    return lexicon.join(uploaded, "token", "full_outer").select(
+    return lexicon.join(new, "token", "full_outer").select(
         "token",
         kind.alias("kind"),
         F.when(from_upload, F.col("new_weight")).otherwise(F.col("weight")).alias("weight"),
         from_upload.alias("from_upload"),
     )
+
+
+def unusable_weights(weights: DataFrame) -> DataFrame:
+    """The tokens that are missing, empty or repeated, or have no weight in range."""
+    is_usable = (F.col("token") != "") & (F.abs("weight") <= MAX_WEIGHT)
+    is_sound = ((F.count("*") == 1) & (F.count_if(is_usable) == 1)).alias("is_sound")
+    return weights.groupBy("token").agg(is_sound).where("NOT is_sound").select("token")

@@ -13,6 +13,7 @@ from reviewpulse.jobs import errors, loading, maintenance, runs
 from reviewpulse.jobs.scoring import score_files
 from reviewpulse.jobs.tasks import concurrently
 from reviewpulse.operators.messages import split_by_verdict, with_verdict
+from reviewpulse.operators.scoring import Scorer
 from reviewpulse.plans.workspace import EXPORT_OF, Workspace
 from reviewpulse.reports.agreement import label_changes
 from reviewpulse.schemas import ERROR_LOG, FACTS, TableSpec
@@ -49,12 +50,14 @@ def init_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the scoring job has processed every landed file, as of its landing."""
-    return _facts_after_scoring(Workspace(spark, data_dir), strict=False)
+    data = Workspace(spark, data_dir)
+    return score_all_landed(data, data.scorer).read_facts()
 
 
 def score_batches_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with all-or-nothing files: one refused review keeps its whole file out."""
-    return _facts_after_scoring(Workspace(spark, data_dir), strict=True)
+    data = Workspace(spark, data_dir)
+    return score_all_landed(data, data.scorer, strict=True).read_facts()
 
 
 def insert_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,17 +114,13 @@ def archive_scored_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_facts_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact table restored from the archive alone, with each review's number of copies there."""
     store = _archived_store(Workspace(spark, data_dir))
-    maintenance.rebuild_facts(store)
-    return store.read_facts().join(maintenance.archived_copies(store), "review_id")
+    return maintenance.rebuild_facts(store).select(*FACTS.columns, "n_copies")
 
 
 def rescore_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore all stored reviews with the current lexicon; show old and new results."""
     data = Workspace(spark, data_dir)
-    store = data.store_with(FACTS)
-    old_facts = store.facts.read()
-    maintenance.rescore_facts(store, data.scorer)
-    return label_changes(old_facts, store.facts.read())
+    return label_changes(maintenance.rescore_facts(data.store_with(FACTS), data.scorer))
 
 
 def record_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,14 +135,18 @@ def record_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.errors.read()
 
 
-def _facts_after_scoring(data: Workspace, strict: bool) -> DataFrame:
+def score_all_landed(data: Workspace, scorer: Scorer, strict: bool = False) -> Store:
+    """The store of the exported facts, after every landed file was scored as of its landing."""
     store, files = data.store_with(FACTS), data.upload_log()
     if not files.isEmpty():
-        score_files(store, data.filled_landing(), files, data.scorer, F.col("landed_at"), strict)
-    return store.read_facts()
+        score_files(store, data.filled_landing(), files, scorer, F.col("landed_at"), strict)
+    return store
 
 
 def _archived_store(data: Workspace) -> Store:
-    requests = data.read("run_requests")
-    runs.archive_requests(data.store.archive, data.filled_landing(), requests, data.scorer)
+    """Automatic runs are archived first, so the manual reruns find copies to replace."""
+    landing, requests = data.filled_landing(), data.read("run_requests")
+    is_automatic = F.col("origin") == "auto"
+    for wave in (is_automatic, ~is_automatic):
+        runs.archive_requests(data.store.archive, landing, requests.where(wave), data.scorer)
     return data.store

@@ -11,7 +11,7 @@ from reviewpulse.operators.batches import dedup_batches, first_facts
 from reviewpulse.operators.lexicon import merge_upload, parse_upload
 from reviewpulse.operators.scoring import Scorer
 from reviewpulse.plans.workspace import Workspace
-from reviewpulse.reports import agreement, intake, vocabulary
+from reviewpulse.reports import agreement, aspects, intake, vocabulary
 
 _SCORED = ("sentiment_score", "sentiment_label")
 
@@ -102,5 +102,11 @@ def product_sentiment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.product_terms(data.spread("stored_reviews"), data.scorer)
 
 
+def product_aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers think of each thing that they mention about a product."""
+    data = Workspace(spark, data_dir)
+    return aspects.aspect_sentiment(data.spread("stored_reviews"), data.scorer)
+
+
 def _scored_batches(data: Workspace) -> DataFrame:
     return data.scorer.clean_and_score(dedup_batches(data.spread("raw_reviews")))

@@ -116,3 +116,22 @@ SELECT product_id, if(total > 0, 'up', 'down') AS direction,
         AS rank_no,
     token, total::DOUBLE AS total_value, n_occurrences
 FROM totals QUALIFY rank_no <= 3"""
+
+_SENTENCES = """(
+    SELECT review_id, product_id,
+        unnest(regexp_extract_all(review_text, '[^.!?]*[.!?]+|[^.!?]+')) AS review_text
+    FROM stored_reviews)"""
+
+ASPECT_SENTIMENT = f"""
+WITH split AS (
+    SELECT *, {tokens("review_text")} AS words FROM {scored(_SENTENCES, clean=False)}),
+mentions AS (
+    SELECT *, unnest(list_distinct([
+        words[n + 1] FOR n IN range(1, len(words)) IF words[n] IN ('el', 'la', 'los', 'las', 'the')
+    ])) AS aspect
+    FROM split)
+SELECT product_id, aspect, count(DISTINCT review_id) AS n_reviews, count(*) AS n_sentences,
+    count(*) FILTER (sentiment_label = 'Positivo') AS n_positive,
+    count(*) FILTER (sentiment_label = 'Negativo') AS n_negative, {mean_score()} AS avg_sentiment
+FROM mentions ANTI JOIN sentiment_lexicon ON aspect = token
+GROUP BY ALL"""

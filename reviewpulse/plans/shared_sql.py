@@ -162,12 +162,12 @@ def token_values(texts: str, lexicon: str) -> str:
     FROM three_back)"""
 
 
-def scored(reviews: str, lexicon: str = "sentiment_lexicon") -> str:
+def scored(reviews: str, lexicon: str = "sentiment_lexicon", clean: bool = True) -> str:
     """``reviews`` with ``review_text_clean``, ``sentiment_score`` and ``sentiment_label``."""
     values = token_values("(SELECT review_text_clean AS text FROM clean)", lexicon)
+    text = cleaned("review_text") if clean else "review_text"
     return f"""(
-    WITH clean AS MATERIALIZED (
-        SELECT *, {cleaned("review_text")} AS review_text_clean FROM {reviews}),
+    WITH clean AS MATERIALIZED (SELECT *, {text} AS review_text_clean FROM {reviews}),
     totals AS (SELECT text_md5, sum(value) AS total FROM {values} GROUP BY ALL),
     marked AS (
         SELECT clean.*, coalesce(total, 0) AS total,

@@ -5,22 +5,29 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewpulse.jobs.runs import run_requests
+from reviewpulse.operators.batches import ARRIVAL_ORDER
 from reviewpulse.operators.summaries import with_plain_rating
+from reviewpulse.plans.facts import REPLAY_CLOCK
 from reviewpulse.plans.workspace import Workspace
+from reviewpulse.reports.intake import with_name_parts
 from reviewpulse.schemas import TableSpec
+from reviewpulse.sources.landing import MAX_FILES_PER_INCREMENT
 from reviewpulse.streaming import dedup, monitors
 from reviewpulse.streaming.job import StreamJob
-from reviewpulse.streaming.replay import periods, replay
+from reviewpulse.streaming.replay import replay, waves
 from reviewpulse.streaming.scoring import full_flow, watch_landing
+from reviewpulse.streaming.triggers import ingest_and_run
 
 
 def stream_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product summary after files were scored and stored as they landed."""
     data = Workspace(spark, data_dir)
     job = watch_landing(data.landing, data.checkpoint, data.store, data.scorer, data.upload_log())
-    for files in periods(data.read("landed_files"), "landed_at"):
-        data.landing.restore(files)
+    for files in waves(data.read("landed_files"), ARRIVAL_ORDER, MAX_FILES_PER_INCREMENT):
+        data.landing.write(files)
         job.drain()
     return with_plain_rating(data.store.products.read())
 
@@ -36,6 +43,35 @@ def messages_to_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_plain_rating(data.store.hours.read())
 
 
+def land_and_run_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the queue as named files and run each; then replay all listed names, and compare."""
+    data = Workspace(spark, data_dir)
+    store, landing = data.store, data.landing
+    replay(
+        data.read("review_messages"),
+        "received_at",
+        lambda stream: ingest_and_run(stream, data.checkpoint, landing, store, data.scorer),
+    )
+    files, first_pass = with_name_parts(landing.listing()), store.runs.version()
+    again = files.select(
+        F.concat(F.lit("replay-"), "batch_file").alias("run_id"),
+        F.col("batch_file").alias("input_file"),
+        F.lit(REPLAY_CLOCK).alias("requested_at"),
+    )
+    if not files.isEmpty():
+        landing.require(files)
+        run_requests(store, landing, again, data.scorer)
+    first_runs = store.runs.read(first_pass).withColumnRenamed("input_file", "batch_file")
+    replays = store.runs.appended(first_pass.number).selectExpr(
+        "input_file AS batch_file",
+        "rows_read AS replay_rows_read",
+        "rows_inserted AS replay_rows_inserted",
+    )
+    lines = landing.read_lines().groupBy("batch_file").agg(F.count("*").alias("n_lines"))
+    accounts = first_runs.drop("run_id", "run_status").join(replays, "batch_file")
+    return files.drop("size_bytes").join(lines, "batch_file").join(accounts, "batch_file", "left")
+
+
 def stream_dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid arrival of each review, however much later its repeats come."""
     data = Workspace(spark, data_dir)

@@ -13,6 +13,7 @@ from reviewpulse.plans.shared_sql import (
     first_rows,
     reviews_of_lines,
     scored,
+    storable,
     stored_hours,
     timed,
 )
@@ -30,6 +31,43 @@ _QUEUED_FACTS = first_rows(
 
 HOURS_FROM_MESSAGES = f"SELECT * FROM {stored_hours(scored(_QUEUED_FACTS))}"
 
+_FILED_REVIEWS = reviews_of_lines(
+    """(SELECT batch_file, file_no AS landed_at, line
+        FROM numbered JOIN files USING (tick, batch_no))"""
+)
+
+FILE_RUNS = f"""
+WITH numbered AS MATERIALIZED (
+    SELECT received_at, message::VARCHAR AS line,
+        floor(epoch_us(received_at) / 30000000)::BIGINT AS tick,
+        (row_number() OVER (PARTITION BY tick ORDER BY received_at, message_id) - 1) // 100
+            AS batch_no
+    FROM {ACCEPTED_MESSAGES}),
+batches AS (
+    SELECT tick, batch_no, count(*) AS n_lines,
+        if(count(*) = 100, {cut_to("second", "max(received_at)")}, to_timestamp((tick + 1) * 30))
+            AS flushed_at
+    FROM numbered GROUP BY tick, batch_no),
+files AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY tick, batch_no) AS file_no,
+        row_number() OVER (PARTITION BY flushed_at, n_lines ORDER BY tick, batch_no) AS repeat_no,
+        printf('batch_%s_%04d%s.jsonl', strftime(flushed_at AT TIME ZONE 'UTC', '%Y%m%dT%H%M%S'),
+            n_lines, if(repeat_no > 1, '-' || repeat_no, '')) AS batch_file
+    FROM batches),
+reviews AS MATERIALIZED {_FILED_REVIEWS},
+kept AS (
+    SELECT batch_file, landed_at = min(landed_at) OVER (PARTITION BY review_id) AS is_first
+    FROM {storable("reviews")})
+SELECT batch_file, flushed_at, n_lines::INTEGER AS declared_lines, n_lines,
+    coalesce(n_read, 0) AS rows_read, coalesce(n_kept, 0) AS rows_scored,
+    coalesce(n_first, 0) AS rows_inserted, rows_read AS replay_rows_read,
+    0::BIGINT AS replay_rows_inserted
+FROM files
+LEFT JOIN (SELECT batch_file, count(*) AS n_read FROM reviews GROUP BY ALL) USING (batch_file)
+LEFT JOIN (
+    SELECT batch_file, count(*) AS n_kept, count(*) FILTER (is_first) AS n_first
+    FROM kept GROUP BY ALL) USING (batch_file)"""
+
 FIRST_ARRIVALS = f"""
 SELECT review_id, landed_at, batch_file, product_id, rating FROM raw_reviews WHERE {IS_VALID}
 QUALIFY row_number() OVER (

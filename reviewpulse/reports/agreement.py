@@ -80,11 +80,8 @@ def lexicon_change_impact(facts: DataFrame, before: Scorer, after: Scorer) -> Da
     )
 
 
-def label_changes(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
-    """Each review's score and label in two versions of the fact table."""
-    old = old_facts.selectExpr(
-        "review_id", "sentiment_score AS old_score", "sentiment_label AS old_label"
-    )
-    new = new_facts.select("review_id", "sentiment_score", "sentiment_label")
+def label_changes(rescored: DataFrame) -> DataFrame:
+    """Each review's score and label before and after rescoring."""
     changed = ~F.col("sentiment_label").eqNullSafe(F.col("old_label"))
-    return old.join(new, "review_id").withColumn("label_changed", changed)
+    results = ("old_score", "old_label", "sentiment_score", "sentiment_label")
+    return rescored.select("review_id", *results, changed.alias("label_changed"))

@@ -3,8 +3,9 @@
 import pytest
 
 from reviewpulse.cli import main
+from reviewpulse.schemas import FACTS
 from tests import example
-from tests.support import message, rows, table
+from tests.support import fact, land, message, review, rows, table
 
 
 def test_batch_commands(spark, store, landing_dir, tmp_path, capsys):
@@ -19,7 +20,11 @@ def test_batch_commands(spark, store, landing_dir, tmp_path, capsys):
     run("score", "--landing", landing_dir, "1.jsonl")
     run("run", "--landing", landing_dir, "2.jsonl")
     example.assert_complete(store)
-    for command in ("compact", "rebuild", "rescore", "refresh"):
+    with pytest.raises(SystemExit, match="error: the fact table has rows"):
+        run("rebuild")
+    run("rebuild", "--force")
+    run("withdraw", "never-landed.jsonl")
+    for command in ("compact", "readmit", "rescore", "refresh"):
         run(command)
     example.assert_complete(store)
 
@@ -30,7 +35,20 @@ def test_batch_commands(spark, store, landing_dir, tmp_path, capsys):
     assert all(text in printed for text in ("0.11295", "Sentimiento", "2 files", "6 rows"))
 
 
-@pytest.mark.parametrize("commands", [["flow"], ["ingest", "watch"]])
+def test_later_runs_score_with_learned_weights(spark, store, landing_dir):
+    # The two opinion words are made up, so that no lexicon knows them.
+    opinions = [("zorbly", 5), ("grubbish", 1)]
+    facts = [fact(str(n), review_text=word, rating=r) for n, (word, r) in enumerate(opinions * 30)]
+    store.table(FACTS).append(table(spark, "stored_reviews", facts))
+    land(landing_dir, "new.jsonl", [review(word, review_text=word) for word, _ in opinions])
+    for command in ("learn-lexicon", "adopt-lexicon"):
+        main([command, "--store", store.folder.path], spark)
+    main(["score", "--store", store.folder.path, "--landing", str(landing_dir), "new.jsonl"], spark)
+    scored = rows(store.facts.read().dropna(subset="batch_file"), "review_id", "sentiment_label")
+    assert scored == [("grubbish", "Negativo"), ("zorbly", "Positivo")]
+
+
+@pytest.mark.parametrize("commands", [["flow"], ["ingest", "watch"], ["ingest --run"]])
 def test_stream_commands(spark, store, tmp_path, commands):
     queue = str(tmp_path / "queue")
     messages = [message(n, body) for n, body in enumerate(example.FIRST)]
@@ -38,7 +56,7 @@ def test_stream_commands(spark, store, tmp_path, commands):
     for command in commands:
         source = [] if command == "watch" else ["--messages", queue]
         folders = ["--landing", str(tmp_path / "new"), "--checkpoint", str(tmp_path / command)]
-        main([command, "--store", store.folder.path, "--once", *source, *folders], spark)
+        main([*command.split(), "--store", store.folder.path, "--once", *source, *folders], spark)
     assert rows(store.products.read(), "product_id", "total_reviews") == [("X1", 2), ("X2", 1)]
 
 

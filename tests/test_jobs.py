@@ -1,5 +1,6 @@
 """Batch jobs end to end: their results, their reruns, and what they do when a step fails."""
 
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -14,6 +15,7 @@ from reviewpulse.operators.scoring import Scorer
 from reviewpulse.operators.summaries import BY_COUNTRY, BY_HOUR
 from reviewpulse.reports import dashboard
 from reviewpulse.schemas import FACTS, REFUSED_REVIEWS
+from reviewpulse.sources.store import Store
 from reviewpulse.sources.table import Increment, Table
 from tests import example
 from tests.support import at, crash_once, fact, in_order, land, raw, review, rows, table
@@ -102,6 +104,33 @@ def test_summaries_wait_for_scoring_to_succeed(spark, store, landing, scorer, mo
     assert logged == [("run0", "OSError: simulated crash")]
 
 
+@pytest.mark.usefixtures("two_files")
+def test_a_run_that_is_started_again_counts_what_it_had_inserted(
+    spark, store, landing, scorer, monkeypatch
+):
+    crash_once(monkeypatch, FACTS.name, after_commit=True)
+    with pytest.raises(OSError):
+        runs.run_requests(store, landing, requests(spark, "2.jsonl"), scorer, Retry(times=0))
+    runs.run_requests(store, landing, requests(spark, "2.jsonl"), scorer)
+    assert rows(store.runs.read(), "rows_inserted") == [(2,)]
+
+
+def test_a_load_that_is_started_again_counts_what_it_had_inserted(spark, store, monkeypatch):
+    reviews = table(spark, "raw_reviews", [raw("r1"), raw("r2")])
+    crash_once(monkeypatch, FACTS.name, after_commit=True)
+    with pytest.raises(OSError):
+        loading.load_batches_strictly(store, reviews, "load")
+    assert rows(loading.load_batches_strictly(store, reviews, "load"), "rows_inserted") == [(2,)]
+
+
+def test_a_rebuild_drops_stored_facts_only_by_force(store):
+    store_facts(store, fact("never archived"))
+    with pytest.raises(maintenance.WouldLoseFactsError):
+        maintenance.rebuild_facts(store)
+    assert store.facts.read().count() == 1
+    assert maintenance.rebuild_facts(store, force=True).isEmpty()
+
+
 def test_strict_scoring_fails_a_whole_batch(store, landing, landing_dir, scorer):
     land(landing_dir, "failed", [review("r1", rating=1), review("r2", product_name=None)], "12:00")
     land(landing_dir, "sound", [review("r1"), review("r3", rating=0)])
@@ -129,8 +158,9 @@ def test_overlapping_updates_count_each_fact_once(store):
         return BY_COUNTRY.merge(old, new)
 
     overtaken = replace(rival, merge=merge_while_overtaken)
-    assert rows(overtaken.update(store.facts.version()), "n_reviews") == [(3,)]
-    assert rows(rival.update(second), "n_reviews") == [(3,)]
+    for totals, facts in [(overtaken, store.facts.version()), (rival, second)]:
+        totals.update(facts)
+        assert rows(totals.table.read(), "n_reviews") == [(3,)]
 
 
 def test_loading_again_changes_nothing(spark, store):
@@ -207,7 +237,9 @@ def test_summaries_follow_a_rescored_table(store, lexicon):
 def test_summaries_follow_a_fact_table_that_was_lost_and_rebuilt(store, landing, scorer, tmp_path):
     store.create()
     runs.replay_files(store, landing, ["1.jsonl"], scorer, example.FIRST_CLOCK)
-    store.facts = Table(store.spark, str(tmp_path / "blank"), store.facts.schema)
+    without_facts = shutil.ignore_patterns(FACTS.name)
+    shutil.copytree(tmp_path / "store", tmp_path / "saved", ignore=without_facts)
+    store = Store(store.spark, str(tmp_path / "saved"))
     maintenance.rebuild_facts(store)
     runs.replay_files(store, landing, ["2.jsonl"], scorer, example.SECOND_CLOCK)
     example.assert_complete(store)

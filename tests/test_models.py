@@ -1,14 +1,16 @@
 """Estimates against exact counts, and models against held-out or planted truth."""
 
+import itertools
 import random
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
-from reviewpulse.jobs.lexicons import learn_lexicon
+from reviewpulse.jobs.lexicons import adopt_weights, learn_lexicon
 from reviewpulse.jobs.sketches import update_user_sketches
 from reviewpulse.learning import classifier, topics
 from reviewpulse.learning.lexicon import propagate_weights
@@ -18,6 +20,7 @@ from reviewpulse.plans import models, models_sql
 from reviewpulse.plans.shared_sql import STORED_WORDS, tokens
 from reviewpulse.reports import estimates
 from reviewpulse.schemas import FACTS, LABELS
+from reviewpulse.session import small_frame
 from reviewpulse.sources.datasets import Dataset
 from tests.support import assert_matches_sql, at, fact, rows, sql_rows, table
 
@@ -203,11 +206,42 @@ def test_planted_complaint_topics_are_recovered(spark):
     assert complaints == {"X1": 61, "X2": 60, "X3": 60}
 
 
-def test_with_one_product_the_vocabulary_is_all_content_words(spark):
+def test_with_one_product_all_content_words_weigh_the_same(spark):
     facts = table(
         spark, "stored_reviews", [fact("r", rating=1, review_text="the lid leaks 2x")] * 3
     )
-    assert topics.subject_vocabulary(facts, at_least=1) == ["leaks", "lid"]
+    assert rows(topics.word_weights(facts)) == [("leaks", 1), ("lid", 1)]
+
+
+def test_a_theme_is_found_among_many_commoner_words(spark):
+    pick, theme = random.Random(5), "hinge snapped wobbly".split()
+    filler = ["zz" + "".join(end) for end in itertools.product(ascii_lowercase, repeat=3)] * 6
+    pick.shuffle(filler)
+    facts = [
+        fact(f"r{n}", product_id=str(n % 500), rating=1, review_text=" ".join(filler[n::2000]))
+        for n in range(2000)
+    ]
+    facts += [fact(f"t{n}", rating=1, review_text=" ".join(theme)) for n in range(5)]
+    facts.append(fact("rare", rating=2, review_text="unrepeated"))
+    assigned = topics.assign_topics(table(spark, "stored_reviews", facts), iterations=3)
+    terms = dict(rows(assigned, "review_id", "topic_terms"))
+    assert set(theme) <= set(terms["t0"].split(", ")) and None not in terms.values()
+
+
+def test_an_adopted_lexicon_finds_more_complaints(spark, sample_dir):
+    scored = models.adopt_learned_lexicon(spark, sample_dir).toPandas()
+    correlations = scored[["old_score", "sentiment_score"]].corrwith(scored.rating)
+    assert correlations.sentiment_score >= correlations.old_score - 0.1
+    found = (scored.loc[scored.rating < 3, ["old_label", "sentiment_label"]] == "Negativo").sum()
+    assert found.sentiment_label > found.old_label
+
+
+@pytest.mark.parametrize("entry", [("fine", 1.0), ("", 1.0), (None, 1.0), ("a", 4.5), ("a", None)])
+def test_unusable_weights_are_not_adopted(spark, store, lexicon, entry):
+    weights = small_frame(spark, [("fine", 2.0), entry], "token string, weight double")
+    with pytest.raises(ValueError, match="usable weight"):
+        adopt_weights(store, weights, lexicon)
+    assert store.lexicon.read().isEmpty()
 
 
 def test_every_complaint_counts_towards_a_topic_or_none(spark, any_dir):

@@ -5,6 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from reviewpulse.plans import (
+    corrections,
+    corrections_sql,
     dashboard,
     dashboard_sql,
     facts,
@@ -95,6 +97,10 @@ SQL_OF = {
     streams.stream_hourly_sentiment: streams_sql.LIVE_HOURS,
     streams.stream_live_kpis: streams_sql.LIVE_KPIS,
     streams.stream_negative_bursts: streams_sql.NEGATIVE_BURSTS,
+    streams.land_and_run_batches: streams_sql.FILE_RUNS,
+    corrections.withdraw_batches: corrections_sql.WITHDRAWN_FACTS,
+    corrections.readmit_quarantined_reviews: corrections_sql.READMITTED_REVIEWS,
+    sentiment.product_aspect_sentiment: sentiment_sql.ASPECT_SENTIMENT,
     health.failure_causes: health_sql.FAILURE_CAUSES,
     health.refusal_rates: health_sql.REFUSAL_RATES,
     health.spelling_variants: health_sql.SPELLING_VARIANTS,
