@@ -23,7 +23,9 @@ FEATURE_BITS = 20
 KEEP_FROM = 0.5
 
 _NGRAM_WIDTHS = (1, 2)
-_BIAS_FEATURE = 0
+_BLANK_FEATURE = 0
+# The intercept is fixed, so that text unlike any example, such as another script, is kept.
+_BENEFIT_OF_THE_DOUBT = 0.5
 _SHAPE_RUNS = {"a": r"[\p{Ll}\p{Lo}\p{M}]+", "A": r"\p{Lu}+", "0": r"\p{N}+"}
 
 
@@ -35,14 +37,14 @@ class QualityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         features, values = hashed_ngrams(texts)
-        return sigmoid(features.holding(self.weights[features.values] * values.values).sums())
+        products = features.holding(self.weights[features.values] * values.values)
+        return sigmoid(_BENEFIT_OF_THE_DOUBT + products.sums())
 
 
 def hashed_ngrams(texts: pa.Array) -> tuple[Ragged, Ragged]:
     """Each text's distinct features and their values, the square roots of their shares.
 
-    Values do not grow with a text's length. Every text has the bias feature; one without words
-    has no other.
+    Values do not grow with a text's length. A text without words has one feature, which says so.
     """
     words = split_words(texts)
     shapes = words.distinct
@@ -52,7 +54,7 @@ def hashed_ngrams(texts: pa.Array) -> tuple[Ragged, Ragged]:
     is_repeat = tokens.values == tokens.lagged(0).values
     forms = tokens.holding(mix(words.spread(hash_strings(shapes)).values + is_repeat))
     rows = np.arange(len(texts) + 1) << FEATURE_BITS
-    row_of_word, keys = rows[tokens.owners()], [rows[:-1] + _BIAS_FEATURE]
+    row_of_word, keys = rows[tokens.owners()], [rows[:-1][tokens.sizes == 0] + _BLANK_FEATURE]
     for sequence in (tokens, forms):
         for width in _NGRAM_WIDTHS:
             hashed = ngram_hashes(sequence, width).values >> np.uint64(64 - FEATURE_BITS)
@@ -61,7 +63,6 @@ def hashed_ngrams(texts: pa.Array) -> tuple[Ragged, Ragged]:
     numbers = (distinct % 2**FEATURE_BITS).astype(np.int32)
     features = Ragged(numbers, np.searchsorted(distinct, rows))
     values = np.sqrt(counts / np.maximum(tokens.sizes, 1)[features.owners()]).astype(np.float32)
-    values[numbers == _BIAS_FEATURE] = 1
     return features, features.holding(values)
 
 
@@ -73,7 +74,7 @@ def fit_quality(
     l1: float = 0.02,
     l2: float = 0.01,
 ) -> QualityModel:
-    """Follow the regularised leader, example by example. Without any, all scores are 0.5."""
+    """Follow the regularised leader, example by example. Without any, every text passes."""
     gradient_sums, square_sums = np.zeros((2, 2**FEATURE_BITS))
 
     def leader(features: np.ndarray | slice) -> np.ndarray:
@@ -88,7 +89,7 @@ def fit_quality(
     ]
     for features, values, label in examples * epochs:
         weights, squares = leader(features), square_sums[features]
-        gradient = (sigmoid(np.sum(weights * values)) - label) * values
+        gradient = (sigmoid(_BENEFIT_OF_THE_DOUBT + np.sum(weights * values)) - label) * values
         grown = squares + gradient**2
         gradient_sums[features] += gradient - (np.sqrt(grown) - np.sqrt(squares)) / rate * weights
         square_sums[features] = grown
@@ -96,7 +97,7 @@ def fit_quality(
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:
-    """The probability that the whole text is good. A null or blank text is scored by the bias."""
+    """The probability that the whole text is good. Null and blank texts share one score."""
     shared = share(model)
     return map_texts(text, lambda texts: pa.array(shared().scores(texts)), "double")
 

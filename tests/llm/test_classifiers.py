@@ -113,7 +113,7 @@ def test_toxic_rows_go_and_all_others_stay_unchanged(spark, toxicity):
 def test_junk_goes_and_prose_stays_unchanged(spark, quality):
     pick = random.Random(5)
     good = [(n, prose(pick, n_words)) for n, n_words in enumerate([8, 90, 50_000])] * 2
-    good.append((None, prose(pick, 40)))
+    good += [(None, prose(pick, 40)), (9, "数据处理非常重要。" * 30)]
     spoilt = [junk(pick, 50) for _ in range(10)] + [f"{prose(pick, 300)} {junk(pick, 20_000)}"]
     docs = documents(spark, [*good, *enumerate(spoilt, 100)])
     kept = drop_low_quality(docs, quality)
