@@ -180,7 +180,7 @@ def _learn_lexicon(call: Invocation) -> None:
 
 
 def _adopt_lexicon(call: Invocation) -> None:
-    """Merge the learned weights into the store's lexicon, which later runs score with."""
+    """Add the learned words to the store's lexicon, which later runs score with."""
     learned = call.store.learned_lexicon.read()
     if learned.isEmpty():
         raise SystemExit("error: no weights have been learned; run learn-lexicon on enough facts")

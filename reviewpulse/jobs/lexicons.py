@@ -54,8 +54,13 @@ def learn_lexicon(store: Store, facts: DataFrame) -> float | None:
     return correlation
 
 
-def adopt_weights(store: Store, weights: DataFrame, lexicon: DataFrame) -> None:
-    """Make ``lexicon``, with these valence ``weights`` merged in, the store's. Bad ones fail it."""
+def adopt_weights(store: Store, weights: DataFrame, lexicon: DataFrame, scale: float = 0.4) -> None:
+    """Add learned ``weights`` to ``lexicon``, and make that the store's. One bad entry fails it.
+
+    Words that the lexicon has stay as they are. The others are scaled down, since they were fitted
+    for a review's mean weight, and the scorer adds weights up.
+    """
     if unusable := unusable_weights(weights).first():
         raise ValueError(f"the token {unusable.token!r} has no single usable weight")
-    store.lexicon.replace(merge_weights(lexicon, weights))
+    scaled = weights.withColumn("weight", F.col("weight") * scale)
+    store.lexicon.replace(merge_weights(lexicon, scaled.join(lexicon, "token", "left_anti")))
