@@ -6,7 +6,8 @@ its marked words laid end to end. Encoding has three steps:
 1. Each block of documents is reduced to its distinct marked words and their positions.
 2. The words are shuffled by hash. A bucket holds its share of the table: it segments each of
    its distinct words once, however many blocks ask for it, and answers every block.
-3. The answers are joined to their blocks, and each position is replaced by its word's ids.
+3. The answers are joined to their blocks, which stay in place, and each position is replaced by
+   its word's ids.
 
 A block asks for a word once, so frequent words are no hot keys. Words travel as one compressed
 list per block and bucket, since a row per word would weigh several times the corpus.
@@ -27,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 
 from reviewpulse.llm.batches import Batches, gathered, id_and_text, share
 from reviewpulse.llm.ragged import Ragged, offsets_of, spans
-from reviewpulse.llm.staging import stage
+from reviewpulse.llm.staging import stage_in_buckets
 from reviewpulse.llm.words import SPACE, cut_texts, hash_strings, number_chunks, text_bytes
 from reviewpulse.session import shuffle_partitions
 
@@ -88,7 +89,7 @@ def encode_documents(
     """
     shared, n_buckets = share(model), shuffle_partitions(docs.sparkSession)
     split = id_and_text(docs).mapInArrow(partial(_split, shared, n_buckets, block_bytes), _BLOCK)
-    blocks = stage(split.withColumn("block", F.monotonically_increasing_id()))
+    blocks = stage_in_buckets(split.withColumn("block", F.monotonically_increasing_id()), "block")
     end_id = model.processor.eos_id() if add_end else None
 
     def answer(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewpulse.operators.skew import fits_broadcast
+from reviewpulse.session import shuffle_partitions
 from reviewpulse.sources.files import TemporaryFolder, literal_path
 from reviewpulse.sources.scratch import scratch_folder
 
@@ -72,6 +74,20 @@ def stage(rows: DataFrame) -> DataFrame:
     return Stages().write(rows)
 
 
+def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``stage``, but bucketed, so that a join on ``key`` shuffles only its other side.
+
+    Spark keeps bucketing in its catalog only. The entry is dropped at once; the files stay.
+    """
+    spark, name = rows.sparkSession, f"staged_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_partitions(spark), key).options(**PARQUET_OPTIONS)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "corpus") / "rows")
+    try:
+        return spark.table(name).select(*rows.columns)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """A ``left_semi`` or ``left_anti`` join that moves no text if the ids are measured as few."""
     ids = ids.select("doc_id")
