@@ -44,18 +44,19 @@ def labelled_sample(
     texts = id_and_text(docs).withColumn("size", F.octet_length("text"))
     verdicts = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
     known = verdicts.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    sizes = texts.groupBy("doc_id").agg(F.min("size").alias("size"))
+    present = known.join(texts, "doc_id", "left_semi")
     shuffled = (F.xxhash64("doc_id"), "doc_id")
+    zeros, ones = (
+        present.where(F.col("label") == value).orderBy(*shuffled).limit(max_rows)
+        for value in (0, 1)
+    )
+    drawn = texts.where(F.col("size") <= max_bytes).join(F.broadcast(zeros.union(ones)), "doc_id")
+    shortest = F.min(F.struct("size", "text")).alias("shortest")
+    examples = drawn.groupBy("doc_id", "label").agg(shortest)
+    running = F.sum("size").over(Window.partitionBy("label").orderBy(*shuffled))
     with Stages() as stages:
-        eligible = stages.write(known.join(sizes, "doc_id").where(F.col("size") <= max_bytes))
-        zeros, ones = (
-            eligible.where(F.col("label") == value).orderBy(*shuffled).limit(max_rows)
-            for value in (0, 1)
-        )
-        running = F.sum("size").over(Window.partitionBy("label").orderBy(*shuffled))
-        drawn = zeros.union(ones).withColumn("running", running)
-        chosen = F.broadcast(drawn.where(F.col("running") <= max_bytes))
-        examples = texts.join(chosen, ["doc_id", "size"]).groupBy("doc_id", "label")
-        sample = examples.agg(F.min("text").alias("text")).withColumn("draw", F.hash("doc_id"))
-        rows = sample.toArrow().sort_by([("draw", "ascending"), ("doc_id", "ascending")])
+        sample = stages.write(examples.select("doc_id", "label", "shortest.*"))
+        fitting = sample.select("doc_id", (running <= max_bytes).alias("fits")).where("fits")
+        chosen = sample.join(F.broadcast(fitting), "doc_id").withColumn("draw", F.hash("doc_id"))
+        rows = chosen.toArrow().sort_by([("draw", "ascending"), ("doc_id", "ascending")])
     return LabelledTexts(rows["text"].combine_chunks(), rows["label"].to_numpy() == 1)
