@@ -6,10 +6,11 @@ which is searched in two passes, so that a huge group of near copies costs linea
 1. A bucket is dealt into blocks that each also hold its first document, and every block is
    compared within itself. That settles all buckets of one block, and connects large groups.
 2. In a bucket of several blocks, documents outside its largest component are compared with all
-   its members, tile by tile.
+   its members, tile by tile. Where that would take very many tiles, as for a passage that
+   millions of documents quote, documents that provably have no further match are left out first.
 
-No candidate is left out, except that two documents already known to be connected are not
-compared. A tile therefore returns fewer links than it has rows.
+Nothing is capped. Two documents already known to be connected are not compared, so a tile
+returns fewer links than it has rows.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from reviewpulse.llm.batches import (
     byte_spans,
     id_and_text,
     lists_of,
+    map_texts,
     matrix_of,
     sliced,
     whole_groups,
@@ -43,7 +45,10 @@ from reviewpulse.operators.skew import look_up
 BLOCK_DOCUMENTS = 256
 # A long document fills as many places in a block as it has this many shingles.
 _SHINGLES_PER_PLACE = 4096
+# Beyond this many blocks in a bucket, counting shingles costs less than the tiles that it saves.
+_MANY_BLOCKS = 32
 
+_TEXT = ["doc_id", "text_key"]
 _BUCKET = ("band", "band_key")
 _TILE_KEY = (*_BUCKET, *TILE)
 
@@ -83,10 +88,13 @@ def find_matches(
         compare = partial(_confirmed_links, texts, originals, scheme)
         links = compare(_blocks(buckets))
         edges = links.drop("jaccard")
-        crowded = buckets.where("n_blocks > 1")
-        if not crowded.isEmpty():
+        most_blocks = buckets.agg(F.max("n_blocks")).first()[0] or 0
+        if most_blocks > 1:
             known = connected_components(edges)
-            more = compare(_open_tiles(with_component(crowded, "doc_id", known), block_documents))
+            crowded = with_component(buckets.where("n_blocks > 1"), "doc_id", known)
+            if most_blocks > _MANY_BLOCKS:
+                crowded = _without_loners(crowded, texts, originals, scheme, stages)
+            more = compare(_open_tiles(crowded, block_documents))
             links, edges = links.union(more), known.union(more.drop("jaccard"))
         return Matches(stage(_members(sketches, originals)), links, edges)
 
@@ -143,6 +151,27 @@ def _blocks(buckets: DataFrame) -> DataFrame:
     )
 
 
+def _without_loners(
+    crowded: DataFrame, texts: DataFrame, originals: DataFrame, scheme: MinHash, stages: Stages
+) -> DataFrame:
+    """The members that could match another component: enough of their shingles occur in one."""
+
+    def shingle(part: pa.Array) -> pa.Array:
+        sets = scheme.shingle_sets(part)
+        return sets.holding(sets.values.view(np.int64)).to_arrow()
+
+    members = crowded.select("doc_id", "component_id").distinct()
+    described = stages.write(members.join(originals.drop("bands"), "doc_id"))
+    entries = _with_texts(described, texts).withColumn(
+        "shingle", F.explode(map_texts("text", shingle, "array<long>"))
+    )
+    in_several = (F.min("component_id") < F.max("component_id")).alias("in_several")
+    common = entries.groupBy("shingle").agg(in_several).where("in_several")
+    shares = look_up(entries, common, ["shingle"], "left_semi").groupBy("doc_id", "n_shingles")
+    able = shares.count().where(100 * F.col("count") >= scheme.percent * F.col("n_shingles"))
+    return stages.write(crowded.join(able, "doc_id", "left_semi"))
+
+
 def _open_tiles(crowded: DataFrame, block_documents: int) -> DataFrame:
     """Tiles for all pairs of a bucket but those within its largest component."""
     sizes = crowded.groupBy(*_BUCKET, "component_id").agg(F.sum("places").alias("size"))
@@ -167,14 +196,16 @@ def _confirmed_links(
     signed = tiles.select(*_TILE_KEY, "block", "doc_id", "component_id").join(originals, "doc_id")
     with Stages() as stages:
         screened = _by_tile(signed).mapInArrow(partial(_screen, scheme), signed.schema)
-        suspects = stages.write(screened)
-        needed = filter_by_id(texts, suspects.select("doc_id").distinct(), "left_semi")
-        keys = ["doc_id", "text_key"]
-        with_text = _by_tile(look_up(suspects, needed.dropDuplicates(keys), keys))
+        with_text = _by_tile(_with_texts(stages.write(screened), texts))
         schema = "doc_id long, match_id long, jaccard double"
         return stage(with_text.mapInArrow(partial(_confirm, scheme), schema))
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    needed = filter_by_id(texts, rows.select("doc_id").distinct(), "left_semi")
+    return look_up(rows, needed.dropDuplicates(_TEXT), _TEXT)
+
+
 def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "doc_id")
 

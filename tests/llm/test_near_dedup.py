@@ -4,8 +4,7 @@ import random
 
 import pytest
 
-from reviewpulse.llm import queries, queries_sql
-from reviewpulse.llm.banding import find_matches
+from reviewpulse.llm import banding, queries, queries_sql
 from reviewpulse.llm.components import connected_components
 from reviewpulse.llm.minhash import MinHash
 from reviewpulse.llm.near_dedup import drop_near_copies, group_near_copies
@@ -50,7 +49,7 @@ def corpus() -> dict[int, str]:
     return dict(zip(pick.sample(range(-500, 500), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize("block_documents", [4, 256], ids=["crowded buckets", "one block each"])
+@pytest.mark.parametrize("block_documents", [1, 4, 256], ids=["many blocks", "some", "one"])
 def test_groups_match_brute_force(spark, block_documents):
     texts = corpus()
     grouped = group_near_copies(documents(spark, texts.items()), block_documents=block_documents)
@@ -61,11 +60,26 @@ def test_a_large_group_needs_few_links(spark):
     pick = random.Random(3)
     base, n_copies = prose(pick, 300), 600
     docs = documents(spark, [(n, altered(pick, base, 1)) for n in range(n_copies)])
-    links = rows(find_matches(docs, MinHash(), block_documents=32).links, "doc_id", "match_id")
+    matches = banding.find_matches(docs, MinHash(), block_documents=32)
+    links = rows(matches.links, "doc_id", "match_id")
     assert set(smallest_reachable(range(n_copies), links).values()) == {0}
     assert len(links) < 5 * n_copies
 
 
+def test_documents_that_only_share_a_passage_fill_no_tiles(spark, monkeypatch):
+    pick, tiled, open_tiles = random.Random(5), [], banding._open_tiles
+
+    def recording(crowded, block_documents):
+        tiled.append(crowded.count())
+        return open_tiles(crowded, block_documents)
+
+    monkeypatch.setattr(banding, "_open_tiles", recording)
+    passage = prose(pick, 100)
+    docs = documents(spark, [(n, f"{passage} {prose(pick, 45)}") for n in range(600)])
+    assert banding.find_matches(docs, MinHash(), block_documents=4).links.isEmpty()
+    assert tiled == [0]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [*odd_rows(), (60, "ONE"), (None, "one")])
     kept = drop_near_copies(docs)
