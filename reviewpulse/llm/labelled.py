@@ -24,10 +24,6 @@ class LabelledTexts:
     labels: np.ndarray
 
 
-def sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * logits)
-
-
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,

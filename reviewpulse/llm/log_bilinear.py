@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from reviewpulse.llm.labelled import sigmoid
+from reviewpulse.llm.logistic import sigmoid
 from reviewpulse.llm.ragged import Ragged
 
 NOISE_SAMPLES = 16

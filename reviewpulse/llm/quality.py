@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from reviewpulse.llm.batches import byte_spans, map_texts, share
-from reviewpulse.llm.labelled import LabelledTexts, sigmoid
+from reviewpulse.llm.labelled import LabelledTexts
+from reviewpulse.llm.logistic import sigmoid
 from reviewpulse.llm.ragged import Ragged
 from reviewpulse.llm.words import hash_strings, mix, ngram_hashes, split_words
 

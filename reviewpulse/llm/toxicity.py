@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 
 from reviewpulse.llm.batches import byte_spans, map_texts, share
 from reviewpulse.llm.crf import ChainField, Chains, train
-from reviewpulse.llm.labelled import LabelledTexts, sigmoid
+from reviewpulse.llm.labelled import LabelledTexts
+from reviewpulse.llm.logistic import fit_logistic, sigmoid
 from reviewpulse.llm.ragged import Ragged, offsets_of
 from reviewpulse.llm.token_labels import label_tokens
 from reviewpulse.llm.words import ALPHANUMERIC, Words, hash_strings, mix, split_words, text_bytes
@@ -70,7 +71,7 @@ def fit_toxicity(sample: LabelledTexts, epochs: int = 3) -> ToxicityModel:
     clean = marginals.take(np.flatnonzero(~sample.labels)).values
     # By the rule of three, a sample without false alarms still allows for three of them.
     rate = float(np.sum(clean**2) + 3) / max(len(clean), _MIN_CLEAN_WORDS)
-    calibration = _calibrate(_evidence(marginals, rate), sample.labels)
+    calibration = fit_logistic(_evidence(marginals, rate), sample.labels)
     return ToxicityModel(field.weights.astype(np.float32), field.transitions, rate, calibration)
 
 
@@ -123,17 +124,6 @@ def _evidence(marginals: Ragged, false_alarm_rate: float) -> np.ndarray:
     )
 
 
-def _calibrate(evidence: np.ndarray, labels: np.ndarray, penalty: float = 0.3) -> np.ndarray:
-    """Ridge logistic regression by Newton's method."""
-    coefficients = np.zeros(evidence.shape[1])
-    for _ in range(25):
-        scores = sigmoid(evidence @ coefficients)
-        gradient = evidence.T @ (scores - labels) + penalty * coefficients
-        curvature = (evidence.T * (scores * (1 - scores))) @ evidence
-        coefficients -= np.linalg.solve(curvature + penalty * np.eye(len(gradient)), gradient)
-    return coefficients
-
-
 def _spans(texts: pa.Array, words: Words, marginals: Ragged) -> pa.ListArray:
     toxic = np.flatnonzero(marginals.values >= 0.5)
     owners = np.searchsorted(marginals.offsets, toxic, "right") - 1
