@@ -6,6 +6,8 @@ Both jobs write a few more columns beside the facts, for an audit; other readers
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from reviewpulse.schemas import (
 )
 from reviewpulse.sources.files import spread_over_cores
 from reviewpulse.sources.store import Store
+from reviewpulse.sources.table import Increment, OvertakenError
+
+INCREMENTS_PER_MERGE = 64
 
 _RESCORED = TRACED_FACTS.plus(Field("old_score", DOUBLE), Field("old_label"))
 _REBUILT = TRACED_FACTS.plus(Field("n_copies", LONG))
@@ -69,6 +74,18 @@ def first_archived(archived: DataFrame) -> DataFrame:
 def compact_store(store: Store) -> None:
     """Merge the small files that increments leave. Streams may keep running meanwhile."""
     store.archive.compact()
+    merge_appended_parts(store)
+
+
+def merge_appended_parts(store: Store) -> None:
+    """Compact the facts and the logs, whose parts every increment has to list."""
     quarantines = map(store.quarantine, (REFUSED_REVIEWS, REJECTED_MESSAGES))
     for table in (store.facts, store.errors, store.runs, store.uploads, *quarantines):
-        table.merge_small_parts()
+        with suppress(OvertakenError):
+            table.merge_small_parts()
+
+
+def merge_when_due(store: Store, increment: Increment) -> None:
+    """Called by streams, so that a table's list of parts does not grow with every increment."""
+    if (increment.number + 1) % INCREMENTS_PER_MERGE == 0:
+        merge_appended_parts(store)

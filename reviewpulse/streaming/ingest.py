@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reviewpulse.functions.names import with_repeat_number
 from reviewpulse.functions.payloads import single_line
 from reviewpulse.jobs.errors import INGEST, failure_logged, message_failures
+from reviewpulse.jobs.maintenance import merge_when_due
 from reviewpulse.jobs.tasks import concurrently
 from reviewpulse.operators.merge import narrow_to_range
 from reviewpulse.operators.messages import (
@@ -66,6 +67,7 @@ def screen_messages(
 ) -> Result:
     """Quarantine and log the messages that are not JSON, while ``accept`` handles the others."""
     with failure_logged(store, INGEST, str(increment)), scratch_scope():
+        merge_when_due(store, increment)
         accepted, rejected = split_by_verdict(materialize(with_verdict(messages)))
         result, *_ = concurrently(
             store.spark,

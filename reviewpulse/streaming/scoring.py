@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewpulse.jobs.errors import SCORING, failure_logged
+from reviewpulse.jobs.maintenance import merge_when_due
 from reviewpulse.jobs.scoring import scored_batches, store_batches, with_arrival_times
 from reviewpulse.jobs.summaries import update_summaries
 from reviewpulse.operators.batches import ARRIVAL_ORDER, triage, triage_in_line_order
@@ -38,6 +39,7 @@ def watch_landing(
     def handle(reviews: DataFrame, increment: Increment) -> None:
         triaged = with_arrival_times(triage(reviews), arrivals)
         _store(store, triaged, scorer, ARRIVAL_ORDER, increment)
+        merge_when_due(store, increment)
 
     landing.folder.create()
     return StreamJob(landing.stream(max_files), handle, checkpoint)

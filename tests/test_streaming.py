@@ -127,6 +127,17 @@ def test_the_store_recovers_from_a_crash_between_two_writes(
     assert store.facts.version().number == 2
 
 
+def test_a_stream_merges_its_small_parts_as_it_goes(
+    tmp_path, store, landing, landing_dir, scorer, monkeypatch
+):
+    monkeypatch.setattr("reviewpulse.jobs.maintenance.INCREMENTS_PER_MERGE", 2)
+    example.land_first(landing_dir)
+    example.land_second(landing_dir)
+    watch_landing(landing, str(tmp_path / "checkpoint"), store, scorer, max_files=1).drain()
+    example.assert_complete(store)
+    assert len(store.facts.version().parts) == 1
+
+
 def test_a_lost_checkpoint_repeats_nothing(tmp_path, store, landing, landing_dir, scorer):
     example.land_first(landing_dir)
     watch_landing(landing, str(tmp_path / "lost"), store, scorer).drain()
