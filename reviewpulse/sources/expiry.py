@@ -5,18 +5,21 @@ from __future__ import annotations
 import threading
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from reviewpulse.sources.files import Folder
 
 KEPT_VERSIONS = 8
+_KEPT_VERSIONS_SETTING = "spark.reviewpulse.keptVersions"
 
 
 class Expiry:
-    """Removes replaced parts of one table, but only those that were written through it.
+    """Removes replaced parts of one table, but only those that this process wrote.
 
     A reader has until ``kept_versions`` further changes to finish.
     """
 
-    def __init__(self, folder: Folder, kept_versions: int = KEPT_VERSIONS) -> None:
+    def __init__(self, folder: Folder, kept_versions: int) -> None:
         self._folder, self._kept_versions = folder, kept_versions
         self._lock = threading.Lock()
         self._write_of: dict[str, str] = {}
@@ -43,3 +46,14 @@ class Expiry:
                     del self._unused_since[part]
                     write = self._write_of.pop(part)
                     self._folder.remove(part if write in self._write_of.values() else write)
+
+
+_BY_TABLE: dict[str, Expiry] = {}
+
+
+def expiry_of(spark: SparkSession, path: str) -> Expiry:
+    """The one ``Expiry`` that this process has for the table at ``path``."""
+    if path not in _BY_TABLE:
+        kept_versions = int(spark.conf.get(_KEPT_VERSIONS_SETTING, str(KEPT_VERSIONS)))
+        _BY_TABLE.setdefault(path, Expiry(Folder(spark, path), kept_versions))
+    return _BY_TABLE[path]

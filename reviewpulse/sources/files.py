@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 MIN_BYTES_TO_SPREAD = 2**20
 MAX_FILES_TO_INSPECT = 32
 
+# Writer options for a folder that nobody looks at before its write has returned.
+NO_MARKER_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def literal_path(path: str) -> str:
     """A path with its pattern characters escaped, for readers that expand patterns."""

@@ -15,7 +15,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewpulse.sources.files import Folder, TemporaryFolder, literal_path
+from reviewpulse.sources.files import NO_MARKER_FILE, Folder, TemporaryFolder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -75,5 +75,5 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.parquet(folder / "rows")
+    rows.write.options(**NO_MARKER_FILE).parquet(folder / "rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder / "rows"))

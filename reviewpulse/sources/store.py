@@ -8,13 +8,12 @@ from pyspark.sql.types import StructType
 from reviewpulse import schemas
 from reviewpulse.schemas import TableSpec
 from reviewpulse.sources.archive import Archive
-from reviewpulse.sources.expiry import KEPT_VERSIONS, Expiry
+from reviewpulse.sources.expiry import expiry_of
 from reviewpulse.sources.files import Folder
 from reviewpulse.sources.layout import Slicing, by_hash, by_week
 from reviewpulse.sources.table import Table
 
 _BUCKETS_SETTING = "spark.reviewpulse.productBuckets"
-_KEPT_VERSIONS_SETTING = "spark.reviewpulse.keptVersions"
 
 # The tables that readers rely on. The others come into being when first written.
 SERVED_TABLES = (
@@ -30,7 +29,7 @@ class Store:
     """The fact table with its summaries, archive, logs and quarantines.
 
     Tables by product are divided into as many buckets as ``spark.reviewpulse.productBuckets``
-    says, and an increment rewrites only those it touches. Replaced files that this object wrote
+    says, and an increment rewrites only those it touches. Replaced files that this process wrote
     are removed ``spark.reviewpulse.keptVersions`` changes later; facts and archive never are.
     """
 
@@ -38,8 +37,6 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.by_product = by_hash("product_id", int(spark.conf.get(_BUCKETS_SETTING, "16")))
-        self._kept_versions = int(spark.conf.get(_KEPT_VERSIONS_SETTING, str(KEPT_VERSIONS)))
-        self._expiries: dict[str, Expiry] = {}
         self._slicings = {
             schemas.PRODUCT_SUMMARY.name: self.by_product,
             schemas.HOURLY_SUMMARY.name: by_week("hour_bucket"),
@@ -80,6 +77,4 @@ class Store:
 
     def _expiring(self, name: str, schema: StructType, slicing: Slicing | None) -> Table:
         path = self.folder / name
-        if name not in self._expiries:
-            self._expiries.setdefault(name, Expiry(Folder(self.spark, path), self._kept_versions))
-        return Table(self.spark, path, schema, slicing, expiry=self._expiries[name])
+        return Table(self.spark, path, schema, slicing, expiry=expiry_of(self.spark, path))

@@ -77,7 +77,7 @@ def test_rows_in_another_layout_survive_a_rewrite_of_some_slices(spark, store):
     numbers = store.state("numbers", schema, by_hash("id", 4))
     numbers.rewrite(lambda old: old.where("id != 7"), slices=numbers.slices_of(spark.range(7, 8)))
     assert rows(numbers.read()) == [(n,) for n in range(40) if n != 7]
-    assert len(numbers.version().parts) == 4
+    assert (len(numbers.version().parts), len(numbers.unused_parts())) == (4, 2)
 
 
 def test_disk_use_is_bounded_and_only_own_files_are_removed(spark, configure, tmp_path):
