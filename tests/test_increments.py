@@ -12,6 +12,7 @@ from reviewpulse.session import small_frame
 from reviewpulse.sources.layout import by_hash
 from reviewpulse.sources.scratch import materialize, scratch_scope
 from reviewpulse.sources.store import Store
+from reviewpulse.sources.table import Table
 from tests.support import at, fact, rows, table
 
 
@@ -83,7 +84,7 @@ def test_rows_in_another_layout_survive_a_rewrite_of_some_slices(spark, store):
 def test_disk_use_is_bounded_and_only_own_files_are_removed(spark, configure, tmp_path):
     configure({"spark.reviewpulse.keptVersions": 2})
     schema, root = spark.range(0).schema, str(tmp_path)
-    Store(spark, root).state("numbers", schema, by_hash("id", 4)).replace(spark.range(40))
+    Table(spark, f"{root}/state/numbers", schema, by_hash("id", 4)).replace(spark.range(40))
     from_earlier_run = set(tmp_path.rglob("*.parquet"))
     numbers = Store(spark, root).state("numbers", schema, by_hash("id", 4))
     for number in range(20):
