@@ -29,7 +29,7 @@ REJECT_FROM = 0.7
 _PREFIX_LENGTHS = (4, 5)
 _SUFFIX_LENGTH = 4
 # Marks beyond ASCII that cling to words: quotes, dashes, the ellipsis, inverted marks, hard space.
-_CLINGING_MARKS = "‘’‚“”„«»–—…¡¿ "
+_CLINGING_MARKS = "‘’‚“”„«»–—…¡¿\u00a0"
 _BIAS_FEATURE = 0
 _PRIOR_LOGIT = -8.0
 _TRAINING_BATCHES = 24

@@ -22,7 +22,7 @@ ODD_TEXTS = [
     "one",
     "  Two   spaces,\ttabs\x0b and\n\nlines  \n ",
     "ÉCOLE école İstanbul ﬁn ① \x00 \x1c",
-    "hard  space  wide　 next\u0085 line   end  ",
+    "hard\u00a0 space\u2003 wide\u3000 next\u0085 line   end\u2028 ",
     "▁marker ▁ ▁▁inside▁",
     "数据 🙂🙂 данные it's they'll 12,345",
     "<s>tags</s> <unk> <|endoftext|> a<|endoftext|>  b",
