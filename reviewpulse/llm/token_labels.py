@@ -61,8 +61,8 @@ def _are_originals(parts: Sequence[Chains], labels: np.ndarray) -> np.ndarray:
         tokens = part.tokens.take(np.flatnonzero(labels[first : first + len(part.tokens)]))
         marked.append(ngram_hashes(tokens.holding(part.features[tokens.values, 0]), _COPY_WORDS))
     grams = Ragged.stack(marked)
-    is_new = np.zeros(len(grams.values), bool)
-    is_new[np.unique(grams.values, return_index=True)[1]] = True
+    _, firsts, numbers = np.unique(grams.values, return_index=True, return_inverse=True)
+    is_new = grams.owners()[firsts[numbers]] == grams.owners()
     is_original = ~labels
     is_original[labels] = 2 * grams.holding(is_new).sums() >= grams.sizes
     return is_original
