@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reviewpulse.llm.batches import Batches, gathered
 from reviewpulse.llm.ragged import Ragged, offsets_of, spans
 from reviewpulse.llm.words import SPACE, cut_texts, number_chunks, text_bytes
 
-_TEXT_BYTES_AT_ONCE = 32 * 2**20
+_TEXT_BYTES_AT_ONCE = 16 * 2**20
 _WORDS_PER_CALL = 256
 _WORDS_PER_PART = 2**19
+# A worker forgets the words that it has encoded once they and their ids take more than this.
+_REMEMBERED_BYTES = 48 * 2**20
+_NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
+_TRAILING_MARKS = ".,"
 
 
 @dataclass(frozen=True)
@@ -25,6 +30,8 @@ class BytePairs:
 
     tokenizer: Tokenizer
     widths: np.ndarray
+    # Part of the broadcast value, and so kept by a worker from one task to the next.
+    remembered: dict[str, pa.Table] = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str) -> BytePairs:
@@ -46,10 +53,27 @@ class BytePairs:
         """The ``doc_id`` values and the ids of consecutive rows, each followed by ``end_id``."""
         for rows in gathered(batches, "text", _TEXT_BYTES_AT_ONCE):
             words, codes = number_chunks([_cut_into_words(part) for part in rows["text"].chunks])
-            table, doc_ids = self._encode_words(words), rows["doc_id"].combine_chunks()
+            table, doc_ids = self._ids_of(words), rows["doc_id"].combine_chunks()
             for part in spans(codes.offsets, _WORDS_PER_PART):
                 yield doc_ids[part], codes.part(part).expanded(table).appended(end_id)
 
+    def _ids_of(self, words: pa.Array) -> Ragged:
+        """The ids of distinct words, encoding only those that this worker does not remember."""
+        known = self.remembered.pop("table", _NO_WORDS)
+        places = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
+        unknown = np.setdiff1d(np.arange(len(words)), places, assume_unique=True)
+        new_words = words.take(unknown)
+        new_ids = self._encode_words(new_words)
+        known_ids = Ragged.of_arrow(known["ids"].filter(places >= 0).combine_chunks())
+        ids = Ragged.stack([known_ids, new_ids]).take(
+            np.argsort(np.append(places[places >= 0], unknown))
+        )
+        grown = pa.concat_tables([known, pa.table({"word": new_words, "ids": new_ids.to_arrow()})])
+        if grown.nbytes > _REMEMBERED_BYTES:
+            grown = pa.table({"word": words, "ids": ids.to_arrow()})
+        self.remembered["table"] = grown
+        return ids
+
     def _encode_words(self, words: pa.Array) -> Ragged:
         """One call encodes many words laid end to end; the ids' widths tell whose they are."""
         data = text_bytes(words)
@@ -64,7 +88,7 @@ class BytePairs:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Spaces that surely follow a visible character; no token reaches across that point.
+    """Points that no token reaches across: a space after a visible character, a mark after a to z.
 
     In UTF-8, all white space beyond ASCII begins with the byte C2, E1, E2 or E3.
     """
@@ -72,6 +96,10 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
     is_start = np.zeros(len(data), bool)
     is_start[spaces] = (last > SPACE) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    for mark in _TRAILING_MARKS:
+        places = np.flatnonzero(data == ord(mark))
+        last = data.take(places - 1, mode="clip")
+        is_start[places] = (last >= ord("a")) & (last <= ord("z"))
     return is_start
 
 
@@ -87,7 +115,7 @@ def _splits_at_words(spec: dict) -> bool:
         and not any(spec[step] for step in ("normalizer", "truncation", "padding"))
         and not spec["model"].get("dropout")
         and not any(
-            " " in added["content"] or added["lstrip"] or added["rstrip"]
+            {" ", *_TRAILING_MARKS} & set(added["content"]) or added["lstrip"] or added["rstrip"]
             for added in spec["added_tokens"]
         )
     )
