@@ -105,7 +105,8 @@ def group_near_vectors(
 
 def _one_per_id(embeddings: DataFrame) -> DataFrame:
     """``scope`` holds label and length; ``content`` identifies a vector, if it can be linked."""
-    vector = F.col("embedding").cast("array<double>")
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding") if is_single else F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     is_linkable = F.isnotnull("label") & is_finite & F.exists(vector, lambda value: value != 0)
     scope = F.concat_ws(":", F.array_size(vector), "label")
@@ -155,12 +156,15 @@ def _described(originals: DataFrame, min_cosine: float, probing: Probing) -> Dat
 
 
 def _tiles(described: DataFrame, probing: Probing, block_vectors: int) -> DataFrame:
-    postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, probing.n_posted)))
+    """Tiles are laid out with ids alone; vectors join them only for the last shuffle."""
+    pivot = F.explode(F.slice("nearest", 1, probing.n_posted)).alias("pivot")
+    postings = described.select("original_id", "scope", pivot)
     lists = postings.groupBy(*_LIST).count().where("count > 1")
     n_blocks = F.ceil(F.col("count") / block_vectors)
     members = look_up(postings, lists, _LIST)
     tiles = into_tiles(members, block_of(["original_id"], n_blocks), n_blocks)
-    return tiles.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "original_id")
+    filled = tiles.join(described.drop("scope"), "original_id")
+    return filled.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "original_id")
 
 
 def _compare(min_cosine: float, probing: Probing, batches: Batches) -> Batches:
