@@ -54,9 +54,17 @@ def training_sample(spark: SparkSession, data_dir: str, label: str) -> LabelledT
 
 
 def sequence_pieces(docs: DataFrame) -> DataFrame:
-    """The documents cut to fit training sequences, with each piece's ``ids_crc32``."""
-    pieces = cut_documents(docs, _byte_pairs(), SEQUENCE_END_ID, SEQUENCE_TOKENS)
-    return pieces.withColumn("ids_crc32", _crc32("ids"))
+    """The documents, tokenized and cut to fit training sequences."""
+    return cut_documents(docs, _byte_pairs(), SEQUENCE_END_ID, SEQUENCE_TOKENS)
+
+
+def with_ids_crc32(rows: DataFrame) -> DataFrame:
+    """Add the checksum of each row's ``ids``."""
+
+    def checksums(lists: pa.Array) -> pa.Array:
+        return pa.array(map(ids_crc32, Ragged.of_arrow(lists)), pa.int64())
+
+    return rows.withColumn("ids_crc32", F.arrow_udf(checksums, "long")("ids"))
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +129,7 @@ def lookup_table_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    pieces = sequence_pieces(read_documents(spark, data_dir))
+    pieces = with_ids_crc32(sequence_pieces(read_documents(spark, data_dir)))
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -129,11 +137,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files; gives each one's place and checksum, read from them."""
     path = scratch_folder(spark, "tokens").path
     write_token_files(read_table(spark, data_dir, "documents"), path, _byte_pairs(), STREAM_END_ID)
-    return read_token_files(spark, path).select(
-        "doc_id",
-        "start",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        _crc32("ids").alias("ids_crc32"),
+    return with_ids_crc32(read_token_files(spark, path)).select(
+        "doc_id", "start", F.array_size("ids").cast("long").alias("n_tokens"), "ids_crc32"
     )
 
 
@@ -141,13 +146,6 @@ def _byte_pairs() -> BytePairs:
     return BytePairs.load(vocabulary_path(BYTE_PAIR_MODEL))
 
 
-def _crc32(ids: str) -> Column:
-    def checksums(lists: pa.Array) -> pa.Array:
-        return pa.array(map(ids_crc32, Ragged.of_arrow(lists)), pa.int64())
-
-    return F.arrow_udf(checksums, "long")(ids)
-
-
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
 
