@@ -20,6 +20,7 @@ from reviewpulse.llm.queries import (
     read_documents,
     sequence_pieces,
     training_sample,
+    with_ids_crc32,
 )
 from reviewpulse.llm.staging import Stages
 from reviewpulse.llm.toxicity import drop_toxic, fit_toxicity
@@ -41,9 +42,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its place in a sequence and, last, its token ids."""
-    placed = pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS)
-    return placed.select(*placed.drop("ids").columns, "ids")
+    """A row per piece of a document, with its place in a sequence, its ids and their checksum."""
+    placed = with_ids_crc32(pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS))
+    return placed.select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [
