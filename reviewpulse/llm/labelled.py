@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewpulse.llm.batches import id_and_text
 from reviewpulse.llm.staging import Stages
+from reviewpulse.session import small_frame
 
 MAX_ROWS_PER_LABEL = 4096
 MAX_BYTES_PER_LABEL = 12 * 2**20
@@ -49,10 +51,19 @@ def labelled_sample(
     drawn = texts.where(F.col("size") <= max_bytes).join(F.broadcast(zeros.union(ones)), "doc_id")
     shortest = F.min(F.struct("size", "text")).alias("shortest")
     examples = drawn.groupBy("doc_id", "label").agg(shortest)
-    running = F.sum("size").over(Window.partitionBy("label").orderBy(*shuffled))
     with Stages() as stages:
         sample = stages.write(examples.select("doc_id", "label", "shortest.*"))
-        fitting = sample.select("doc_id", (running <= max_bytes).alias("fits")).where("fits")
+        fitting = _within_bytes(sample.select(*shuffled, "label", "size"), max_bytes)
         chosen = sample.join(F.broadcast(fitting), "doc_id").withColumn("draw", F.hash("doc_id"))
         rows = chosen.toArrow().sort_by([("draw", "ascending"), ("doc_id", "ascending")])
     return LabelledTexts(rows["text"].combine_chunks(), rows["label"].to_numpy() == 1)
+
+
+def _within_bytes(drawn: DataFrame, max_bytes: int) -> DataFrame:
+    """The ``doc_id`` of each label's first drawn rows, as long as their sizes fit."""
+    used, fitting = Counter(), []
+    for _, doc_id, label, size in sorted(drawn.collect()):
+        used[label] += size
+        if used[label] <= max_bytes:
+            fitting.append((doc_id,))
+    return small_frame(drawn.sparkSession, fitting, "doc_id long")
