@@ -55,11 +55,12 @@ def assign_shards(
     """Every row with its ``slot`` and ``shard``, replacing columns of those names. No row moves.
 
     The place depends only on the key as text: repeated keys share a shard, as do null keys.
+    The key may be one of the replaced columns, as when whole shards are dealt out to machines.
     """
     names = lookup_table(shards, table_size)
     table = pa.table({"slot": pa.array(range(table_size)), "shard": names})
     slot = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(table_size))
-    slotted = rows.drop("slot", "shard").withColumn("slot", slot)
+    slotted = rows.withColumn("slot", slot).drop("shard")
     slots = F.broadcast(rows.sparkSession.createDataFrame(table))
     return slotted.join(slots, slotted["slot"] == slots["slot"]).drop(slots["slot"])
 

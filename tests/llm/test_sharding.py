@@ -64,6 +64,14 @@ def test_every_row_is_written_to_the_shard_of_its_key(spark, tmp_path, records):
     assert all(table[slot] == shard for _, slot, shard in places)
 
 
+@pytest.mark.parametrize("key", ["slot", "shard"])
+def test_the_key_may_be_a_column_that_is_replaced(spark, key):
+    ids, names = spark.range(50), numbered_shards(4)
+    by_copy = assign_shards(ids.withColumn(key, ids.id), names, key, table_size=101)
+    by_id = assign_shards(ids, names, "id", table_size=101)
+    assert rows(by_copy, "id", "slot", "shard") == rows(by_id, "id", "slot", "shard")
+
+
 def test_the_query_places_every_document(spark, sample_dir, sample_texts):
     doc_ids, shards = zip(*rows(queries.lookup_table_shards(spark, sample_dir), "doc_id", "shard"))
     assert list(doc_ids) == sorted(sample_texts)
