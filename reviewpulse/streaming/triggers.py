@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +28,9 @@ def ingest_and_run(
     scorer: Scorer,
     max_lines: int = BATCH_MESSAGES,
 ) -> StreamJob:
-    """Land each batch as a file, then run it by name, with its flush time as the clock.
-
-    The files do not depend on where micro-batches end: the latest batch, unless it is full,
-    waits in the store for later messages, or for the job's ``finish``.
-    """
-    waiting = store.state("waiting_messages", QUEUE_MESSAGE.schema)
+    """Land each batch as a file, then run it by name, with its flush time as the clock."""
 
-    def land_and_run(numbered: DataFrame, increment: Increment) -> None:
-        uploads = land_batches(numbered, increment, landing, store, max_lines)
+    def run(uploads: DataFrame, _: Increment) -> None:
         requests = rank_all(uploads, UPLOAD_ORDER).select(
             F.format_string("%s-%010d", "delivery", "rank_no").alias("run_id"),
             F.col("batch_file").alias("input_file"),
@@ -42,6 +38,27 @@ def ingest_and_run(
         )
         run_requests(store, landing, requests, scorer)
 
+    return on_upload(messages, checkpoint, landing, store, run, max_lines)
+
+
+def on_upload(
+    messages: DataFrame,
+    checkpoint: str,
+    landing: Landing,
+    store: Store,
+    run: Callable[[DataFrame, Increment], None],
+    max_lines: int = BATCH_MESSAGES,
+) -> StreamJob:
+    """Land each batch as a file, then call ``run`` with the new files' rows of the upload log.
+
+    The files do not depend on where micro-batches end: the latest batch, unless it is full,
+    waits in the store for later messages, or for the job's ``finish``.
+    """
+    waiting = store.state("waiting_messages", QUEUE_MESSAGE.schema)
+
+    def land_and_run(numbered: DataFrame, increment: Increment) -> None:
+        run(land_batches(numbered, increment, landing, store, max_lines), increment)
+
     def last_flush() -> Increment:
         held = waiting.version()
         return Increment(f"flush-{held.table_id}", held.number)
