@@ -31,7 +31,9 @@ from reviewpulse.sources import queue
 from reviewpulse.sources.database import Database
 from reviewpulse.sources.landing import MAX_FILES_PER_INCREMENT, Landing
 from reviewpulse.sources.lexicon import read_upload
+from reviewpulse.sources.object_archive import ObjectArchive
 from reviewpulse.sources.store import Store
+from reviewpulse.streaming.archiving import land_and_archive
 from reviewpulse.streaming.ingest import ingest
 from reviewpulse.streaming.job import TRIGGER_SECONDS, StreamJob
 from reviewpulse.streaming.scoring import full_flow, watch_landing
@@ -94,6 +96,14 @@ def _ingest(call: Invocation) -> None:
     call.serve(job(call.messages, *places, max_lines=options.max_lines))
 
 
+def _archive(call: Invocation) -> None:
+    """Land queue messages and archive their scored reviews, both on object storage."""
+    options = call.options
+    landing = Landing(call.spark, options.landing, renames=False)
+    places = (options.checkpoint, landing, ObjectArchive(call.spark, options.archive), call.store)
+    call.serve(land_and_archive(call.messages, *places, call.scorer, options.max_lines))
+
+
 def _watch(call: Invocation) -> None:
     """Score and store each new landed file, keeping the summaries current."""
     checkpoint, max_files = call.options.checkpoint, call.options.max_files
@@ -218,6 +228,7 @@ def _compact(call: Invocation) -> None:
 _OPTIONS = {
     "--store": {"required": True, "help": "root folder of the store"},
     "--landing": {"required": True, "help": "folder of JSON Lines files"},
+    "--archive": {"required": True, "help": "address of the archive on object storage"},
     "files": {"nargs": "+", "metavar": "FILE", "help": "names as the files command lists them"},
     "file": {"metavar": "FILE"},
     "--checkpoint": {"required": True, "help": "folder for this stream's progress"},
@@ -239,6 +250,7 @@ _STREAM = ("--store", "--landing", "--checkpoint", "--once", "--every")
 _COMMANDS: dict[str, tuple[Callable[[Invocation], None], tuple[str, ...]]] = {
     "init": (_init, ("--store",)),
     "ingest": (_ingest, (*_STREAM, "--max-lines", "--run")),
+    "archive": (_archive, (*_STREAM, "--archive", "--max-lines")),
     "watch": (_watch, (*_STREAM, "--max-files")),
     "flow": (_flow, (*_STREAM, "--max-lines")),
     "score": (_score, ("--store", "--landing", "--strict", "files")),
@@ -268,7 +280,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-        if action in (_ingest, _flow):
+        if action in (_ingest, _archive, _flow):
             source = command.add_mutually_exclusive_group(required=True)
             source.add_argument("--messages", help="folder of messages in Parquet files")
             source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))

@@ -14,8 +14,10 @@ from reviewpulse.plans.facts import REPLAY_CLOCK
 from reviewpulse.plans.workspace import Workspace
 from reviewpulse.reports.intake import with_name_parts
 from reviewpulse.schemas import TableSpec
-from reviewpulse.sources.landing import MAX_FILES_PER_INCREMENT
+from reviewpulse.sources.landing import MAX_FILES_PER_INCREMENT, Landing
+from reviewpulse.sources.object_archive import ObjectArchive
 from reviewpulse.streaming import dedup, monitors
+from reviewpulse.streaming.archiving import land_and_archive
 from reviewpulse.streaming.job import StreamJob
 from reviewpulse.streaming.replay import replay, waves
 from reviewpulse.streaming.scoring import full_flow, watch_landing
@@ -72,6 +74,19 @@ def land_and_run_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.drop("size_bytes").join(lines, "batch_file").join(accounts, "batch_file", "left")
 
 
+def land_and_archive_in_object_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive after the queue was landed, scored and archived without renaming anything."""
+    data = Workspace(spark, data_dir)
+    landing = Landing(spark, data.folder / "bucket/landing", renames=False)
+    archive = ObjectArchive(spark, data.folder / "bucket/archive")
+
+    def job(stream: DataFrame) -> StreamJob:
+        return land_and_archive(stream, data.checkpoint, landing, archive, data.store, data.scorer)
+
+    replay(data.read("review_messages"), "received_at", job)
+    return archive.read()
+
+
 def stream_dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid arrival of each review, however much later its repeats come."""
     data = Workspace(spark, data_dir)

@@ -10,6 +10,7 @@ from reviewpulse.plans.shared_sql import (
     VIOLATIONS,
     by_product,
     cut_to,
+    date_of,
     first_rows,
     reviews_of_lines,
     scored,
@@ -36,7 +37,7 @@ _FILED_REVIEWS = reviews_of_lines(
         FROM numbered JOIN files USING (tick, batch_no))"""
 )
 
-FILE_RUNS = f"""
+_WITH_FILED_REVIEWS = f"""
 WITH numbered AS MATERIALIZED (
     SELECT received_at, message::VARCHAR AS line,
         floor(epoch_us(received_at) / 30000000)::BIGINT AS tick,
@@ -45,8 +46,8 @@ WITH numbered AS MATERIALIZED (
     FROM {ACCEPTED_MESSAGES}),
 batches AS (
     SELECT tick, batch_no, count(*) AS n_lines,
-        if(count(*) = 100, {cut_to("second", "max(received_at)")}, to_timestamp((tick + 1) * 30))
-            AS flushed_at
+        if(count(*) = 100, max(received_at), to_timestamp((tick + 1) * 30)) AS closed_at,
+        {cut_to("second", "closed_at")} AS flushed_at
     FROM numbered GROUP BY tick, batch_no),
 files AS MATERIALIZED (
     SELECT *, row_number() OVER (ORDER BY tick, batch_no) AS file_no,
@@ -54,7 +55,15 @@ files AS MATERIALIZED (
         printf('batch_%s_%04d%s.jsonl', strftime(flushed_at AT TIME ZONE 'UTC', '%Y%m%dT%H%M%S'),
             n_lines, if(repeat_no > 1, '-' || repeat_no, '')) AS batch_file
     FROM batches),
-reviews AS MATERIALIZED {_FILED_REVIEWS},
+reviews AS MATERIALIZED {_FILED_REVIEWS}"""
+
+ARCHIVED_MESSAGES = f"""{_WITH_FILED_REVIEWS}
+SELECT {date_of("closed_at")} AS run_date, batch_file, review_id, product_id, product_name,
+    category, user_id, rating, review_text_clean, country, event_ts, sentiment_score,
+    sentiment_label, closed_at AS processed_at
+FROM {scored(storable("reviews"))} JOIN files USING (batch_file)"""
+
+FILE_RUNS = f"""{_WITH_FILED_REVIEWS},
 kept AS (
     SELECT batch_file, landed_at = min(landed_at) OVER (PARTITION BY review_id) AS is_first
     FROM {storable("reviews")})

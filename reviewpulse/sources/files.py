@@ -94,17 +94,21 @@ class Folder:
         finally:
             stream.close()
 
+    def upload(self, name: str, content: bytes) -> None:
+        """Create a small file in place. Where that is interrupted, a part of it may remain."""
+        stream = self._fs.create(self._at(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def write_new_text(self, name: str, text: str) -> None:
         """Create a small file that appears complete or not at all.
 
         Of several writers of one name, one succeeds and all others get ``FileExistsError``.
         """
         draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(self._at(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.upload(draft, text.encode())
         try:
             self._reveal(draft, name)
         finally:

@@ -56,11 +56,15 @@ class Landing:
 
     A line that holds a JSON object gives one review, and an array of objects one each. Blank
     lines give nothing, and any other line a review of nulls, so that it is counted and refused.
+
+    Nothing is renamed at an address such as ``s3a://``. ``renames=False`` asks for the same in a
+    bucket that is mounted as a folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, renames: bool = True) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._renames = renames
 
     def listing(self) -> DataFrame:
         """``batch_file`` and ``size_bytes`` of every file. Subfolders are listed side by side."""
@@ -160,20 +164,26 @@ class Landing:
         """Store rows of ``batch_file`` and ``file_text`` as real files, byte for byte.
 
         A file appears whole or not at all: by a rename, or on object storage by its upload.
-        Writing it again changes nothing, and other content under its name is an error.
+        Writing it again changes nothing, and other content under its name is an error. A client
+        that fails in mid-upload may still leave the bytes sent so far; those are replaced.
         """
+        renaming_systems = ("local", "hdfs") if self._renames else ()
 
         def store(files: FileSystem, root: str, batch: pa.RecordBatch):
+            by_rename = files.type_name in renaming_systems
             for path, text in zip(batch["path"].to_pylist(), batch["file_text"], strict=True):
                 target, content = root + path, text.as_buffer()
                 if files.get_file_info(target).type != FileType.NotFound:
                     with files.open_input_file(target) as existing:
-                        if existing.read_buffer() != content:
-                            raise FileExistsError(f"{target} holds another batch")
-                    continue
+                        held = existing.read_buffer()
+                    if held == content:
+                        continue
+                    if by_rename or held != content[: held.size]:
+                        raise FileExistsError(f"{target} holds another batch")
                 draft, parent = target, target.rpartition("/")[0]
                 if files.type_name in ("local", "hdfs"):
                     files.create_dir(parent)
+                if by_rename:
                     draft = f"{parent}/.draft-{uuid.uuid4().hex}"
                 with files.open_output_stream(draft, compression=None) as file:
                     file.write(content)

@@ -4,6 +4,7 @@ import pytest
 
 from reviewpulse.cli import main
 from reviewpulse.schemas import FACTS
+from reviewpulse.sources.object_archive import ObjectArchive
 from tests import example
 from tests.support import fact, land, message, review, rows, table
 
@@ -60,6 +61,16 @@ def test_stream_commands(spark, store, tmp_path, commands):
     assert rows(store.products.read(), "product_id", "total_reviews") == [("X1", 2), ("X2", 1)]
 
 
+def test_archive_command(spark, store, tmp_path):
+    places = {name: tmp_path / name for name in ("messages", "landing", "archive", "checkpoint")}
+    sent = [message(1, review("r1")), message(2, review("r2", rating=6))]
+    table(spark, "review_messages", sent).write.parquet(str(places["messages"]))
+    options = [f"--{name}={path}" for name, path in places.items()]
+    main(["archive", "--store", store.folder.path, "--once", *options], spark)
+    archived = ObjectArchive(spark, str(places["archive"])).read()
+    assert rows(archived, "review_id", "sentiment_label") == [("r1", "Positivo")]
+
+
 @pytest.mark.parametrize("command", ["score", "run", "replay"])
 def test_scoring_commands_need_a_file_name(command, capsys):
     with pytest.raises(SystemExit):

@@ -98,6 +98,7 @@ SQL_OF = {
     streams.stream_live_kpis: streams_sql.LIVE_KPIS,
     streams.stream_negative_bursts: streams_sql.NEGATIVE_BURSTS,
     streams.land_and_run_batches: streams_sql.FILE_RUNS,
+    streams.land_and_archive_in_object_store: streams_sql.ARCHIVED_MESSAGES,
     corrections.withdraw_batches: corrections_sql.WITHDRAWN_FACTS,
     corrections.readmit_quarantined_reviews: corrections_sql.READMITTED_REVIEWS,
     sentiment.product_aspect_sentiment: sentiment_sql.ASPECT_SENTIMENT,
